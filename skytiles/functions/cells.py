@@ -48,18 +48,22 @@ class Axis:
         q = (v - F.lit(self.lo)) / F.lit(self.width)
         return F.floor(F.least(F.greatest(q, F.lit(0.0)), F.lit(float(self.n - 1)))).cast("int")
 
-    def index(self, v: Column) -> Column:
-        """Lowest cell whose closed interval holds v; null when none does."""
+    def index(self, v: Column, k: Column | None = None) -> Column:
+        """Lowest cell whose closed interval holds v; null when none does.
+
+        ``k`` may carry ``raw_index(v)`` computed in an earlier projection,
+        which keeps the generated code small.
+        """
         inside = (v >= F.lit(self.lo)) & (v <= F.lit(self.hi))
         if self.cells == 1:
             return F.when(inside, F.lit(0))
-        k = self.raw_index(v)
+        k = self.raw_index(v) if k is None else k
         moved = (F.when((k > 0) & (v <= self.edge(k)), k - 1)
                  .when((k < self.n - 1) & (v > self.edge(k + 1)), k + 1)
                  .otherwise(k))
         return F.when(inside, moved)
 
-    def padded_cells(self, v: Column, margin: float) -> Column:
+    def padded_cells(self, v: Column, margin: float, k: Column | None = None) -> Column:
         """Array of all cells whose interval widened by ``margin`` holds v.
 
         The margin is below a cell's width, so only the floor cell and its two
@@ -68,7 +72,7 @@ class Axis:
         if self.cells == 1:
             return F.when((v >= F.lit(self.lo - margin)) & (v <= F.lit(self.hi + margin)),
                           F.array(F.lit(0))).otherwise(F.array().cast("array<int>"))
-        k = self.raw_index(v)
+        k = self.raw_index(v) if k is None else k
         candidates = F.array(k - 1, k, k + 1)
         return F.filter(
             candidates,

@@ -31,7 +31,7 @@ def _col(c) -> Column:
 
 def nan_to_null(c: Column) -> Column:
     """NaN becomes null, so that min, max and comparisons ignore it."""
-    return F.when(~F.isnan(c), c)
+    return F.nanvl(c, F.lit(None).cast("double"))
 
 
 def legacy_xy(ra, decl) -> tuple[Column, Column]:

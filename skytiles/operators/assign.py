@@ -16,6 +16,7 @@ import math
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from skytiles.functions.cells import Axis
 from skytiles.operators.grid import Grid
@@ -25,13 +26,18 @@ MAX_BROADCAST_BLOCKS = 1_000_000
 ON_MISS = ("null", "zero", "error")
 
 
-def base_block(grid: Grid, x: Column, y: Column) -> Column:
+def base_block(grid: Grid, x: Column, y: Column, kx: Column | None = None, ky: Column | None = None) -> Column:
     """Lowest block id whose closed rectangle holds (x, y); null outside the grid."""
-    i = grid.x.index(x)
-    j = grid.y.index(y)
+    i = grid.x.index(x, kx)
+    j = grid.y.index(y, ky)
     return (i * F.lit(grid.rows) + j).cast("int")
 
 
+def with_raw_cells(df: DataFrame, grid: Grid, x: str, y: str) -> DataFrame:
+    """Add the floor cell of each axis as columns, computed once per row."""
+    return df.withColumns({"_kx": grid.x.raw_index(F.col(x)), "_ky": grid.y.raw_index(F.col(y))})
+
+
 def _apply_on_miss(df: DataFrame, col: str, on_miss: str) -> DataFrame:
     if on_miss not in ON_MISS:
         raise ValueError(f"on_miss must be one of {ON_MISS}")
@@ -45,7 +51,9 @@ def _apply_on_miss(df: DataFrame, col: str, on_miss: str) -> DataFrame:
 
 def assign_block(df: DataFrame, grid: Grid, x: str = "x", y: str = "y", on_miss: str = "null") -> DataFrame:
     """Add ``block_id``: each row's single block (the lower one on shared edges)."""
-    out = df.withColumn("block_id", base_block(grid, F.col(x), F.col(y)))
+    out = (with_raw_cells(df, grid, x, y)
+           .withColumn("block_id", base_block(grid, F.col(x), F.col(y), F.col("_kx"), F.col("_ky")))
+           .drop("_kx", "_ky"))
     return _apply_on_miss(out, "block_id", on_miss)
 
 
@@ -57,17 +65,18 @@ def assign_overlap(df: DataFrame, grid: Grid, x: str = "x", y: str = "y") -> Dat
     produce no copy.
     """
     cx, cy = F.col(x), F.col(y)
-    base_i, base_j = grid.x.index(cx), grid.y.index(cy)
-    ii = grid.x.padded_cells(cx, grid.margin_x)
-    jj = grid.y.padded_cells(cy, grid.margin_y)
-    return (df.withColumns({"_bi": base_i, "_bj": base_j, "_ii": ii, "_jj": jj})
-              .where(cx.isNotNull() & cy.isNotNull())
+    kx, ky = F.col("_kx"), F.col("_ky")
+    base_i, base_j = grid.x.index(cx, kx), grid.y.index(cy, ky)
+    ii = grid.x.padded_cells(cx, grid.margin_x, kx)
+    jj = grid.y.padded_cells(cy, grid.margin_y, ky)
+    return (with_raw_cells(df.where(cx.isNotNull() & cy.isNotNull()), grid, x, y)
+              .withColumns({"_bi": base_i, "_bj": base_j, "_ii": ii, "_jj": jj})
               .withColumn("_i", F.explode("_ii"))
               .withColumn("_j", F.explode("_jj"))
               .withColumn("block_id", (F.col("_i") * F.lit(grid.rows) + F.col("_j")).cast("int"))
               .withColumn("is_primary", F.coalesce((F.col("_i") == F.col("_bi")) & (F.col("_j") == F.col("_bj")),
                                                    F.lit(False)))
-              .drop("_bi", "_bj", "_ii", "_jj", "_i", "_j"))
+              .drop("_kx", "_ky", "_bi", "_bj", "_ii", "_jj", "_i", "_j"))
 
 
 def assign(df: DataFrame, grid: Grid, x: str = "x", y: str = "y") -> DataFrame:
@@ -97,14 +106,15 @@ def assign_layout(df: DataFrame, grid: Grid, layout: DataFrame, x: str = "x", y:
     """
     cx, cy = F.col(x), F.col(y)
     mx = grid.margin_x
-    keyed = (df.where(cx.isNotNull() & cy.isNotNull())
-               .withColumns({"_base": base_block(grid, cx, cy),
-                             "_ii": grid.x.padded_cells(cx, grid.margin_x),
-                             "_jj": grid.y.padded_cells(cy, grid.margin_y)})
+    kx, ky = F.col("_kx"), F.col("_ky")
+    keyed = (with_raw_cells(df.where(cx.isNotNull() & cy.isNotNull()), grid, x, y)
+               .withColumns({"_base": base_block(grid, cx, cy, kx, ky),
+                             "_ii": grid.x.padded_cells(cx, grid.margin_x, kx),
+                             "_jj": grid.y.padded_cells(cy, grid.margin_y, ky)})
                .withColumn("_i", F.explode("_ii"))
                .withColumn("_j", F.explode("_jj"))
                .withColumn("_cell", (F.col("_i") * F.lit(grid.rows) + F.col("_j")).cast("int"))
-               .drop("_ii", "_jj", "_i", "_j"))
+               .drop("_kx", "_ky", "_ii", "_jj", "_i", "_j"))
     blocks = layout.select(F.col("block_id").alias("_block_id"), F.col("base_id").alias("_cell"),
                            F.col("x_lo").alias("_x_lo"), F.col("x_hi").alias("_x_hi"),
                            F.col("y_lo").alias("_y_lo"), F.col("y_hi").alias("_y_hi"),
@@ -124,32 +134,36 @@ def assign_layout(df: DataFrame, grid: Grid, layout: DataFrame, x: str = "x", y:
 # Saved layouts: arbitrary rectangles, indexed by a coarse bucket grid.
 # ---------------------------------------------------------------------------
 
-def match_rectangles(df: DataFrame, rects: DataFrame, x: str = "x", y: str = "y") -> DataFrame:
-    """Add ``matches``: the closed rectangles (block_id, x_lo, x_hi, y_lo, y_hi) holding each row.
+def match_rectangles(df: DataFrame, rects: DataFrame, x: str = "x", y: str = "y",
+                     extra: tuple[str, ...] = ()) -> DataFrame:
+    """Add ``matches``: the closed rectangles (block_id, x_lo, x_hi, y_lo, y_hi, *extra) holding each row.
 
     The rectangles are registered in every cell of a coarse index grid over
     their union, with one cell of slack so rounding never loses a match.  The
     rectangles of one index cell travel as one array sorted by block_id; each
     row finds its index cell by an equi-join and filters that array with a
     higher-order function.  Every input row is kept, and picking the lowest id
-    or counting matches needs no shuffle.
+    or counting matches needs no shuffle.  ``extra`` columns (such as a layout
+    id when several layouts are matched in one pass) ride along in the struct.
     """
+    rect_cols = ["block_id", "x_lo", "x_hi", "y_lo", "y_hi", *extra]
+    rects = rects.select(F.col("block_id").cast("int"),
+                         *[F.col(c).cast("double") for c in ("x_lo", "x_hi", "y_lo", "y_hi")], *extra)
+    rect_type = T.ArrayType(T.StructType([rects.schema[c] for c in rect_cols]))
     b = rects.agg(F.min("x_lo").alias("a"), F.max("x_hi").alias("b"), F.min("y_lo").alias("c"),
                   F.max("y_hi").alias("d"), F.count(F.lit(1)).alias("n")).first()
-    rect_type = "array<struct<block_id:int,x_lo:double,x_hi:double,y_lo:double,y_hi:double>>"
     if b is None or b["n"] == 0 or b["a"] is None:
         return df.withColumn("matches", F.array().cast(rect_type))
     buckets = max(4, min(1024, math.ceil(2 * math.sqrt(b["n"]))))
     ax = Axis(float(b["a"]), max(float(b["b"]), float(b["a"])), buckets)
     ay = Axis(float(b["c"]), max(float(b["d"]), float(b["c"])), buckets)
-    rects = rects.select(F.col("block_id").cast("int"), *[F.col(c).cast("double") for c in ("x_lo", "x_hi", "y_lo", "y_hi")])
     indexed = (rects
                .withColumn("_bi", F.explode(F.sequence(F.greatest(ax.raw_index(F.col("x_lo")) - 1, F.lit(0)),
                                                        F.least(ax.raw_index(F.col("x_hi")) + 1, F.lit(ax.cells - 1)))))
                .withColumn("_bj", F.explode(F.sequence(F.greatest(ay.raw_index(F.col("y_lo")) - 1, F.lit(0)),
                                                        F.least(ay.raw_index(F.col("y_hi")) + 1, F.lit(ay.cells - 1)))))
                .groupBy((F.col("_bi") * F.lit(buckets) + F.col("_bj")).alias("_bkey"))
-               .agg(F.sort_array(F.collect_list(F.struct("block_id", "x_lo", "x_hi", "y_lo", "y_hi"))).alias("_rects")))
+               .agg(F.sort_array(F.collect_list(F.struct(*rect_cols))).alias("_rects")))
     cx, cy = F.col(x), F.col(y)
     keyed = df.withColumn("_bkey", ax.raw_index(cx) * F.lit(buckets) + ay.raw_index(cy))
     joined = keyed.join(checked_broadcast(indexed), "_bkey", "left")

@@ -80,8 +80,8 @@ class Grid:
 
 def bounds_frame(df: DataFrame, x: str = "x", y: str = "y") -> DataFrame:
     """One row: min_x, max_x, min_y, max_y, ignoring null and NaN positions."""
-    cx = F.when(~F.isnan(x), F.col(x))
-    cy = F.when(~F.isnan(y), F.col(y))
+    cx = F.nanvl(F.col(x), F.lit(None).cast("double"))
+    cy = F.nanvl(F.col(y), F.lit(None).cast("double"))
     return df.agg(F.min(cx).alias("min_x"), F.max(cx).alias("max_x"),
                   F.min(cy).alias("min_y"), F.max(cy).alias("max_y"))
 
