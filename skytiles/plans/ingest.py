@@ -71,7 +71,8 @@ def ingest_lines(lines: DataFrame, kind: CatalogKind, catalog: DataFrame, out_di
     appended_root = f"{out_dir}/appended"
     previous = _read_if_exists(spark, appended_root)
     if previous is not None:
-        existing = existing.unionByName(previous.select(F.col(kind.key).alias("_key")))
+        earlier = previous.where(F.col("run") != run_id) if "run" in previous.columns else previous
+        existing = existing.unionByName(earlier.select(F.col(kind.key).alias("_key")))
     fresh = drop_existing(winners, existing)
     target = f"{appended_root}/run={run_id}"
     fresh.select(*typed_columns(kind)).write.mode("overwrite").parquet(target)

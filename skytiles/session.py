@@ -29,10 +29,14 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """Root for job output when the caller gives no folder: under the checkpoint folder."""
+    """Root for job output when the caller gives no folder.
+
+    The checkpoint folder when one is set, else the session's warehouse
+    folder; on a cluster both name shared storage.
+    """
     root = spark.conf.get("spark.checkpoint.dir", None) or checkpoint_dir(spark)
     if not root:
-        raise ValueError("no output folder given and spark.checkpoint.dir is not set")
+        root = spark.conf.get("spark.sql.warehouse.dir")
     return root.rstrip("/")
 
 
