@@ -185,3 +185,90 @@ def sample_block_counts(spark: SparkSession, data_dir: str, fraction: float = 0.
 def partition_objects_counts_grid(spark: SparkSession, data_dir: str):
     xy = positions(read_table(spark, data_dir, OBJECTS), "equatorial", "ra_PS", "decl_PS")
     return xy, fit_grid(xy, "equatorial", COLS, ROWS, DEFAULT_MARGIN)
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+#
+# The reference SQL states each result by brute force: every row is tested
+# against every rectangle of the grid (a range join), independently of the
+# cell arithmetic used above.  Tables are views named after the tables.
+
+OBLIQUITY_SQL = "23.439281"
+
+
+def frame_sql(frame: str, ra: str = "ra", decl: str = "decl") -> tuple[str, str]:
+    """SQL expressions of a frame's x and y."""
+    e = OBLIQUITY_SQL
+    if frame == "equatorial":
+        return ra, decl
+    if frame == "legacy":
+        arg = f"(cos({e}) * sin({decl}) - sin({e}) * sin({ra}) * cos({decl}))"
+        return (f"CASE WHEN cos({ra}) <> 0 THEN atan((sin({e}) / cos({ra})) * tan({decl}) "
+                f"+ (cos({e}) / cos({ra})) * tan({ra})) END",
+                f"CASE WHEN abs({arg}) <= 1 THEN asin({arg}) END")
+    r, d, er = f"radians({ra})", f"radians({decl})", f"radians({e})"
+    lon = f"degrees(atan2(sin({r}) * cos({d}) * cos({er}) + sin({d}) * sin({er}), cos({r}) * cos({d})))"
+    arg = f"(sin({d}) * cos({er}) - cos({d}) * sin({er}) * sin({r}))"
+    return f"((({lon}) % 360) + 360) % 360", f"degrees(asin(greatest(-1.0, least(1.0, {arg}))))"
+
+
+def grid_ctes(frame: str, table: str = "detections", cols: str = "sourceId", ra: str = "ra",
+              decl: str = "decl", n_cols: int = COLS, n_rows: int = ROWS, source: str | None = None) -> str:
+    """CTEs p (rows with x, y), g (rectangles with margins), base (lowest holding block), copies."""
+    x, y = frame_sql(frame, ra, decl)
+    src = f"SELECT * FROM ({source})" if source else f"SELECT * FROM {table}"
+    return f"""src AS ({src}),
+pts AS (SELECT row_number() OVER () AS rid, {cols}, {x} AS x, {y} AS y FROM src),
+p AS (SELECT * FROM pts WHERE x IS NOT NULL AND y IS NOT NULL AND NOT isnan(x) AND NOT isnan(y)),
+b AS (SELECT min(x) AS x0, max(x) AS x1, (max(x) - min(x)) / {n_cols} AS wx,
+             min(y) AS y0, max(y) AS y1, (max(y) - min(y)) / {n_rows} AS wy FROM p),
+g AS (SELECT CAST(i * {n_rows} + j AS INTEGER) AS block_id, CAST(i AS INTEGER) AS col, CAST(j AS INTEGER) AS "row",
+             x0 + i * wx AS x_lo, CASE WHEN i = {n_cols - 1} THEN x1 ELSE x0 + (i + 1) * wx END AS x_hi,
+             y0 + j * wy AS y_lo, CASE WHEN j = {n_rows - 1} THEN y1 ELSE y0 + (j + 1) * wy END AS y_hi,
+             0.05 * wx AS mx, 0.05 * wy AS my
+      FROM b, range({n_cols}) c(i), range({n_rows}) r(j)),
+base AS (SELECT p.rid, min(g.block_id) AS base_id FROM p JOIN g
+         ON p.x BETWEEN g.x_lo AND g.x_hi AND p.y BETWEEN g.y_lo AND g.y_hi GROUP BY p.rid),
+copies AS (SELECT p.*, g.block_id, g.block_id = base.base_id AS is_primary
+           FROM p JOIN g ON p.x BETWEEN g.x_lo - g.mx AND g.x_hi + g.mx AND p.y BETWEEN g.y_lo - g.my AND g.y_hi + g.my
+           JOIN base USING (rid))"""
+
+
+def _bounds_sql(frame: str) -> str:
+    x, y = frame_sql(frame)
+    return f"""WITH t AS (SELECT {x} AS x, {y} AS y FROM detections),
+v AS (SELECT * FROM t WHERE x IS NOT NULL AND y IS NOT NULL AND NOT isnan(x) AND NOT isnan(y))
+SELECT min(x) AS min_x, max(x) AS max_x, min(y) AS min_y, max(y) AS max_y FROM v"""
+
+
+SKY_BOUNDS_SQL = _bounds_sql("equatorial")
+FRAME_BOUNDS_SQL = _bounds_sql("legacy")
+ECLIPTIC_BOUNDS_SQL = _bounds_sql("ecliptic")
+TO_LEGACY_FRAME_SQL = "SELECT sourceId, {} AS x, {} AS y FROM detections".format(*frame_sql("legacy"))
+TO_ECLIPTIC_SQL = "SELECT sourceId, {} AS x, {} AS y FROM detections".format(*frame_sql("ecliptic"))
+GRID_BLOCKS_SQL = f"""WITH {grid_ctes("equatorial")}
+SELECT block_id, col, "row", x_lo, x_hi, y_lo, y_hi FROM g"""
+ASSIGN_BLOCK_SQL = f"""WITH {grid_ctes("equatorial")}
+SELECT p.sourceId, base.base_id AS block_id FROM p JOIN base USING (rid)"""
+BLOCK_COUNTS_SQL = f"""WITH {grid_ctes("equatorial")}
+SELECT base_id AS block_id, count(*) AS n_rows FROM base GROUP BY base_id"""
+ASSIGN_OVERLAP_SQL = f"""WITH {grid_ctes("equatorial")}
+SELECT sourceId, block_id, is_primary FROM copies"""
+OVERLAP_COUNTS_SQL = f"""WITH {grid_ctes("equatorial")}
+SELECT block_id, count(*) AS n_rows FROM copies GROUP BY block_id"""
+FRAME_OVERLAP_COUNTS_SQL = f"""WITH {grid_ctes("legacy")}
+SELECT block_id, count(*) AS n_rows FROM copies GROUP BY block_id"""
+ECLIPTIC_OVERLAP_COUNTS_SQL = f"""WITH {grid_ctes("ecliptic")}
+SELECT block_id, count(*) AS n_rows FROM copies GROUP BY block_id"""
+SORTED_BLOCK_COUNTS_SQL = FRAME_OVERLAP_COUNTS_SQL + "\nORDER BY block_id"
+EMPTY_BLOCKS_SQL = f"""WITH {grid_ctes("legacy")}
+SELECT block_id FROM g WHERE block_id NOT IN (SELECT block_id FROM copies)"""
+PRUNE_EMPTY_BLOCKS_SQL = f"""WITH {grid_ctes("legacy")}
+SELECT block_id, x_lo, x_hi, y_lo, y_hi FROM g WHERE block_id IN (SELECT block_id FROM copies)"""
+OVERLOADED_BLOCKS_SQL = f"""WITH {grid_ctes("legacy")},
+n AS (SELECT block_id, count(*) AS n_rows FROM copies GROUP BY block_id)
+SELECT block_id, n_rows, CAST(floor(n_rows / {DEFAULT_CAP}) AS BIGINT) AS pieces_floor,
+       CAST(ceil(n_rows / {DEFAULT_CAP}) AS BIGINT) AS pieces_ceil
+FROM n WHERE n_rows > {DEFAULT_CAP}"""
+OBJECTS_PER_BLOCK_SQL = f"""WITH {grid_ctes("equatorial", cols="sourceId, objectId")}
+SELECT block_id, count(*) AS n_rows, count(DISTINCT objectId) AS n_objects FROM copies GROUP BY block_id"""

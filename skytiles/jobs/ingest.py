@@ -89,3 +89,17 @@ def append_to_layout(spark: SparkSession, data_dir: str, out_dir: str | None = N
                   (F.coalesce("n_rows", F.lit(0)) + F.coalesce("added", F.lit(0))).cast("bigint").alias("n_rows"))
           .write.mode("overwrite").parquet(f"{out}/manifest"))
     return written.select("sourceId", F.col("block_id").cast("int"))
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+DEDUPE_DETECTIONS_SQL = f"SELECT DISTINCT {', '.join(SOURCE_SUMMARY)} FROM detections"
+ORPHAN_DETECTIONS_SQL = """SELECT DISTINCT d.sourceId, d.objectId FROM detections d
+WHERE d.objectId IS NOT NULL AND d.objectId NOT IN (SELECT objectId FROM sky_objects)"""
+RESENT_FILES_SQL = r"""WITH l AS (SELECT path, modified, regexp_replace(value, '\r$', '') AS value
+                      FROM detection_lines WHERE suffix(path, '.csv')),
+f AS (SELECT path, min(modified) AS modified, list_sort(list(value)) AS lines FROM l GROUP BY path),
+m AS (SELECT a.path, b.path AS original,
+             row_number() OVER (PARTITION BY a.path ORDER BY b.modified, b.path) AS k
+      FROM f a JOIN f b ON a.lines = b.lines AND (b.modified < a.modified OR (b.modified = a.modified AND b.path < a.path)))
+SELECT path, original FROM m WHERE k = 1"""

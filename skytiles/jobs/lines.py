@@ -84,3 +84,37 @@ def block_bytes(spark: SparkSession, data_dir: str, target_bytes: int = BLOCK_TA
     return (copies.groupBy("block_id")
                   .agg(F.count(F.lit(1)).alias("n_rows"), F.sum("_b").cast("bigint").alias("n_bytes"))
                   .withColumn("over_target", F.col("n_bytes") > F.lit(target_bytes)))
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+NUMBER_SQL_RE = r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?"
+
+
+def lines_ctes(table: str = "detection_lines") -> str:
+    """CTEs l (scanned .csv lines), ne (non-empty), pos (with ra, decl, field count), valid."""
+    return f"""l AS (SELECT path, regexp_replace(value, '\\r$', '') AS value FROM {table} WHERE suffix(path, '.csv')),
+ne AS (SELECT * FROM l WHERE length(value) > 0),
+pos AS (SELECT path, value, len(string_split(value, ',')) AS nf,
+               CASE WHEN regexp_full_match(string_split(value, ',')[7], '{NUMBER_SQL_RE}')
+                    THEN TRY_CAST(string_split(value, ',')[7] AS DOUBLE) END AS ra,
+               CASE WHEN regexp_full_match(string_split(value, ',')[10], '{NUMBER_SQL_RE}')
+                    THEN TRY_CAST(string_split(value, ',')[10] AS DOUBLE) END AS decl FROM ne),
+valid AS (SELECT * FROM pos WHERE nf = {SOURCE.n_fields} AND isfinite(ra) AND isfinite(decl))"""
+
+
+SCAN_CATALOG_SQL = f"WITH {lines_ctes()} SELECT path, value FROM l"
+DROP_BLANK_LINES_SQL = f"WITH {lines_ctes()} SELECT path, value FROM ne"
+EXTRACT_POSITION_SQL = f"WITH {lines_ctes()} SELECT value, ra, decl FROM pos"
+
+
+def _block_bytes_sql() -> str:
+    from skytiles.jobs.grids import grid_ctes
+    ctes = grid_ctes("equatorial", cols="value, strlen(value) + 1 AS nb",
+                     source=f"WITH {lines_ctes()} SELECT * FROM valid")
+    return f"""WITH {ctes}
+SELECT block_id, count(*) AS n_rows, CAST(sum(nb) AS BIGINT) AS n_bytes, sum(nb) > {BLOCK_TARGET_BYTES} AS over_target
+FROM copies GROUP BY block_id"""
+
+
+BLOCK_BYTES_SQL = _block_bytes_sql()

@@ -50,3 +50,26 @@ def crossmatch_detections(spark: SparkSession, data_dir: str, radius_arcsec: flo
                           radius_arcsec * ARCSEC)
     return best.select("sourceId", F.col("match_key").alias("match_id"),
                        (F.col("sep_deg") * 3600.0).alias("sep_arcsec"))
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+def haversine_sql(r1: str, d1: str, r2: str, d2: str) -> str:
+    return (f"degrees(2 * asin(sqrt(least(1.0, pow(sin(radians({d2} - {d1}) / 2), 2) + cos(radians({d1})) "
+            f"* cos(radians({d2})) * pow(sin(radians({r2} - {r1}) / 2), 2)))))")
+
+
+CONE_SEARCH_SQL = f"""SELECT DISTINCT sourceId, ra, decl, {haversine_sql('ra', 'decl', '358.71', '1.93')} AS sep_deg
+FROM detections WHERE {haversine_sql('ra', 'decl', '358.71', '1.93')} <= 0.1"""
+NEIGHBOUR_PAIRS_SQL = f"""WITH d AS (SELECT DISTINCT sourceId, ra, decl FROM detections)
+SELECT a.sourceId AS source_a, b.sourceId AS source_b,
+       {haversine_sql('a.ra', 'a.decl', 'b.ra', 'b.decl')} * 3600 AS sep_arcsec
+FROM d a JOIN d b ON a.sourceId < b.sourceId AND abs(a.decl - b.decl) <= 1.0 / 3600
+WHERE {haversine_sql('a.ra', 'a.decl', 'b.ra', 'b.decl')} <= 1.0 / 3600"""
+CROSSMATCH_DETECTIONS_SQL = f"""WITH d AS (SELECT DISTINCT sourceId, ra, decl FROM detections),
+m AS (SELECT d.sourceId, o.objectId, {haversine_sql('d.ra', 'd.decl', 'o.ra_PS', 'o.decl_PS')} AS s
+      FROM d JOIN sky_objects o ON abs(d.decl - o.decl_PS) <= 1.0 / 3600),
+best AS (SELECT sourceId, arg_min(objectId, (s, objectId)) AS match_id, min(s) AS s FROM m WHERE s <= 1.0 / 3600
+         GROUP BY sourceId)
+SELECT d.sourceId, best.match_id, best.s * 3600 AS sep_arcsec FROM (SELECT DISTINCT sourceId FROM d) d
+LEFT JOIN best USING (sourceId)"""

@@ -207,3 +207,46 @@ def write_blocks_text(spark: SparkSession, data_dir: str, out_dir: str | None =
     (assigned.repartitionById(grid.n_blocks, "block_id").select(text.alias("value"))
         .write.mode("overwrite").text(f"{out}/data"))
     return spark.read.option("lineSep", "\n").text(f"{out}/data").withColumnRenamed("value", "text")
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+def _sql():
+    from skytiles.jobs.grids import grid_ctes
+    from skytiles.jobs.lines import lines_ctes
+    lines_src = f"WITH {lines_ctes()} SELECT value, ra, decl FROM valid"
+    summary = ", ".join(SOURCE_SUMMARY)
+    return {
+        "write_blocks": f"""WITH {grid_ctes("equatorial", cols="sourceId, ra, decl")}
+SELECT p.sourceId, p.ra, p.decl, base.base_id AS block_id FROM p JOIN base USING (rid)""",
+        "write_manifest": f"""WITH {grid_ctes("equatorial")},
+n AS (SELECT base_id AS block_id, count(*) AS n_rows FROM base GROUP BY base_id)
+SELECT g.block_id, g.block_id AS base_id, x_lo, x_hi, y_lo, y_hi, CAST(coalesce(n.n_rows, 0) AS BIGINT) AS n_rows,
+       'equatorial' AS frame, 4 AS grid_cols, 10 AS grid_rows, b.x0 AS min_x, b.x1 AS max_x, b.y0 AS min_y, b.y1 AS max_y
+FROM g LEFT JOIN n USING (block_id), b""",
+        "partition_uniform": f"""WITH {grid_ctes("equatorial", cols="value", source=lines_src)}
+SELECT p.value, base.base_id AS block_id FROM p JOIN base USING (rid)""",
+        "partition_overlap": f"""WITH {grid_ctes("equatorial", cols="value", source=lines_src)}
+SELECT value, block_id, is_primary FROM copies""",
+        "partition_transformed": f"""WITH {grid_ctes("legacy", cols="value", source=lines_src)}
+SELECT value, block_id, is_primary FROM copies""",
+        "write_blocks_text": f"""WITH {grid_ctes("equatorial", cols="value", source=lines_src)}
+SELECT CAST(base.base_id AS VARCHAR) || chr(9) || p.value AS text FROM p JOIN base USING (rid)""",
+        "partition_ecliptic": f"""WITH {grid_ctes("ecliptic")}
+SELECT sourceId, block_id, is_primary FROM copies""",
+        "partition_objects": f"""WITH {grid_ctes("equatorial", table="sky_objects", cols="objectId", ra="ra_PS", decl="decl_PS")}
+SELECT objectId, block_id, is_primary FROM copies""",
+        "restore_catalog": f"SELECT {summary} FROM detections",
+    }
+
+
+REFERENCE_SQL = _sql()
+WRITE_BLOCKS_SQL = REFERENCE_SQL["write_blocks"]
+WRITE_MANIFEST_SQL = REFERENCE_SQL["write_manifest"]
+PARTITION_UNIFORM_SQL = REFERENCE_SQL["partition_uniform"]
+PARTITION_OVERLAP_SQL = REFERENCE_SQL["partition_overlap"]
+PARTITION_TRANSFORMED_SQL = REFERENCE_SQL["partition_transformed"]
+WRITE_BLOCKS_TEXT_SQL = REFERENCE_SQL["write_blocks_text"]
+PARTITION_ECLIPTIC_SQL = REFERENCE_SQL["partition_ecliptic"]
+PARTITION_OBJECTS_SQL = REFERENCE_SQL["partition_objects"]
+RESTORE_CATALOG_SQL = REFERENCE_SQL["restore_catalog"]

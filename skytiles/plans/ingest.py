@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.errors import AnalysisException
 
 from skytiles.operators.assign import MAX_BROADCAST_BLOCKS
-from skytiles.sources.landing import classify_lines, fields, typed_columns
+from skytiles.sources.landing import classify_lines, fields, strip_cr, typed_columns
 from skytiles.sources.schemas import CatalogKind
 
 # Largest number of new keys whose set is broadcast for the existence check.
@@ -97,7 +97,7 @@ def resent_files(lines: DataFrame) -> DataFrame:
     two files are equal when every distinct line has the same count in both.
     """
     scanned = (lines.where(F.col("path").endswith(".csv"))
-                    .withColumn("value", F.regexp_replace("value", "\r$", "")))
+                    .withColumn("value", strip_cr(F.col("value"))))
     per_line = scanned.groupBy("path", "value").agg(F.count(F.lit(1)).alias("n"))
     h1 = F.xxhash64("value", "n").cast("decimal(38,0)")
     h2 = F.hash("n", "value").cast("decimal(38,0)")

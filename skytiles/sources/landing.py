@@ -41,7 +41,7 @@ def read_landing(spark: SparkSession, folder: str) -> DataFrame:
 
 def strip_cr(value: Column) -> Column:
     """Remove one trailing carriage return, a line terminator left by CRLF files."""
-    return F.regexp_replace(value, "\r$", "")
+    return F.regexp_replace(value, "\r\\z", "")
 
 
 def scan_catalog_lines(lines: DataFrame) -> DataFrame:
