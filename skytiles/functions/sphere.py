@@ -9,9 +9,14 @@ from pyspark.sql import functions as F
 
 
 def separation_deg(ra1: Column, dec1: Column, ra2: Column, dec2: Column) -> Column:
-    """Angular separation in degrees (haversine form, accurate at arcsecond scales)."""
-    r1, d1, r2, d2 = F.radians(ra1), F.radians(dec1), F.radians(ra2), F.radians(dec2)
-    h = F.pow(F.sin((d2 - d1) / 2), 2) + F.cos(d1) * F.cos(d2) * F.pow(F.sin((r2 - r1) / 2), 2)
+    """Angular separation in degrees (haversine form, accurate at arcsecond scales).
+
+    Differences are taken in degrees before conversion, so that two nearby
+    positions far from ra 0 keep their full precision.
+    """
+    d1, d2 = F.radians(dec1), F.radians(dec2)
+    h = (F.pow(F.sin(F.radians(dec2 - dec1) / 2), 2)
+         + F.cos(d1) * F.cos(d2) * F.pow(F.sin(F.radians(ra2 - ra1) / 2), 2))
     return F.degrees(2 * F.asin(F.sqrt(F.least(F.greatest(h, F.lit(0.0)), F.lit(1.0)))))
 
 

@@ -182,11 +182,6 @@ def sample_block_counts(spark: SparkSession, data_dir: str, fraction: float = 0.
             .select("block_id", (F.col("n_rows") * F.lit(1.0 / fraction)).alias("est_rows")))
 
 
-def partition_objects_counts_grid(spark: SparkSession, data_dir: str):
-    xy = positions(read_table(spark, data_dir, OBJECTS), "equatorial", "ra_PS", "decl_PS")
-    return xy, fit_grid(xy, "equatorial", COLS, ROWS, DEFAULT_MARGIN)
-
-
 # ---------------------------------------------------------------- reference SQL (DuckDB)
 #
 # The reference SQL states each result by brute force: every row is tested
