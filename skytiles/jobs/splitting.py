@@ -106,3 +106,104 @@ def frame_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+def split_ctes(cap: int = DEFAULT_CAP) -> str:
+    """CTEs of the one-round floor split of the legacy layout: s (kept parents), strips, fin (final blocks)."""
+    from skytiles.jobs.grids import grid_ctes
+    return f"""{grid_ctes("legacy")},
+n AS (SELECT block_id, count(*) AS n_rows FROM copies GROUP BY block_id),
+s AS (SELECT g.block_id AS parent_id, g.x_lo, g.x_hi, g.y_lo, g.y_hi, g.mx, g.my, n.n_rows,
+             CASE WHEN n.n_rows > {cap} THEN CAST(floor(n.n_rows / {cap}) AS INTEGER) ELSE 1 END AS pieces
+      FROM g JOIN n USING (block_id)),
+k AS (SELECT *, unnest(range(pieces)) AS piece FROM s),
+strips AS (SELECT parent_id, CAST(piece AS INTEGER) AS piece, pieces, n_rows,
+                  x_lo + piece * ((x_hi - x_lo) / pieces) AS sx_lo,
+                  CASE WHEN piece = pieces - 1 THEN x_hi ELSE x_lo + (piece + 1) * ((x_hi - x_lo) / pieces) END AS sx_hi,
+                  y_lo, y_hi, mx, my FROM k),
+fin AS (SELECT p.rid, p.sourceId, p.x, strips.* FROM p JOIN strips
+        ON p.x BETWEEN strips.sx_lo - strips.mx AND strips.sx_hi + strips.mx
+       AND p.y BETWEEN strips.y_lo - strips.my AND strips.y_hi + strips.my),
+prim AS (SELECT base.rid, min(strips.piece) AS piece, min(base.base_id) AS parent_id FROM p JOIN base USING (rid)
+         JOIN strips ON strips.parent_id = base.base_id AND p.x BETWEEN strips.sx_lo AND strips.sx_hi GROUP BY base.rid)"""
+
+
+def split_blocks_sql(cap: int = DEFAULT_CAP) -> str:
+    return f"""WITH {split_ctes(cap)}
+SELECT parent_id, piece, pieces, sx_lo AS x_lo, sx_hi AS x_hi, y_lo, y_hi FROM strips"""
+
+
+def adaptive_counts_sql(cap: int = DEFAULT_CAP) -> str:
+    return f"""WITH {split_ctes(cap)}
+SELECT sx_lo AS x_lo, sx_hi AS x_hi, y_lo, y_hi, count(*) AS n_rows FROM fin GROUP BY sx_lo, sx_hi, y_lo, y_hi"""
+
+
+def assign_adaptive_sql(cap: int = DEFAULT_CAP) -> str:
+    return f"""WITH {split_ctes(cap)}
+SELECT fin.sourceId, fin.sx_lo AS x_lo, fin.sx_hi AS x_hi, fin.y_lo, fin.y_hi,
+       coalesce(fin.parent_id = prim.parent_id AND fin.piece = prim.piece, false) AS is_primary
+FROM fin LEFT JOIN prim USING (rid)"""
+
+
+def renumber_blocks_sql(cap: int = DEFAULT_CAP) -> str:
+    return f"""WITH {split_ctes(cap)},
+kept AS (SELECT parent_id AS block_id FROM s WHERE n_rows <= {cap}),
+cut AS (SELECT parent_id, piece, row_number() OVER (ORDER BY parent_id, sx_lo, piece) AS r
+        FROM strips WHERE n_rows > {cap}),
+free AS (SELECT CAST(i AS INTEGER) AS block_id, row_number() OVER (ORDER BY i) AS r
+         FROM range(0, (SELECT count(*) FROM strips) + 1) t(i) WHERE i NOT IN (SELECT block_id FROM kept))
+SELECT block_id, block_id AS parent_id, 0 AS piece FROM kept
+UNION ALL SELECT free.block_id, cut.parent_id, cut.piece FROM cut JOIN free USING (r)"""
+
+
+SPLIT_BLOCKS_SQL = split_blocks_sql()
+ADAPTIVE_COUNTS_SQL = adaptive_counts_sql()
+ASSIGN_ADAPTIVE_SQL = assign_adaptive_sql()
+RENUMBER_BLOCKS_SQL = renumber_blocks_sql()
+
+
+def _report_sql(layout: str, counts: str, blocks: str) -> str:
+    return f"""SELECT '{layout}' AS layout, count(*) AS n_blocks, count(*) FILTER (WHERE c.n IS NULL) AS n_empty,
+       CAST(coalesce(sum(c.n), 0) AS BIGINT) AS rows_stored, CAST(coalesce(max(c.n), 0) AS BIGINT) AS max_rows,
+       coalesce(sum(c.n), 0) / count(*) AS mean_rows,
+       coalesce(max(c.n), 0) / (coalesce(sum(c.n), 0) / count(*)) AS max_over_mean,
+       stddev_pop(coalesce(c.n, 0)) AS stddev_rows,
+       coalesce(sum(c.n), 0) / (SELECT count(*) FROM detections) AS replication,
+       count(*) FILTER (WHERE c.n > {DEFAULT_CAP}) AS n_over_cap
+FROM ({blocks}) k LEFT JOIN ({counts}) c USING (bid)"""
+
+
+def _occupancy_sql() -> str:
+    from skytiles.jobs.grids import grid_ctes
+    parts = []
+    for layout, frame, margin in (("uniform", "equatorial", False), ("overlap", "equatorial", True),
+                                  ("legacy", "legacy", True)):
+        src = "copies" if margin else "(SELECT base_id AS block_id FROM base)"
+        parts.append(f"""(WITH {grid_ctes(frame)}
+{_report_sql(layout, f"SELECT block_id AS bid, count(*) AS n FROM {src} GROUP BY block_id",
+             "SELECT block_id AS bid FROM g")})""")
+    parts.append(f"""(WITH {split_ctes()}
+{_report_sql("adaptive", "SELECT parent_id * 100000 + piece AS bid, count(*) AS n FROM fin GROUP BY bid",
+             "SELECT parent_id * 100000 + piece AS bid FROM strips")})""")
+    return "\nUNION ALL\n".join(parts)
+
+
+OCCUPANCY_REPORT_SQL = _occupancy_sql()
+
+
+def _frame_comparison_sql() -> str:
+    from skytiles.jobs.grids import grid_ctes
+    parts = []
+    for frame in ("equatorial", "ecliptic", "legacy"):
+        for margin in (False, True):
+            src = "copies" if margin else "(SELECT base_id AS block_id FROM base)"
+            parts.append(f"""(WITH {grid_ctes(frame)},
+c AS (SELECT block_id, count(*) AS n FROM {src} GROUP BY block_id)
+SELECT '{frame}' AS frame, {str(margin).lower()} AS margin, count(*) AS n_occupied,
+       CAST(sum(n) AS BIGINT) AS rows_stored, max(n) AS max_rows FROM c)""")
+    return "\nUNION ALL\n".join(parts)
+
+
+FRAME_COMPARISON_SQL = _frame_comparison_sql()

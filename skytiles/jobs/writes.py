@@ -139,7 +139,7 @@ def partition_lines(lines: DataFrame, spec: PartitionSpec, out_dir: str) -> tupl
     """Raw catalog lines to a block layout: valid lines written as is, invalid ones quarantined."""
     valid = position_valid_lines(lines, SOURCE).select("value", "ra", "decl")
     light_quarantine(lines).write.mode("overwrite").parquet(f"{out_dir}/quarantine")
-    data, manifest, _ = partition_catalog(valid, spec, out_dir, payload=["value"])
+    data, manifest, _ = partition_catalog(valid, spec, out_dir, payload=["value"], narrow_checkpoint=True)
     return data, manifest
 
 
@@ -250,3 +250,5 @@ WRITE_BLOCKS_TEXT_SQL = REFERENCE_SQL["write_blocks_text"]
 PARTITION_ECLIPTIC_SQL = REFERENCE_SQL["partition_ecliptic"]
 PARTITION_OBJECTS_SQL = REFERENCE_SQL["partition_objects"]
 RESTORE_CATALOG_SQL = REFERENCE_SQL["restore_catalog"]
+BOX_SEARCH_SQL = """SELECT sourceId, ra, decl FROM detections
+WHERE decl BETWEEN -1 AND 1 AND ((ra >= 359.5 AND ra < 360) OR (ra >= 0 AND ra <= 0.5))"""

@@ -30,8 +30,8 @@ from skytiles.operators.grid import DEFAULT_MARGIN, Grid, fit_grid
 from skytiles.operators.split import grid_layout
 from skytiles.plans.layouts import adaptive_layout, balanced_layout
 
-# Rows per written file; a block's rows are spread over ceil(n_rows / this) files.
-DEFAULT_ROWS_PER_FILE = 1_000_000
+# Rows per written file (the block row cap, about 128 MiB of catalog lines); a block is spread over ceil(n_rows / this) files.
+DEFAULT_ROWS_PER_FILE = 175_000
 MANIFEST_SCHEMA = ("block_id int, base_id int, x_lo double, x_hi double, y_lo double, y_hi double, "
                    "n_rows bigint, n_primary bigint, over_cap boolean, frame string, grid_cols int, "
                    "grid_rows int, min_x double, max_x double, min_y double, max_y double, "
@@ -70,27 +70,40 @@ class Partitioned:
     grid: Grid
 
 
-def layout_copies(df: DataFrame, spec: PartitionSpec) -> Partitioned:
-    """Fit the layout to ``df`` and return its copies and manifest (nothing written yet)."""
+def layout_copies(df: DataFrame, spec: PartitionSpec, narrow_checkpoint: bool = False) -> Partitioned:
+    """Fit the layout to ``df`` and return its copies and manifest (nothing written yet).
+
+    The layout (bounds, split rounds, counts) is derived from the narrow
+    (x, y) projection only.  For columnar input that is two columns of the
+    scan; for raw text, where each pass would re-read and re-parse whole
+    lines, ``narrow_checkpoint`` materializes the parsed positions once in
+    the checkpoint folder, so the lines are read once for the layout and
+    once for the payload write.
+    """
+    from skytiles.session import reliable_checkpoint
     spark = df.sparkSession
     xy = with_frame(df, spec.frame, spec.ra, spec.decl)
     if spec.margin is None:
         xy = xy.where(F.col("x").isNotNull() & F.col("y").isNotNull())
-    grid = fit_grid(xy, spec.frame, spec.cols, spec.rows, spec.margin)
+    narrow = xy.select("x", "y")
+    if narrow_checkpoint:
+        narrow = reliable_checkpoint(narrow)
+    grid = fit_grid(narrow, spec.frame, spec.cols, spec.rows, spec.margin)
     if spec.cap is None:
         layout = grid_layout(spark, grid)
-        copies = assign(xy, grid)
+        copies, narrow_copies = assign(xy, grid), assign(narrow, grid)
     else:
         if spec.max_rounds == 1 and spec.rounding == "floor":
-            layout = adaptive_layout(xy, grid, spec.cap, "floor")
+            layout = adaptive_layout(narrow, grid, spec.cap, "floor")
         else:
-            layout = balanced_layout(xy, grid, spec.cap, spec.max_rounds).layout.drop("n_rows", "over_cap")
-        copies = assign_layout(xy, grid, layout)
-    counts = (copies.select("block_id", "is_primary").groupBy("block_id")
-                    .agg(F.count(F.lit(1)).alias("n_rows"),
-                         F.count_if("is_primary").cast("bigint").alias("n_primary")))
+            layout = balanced_layout(narrow, grid, spec.cap, spec.max_rounds).layout.drop("n_rows", "over_cap")
+        copies, narrow_copies = assign_layout(xy, grid, layout), assign_layout(narrow, grid, layout)
+    counts = (narrow_copies.select("block_id", "is_primary").groupBy("block_id")
+                           .agg(F.count(F.lit(1)).alias("n_rows"),
+                                F.count_if("is_primary").cast("bigint").alias("n_primary")))
     b = grid.bounds
-    manifest = (layout.join(counts, "block_id", "left")
+    # counts has one row per occupied block, so it is bounded by the layout itself
+    manifest = (layout.join(F.broadcast(counts), "block_id", "left")
                 .select("block_id", "base_id", "x_lo", "x_hi", "y_lo", "y_hi",
                         F.coalesce("n_rows", F.lit(0)).cast("bigint").alias("n_rows"),
                         F.coalesce("n_primary", F.lit(0)).cast("bigint").alias("n_primary"),
@@ -141,14 +154,15 @@ def write_partitioned(rows: DataFrame, manifest_rows: list, out_dir: str, rows_p
 
 
 def partition_catalog(df: DataFrame, spec: PartitionSpec, out_dir: str, payload: list[str] | None = None,
-                      rows_per_file: int = DEFAULT_ROWS_PER_FILE) -> tuple[str, str, Partitioned]:
+                      rows_per_file: int = DEFAULT_ROWS_PER_FILE,
+                      narrow_checkpoint: bool = False) -> tuple[str, str, Partitioned]:
     """Lay out ``df`` by ``spec`` and write it with its manifest under ``out_dir``.
 
     ``payload`` names the columns written with each row (default: the input
     columns).  Returns (data path, manifest path, the layout).
     """
     payload = payload or df.columns
-    part = layout_copies(df, spec)
+    part = layout_copies(df, spec, narrow_checkpoint)
     manifest_path = f"{out_dir}/manifest"
     part.manifest.write.mode("overwrite").parquet(manifest_path)
     manifest = df.sparkSession.read.parquet(manifest_path)
