@@ -103,3 +103,20 @@ m AS (SELECT a.path, b.path AS original,
              row_number() OVER (PARTITION BY a.path ORDER BY b.modified, b.path) AS k
       FROM f a JOIN f b ON a.lines = b.lines AND (b.modified < a.modified OR (b.modified = a.modified AND b.path < a.path)))
 SELECT path, original FROM m WHERE k = 1"""
+
+
+def _append_sql() -> str:
+    from skytiles.jobs.lines import classified_lines_ctes, typed_sql
+    from skytiles.jobs.manifests import MANIFEST_ENTRIES_CTES
+    return f"""WITH {classified_lines_ctes(SOURCE, "detection_lines")},
+ranked AS (SELECT *, row_number() OVER (PARTITION BY CAST(fs[1] AS BIGINT)
+                                        ORDER BY modified DESC, path DESC, value DESC) AS rk FROM vl),
+win AS (SELECT * FROM ranked WHERE rk = 1 AND CAST(fs[1] AS BIGINT) NOT IN (SELECT sourceId FROM detections)),
+new AS (SELECT {typed_sql(SOURCE, ["sourceId", "ra", "decl"])} FROM win),
+{MANIFEST_ENTRIES_CTES},
+lay AS (SELECT * FROM r1 WHERE path = '{SAVED_LAYOUT}')
+SELECT new.sourceId, min(lay.block_id) AS block_id FROM new JOIN lay
+  ON new.ra BETWEEN lay.x_lo AND lay.x_hi AND new.decl BETWEEN lay.y_lo AND lay.y_hi GROUP BY new.sourceId"""
+
+
+APPEND_TO_LAYOUT_SQL = _append_sql()

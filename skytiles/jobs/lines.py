@@ -118,3 +118,84 @@ FROM copies GROUP BY block_id"""
 
 
 BLOCK_BYTES_SQL = _block_bytes_sql()
+
+INT_SQL_RE = "[+-]?[0-9]+"
+_SQL_INT_TYPES = {"bigint": "BIGINT", "int": "INTEGER", "smallint": "SMALLINT"}
+
+
+def _field_ok_sql(k: int, name: str, dtype, required: bool) -> str:
+    f = f"fs[{k + 1}]"
+    kind = dtype.simpleString()
+    if kind == "string":
+        check = "true"
+    elif kind == "double":
+        check = f"regexp_full_match({f}, '{NUMBER_SQL_RE}') AND isfinite(TRY_CAST({f} AS DOUBLE))"
+    else:
+        check = f"regexp_full_match({f}, '{INT_SQL_RE}') AND TRY_CAST({f} AS {_SQL_INT_TYPES[kind]}) IS NOT NULL"
+    null_ok = "false" if required else "true"
+    return f"(CASE WHEN {f} = 'NULL' THEN {null_ok} ELSE coalesce({check}, false) END)"
+
+
+def classified_lines_ctes(kind: CatalogKind, table: str) -> str:
+    """CTEs of scanned, non-empty lines with their first invalid reason (cl) and the valid ones (vl)."""
+    ok_all = " AND ".join(_field_ok_sql(k, n, t, n in kind.not_null) for k, (n, t) in enumerate(kind.columns))
+    ra, decl = f"fs[{kind.ra_field + 1}]", f"fs[{kind.decl_field + 1}]"
+    num = lambda f: f"CASE WHEN regexp_full_match({f}, '{NUMBER_SQL_RE}') THEN TRY_CAST({f} AS DOUBLE) END"
+    return rf"""l AS (SELECT path, modified, regexp_replace(value, '\r$', '') AS value FROM {table} WHERE suffix(path, '.csv')),
+ne AS (SELECT *, string_split(value, ',') AS fs FROM l WHERE length(value) > 0),
+cl AS (SELECT path, modified, value, fs,
+              CASE WHEN regexp_full_match(value, '\s*') THEN 'blank'
+                   WHEN value = '{kind.header}' THEN 'header'
+                   WHEN len(fs) <> {kind.n_fields} THEN 'field_count'
+                   WHEN NOT coalesce(isfinite({num(ra)}) AND isfinite({num(decl)})
+                                     AND {num(ra)} BETWEEN 0 AND 360 AND {num(decl)} BETWEEN -90 AND 90, false)
+                        THEN 'position'
+                   WHEN NOT ({ok_all}) THEN 'value' END AS reason FROM ne),
+vl AS (SELECT * FROM cl WHERE reason IS NULL)"""
+
+
+def typed_sql(kind: CatalogKind, names: list[str]) -> str:
+    """Select list turning fields into the named typed columns (NULL token to null)."""
+    index = {n: (k, t) for k, (n, t) in enumerate(kind.columns)}
+    out = []
+    for n in names:
+        k, t = index[n]
+        sql_type = {"string": "VARCHAR", "double": "DOUBLE", **_SQL_INT_TYPES}[t.simpleString()]
+        out.append(f"CASE WHEN fs[{k + 1}] = 'NULL' THEN NULL ELSE CAST(fs[{k + 1}] AS {sql_type}) END AS {n}")
+    return ", ".join(out)
+
+
+INVALID_LINES_SQL = f"WITH {classified_lines_ctes(SOURCE, 'detection_lines')} SELECT path, value, reason FROM cl WHERE reason IS NOT NULL"
+LOAD_TYPED_DETECTIONS_SQL = f"WITH {classified_lines_ctes(SOURCE, 'detection_lines')} SELECT {typed_sql(SOURCE, SOURCE_SUMMARY)} FROM vl"
+LOAD_TYPED_OBJECTS_SQL = f"WITH {classified_lines_ctes(OBJECT, 'object_lines')} SELECT {typed_sql(OBJECT, OBJECT_SUMMARY)} FROM vl"
+
+
+def ingest_sql(kind: CatalogKind, lines_table: str, catalog_table: str, summary: list[str]) -> str:
+    """New rows of a landing batch: latest version per key, keys already in the catalog dropped."""
+    key = kind.key
+    k = [n for n, _ in kind.columns].index(key) + 1
+    return f"""WITH {classified_lines_ctes(kind, lines_table)},
+ranked AS (SELECT *, row_number() OVER (PARTITION BY CAST(fs[{k}] AS BIGINT)
+                                        ORDER BY modified DESC, path DESC, value DESC) AS rk FROM vl),
+win AS (SELECT * FROM ranked WHERE rk = 1 AND CAST(fs[{k}] AS BIGINT) NOT IN (SELECT {key} FROM {catalog_table}))
+SELECT {typed_sql(kind, summary)} FROM win"""
+
+
+INGEST_DETECTION_FILES_SQL = ingest_sql(SOURCE, "detection_lines", "detections", SOURCE_SUMMARY)
+INGEST_OBJECT_FILES_SQL = ingest_sql(OBJECT, "object_lines", "sky_objects", OBJECT_SUMMARY)
+
+SIZE_GRID_SQL = f"""WITH RECURSIVE
+sz AS (SELECT CAST(coalesce(sum(strlen(value) + 1), 0) AS BIGINT) AS input_bytes FROM detection_lines
+       WHERE suffix(path, '.csv')),
+n0 AS (SELECT input_bytes, CAST(ceil(input_bytes / {BLOCK_TARGET_BYTES}) AS BIGINT) AS n FROM sz),
+nn AS (SELECT input_bytes, CASE WHEN n < 2 OR NOT EXISTS (SELECT 1 FROM range(2, CAST(floor(sqrt(n)) AS BIGINT) + 1) t(d)
+                                                      WHERE n % d = 0) THEN n + 1 ELSE n END AS n FROM n0),
+f(rest, d, k, c, r) AS (SELECT n, 2, 0, 1, 1 FROM nn
+    UNION ALL
+    SELECT CASE WHEN rest % d = 0 THEN rest // d ELSE rest END, CASE WHEN rest % d = 0 THEN d ELSE d + 1 END,
+           CASE WHEN rest % d = 0 THEN k + 1 ELSE k END,
+           CASE WHEN rest % d = 0 AND k % 2 = 0 THEN c * d ELSE c END,
+           CASE WHEN rest % d = 0 AND k % 2 = 1 THEN r * d ELSE r END
+    FROM f WHERE rest > 1)
+SELECT nn.input_bytes, CAST(nn.n AS INTEGER) AS n_blocks, CAST(f.c AS INTEGER) AS grid_cols, CAST(f.r AS INTEGER) AS grid_rows
+FROM nn, f WHERE f.rest = 1"""

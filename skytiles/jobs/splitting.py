@@ -110,10 +110,10 @@ def frame_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- reference SQL (DuckDB)
 
-def split_ctes(cap: int = DEFAULT_CAP) -> str:
+def split_ctes(cap: int = DEFAULT_CAP, cols: str = "sourceId", source: str | None = None) -> str:
     """CTEs of the one-round floor split of the legacy layout: s (kept parents), strips, fin (final blocks)."""
     from skytiles.jobs.grids import grid_ctes
-    return f"""{grid_ctes("legacy")},
+    return f"""{grid_ctes("legacy", cols=cols, source=source)},
 n AS (SELECT block_id, count(*) AS n_rows FROM copies GROUP BY block_id),
 s AS (SELECT g.block_id AS parent_id, g.x_lo, g.x_hi, g.y_lo, g.y_hi, g.mx, g.my, n.n_rows,
              CASE WHEN n.n_rows > {cap} THEN CAST(floor(n.n_rows / {cap}) AS INTEGER) ELSE 1 END AS pieces
@@ -123,7 +123,7 @@ strips AS (SELECT parent_id, CAST(piece AS INTEGER) AS piece, pieces, n_rows,
                   x_lo + piece * ((x_hi - x_lo) / pieces) AS sx_lo,
                   CASE WHEN piece = pieces - 1 THEN x_hi ELSE x_lo + (piece + 1) * ((x_hi - x_lo) / pieces) END AS sx_hi,
                   y_lo, y_hi, mx, my FROM k),
-fin AS (SELECT p.rid, p.sourceId, p.x, strips.* FROM p JOIN strips
+fin AS (SELECT p.*, strips.* FROM p JOIN strips
         ON p.x BETWEEN strips.sx_lo - strips.mx AND strips.sx_hi + strips.mx
        AND p.y BETWEEN strips.y_lo - strips.my AND strips.y_hi + strips.my),
 prim AS (SELECT base.rid, min(strips.piece) AS piece, min(base.base_id) AS parent_id FROM p JOIN base USING (rid)

@@ -252,3 +252,16 @@ PARTITION_OBJECTS_SQL = REFERENCE_SQL["partition_objects"]
 RESTORE_CATALOG_SQL = REFERENCE_SQL["restore_catalog"]
 BOX_SEARCH_SQL = """SELECT sourceId, ra, decl FROM detections
 WHERE decl BETWEEN -1 AND 1 AND ((ra >= 359.5 AND ra < 360) OR (ra >= 0 AND ra <= 0.5))"""
+
+
+def _partition_adaptive_sql() -> str:
+    from skytiles.jobs.lines import lines_ctes
+    from skytiles.jobs.splitting import split_ctes
+    src = f"WITH {lines_ctes()} SELECT value, ra, decl FROM valid"
+    return f"""WITH {split_ctes(cols="value", source=src)}
+SELECT fin.value, fin.sx_lo AS x_lo, fin.sx_hi AS x_hi, fin.y_lo, fin.y_hi,
+       coalesce(fin.parent_id = prim.parent_id AND fin.piece = prim.piece, false) AS is_primary
+FROM fin LEFT JOIN prim USING (rid)"""
+
+
+PARTITION_ADAPTIVE_SQL = _partition_adaptive_sql()
