@@ -49,6 +49,13 @@ def _apply_on_miss(df: DataFrame, col: str, on_miss: str) -> DataFrame:
     return df
 
 
+def padded_cells(grid: Grid, x: Column, y: Column) -> Column:
+    """Array of the grid cells (base block ids) whose widened rectangle holds (x, y)."""
+    ii = grid.x.padded_cells(x, grid.margin_x)
+    jj = grid.y.padded_cells(y, grid.margin_y)
+    return F.flatten(F.transform(ii, lambda i: F.transform(jj, lambda j: (i * F.lit(grid.rows) + j).cast("int"))))
+
+
 def assign_block(df: DataFrame, grid: Grid, x: str = "x", y: str = "y", on_miss: str = "null") -> DataFrame:
     """Add ``block_id``: each row's single block (the lower one on shared edges)."""
     out = (with_raw_cells(df, grid, x, y)
@@ -92,34 +99,51 @@ def checked_broadcast(blocks: DataFrame, limit: int = MAX_BROADCAST_BLOCKS) -> D
     return F.broadcast(blocks) if n <= limit else blocks
 
 
+def _x_buckets(grid: Grid) -> Axis:
+    """Buckets along x one margin wide (a twentieth of a cell at 5%), the join key of strips."""
+    width = grid.margin_x if grid.margin_x > 0 else grid.x.width / 20.0
+    n = max(1, int(math.ceil((grid.x.hi - grid.x.lo) / width)) if width > 0 else 1)
+    return Axis(grid.x.lo, grid.x.lo + n * width, n) if width > 0 else Axis(grid.x.lo, grid.x.lo, 1)
+
+
 def assign_layout(df: DataFrame, grid: Grid, layout: DataFrame, x: str = "x", y: str = "y") -> DataFrame:
     """Copies of rows into an irregular layout derived from ``grid`` by splitting.
 
     ``layout`` has one row per block: block_id, base_id (the grid cell it lies
     in), x_lo, x_hi, y_lo, y_hi and cell_x_lo (its cell's left edge).  Blocks
     of one cell share the cell's y range and tile its x range, and their
-    margins are the base cell's.  A row is matched to the blocks of the cells
-    its widened position reaches (an equi-join on base_id), then kept where the
-    block's widened x range holds it.  The primary copy is the block of the
-    row's own cell whose unwidened x range holds it, the lower one on a shared
-    edge: a per-row test, so no shuffle is needed to pick it.
+    margins are the base cell's.
+
+    The join key is (cell, x bucket): buckets are one margin wide, each block
+    is registered in the buckets its widened x range covers (plus one of
+    slack on each side), and each row looks up the cells its widened position
+    reaches and its own bucket.  However finely a crowded cell is cut, a row
+    meets only the few strips that can hold it, never all strips of its cell.
+    The primary copy is the block of the row's own cell whose unwidened x
+    range holds it, the lower one on a shared edge: a per-row test, so no
+    shuffle is needed to pick it.
     """
     cx, cy = F.col(x), F.col(y)
     mx = grid.margin_x
+    xb = _x_buckets(grid)
     kx, ky = F.col("_kx"), F.col("_ky")
     keyed = (with_raw_cells(df.where(cx.isNotNull() & cy.isNotNull()), grid, x, y)
                .withColumns({"_base": base_block(grid, cx, cy, kx, ky),
                              "_ii": grid.x.padded_cells(cx, grid.margin_x, kx),
-                             "_jj": grid.y.padded_cells(cy, grid.margin_y, ky)})
+                             "_jj": grid.y.padded_cells(cy, grid.margin_y, ky),
+                             "_xb": xb.raw_index(cx)})
                .withColumn("_i", F.explode("_ii"))
                .withColumn("_j", F.explode("_jj"))
                .withColumn("_cell", (F.col("_i") * F.lit(grid.rows) + F.col("_j")).cast("int"))
                .drop("_kx", "_ky", "_ii", "_jj", "_i", "_j"))
-    blocks = layout.select(F.col("block_id").alias("_block_id"), F.col("base_id").alias("_cell"),
-                           F.col("x_lo").alias("_x_lo"), F.col("x_hi").alias("_x_hi"),
-                           F.col("y_lo").alias("_y_lo"), F.col("y_hi").alias("_y_hi"),
-                           F.col("cell_x_lo").alias("_cell_x_lo"))
-    joined = keyed.join(checked_broadcast(blocks), "_cell")
+    blocks = (layout.select(F.col("block_id").alias("_block_id"), F.col("base_id").alias("_cell"),
+                            F.col("x_lo").alias("_x_lo"), F.col("x_hi").alias("_x_hi"),
+                            F.col("y_lo").alias("_y_lo"), F.col("y_hi").alias("_y_hi"),
+                            F.col("cell_x_lo").alias("_cell_x_lo"))
+              .withColumn("_xb", F.explode(F.sequence(
+                  F.greatest(xb.raw_index(F.col("_x_lo") - F.lit(mx)) - 1, F.lit(0)),
+                  F.least(xb.raw_index(F.col("_x_hi") + F.lit(mx)) + 1, F.lit(xb.cells - 1))))))
+    joined = keyed.join(checked_broadcast(blocks), ["_cell", "_xb"])
     joined = joined.where((cx >= F.col("_x_lo") - F.lit(mx)) & (cx <= F.col("_x_hi") + F.lit(mx)))
     holds = ((F.col("_x_lo") < cx) | ((cx == F.col("_x_lo")) & (F.col("_x_lo") == F.col("_cell_x_lo")))) \
         & (cx <= F.col("_x_hi"))
@@ -127,7 +151,7 @@ def assign_layout(df: DataFrame, grid: Grid, layout: DataFrame, x: str = "x", y:
     return (joined.withColumn("is_primary", primary)
                   .withColumnsRenamed({"_block_id": "block_id", "_x_lo": "x_lo", "_x_hi": "x_hi",
                                        "_y_lo": "y_lo", "_y_hi": "y_hi"})
-                  .drop("_cell", "_base", "_cell_x_lo"))
+                  .drop("_cell", "_xb", "_base", "_cell_x_lo"))
 
 
 # ---------------------------------------------------------------------------

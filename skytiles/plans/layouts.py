@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skytiles.functions.frames import with_frame
-from skytiles.operators.assign import assign, assign_layout
+from skytiles.operators.assign import assign, assign_layout, padded_cells
 from skytiles.operators.counts import DEFAULT_CAP, counts_per_block
 from skytiles.operators.grid import DEFAULT_MARGIN, Grid, fit_grid
 from skytiles.operators.split import (grid_layout, materialize, number_strips, split_layout)
@@ -56,8 +56,9 @@ def balanced_layout(xy: DataFrame, grid: Grid, cap: int = DEFAULT_CAP, max_round
     margin, since thinner strips would still hold every row within the
     margin; such blocks, and any left after ``max_rounds``, are flagged
     ``over_cap``.  Each round recounts only the strips made by the previous
-    one: rows are matched to the new strips by their cell, so rows far from
-    any cut drop out of the join.
+    one, and only over the rows whose widened position reaches a cell that
+    holds such a strip: the working set (checkpointed each round) shrinks to
+    the crowded regions still being cut.
     """
     spark = xy.sparkSession
     pos = reliable_checkpoint(xy.select("x", "y").where(F.col("x").isNotNull() & F.col("y").isNotNull()))
@@ -76,6 +77,9 @@ def balanced_layout(xy: DataFrame, grid: Grid, cap: int = DEFAULT_CAP, max_round
         rounds += 1
         untouched = {r["block_id"] for r in split.where(~F.col("split")).select("block_id").collect()}
         fresh = layout.where(~F.col("block_id").isin(list(untouched))) if untouched else layout
+        active = sorted({r["base_id"] for r in fresh.select("base_id").distinct().collect()})
+        pos = reliable_checkpoint(pos.where(F.arrays_overlap(
+            padded_cells(grid, F.col("x"), F.col("y")), F.array(*[F.lit(c) for c in active]))))
         recount = counts_per_block(assign_layout(pos, grid, fresh)).collect()
         known = {b: n for b, n in known.items() if b in untouched}
         known.update({r["block_id"]: r["n_rows"] for r in recount})
