@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skytiles.jobs.grids import COLS, ROWS
-from skytiles.operators.assign import assign_block, assign_overlap
+from skytiles.operators.assign import assign_block, assign_overlap, checked_broadcast
 from skytiles.operators.grid import DEFAULT_MARGIN, block_count, fit_grid, grid_shape
 from skytiles.plans.layouts import positions
 from skytiles.plans.manifest_text import manifest_text_frame, write_manifest_text
@@ -81,7 +81,7 @@ def partition_balanced(spark: SparkSession, data_dir: str, out_dir: str | None =
     data, manifest, _ = partition_catalog(read_table(spark, data_dir, DETECTIONS), spec, out)
     blocks = spark.read.parquet(manifest).select("block_id", *RECT)
     return (spark.read.parquet(data).select("sourceId", "block_id", "is_primary")
-            .join(F.broadcast(blocks), "block_id").select("sourceId", *RECT, "is_primary"))
+            .join(checked_broadcast(blocks), "block_id").select("sourceId", *RECT, "is_primary"))
 
 
 def restore_catalog(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -155,7 +155,7 @@ def _lines_job(spark, data_dir, spec, name, out_dir, with_rect=False, with_prima
     rows = spark.read.parquet(data)
     if with_rect:
         blocks = spark.read.parquet(manifest).select("block_id", *RECT)
-        return rows.join(F.broadcast(blocks), "block_id").select("value", *RECT, "is_primary")
+        return rows.join(checked_broadcast(blocks), "block_id").select("value", *RECT, "is_primary")
     return rows.select("value", "block_id", *(["is_primary"] if with_primary else []))
 
 
