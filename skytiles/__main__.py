@@ -1,8 +1,8 @@
 """Command line: run one catalog job on a data folder.
 
     python -m skytiles list
-    python -m skytiles run partition_adaptive /data/catalog --out /data/layouts/v4 [--show 20]
-    python -m skytiles partition /landing/source /data/layouts/v2 --frame equatorial --margin 0.05
+    python -m skytiles run partition_adaptive /data/catalog --out /data/layouts/adaptive [--show 20]
+    python -m skytiles partition /landing/source /data/layouts/overlap --frame equatorial --margin 0.05
 
 ``run`` takes a folder holding the catalog tables (detections.parquet,
 sky_objects.parquet, detection_lines.parquet, object_lines.parquet,

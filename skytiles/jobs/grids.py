@@ -184,7 +184,7 @@ def sample_block_counts(spark: SparkSession, data_dir: str, fraction: float = 0.
 
 # ---------------------------------------------------------------- reference SQL (DuckDB)
 #
-# The reference SQL states each result by brute force: every row is tested
+# The SQL below states each result by brute force: every row is tested
 # against every rectangle of the grid (a range join), independently of the
 # cell arithmetic used above.  Tables are views named after the tables.
 
