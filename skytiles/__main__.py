@@ -52,6 +52,7 @@ def main(argv: list[str] | None = None) -> int:
     part.add_argument("--cap", type=int, default=None)
     part.add_argument("--rounding", default="floor", choices=["floor", "ceil"])
     part.add_argument("--rounds", type=int, default=1)
+    part.add_argument("--on-invalid", default="quarantine", choices=["quarantine", "error"])
     args = parser.parse_args(argv)
 
     jobs = _jobs()
@@ -67,7 +68,7 @@ def main(argv: list[str] | None = None) -> int:
         from skytiles.plans.partition import PartitionSpec
         spec = PartitionSpec(frame=args.frame, margin=args.margin, cap=args.cap, rounding=args.rounding,
                              max_rounds=args.rounds)
-        data, manifest = writes.partition_files(spark, args.source, args.result, spec)
+        data, manifest = writes.partition_files(spark, args.source, args.result, spec, args.on_invalid)
         print(f"data: {data}\nmanifest: {manifest}")
         return 0
     fn = jobs.get(args.job)

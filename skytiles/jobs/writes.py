@@ -135,18 +135,35 @@ def light_quarantine(lines: DataFrame) -> DataFrame:
     return scanned.withColumn("reason", reason).where(F.col("reason").isNotNull()).select("path", "value", "reason")
 
 
-def partition_lines(lines: DataFrame, spec: PartitionSpec, out_dir: str) -> tuple[str, str]:
-    """Raw catalog lines to a block layout: valid lines written as is, invalid ones quarantined."""
+ON_INVALID = ("quarantine", "error")
+
+
+def partition_lines(lines: DataFrame, spec: PartitionSpec, out_dir: str,
+                    on_invalid: str = "quarantine") -> tuple[str, str]:
+    """Raw catalog lines to a block layout: valid lines written as is.
+
+    Lines that cannot be placed (wrong field count, non-finite position) are
+    written to ``out_dir/quarantine`` with a reason; with
+    ``on_invalid="error"`` the job stops instead, before writing any block.
+    """
+    if on_invalid not in ON_INVALID:
+        raise ValueError(f"on_invalid must be one of {ON_INVALID}")
     valid = position_valid_lines(lines, SOURCE).select("value", "ra", "decl")
-    light_quarantine(lines).write.mode("overwrite").parquet(f"{out_dir}/quarantine")
+    bad = light_quarantine(lines)
+    if on_invalid == "error":
+        first = bad.first()
+        if first is not None:
+            raise ValueError(f"invalid catalog line in {first['path']}: {first['reason']}")
+    bad.write.mode("overwrite").parquet(f"{out_dir}/quarantine")
     data, manifest, _ = partition_catalog(valid, spec, out_dir, payload=["value"], narrow_checkpoint=True)
     return data, manifest
 
 
-def partition_files(spark: SparkSession, source_dir: str, result_dir: str, spec: PartitionSpec = UNIFORM):
+def partition_files(spark: SparkSession, source_dir: str, result_dir: str, spec: PartitionSpec = UNIFORM,
+                    on_invalid: str = "quarantine"):
     """The whole job on a folder of landing files: only ``*.csv`` files are read."""
     from skytiles.sources.landing import read_landing
-    return partition_lines(read_landing(spark, source_dir), spec, result_dir)
+    return partition_lines(read_landing(spark, source_dir), spec, result_dir, on_invalid)
 
 
 def _lines_job(spark, data_dir, spec, name, out_dir, with_rect=False, with_primary=True):

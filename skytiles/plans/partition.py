@@ -63,6 +63,13 @@ ADAPTIVE = PartitionSpec(frame="legacy", margin=DEFAULT_MARGIN, cap=DEFAULT_CAP,
 BALANCED = PartitionSpec(frame="legacy", margin=DEFAULT_MARGIN, cap=DEFAULT_CAP, rounding="ceil", max_rounds=10)
 
 
+def spec_for_size(size: int, block_size: int, **options) -> PartitionSpec:
+    """A spec whose grid shape comes from a catalog size and a target block size (same units)."""
+    from skytiles.operators.grid import block_count, grid_shape
+    cols, rows = grid_shape(block_count(size, block_size))
+    return PartitionSpec(cols=cols, rows=rows, **options)
+
+
 @dataclass
 class Partitioned:
     copies: DataFrame      # input columns + x, y, block_id, is_primary (+ rectangle for irregular layouts)
