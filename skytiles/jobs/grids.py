@@ -208,9 +208,16 @@ def frame_sql(frame: str, ra: str = "ra", decl: str = "decl") -> tuple[str, str]
 
 
 def grid_ctes(frame: str, table: str = "detections", cols: str = "sourceId", ra: str = "ra",
-              decl: str = "decl", n_cols: int = COLS, n_rows: int = ROWS, source: str | None = None) -> str:
-    """CTEs p (rows with x, y), g (rectangles with margins), base (lowest holding block), copies."""
+              decl: str = "decl", n_cols: int | str = COLS, n_rows: int | str = ROWS,
+              source: str | None = None) -> str:
+    """CTEs p (rows with x, y), g (rectangles with margins), base (lowest holding block), copies.
+
+    ``n_cols`` and ``n_rows`` are numbers or SQL scalar expressions (such as a
+    subquery on a shape computed from the data).
+    """
     x, y = frame_sql(frame, ra, decl)
+    last_col = n_cols - 1 if isinstance(n_cols, int) else f"({n_cols}) - 1"
+    last_row = n_rows - 1 if isinstance(n_rows, int) else f"({n_rows}) - 1"
     src = f"SELECT * FROM ({source})" if source else f"SELECT * FROM {table}"
     return f"""src AS ({src}),
 pts AS (SELECT row_number() OVER () AS rid, {cols}, {x} AS x, {y} AS y FROM src),
@@ -218,8 +225,8 @@ p AS (SELECT * FROM pts WHERE x IS NOT NULL AND y IS NOT NULL AND NOT isnan(x) A
 b AS (SELECT min(x) AS x0, max(x) AS x1, (max(x) - min(x)) / {n_cols} AS wx,
              min(y) AS y0, max(y) AS y1, (max(y) - min(y)) / {n_rows} AS wy FROM p),
 g AS (SELECT CAST(i * {n_rows} + j AS INTEGER) AS block_id, CAST(i AS INTEGER) AS col, CAST(j AS INTEGER) AS "row",
-             x0 + i * wx AS x_lo, CASE WHEN i = {n_cols - 1} THEN x1 ELSE x0 + (i + 1) * wx END AS x_hi,
-             y0 + j * wy AS y_lo, CASE WHEN j = {n_rows - 1} THEN y1 ELSE y0 + (j + 1) * wy END AS y_hi,
+             x0 + i * wx AS x_lo, CASE WHEN i = {last_col} THEN x1 ELSE x0 + (i + 1) * wx END AS x_hi,
+             y0 + j * wy AS y_lo, CASE WHEN j = {last_row} THEN y1 ELSE y0 + (j + 1) * wy END AS y_hi,
              0.05 * wx AS mx, 0.05 * wy AS my
       FROM b, range({n_cols}) c(i), range({n_rows}) r(j)),
 base AS (SELECT p.rid, min(g.block_id) AS base_id FROM p JOIN g

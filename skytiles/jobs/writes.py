@@ -282,3 +282,36 @@ FROM fin LEFT JOIN prim USING (rid)"""
 
 
 PARTITION_ADAPTIVE_SQL = _partition_adaptive_sql()
+
+
+def _partition_by_size_sql() -> str:
+    from skytiles.jobs.grids import grid_ctes
+    from skytiles.jobs.lines import SIZE_GRID_SQL, lines_ctes
+    src = f"WITH {lines_ctes()} SELECT value, ra, decl FROM valid"
+    ctes = grid_ctes("equatorial", cols="value", source=src,
+                     n_cols="(SELECT grid_cols FROM shape)", n_rows="(SELECT grid_rows FROM shape)")
+    return f"""WITH shape AS ({SIZE_GRID_SQL}),
+{ctes}
+SELECT value, block_id, is_primary FROM copies"""
+
+
+def _manifest_text_sql() -> str:
+    from skytiles.jobs.grids import grid_ctes
+    from skytiles.plans.manifest_text import COLS_LABEL, COUNT_HEADER, RECT_HEADER, RECT_TITLE, ROWS_LABEL, SIZE_LABEL
+    num = lambda c: f"CAST({c} AS VARCHAR)"
+    return f"""WITH {grid_ctes("equatorial")},
+n AS (SELECT base_id AS block_id, count(*) AS n_rows FROM base GROUP BY base_id),
+t AS (SELECT 1 AS k, 0 AS o, '{SIZE_LABEL}' || CAST((SELECT count(*) FROM g) AS VARCHAR) AS text
+      UNION ALL SELECT 2, 0, '{ROWS_LABEL}{ROWS}'
+      UNION ALL SELECT 3, 0, '{COLS_LABEL}{COLS}'
+      UNION ALL SELECT 4, 0, '{RECT_TITLE}'
+      UNION ALL SELECT 5, 0, '{RECT_HEADER}'
+      UNION ALL SELECT 6, block_id, CAST(block_id AS VARCHAR) || ',' || {num("x_lo")} || ',' || {num("x_hi")}
+                                    || ',' || {num("y_lo")} || ',' || {num("y_hi")} FROM g
+      UNION ALL SELECT 7, 0, '{COUNT_HEADER}'
+      UNION ALL SELECT 8, block_id, CAST(block_id AS VARCHAR) || ',' || CAST(n_rows AS VARCHAR) FROM n)
+SELECT CAST(row_number() OVER (ORDER BY k, o) AS INTEGER) AS line_no, text FROM t"""
+
+
+PARTITION_BY_SIZE_SQL = _partition_by_size_sql()
+MANIFEST_TEXT_SQL = _manifest_text_sql()
