@@ -12,7 +12,7 @@ from skytiles.jobs.grids import COLS, ROWS, detection_grid, frame_counts
 from skytiles.operators.assign import assign_block, assign_layout, assign_overlap
 from skytiles.operators.counts import DEFAULT_CAP, balance_report, counts_per_block
 from skytiles.operators.grid import DEFAULT_MARGIN
-from skytiles.operators.split import grid_layout, number_strips, split_layout
+from skytiles.operators.split import grid_layout, materialize, number_strips, split_layout
 from skytiles.plans.layouts import adaptive_layout, balanced_layout
 from skytiles.sources.tables import DETECTIONS, read_table
 
@@ -63,23 +63,39 @@ def split_until_balanced(spark: SparkSession, data_dir: str, cap: int = DEFAULT_
     return result.layout.select(*RECT, "n_rows", "over_cap")
 
 
+def _both_counts(spark: SparkSession, data_dir: str, frame: str):
+    """One pass: per block, copies with margins and rows whose base block it is (the primaries)."""
+    xy, grid = detection_grid(spark, data_dir, frame, DEFAULT_MARGIN)
+    both = (assign_overlap(xy.select("x", "y"), grid).groupBy("block_id")
+            .agg(F.count(F.lit(1)).alias("n_all"), F.count_if("is_primary").cast("bigint").alias("n_primary")))
+    return xy, grid, both
+
+
+def _only(counts: DataFrame, column: str) -> DataFrame:
+    return counts.where(F.col(column) > 0).select("block_id", F.col(column).alias("n_rows"))
+
+
 def occupancy_report(spark: SparkSession, data_dir: str, cap: int = DEFAULT_CAP) -> DataFrame:
-    """Balance figures of the uniform, overlap, legacy and adaptive layouts of the catalog."""
+    """Balance figures of the uniform, overlap, legacy and adaptive layouts of the catalog.
+
+    The uniform and overlap figures come from one pass over the equatorial
+    copies (a row's primary copy is its single-assignment block), and the
+    legacy counts feed both the legacy figures and the split.
+    """
     n_input = read_table(spark, data_dir, DETECTIONS).count()
     n_grid = COLS * ROWS
+    _, _, eq = _both_counts(spark, data_dir, "equatorial")
+    xy, grid, leg = _both_counts(spark, data_dir, "legacy")
+    legacy_counts = _only(leg, "n_all")
+    layout = materialize(number_strips(split_layout(grid_layout(spark, grid), legacy_counts, cap, "floor")))
+    n_adaptive = layout.count()
+    adaptive = counts_per_block(assign_layout(xy.select("x", "y"), grid, layout))
     reports = [
-        balance_report(frame_counts(spark, data_dir, "equatorial", None), n_grid, n_input, cap)
-        .select(F.lit("uniform").alias("layout"), "*"),
-        balance_report(frame_counts(spark, data_dir, "equatorial", DEFAULT_MARGIN), n_grid, n_input, cap)
-        .select(F.lit("overlap").alias("layout"), "*"),
-        balance_report(frame_counts(spark, data_dir, "legacy", DEFAULT_MARGIN), n_grid, n_input, cap)
-        .select(F.lit("legacy").alias("layout"), "*"),
+        balance_report(_only(eq, "n_primary"), n_grid, n_input, cap).select(F.lit("uniform").alias("layout"), "*"),
+        balance_report(_only(eq, "n_all"), n_grid, n_input, cap).select(F.lit("overlap").alias("layout"), "*"),
+        balance_report(legacy_counts, n_grid, n_input, cap).select(F.lit("legacy").alias("layout"), "*"),
+        balance_report(adaptive, n_adaptive, n_input, cap).select(F.lit("adaptive").alias("layout"), "*"),
     ]
-    xy, grid = detection_grid(spark, data_dir, "legacy", DEFAULT_MARGIN)
-    layout = adaptive_layout(xy, grid, cap, "floor")
-    n_adaptive = layout.count()
-    counts = counts_per_block(assign_layout(xy.select("x", "y"), grid, layout))
-    reports.append(balance_report(counts, n_adaptive, n_input, cap).select(F.lit("adaptive").alias("layout"), "*"))
     out = reports[0]
     for r in reports[1:]:
         out = out.unionByName(r)
@@ -89,18 +105,17 @@ def occupancy_report(spark: SparkSession, data_dir: str, cap: int = DEFAULT_CAP)
 def frame_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Occupied blocks, rows stored and largest block per frame, with and without margins.
 
-    Each frame's positions are computed once and feed both assignments.
+    One pass per frame: the copies with margins are counted per block, all
+    copies and primaries alike, and the primaries alone are the layout
+    without margins.
     """
     parts = []
     for frame in ("equatorial", "ecliptic", "legacy"):
-        xy, grid = detection_grid(spark, data_dir, frame, DEFAULT_MARGIN)
-        pos = xy.select("x", "y")
-        for margin in (False, True):
-            assigned = assign_overlap(pos, grid) if margin else assign_block(pos, grid.with_margin(None))
-            counts = counts_per_block(assigned)
-            parts.append(counts.agg(F.count(F.lit(1)).alias("n_occupied"),
-                                    F.coalesce(F.sum("n_rows"), F.lit(0)).cast("bigint").alias("rows_stored"),
-                                    F.max("n_rows").alias("max_rows"))
+        _, _, both = _both_counts(spark, data_dir, frame)
+        for margin, column in ((False, "n_primary"), (True, "n_all")):
+            parts.append(both.agg(F.count_if(F.col(column) > 0).cast("bigint").alias("n_occupied"),
+                                  F.coalesce(F.sum(column), F.lit(0)).cast("bigint").alias("rows_stored"),
+                                  F.max(column).alias("max_rows"))
                          .select(F.lit(frame).alias("frame"), F.lit(margin).alias("margin"), "*"))
     out = parts[0]
     for p in parts[1:]:

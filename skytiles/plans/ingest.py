@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.errors import AnalysisException
 
-from skytiles.operators.assign import MAX_BROADCAST_BLOCKS
+from skytiles.operators.assign import MAX_BROADCAST_BLOCKS, checked_broadcast
 from skytiles.sources.landing import classify_lines, fields, strip_cr, typed_columns
 from skytiles.sources.schemas import CatalogKind
 
@@ -109,8 +109,13 @@ def resent_files(lines: DataFrame) -> DataFrame:
     w = Window.partitionBy("n_lines", "n_distinct", "h1", "h2").orderBy("modified", "path")
     ranked = files.withColumn("_r", F.row_number().over(w)).withColumn("original", F.first("path").over(w))
     candidates = ranked.where(F.col("_r") > 1).select("path", "original", "n_distinct")
-    a = per_line.select(F.col("path").alias("path"), F.col("value"), F.col("n"))
-    b = per_line.select(F.col("path").alias("original"), F.col("value"), F.col("n"))
-    matched = (candidates.join(a, "path").join(b, ["original", "value", "n"])
+    # only candidate files' lines take part in the exact comparison; the
+    # candidate list (one row per suspected resend) is broadcast
+    cand = checked_broadcast(candidates)
+    a = per_line.join(checked_broadcast(candidates.select("path").distinct()), "path", "left_semi")
+    b = (per_line.join(checked_broadcast(candidates.select(F.col("original").alias("path")).distinct()),
+                       "path", "left_semi")
+         .withColumnRenamed("path", "original"))
+    matched = (a.join(cand, "path").join(b, ["original", "value", "n"])
                .groupBy("path", "original", "n_distinct").agg(F.count(F.lit(1)).alias("m")))
     return matched.where(F.col("m") == F.col("n_distinct")).select("path", "original")
