@@ -137,14 +137,15 @@ def file_plan(manifest: DataFrame, rows_per_file: int) -> DataFrame:
     return plan.withColumn("first_file", F.coalesce(F.sum("n_files").over(w), F.lit(0)).cast("int"))
 
 
-def write_partitioned(rows: DataFrame, manifest_rows: list, out_dir: str, rows_per_file: int = DEFAULT_ROWS_PER_FILE,
-                      fmt: str = "parquet", salt_cols: list[str] | None = None) -> str:
-    """Write ``rows`` (with block_id) under ``out_dir/data/block_id=N/``, replacing a previous run.
+def place_rows(rows: DataFrame, manifest_rows: list, rows_per_file: int = DEFAULT_ROWS_PER_FILE,
+               salt_cols: list[str] | None = None) -> DataFrame:
+    """``rows`` shuffled so that each partition is one file of one block.
 
     ``manifest_rows`` are the collected rows of :func:`file_plan`: the block
     table, bounded by the number of blocks.  Each row goes to one file of its
-    block by a hash of ``salt_cols``; files are dense partition ids, so the
-    shuffle has exactly one task per file.
+    block by a hash of ``salt_cols`` (deterministic, so a retried task sends
+    every row to the same file); file ids are dense partition ids, so the
+    single shuffle has exactly one task per file.
     """
     spark = rows.sparkSession
     plan = spark.createDataFrame(manifest_rows, "block_id int, n_files int, first_file int")
@@ -153,7 +154,13 @@ def write_partitioned(rows: DataFrame, manifest_rows: list, out_dir: str, rows_p
     placed = (rows.join(F.broadcast(plan), "block_id")
                   .withColumn("_file", F.col("first_file") + F.pmod(F.xxhash64(*salt_src), F.col("n_files")).cast("int"))
                   .drop("n_files", "first_file"))
-    data = placed.repartitionById(total, "_file").drop("_file")
+    return placed.repartitionById(total, "_file").drop("_file")
+
+
+def write_partitioned(rows: DataFrame, manifest_rows: list, out_dir: str, rows_per_file: int = DEFAULT_ROWS_PER_FILE,
+                      fmt: str = "parquet", salt_cols: list[str] | None = None) -> str:
+    """Write ``rows`` (with block_id) under ``out_dir/data/block_id=N/``, replacing a previous run."""
+    data = place_rows(rows, manifest_rows, rows_per_file, salt_cols)
     path = f"{out_dir}/data"
     writer = data.write.mode("overwrite").partitionBy("block_id").option("maxRecordsPerFile", rows_per_file)
     writer.format(fmt).save(path)
