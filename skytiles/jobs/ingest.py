@@ -12,6 +12,7 @@ from skytiles.jobs.manifests import SAVED_LAYOUT
 from skytiles.operators.assign import assign_rectangles
 from skytiles.plans.ingest import _read_if_exists, ingest_lines
 from skytiles.plans.ingest import resent_files as find_resent_files
+from skytiles.plans.versions import commit, new_run
 from skytiles.session import new_output_dir
 from skytiles.sources.manifests import read_manifests, rectangles_of
 from skytiles.sources.schemas import OBJECT, OBJECT_SUMMARY, SOURCE, SOURCE_SUMMARY
@@ -25,9 +26,11 @@ def dedupe_detections(spark: SparkSession, data_dir: str, out_dir: str | None =
     the de-duplication is an aggregation with a map-side partial step, which
     collapses a heavily repeated id inside each task before the shuffle.
     """
-    out = out_dir or new_output_dir(spark, "dedupe_detections")
-    read_table(spark, data_dir, DETECTIONS).dropDuplicates(["sourceId"]).write.mode("overwrite").parquet(out)
-    return spark.read.parquet(out).select(*SOURCE_SUMMARY)
+    run = new_run(out_dir or new_output_dir(spark, "dedupe_detections"))
+    read_table(spark, data_dir, DETECTIONS).dropDuplicates(["sourceId"]).write.mode("errorifexists") \
+        .parquet(f"{run}/data")
+    commit(spark, run)
+    return spark.read.parquet(f"{run}/data").select(*SOURCE_SUMMARY)
 
 
 def orphan_detections(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,9 +67,10 @@ def append_to_layout(spark: SparkSession, data_dir: str, out_dir: str | None = N
 
     New rows (as ingested, not already in the catalog) are placed in the
     lowest saved rectangle holding them and appended under that block's
-    directory; rows outside every rectangle are quarantined, and the
-    manifest counts are updated by the appended counts.  A rerun finds the
-    rows already appended and adds nothing.
+    directory; rows outside every rectangle are quarantined, and a new
+    manifest with the counts updated by every append is committed under
+    ``manifests/`` (the newest committed one is current).  A rerun finds
+    the rows already appended and adds nothing.
     """
     out = out_dir or new_output_dir(spark, "append_to_layout")
     run_id = uuid.uuid4().hex
@@ -77,17 +81,19 @@ def append_to_layout(spark: SparkSession, data_dir: str, out_dir: str | None = N
     rects = rectangles_of(manifest_lines, layout_path)
     placed = assign_rectangles(with_frame(spark.read.parquet(appended_now), "equatorial"), rects).drop("x", "y")
     placed.where(F.col("block_id").isNull()).drop("block_id") \
-        .write.mode("overwrite").parquet(f"{out}/outside/run={run_id}")
+        .write.mode("errorifexists").parquet(f"{out}/outside/run={run_id}")
     inside = placed.where(F.col("block_id").isNotNull()).withColumn("run", F.lit(run_id))
     inside.write.mode("append").partitionBy("block_id", "run").parquet(f"{out}/data")
     written = spark.read.parquet(f"{out}/data").where(F.col("run") == run_id)
     saved = read_manifests(manifest_lines.where(F.col("path") == layout_path)).where(F.col("x_lo").isNotNull())
     every_run = _read_if_exists(spark, f"{out}/data")
     added = every_run.groupBy("block_id").agg(F.count(F.lit(1)).alias("added"))
+    manifests_run = new_run(f"{out}/manifests")
     (saved.join(added, "block_id", "left")
           .select("block_id", "x_lo", "x_hi", "y_lo", "y_hi",
                   (F.coalesce("n_rows", F.lit(0)) + F.coalesce("added", F.lit(0))).cast("bigint").alias("n_rows"))
-          .write.mode("overwrite").parquet(f"{out}/manifest"))
+          .write.mode("errorifexists").parquet(f"{manifests_run}/manifest"))
+    commit(spark, manifests_run)
     return written.select("sourceId", F.col("block_id").cast("int"))
 
 

@@ -11,6 +11,7 @@ from skytiles.jobs.grids import COLS, ROWS
 from skytiles.operators.assign import assign_overlap
 from skytiles.operators.grid import BLOCK_TARGET_BYTES, DEFAULT_MARGIN, fit_grid, size_grid_frame
 from skytiles.plans.layouts import positions
+from skytiles.plans.versions import commit, new_run
 from skytiles.session import new_output_dir
 from skytiles.sources.landing import (classify_lines, drop_blank_lines, position_valid_lines,
                                       scan_catalog_lines, typed_columns, with_position)
@@ -45,23 +46,25 @@ def write_typed(lines: DataFrame, kind: CatalogKind, out_dir: str) -> tuple[str,
     classified = classify_lines(lines, kind)
     typed_path, quarantine_path = f"{out_dir}/typed", f"{out_dir}/quarantine"
     (classified.where(F.col("reason").isNull()).select(*typed_columns(kind))
-        .write.mode("overwrite").parquet(typed_path))
+        .write.mode("errorifexists").parquet(typed_path))
     (classified.where(F.col("reason").isNotNull()).select("path", "value", "reason")
-        .write.mode("overwrite").parquet(quarantine_path))
+        .write.mode("errorifexists").parquet(quarantine_path))
     return typed_path, quarantine_path
 
 
 def load_typed_detections(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Typed Source rows of the valid landing lines, written with all 107 columns; bad lines quarantined."""
-    out_dir = out_dir or new_output_dir(spark, "load_typed_detections")
-    typed_path, _ = write_typed(read_table(spark, data_dir, DETECTION_LINES), SOURCE, out_dir)
+    run = new_run(out_dir or new_output_dir(spark, "load_typed_detections"))
+    typed_path, _ = write_typed(read_table(spark, data_dir, DETECTION_LINES), SOURCE, run)
+    commit(spark, run)
     return spark.read.parquet(typed_path).select(*SOURCE_SUMMARY)
 
 
 def load_typed_objects(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Typed Object rows of the valid landing lines, written with all 229 columns; bad lines quarantined."""
-    out_dir = out_dir or new_output_dir(spark, "load_typed_objects")
-    typed_path, _ = write_typed(read_table(spark, data_dir, OBJECT_LINES), OBJECT, out_dir)
+    run = new_run(out_dir or new_output_dir(spark, "load_typed_objects"))
+    typed_path, _ = write_typed(read_table(spark, data_dir, OBJECT_LINES), OBJECT, run)
+    commit(spark, run)
     return spark.read.parquet(typed_path).select(*OBJECT_SUMMARY)
 
 

@@ -1,7 +1,10 @@
 """Writing block-partitioned catalogs, their manifests, and reading them back.
 
-Each job writes under a fresh folder of the shared output root (or the
-``out_dir`` given) and returns what it wrote, read back from storage.
+Each job writes a new run folder inside its result folder (the ``out_dir``
+given, or a fresh folder of the shared output root), commits it once every
+part is written (see :mod:`skytiles.plans.versions`), and returns what it
+wrote, read back from storage.  A rerun replaces the result without
+removing the earlier run.
 """
 
 from __future__ import annotations
@@ -16,6 +19,7 @@ from skytiles.plans.layouts import positions
 from skytiles.plans.manifest_text import manifest_text_frame, write_manifest_text
 from skytiles.plans.partition import (ADAPTIVE, BALANCED, OVERLAP, TRANSFORMED, UNIFORM, PartitionSpec,
                                       partition_catalog, read_blocks, restore)
+from skytiles.plans.versions import commit, new_run
 from skytiles.session import new_output_dir
 from skytiles.sources.landing import fields, is_finite, position_valid_lines, scan_catalog_lines, drop_blank_lines, with_position
 from skytiles.sources.schemas import SOURCE, SOURCE_SUMMARY
@@ -25,7 +29,8 @@ RECT = ["x_lo", "x_hi", "y_lo", "y_hi"]
 
 
 def _out(spark: SparkSession, out_dir: str | None, name: str) -> str:
-    return out_dir or new_output_dir(spark, name)
+    """A new run folder inside the result folder."""
+    return new_run(out_dir or new_output_dir(spark, name))
 
 
 # ------------------------------------------------------------------ typed catalog
@@ -34,6 +39,7 @@ def write_blocks(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     """Detections written once each under their equatorial block, all 107 columns unchanged."""
     out = _out(spark, out_dir, "write_blocks")
     data, _, _ = partition_catalog(read_table(spark, data_dir, DETECTIONS), UNIFORM, out)
+    commit(spark, out)
     return spark.read.parquet(data).select("sourceId", "ra", "decl", "block_id")
 
 
@@ -41,6 +47,7 @@ def write_manifest(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     """The equatorial layout's manifest, written beside the data and read back."""
     out = _out(spark, out_dir, "write_manifest")
     _, manifest, _ = partition_catalog(read_table(spark, data_dir, DETECTIONS), UNIFORM, out)
+    commit(spark, out)
     return spark.read.parquet(manifest).select(
         "block_id", "base_id", *RECT, "n_rows", "frame", "grid_cols", "grid_rows",
         "min_x", "max_x", "min_y", "max_y")
@@ -62,6 +69,7 @@ def partition_ecliptic(spark: SparkSession, data_dir: str, out_dir: str | None =
     out = _out(spark, out_dir, "partition_ecliptic")
     spec = PartitionSpec(frame="ecliptic", margin=DEFAULT_MARGIN)
     data, _, _ = partition_catalog(read_table(spark, data_dir, DETECTIONS), spec, out)
+    commit(spark, out)
     return spark.read.parquet(data).select("sourceId", "block_id", "is_primary")
 
 
@@ -70,6 +78,7 @@ def partition_objects(spark: SparkSession, data_dir: str, out_dir: str | None =
     out = _out(spark, out_dir, "partition_objects")
     spec = PartitionSpec(margin=DEFAULT_MARGIN, ra="ra_PS", decl="decl_PS")
     data, _, _ = partition_catalog(read_table(spark, data_dir, OBJECTS), spec, out)
+    commit(spark, out)
     return spark.read.parquet(data).select("objectId", "block_id", "is_primary")
 
 
@@ -79,6 +88,7 @@ def partition_balanced(spark: SparkSession, data_dir: str, out_dir: str | None =
     out = _out(spark, out_dir, "partition_balanced")
     spec = PartitionSpec(frame="legacy", margin=DEFAULT_MARGIN, cap=cap, rounding="ceil", max_rounds=10)
     data, manifest, _ = partition_catalog(read_table(spark, data_dir, DETECTIONS), spec, out)
+    commit(spark, out)
     blocks = spark.read.parquet(manifest).select("block_id", *RECT)
     return (spark.read.parquet(data).select("sourceId", "block_id", "is_primary")
             .join(checked_broadcast(blocks), "block_id").select("sourceId", *RECT, "is_primary"))
@@ -89,6 +99,7 @@ def restore_catalog(spark: SparkSession, data_dir: str, out_dir: str | None = No
     out = _out(spark, out_dir, "restore_catalog")
     spec = PartitionSpec(frame="ecliptic", margin=DEFAULT_MARGIN)
     data, _, _ = partition_catalog(read_table(spark, data_dir, DETECTIONS), spec, out)
+    commit(spark, out)
     return restore(spark, data).select(*SOURCE_SUMMARY)
 
 
@@ -110,6 +121,7 @@ def box_search(spark: SparkSession, data_dir: str, ra_ranges=((359.5, 360.0, Fal
     """
     out = _out(spark, out_dir, "box_search")
     data, manifest, _ = partition_catalog(read_table(spark, data_dir, DETECTIONS), UNIFORM, out)
+    commit(spark, out)
     d0, d1 = decl_range
     meets = F.lit(False)
     for lo, hi, _ in ra_ranges:
@@ -154,21 +166,29 @@ def partition_lines(lines: DataFrame, spec: PartitionSpec, out_dir: str,
         first = bad.first()
         if first is not None:
             raise ValueError(f"invalid catalog line in {first['path']}: {first['reason']}")
-    bad.write.mode("overwrite").parquet(f"{out_dir}/quarantine")
+    bad.write.mode("errorifexists").parquet(f"{out_dir}/quarantine")
     data, manifest, _ = partition_catalog(valid, spec, out_dir, payload=["value"], narrow_checkpoint=True)
     return data, manifest
 
 
 def partition_files(spark: SparkSession, source_dir: str, result_dir: str, spec: PartitionSpec = UNIFORM,
                     on_invalid: str = "quarantine"):
-    """The whole job on a folder of landing files: only ``*.csv`` files are read."""
+    """The whole job on a folder of landing files: only ``*.csv`` files are read.
+
+    The result is a new committed run folder inside ``result_dir``; returns
+    its (data path, manifest path).
+    """
     from skytiles.sources.landing import read_landing
-    return partition_lines(read_landing(spark, source_dir), spec, result_dir, on_invalid)
+    run = new_run(result_dir)
+    data, manifest = partition_lines(read_landing(spark, source_dir), spec, run, on_invalid)
+    commit(spark, run)
+    return data, manifest
 
 
 def _lines_job(spark, data_dir, spec, name, out_dir, with_rect=False, with_primary=True):
     out = _out(spark, out_dir, name)
     data, manifest = partition_lines(read_table(spark, data_dir, DETECTION_LINES), spec, out)
+    commit(spark, out)
     rows = spark.read.parquet(data)
     if with_rect:
         blocks = spark.read.parquet(manifest).select("block_id", *RECT)
@@ -206,6 +226,7 @@ def partition_by_size(spark: SparkSession, data_dir: str, out_dir: str | None =
     spec = PartitionSpec(cols=cols, rows=rows, margin=DEFAULT_MARGIN)
     out = _out(spark, out_dir, "partition_by_size")
     data, _ = partition_lines(lines, spec, out)
+    commit(spark, out)
     return spark.read.parquet(data).select("value", "block_id", "is_primary")
 
 
@@ -222,7 +243,8 @@ def write_blocks_text(spark: SparkSession, data_dir: str, out_dir: str | None =
     assigned = assign_block(xy, grid).where(F.col("block_id").isNotNull())
     text = F.concat(F.col("block_id").cast("string"), F.lit("\t"), F.col("value"))
     (assigned.repartitionById(grid.n_blocks, "block_id").select(text.alias("value"))
-        .write.mode("overwrite").text(f"{out}/data"))
+        .write.mode("errorifexists").text(f"{out}/data"))
+    commit(spark, out)
     return spark.read.option("lineSep", "\n").text(f"{out}/data").withColumnRenamed("value", "text")
 
 

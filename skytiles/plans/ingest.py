@@ -52,19 +52,22 @@ def drop_existing(new: DataFrame, existing_keys: DataFrame, key: str = "_key") -
 
 
 def ingest_lines(lines: DataFrame, kind: CatalogKind, catalog: DataFrame, out_dir: str,
-                 run_id: str | None = None) -> tuple[str, str]:
+                 run_id: str | None = None, replace_run: bool = False) -> tuple[str, str]:
     """Validate, deduplicate and append new rows of ``kind``; returns (appended path, quarantine path).
 
     ``catalog`` is the current catalog (any frame with the key column);
     ``out_dir/appended/`` holds one folder per run and counts as part of the
-    catalog on the next run.
+    catalog on the next run.  A run's folders are new; only with
+    ``replace_run`` (a streaming batch re-executed after a restart of the
+    same query) may the run replace its own earlier attempt.
     """
+    mode = "overwrite" if replace_run else "errorifexists"
     spark = lines.sparkSession
     run_id = run_id or uuid.uuid4().hex
     classified = classify_lines(lines, kind)
     quarantine = f"{out_dir}/quarantine/run={run_id}"
     classified.where(F.col("reason").isNotNull()).select("path", "value", "reason") \
-        .write.mode("overwrite").parquet(quarantine)
+        .write.mode(mode).parquet(quarantine)
     valid = classified.where(F.col("reason").isNull())
     winners = latest_per_key(valid, kind)
     existing = catalog.select(F.col(kind.key).alias("_key"))
@@ -75,7 +78,7 @@ def ingest_lines(lines: DataFrame, kind: CatalogKind, catalog: DataFrame, out_di
         existing = existing.unionByName(earlier.select(F.col(kind.key).alias("_key")))
     fresh = drop_existing(winners, existing)
     target = f"{appended_root}/run={run_id}"
-    fresh.select(*typed_columns(kind)).write.mode("overwrite").parquet(target)
+    fresh.select(*typed_columns(kind)).write.mode(mode).parquet(target)
     return target, quarantine
 
 

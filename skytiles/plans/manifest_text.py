@@ -44,9 +44,9 @@ def manifest_text_frame(spark: SparkSession, manifest: DataFrame) -> DataFrame:
 
 
 def write_manifest_text(spark: SparkSession, manifest: DataFrame, path: str) -> str:
-    """Write the text manifest as one file, in line order; no stray trailing record."""
+    """Write the text manifest as one file, in line order, at a new path; no stray trailing record."""
     (manifest_text_frame(spark, manifest).orderBy("line_no").coalesce(1)
-        .select("text").write.mode("overwrite").text(path))
+        .select("text").write.mode("errorifexists").text(path))
     return path
 
 

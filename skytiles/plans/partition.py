@@ -159,10 +159,10 @@ def place_rows(rows: DataFrame, manifest_rows: list, rows_per_file: int = DEFAUL
 
 def write_partitioned(rows: DataFrame, manifest_rows: list, out_dir: str, rows_per_file: int = DEFAULT_ROWS_PER_FILE,
                       fmt: str = "parquet", salt_cols: list[str] | None = None) -> str:
-    """Write ``rows`` (with block_id) under ``out_dir/data/block_id=N/``, replacing a previous run."""
+    """Write ``rows`` (with block_id) under ``out_dir/data/block_id=N/``; the folder must be new."""
     data = place_rows(rows, manifest_rows, rows_per_file, salt_cols)
     path = f"{out_dir}/data"
-    writer = data.write.mode("overwrite").partitionBy("block_id").option("maxRecordsPerFile", rows_per_file)
+    writer = data.write.mode("errorifexists").partitionBy("block_id").option("maxRecordsPerFile", rows_per_file)
     writer.format(fmt).save(path)
     return path
 
@@ -170,7 +170,10 @@ def write_partitioned(rows: DataFrame, manifest_rows: list, out_dir: str, rows_p
 def partition_catalog(df: DataFrame, spec: PartitionSpec, out_dir: str, payload: list[str] | None = None,
                       rows_per_file: int = DEFAULT_ROWS_PER_FILE,
                       narrow_checkpoint: bool = False) -> tuple[str, str, Partitioned]:
-    """Lay out ``df`` by ``spec`` and write it with its manifest under ``out_dir``.
+    """Lay out ``df`` by ``spec`` and write it with its manifest under ``out_dir`` (a new folder).
+
+    Nothing is overwritten: jobs that rerun into the same result folder give
+    each run its own folder (:mod:`skytiles.plans.versions`).
 
     ``payload`` names the columns written with each row (default: the input
     columns).  Returns (data path, manifest path, the layout).
@@ -178,7 +181,7 @@ def partition_catalog(df: DataFrame, spec: PartitionSpec, out_dir: str, payload:
     payload = payload or df.columns
     part = layout_copies(df, spec, narrow_checkpoint)
     manifest_path = f"{out_dir}/manifest"
-    part.manifest.write.mode("overwrite").parquet(manifest_path)
+    part.manifest.write.mode("errorifexists").parquet(manifest_path)
     manifest = df.sparkSession.read.parquet(manifest_path)
     plan_rows = file_plan(manifest, rows_per_file).collect()
     rows = part.copies.select(*payload, "block_id", "is_primary")

@@ -73,6 +73,7 @@ def block_count_stream(stream: DataFrame, rects: DataFrame, out_dir: str, checkp
     counts = placed.groupBy("block_id").agg(F.count(F.lit(1)).alias("n_rows"))
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
+        # a batch re-run after a restart of this query replaces its own earlier attempt
         batch.write.mode("overwrite").parquet(f"{out_dir}/batch_id={batch_id}")
 
     writer = (counts.writeStream.outputMode("complete").foreachBatch(write_batch)
@@ -93,7 +94,8 @@ def ingest_stream(stream: DataFrame, kind: CatalogKind, catalog: DataFrame, out_
     """Validate, deduplicate and append arriving landing lines, one folder per micro-batch."""
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        ingest_lines(batch, kind, catalog, out_dir, run_id=f"batch-{batch_id:012d}")
+        # a batch re-run after a restart of this query replaces its own earlier attempt
+        ingest_lines(batch, kind, catalog, out_dir, run_id=f"batch-{batch_id:012d}", replace_run=True)
 
     writer = stream.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if once else writer

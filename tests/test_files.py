@@ -12,6 +12,7 @@ import pytest
 from skytiles.__main__ import main
 from skytiles.jobs.writes import partition_files
 from skytiles.plans.partition import OVERLAP, spec_for_size
+from skytiles.plans.versions import latest_run
 from skytiles.sources.landing import read_landing
 from tests.test_landing import source_line
 
@@ -42,7 +43,7 @@ def test_partition_files_round_trip(spark, out_dir):
     data, manifest = partition_files(spark, f"{out_dir}/landing", f"{out_dir}/result", OVERLAP)
     rows = spark.read.parquet(data)
     assert sorted(r.value for r in rows.where("is_primary").collect()) == sorted(good)
-    quarantine = spark.read.parquet(f"{out_dir}/result/quarantine").collect()
+    quarantine = spark.read.parquet(f"{latest_run(spark, out_dir + '/result')}/quarantine").collect()
     assert [r.reason for r in quarantine] == ["field_count"]
     assert spark.read.parquet(manifest).count() == 40
     with pytest.raises(ValueError):
@@ -58,6 +59,6 @@ def test_command_line(spark, out_dir, capsys):
     _landing(f"{out_dir}/landing")
     assert main(["partition", f"{out_dir}/landing", f"{out_dir}/cli", "--frame", "legacy", "--margin", "0.05"]) == 0
     assert "manifest:" in capsys.readouterr().out
-    assert spark.read.parquet(f"{out_dir}/cli/data").where("is_primary").count() == 20
+    assert spark.read.parquet(f"{latest_run(spark, out_dir + '/cli')}/data").where("is_primary").count() == 20
     assert main(["list"]) == 0
     assert "partition_adaptive" in capsys.readouterr().out

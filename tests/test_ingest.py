@@ -47,8 +47,8 @@ def test_rerun_of_the_same_batch_is_idempotent(spark, out_dir):
     t = dt.datetime(2026, 1, 1)
     rows = [("a.csv", t, source_line(sourceId=i)) for i in range(1, 4)]
     catalog = spark.createDataFrame([], "sourceId bigint")
-    a, _ = ingest_lines(_lines(spark, rows), SOURCE, catalog, out_dir, run_id="batch-1")
-    b, _ = ingest_lines(_lines(spark, rows), SOURCE, catalog, out_dir, run_id="batch-1")
+    a, _ = ingest_lines(_lines(spark, rows), SOURCE, catalog, out_dir, run_id="batch-1", replace_run=True)
+    b, _ = ingest_lines(_lines(spark, rows), SOURCE, catalog, out_dir, run_id="batch-1", replace_run=True)
     assert a == b and spark.read.parquet(b).count() == 3
 
 
