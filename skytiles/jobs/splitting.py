@@ -8,8 +8,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skytiles.jobs.grids import COLS, ROWS, detection_grid, frame_counts
-from skytiles.operators.assign import assign_block, assign_layout, assign_overlap
+from skytiles.jobs.grids import COLS, ROWS, detection_grid
+from skytiles.operators.assign import assign_layout, assign_overlap
 from skytiles.operators.counts import DEFAULT_CAP, balance_report, counts_per_block
 from skytiles.operators.grid import DEFAULT_MARGIN
 from skytiles.operators.split import grid_layout, materialize, number_strips, split_layout

@@ -16,7 +16,7 @@ from skytiles.jobs.grids import COLS, ROWS
 from skytiles.operators.assign import assign_block, assign_overlap, checked_broadcast
 from skytiles.operators.grid import DEFAULT_MARGIN, block_count, fit_grid, grid_shape
 from skytiles.plans.layouts import positions
-from skytiles.plans.manifest_text import manifest_text_frame, write_manifest_text
+from skytiles.plans.manifest_text import manifest_text_frame
 from skytiles.plans.partition import (ADAPTIVE, BALANCED, OVERLAP, TRANSFORMED, UNIFORM, PartitionSpec,
                                       partition_catalog, read_blocks, restore)
 from skytiles.plans.versions import commit, new_run

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import pytest
-from pyspark.sql import functions as F
 
 from skytiles.operators.assign import assign_block, assign_overlap
 from skytiles.operators.grid import Bounds, Grid, block_count, blocks_frame, fit_grid, grid_shape

@@ -8,7 +8,6 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
-from pyspark.sql import functions as F
 
 from skytiles.sources.landing import (classify_lines, drop_blank_lines, load_typed, position_valid_lines,
                                       scan_catalog_lines, with_position)

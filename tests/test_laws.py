@@ -6,7 +6,6 @@ import math
 import os
 
 import duckdb
-import pytest
 from pyspark.sql import functions as F
 
 from skytiles.jobs import alternatives, grids, lines, splitting, writes

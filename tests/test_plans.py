@@ -5,7 +5,6 @@ from __future__ import annotations
 import pytest
 
 from skytiles.jobs import grids, manifests, search, splitting
-from skytiles.operators.assign import assign_overlap
 from skytiles.plans.partition import OVERLAP, layout_copies
 from skytiles.sources.tables import DETECTIONS, read_table
 

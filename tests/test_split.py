@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import pytest
-from pyspark.sql import functions as F
 
 from skytiles.operators.grid import Bounds, Grid
 from skytiles.operators.split import grid_layout, number_strips, split_layout
