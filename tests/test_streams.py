@@ -43,3 +43,27 @@ def test_restart_resumes_without_repeats(spark, sf0001, out_dir):
     written = spark.read.parquet(f"{out_dir}/data")
     assert written.count() == det.count()
     assert latest_counts(spark, f"{out_dir}/counts").agg(F.sum("n_rows")).first()[0] == det.count()
+
+
+def test_ingest_stream_restart_appends_each_row_once(spark, sf0001, out_dir):
+    from skytiles.sources.schemas import SOURCE, SOURCE_SUMMARY
+    from skytiles.sources.tables import DETECTION_LINES
+    from skytiles.streaming.streams import ingest_stream
+
+    lines = read_table(spark, sf0001, DETECTION_LINES)
+    paths = sorted(r.path for r in lines.select("path").distinct().collect())
+    first, second = paths[: len(paths) // 2], paths[len(paths) // 2:]
+    src = os.path.join(out_dir, "incoming")
+    os.makedirs(src)
+    catalog = read_table(spark, sf0001, DETECTIONS)
+    for k, group in enumerate((first, second)):
+        stage = os.path.join(out_dir, f"stage{k}")
+        lines.where(F.col("path").isin(group)).coalesce(1).write.parquet(stage)
+        part = [f for f in os.listdir(stage) if f.endswith(".parquet")][0]
+        shutil.copy(os.path.join(stage, part), os.path.join(src, f"lines{k}.parquet"))
+        ingest_stream(table_stream(spark, src, "*.parquet", lines.schema), SOURCE, catalog,
+                      f"{out_dir}/catalog", f"{out_dir}/ck")
+    appended = spark.read.parquet(f"{out_dir}/catalog/appended").select(*SOURCE_SUMMARY)
+    got = sorted(tuple(r) for r in appended.collect())
+    want = sorted(tuple(r) for r in ingest.ingest_detection_files(spark, sf0001).collect())
+    assert got == want and len({g[0] for g in got}) == len(got)
