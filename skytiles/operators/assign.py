@@ -201,3 +201,14 @@ def assign_rectangles(df: DataFrame, rects: DataFrame, x: str = "x", y: str = "y
     out = match_rectangles(df, rects, x, y)
     out = out.withColumn("block_id", F.get(F.col("matches"), 0)["block_id"]).drop("matches")
     return _apply_on_miss(out, "block_id", on_miss)
+
+
+def colocate(copies: DataFrame, key: str = "block_id") -> DataFrame:
+    """Shuffle rows so that each block is exactly one partition and no two blocks share one.
+
+    The partition count is the largest id plus one (one aggregate), so
+    layouts whose ids have gaps or exceed the grid still get a partition per
+    block; ``repartitionById`` places each row directly by its id.
+    """
+    top = copies.agg(F.max(key)).first()[0]
+    return copies.repartitionById(int(top if top is not None else 0) + 1, F.col(key))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from skytiles.operators.grid import Bounds, Grid
 from skytiles.operators.split import grid_layout, number_strips, split_layout
@@ -105,3 +106,14 @@ def test_balanced_layout_meets_cap_or_flags(spark):
     assert all(r.n_rows <= 50 or r.over_cap for r in result)
     assert any(r.over_cap for r in result)
     assert sum(1 for r in result if r.n_rows > 50) == sum(1 for r in result if r.over_cap)
+
+
+def test_colocate_handles_gaps_and_large_ids(spark):
+    from skytiles.operators.assign import colocate
+    df = spark.createDataFrame([(i, b) for i, b in enumerate([0, 3, 3, 57, 57, 57, 12])], "id int, block_id int")
+    rows = colocate(df).withColumn("part", F.spark_partition_id()).collect()
+    part = {}
+    for r in rows:
+        part.setdefault(r.block_id, set()).add(r.part)
+    assert all(len(p) == 1 for p in part.values())
+    assert len({next(iter(p)) for p in part.values()}) == len(part)
