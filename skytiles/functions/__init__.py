@@ -1,0 +1 @@
+"""Column expressions: coordinate frames, cell arithmetic on one axis, great-circle geometry."""

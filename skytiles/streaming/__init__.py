@@ -1,0 +1 @@
+"""Structured Streaming jobs: rows into a saved layout, running block counts, landing-file ingest."""
