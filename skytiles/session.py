@@ -58,13 +58,21 @@ def reliable_checkpoint(df: DataFrame) -> DataFrame:
 
 def build_session(app_name: str = "skytiles", master: str | None = None,
                   shuffle_partitions: int | None = None) -> SparkSession:
-    """A session with the settings the jobs rely on: AQE with skew handling, UTC, no UI."""
+    """A session with the settings the jobs rely on.
+
+    Adaptive execution coalesces small shuffle partitions and splits skewed
+    ones; its advisory partition size and the file split size match the
+    128 MiB block target, so a shuffle partition and a scan split each hold
+    about one block's worth of rows.  Times are UTC and the web UI is off.
+    """
     b = SparkSession.builder.appName(app_name)
     if master:
         b = b.master(master)
     b = (b.config("spark.sql.adaptive.enabled", "true")
           .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
           .config("spark.sql.adaptive.skewJoin.enabled", "true")
+          .config("spark.sql.adaptive.advisoryPartitionSizeInBytes", "128m")
+          .config("spark.sql.files.maxPartitionBytes", "128m")
           .config("spark.sql.session.timeZone", "UTC")
           .config("spark.ui.enabled", "false")
           .config("spark.ui.showConsoleProgress", "false"))
