@@ -108,7 +108,7 @@ def colocate_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
     xy = positions(read_table(spark, data_dir, DETECTIONS).select("sourceId", "ra", "decl"), "equatorial")
     grid = fit_grid(xy, "equatorial", COLS, ROWS, DEFAULT_MARGIN)
     copies = assign_overlap(xy, grid).select("sourceId", "block_id", "is_primary")
-    return colocate(copies).withColumn("part", F.spark_partition_id())
+    return colocate(copies, n_ids=grid.n_blocks).withColumn("part", F.spark_partition_id())
 
 
 def box_search(spark: SparkSession, data_dir: str, ra_ranges=((359.5, 360.0, False), (0.0, 0.5, True)),
@@ -242,7 +242,7 @@ def write_blocks_text(spark: SparkSession, data_dir: str, out_dir: str | None =
     grid = fit_grid(xy, "equatorial", COLS, ROWS, None)
     assigned = assign_block(xy, grid).where(F.col("block_id").isNotNull())
     text = F.concat(F.col("block_id").cast("string"), F.lit("\t"), F.col("value"))
-    (colocate(assigned).select(text.alias("value"))
+    (colocate(assigned, n_ids=grid.n_blocks).select(text.alias("value"))
         .write.mode("errorifexists").text(f"{out}/data"))
     commit(spark, out)
     return spark.read.option("lineSep", "\n").text(f"{out}/data").withColumnRenamed("value", "text")

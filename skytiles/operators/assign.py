@@ -203,12 +203,15 @@ def assign_rectangles(df: DataFrame, rects: DataFrame, x: str = "x", y: str = "y
     return _apply_on_miss(out, "block_id", on_miss)
 
 
-def colocate(copies: DataFrame, key: str = "block_id") -> DataFrame:
+def colocate(copies: DataFrame, key: str = "block_id", n_ids: int | None = None) -> DataFrame:
     """Shuffle rows so that each block is exactly one partition and no two blocks share one.
 
-    The partition count is the largest id plus one (one aggregate), so
-    layouts whose ids have gaps or exceed the grid still get a partition per
-    block; ``repartitionById`` places each row directly by its id.
+    The partition count is ``n_ids`` when the layout's id range is known (a
+    regular grid), else the largest id plus one (one aggregate), so layouts
+    whose ids have gaps or exceed the grid still get a partition per block;
+    ``repartitionById`` places each row directly by its id.
     """
-    top = copies.agg(F.max(key)).first()[0]
-    return copies.repartitionById(int(top if top is not None else 0) + 1, F.col(key))
+    if n_ids is None:
+        top = copies.agg(F.max(key)).first()[0]
+        n_ids = int(top if top is not None else 0) + 1
+    return copies.repartitionById(max(1, n_ids), F.col(key))
