@@ -29,6 +29,7 @@ from skytiles.operators.counts import DEFAULT_CAP
 from skytiles.operators.grid import DEFAULT_MARGIN, Grid, fit_grid
 from skytiles.operators.split import grid_layout
 from skytiles.plans.layouts import adaptive_layout, balanced_layout
+from skytiles.plans.manifest_text import write_manifest_text
 
 # Rows per written file (the block row cap, about 128 MiB of catalog lines); a block is spread over ceil(n_rows / this) files.
 DEFAULT_ROWS_PER_FILE = 175_000
@@ -176,13 +177,17 @@ def partition_catalog(df: DataFrame, spec: PartitionSpec, out_dir: str, payload:
     each run its own folder (:mod:`skytiles.plans.versions`).
 
     ``payload`` names the columns written with each row (default: the input
-    columns).  Returns (data path, manifest path, the layout).
+    columns).  The manifest is written as a table (``manifest/``) and in the
+    sectioned text form (``properties/``).  Returns (data path, manifest
+    path, the layout).
     """
     payload = payload or df.columns
     part = layout_copies(df, spec, narrow_checkpoint)
     manifest_path = f"{out_dir}/manifest"
     part.manifest.write.mode("errorifexists").parquet(manifest_path)
     manifest = df.sparkSession.read.parquet(manifest_path)
+    # the same manifest in the sectioned text form older readers consume
+    write_manifest_text(df.sparkSession, manifest, f"{out_dir}/properties")
     plan_rows = file_plan(manifest, rows_per_file).collect()
     rows = part.copies.select(*payload, "block_id", "is_primary")
     data_path = write_partitioned(rows, plan_rows, out_dir, rows_per_file, salt_cols=payload)

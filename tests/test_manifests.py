@@ -65,3 +65,19 @@ def test_text_manifest_round_trip(spark):
     parsed = read_manifests(spark.createDataFrame([("m", t) for t in text], "path string, value string"))
     got = {r.block_id: (r.x_lo, r.x_hi, r.n_rows) for r in parsed.collect()}
     assert got == {0: (0.1, 0.30000000000000004, 4), 1: (0.30000000000000004, 0.5, None)}
+
+
+def test_partition_writes_text_manifest_that_reads_back(spark, sf001, out_dir):
+    from skytiles.plans.manifest_text import read_text_manifest
+    from skytiles.plans.partition import OVERLAP, partition_catalog
+    from skytiles.sources.tables import DETECTIONS, read_table
+
+    _, manifest, _ = partition_catalog(read_table(spark, sf001, DETECTIONS), OVERLAP, out_dir)
+    table = {r.block_id: r for r in spark.read.parquet(manifest).collect()}
+    text = read_text_manifest(spark, f"{out_dir}/properties")
+    parsed = {r.block_id: r for r in read_manifests(text).collect()}
+    assert set(parsed) == set(table)
+    for b, m in table.items():
+        assert (parsed[b].x_lo, parsed[b].x_hi, parsed[b].y_lo, parsed[b].y_hi) == (m.x_lo, m.x_hi, m.y_lo, m.y_hi)
+        assert (parsed[b].n_rows or 0) == m.n_rows
+    assert check_manifests(text).first().ok
