@@ -75,6 +75,20 @@ def _only(counts: DataFrame, column: str) -> DataFrame:
     return counts.where(F.col(column) > 0).select("block_id", F.col(column).alias("n_rows"))
 
 
+def split_history(spark: SparkSession, data_dir: str, cap: int = DEFAULT_CAP, max_rounds: int = 10) -> DataFrame:
+    """Round by round figures of repeated splitting, to see whether the layout converges.
+
+    One row per round (0 is the grid before any cut): round, n_blocks
+    (blocks holding a copy), n_cut (blocks cut in that round), rows_stored,
+    max_rows and n_over_cap.  The figures are the block counts the split
+    loop already computes, so this costs nothing beyond the loop itself.
+    """
+    xy, grid = detection_grid(spark, data_dir, "legacy", DEFAULT_MARGIN)
+    result = balanced_layout(xy, grid, cap, max_rounds)
+    return spark.createDataFrame(result.history, "round int, n_blocks int, n_cut int, rows_stored bigint, "
+                                                 "max_rows bigint, n_over_cap int")
+
+
 def occupancy_report(spark: SparkSession, data_dir: str, cap: int = DEFAULT_CAP) -> DataFrame:
     """Balance figures of the uniform, overlap, legacy and adaptive layouts of the catalog.
 

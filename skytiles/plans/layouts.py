@@ -47,6 +47,14 @@ def adaptive_layout(xy: DataFrame, grid: Grid, cap: int = DEFAULT_CAP, rounding:
 class BalancedLayout:
     layout: DataFrame   # final blocks, with n_rows and over_cap
     rounds: int
+    # per round: (round, blocks holding a copy, blocks cut in that round, rows stored, largest, over cap)
+    history: list[tuple[int, int, int, int, int, int]]
+
+
+def _round_figures(rnd: int, known: dict, n_cut: int, cap: int) -> tuple[int, int, int, int, int, int]:
+    counts = [n for n in known.values() if n > 0]
+    return (rnd, len(counts), n_cut, int(sum(counts)), int(max(counts, default=0)),
+            sum(1 for n in counts if n > cap))
 
 
 def balanced_layout(xy: DataFrame, grid: Grid, cap: int = DEFAULT_CAP, max_rounds: int = 10) -> BalancedLayout:
@@ -55,7 +63,9 @@ def balanced_layout(xy: DataFrame, grid: Grid, cap: int = DEFAULT_CAP, max_round
     A block stops being cut when its strips would be narrower than its
     margin, since thinner strips would still hold every row within the
     margin; such blocks, and any left after ``max_rounds``, are flagged
-    ``over_cap``.  Each round recounts only the strips made by the previous
+    ``over_cap``.  The figures of every round (blocks, blocks cut, rows
+    stored, largest block, blocks over the cap) are kept in ``history``.
+    Each round recounts only the strips made by the previous
     one, and only over the rows whose widened position reaches a cell that
     holds such a strip: the working set (checkpointed each round) shrinks to
     the crowded regions still being cut.
@@ -65,6 +75,7 @@ def balanced_layout(xy: DataFrame, grid: Grid, cap: int = DEFAULT_CAP, max_round
     layout = grid_layout(spark, grid)
     counts = counts_per_block(assign(pos, grid)).collect()
     known = {r["block_id"]: r["n_rows"] for r in counts}
+    history = [_round_figures(0, known, 0, cap)]
     rounds = 0
     while rounds < max_rounds:
         count_df = spark.createDataFrame(list(known.items()), "block_id int, n_rows bigint")
@@ -81,9 +92,11 @@ def balanced_layout(xy: DataFrame, grid: Grid, cap: int = DEFAULT_CAP, max_round
         pos = reliable_checkpoint(pos.where(F.arrays_overlap(
             padded_cells(grid, F.col("x"), F.col("y")), F.array(*[F.lit(c) for c in active]))))
         recount = counts_per_block(assign_layout(pos, grid, fresh)).collect()
+        n_cut = split.where(F.col("split")).select("parent_id").distinct().count()
         known = {b: n for b, n in known.items() if b in untouched}
         known.update({r["block_id"]: r["n_rows"] for r in recount})
+        history.append(_round_figures(rounds, known, n_cut, cap))
     final = spark.createDataFrame(list(known.items()), "block_id int, n_rows bigint")
     out = (layout.join(final, "block_id")
                  .withColumn("over_cap", F.col("n_rows") > cap))
-    return BalancedLayout(out, rounds)
+    return BalancedLayout(out, rounds, history)

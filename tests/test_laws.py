@@ -138,3 +138,16 @@ def test_box_search_reads_only_touched_blocks(spark, sf001, out_dir):
         F.col("decl").between(1.0, 3.0) & (((F.col("ra") >= 358.5) & (F.col("ra") < 360)) | (F.col("ra") <= 0.5)))
         .select("sourceId", "ra", "decl").collect())
     assert got == want and len(got) > 0
+
+
+def test_split_history_agrees_with_final_layout(spark, sf001):
+    cap = 40
+    history = splitting.split_history(spark, sf001, cap=cap).orderBy("round").collect()
+    final = splitting.split_until_balanced(spark, sf001, cap=cap).collect()
+    assert history[0].round == 0 and history[0].n_cut == 0
+    assert [h.round for h in history] == list(range(len(history)))
+    last = history[-1]
+    assert last.rows_stored == sum(r.n_rows for r in final)
+    assert last.max_rows == max(r.n_rows for r in final)
+    assert last.n_over_cap == sum(r.over_cap for r in final)
+    assert all(h.n_cut > 0 for h in history[1:])
