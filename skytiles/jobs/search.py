@@ -6,7 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skytiles.functions.sphere import ra_windows, separation_deg
-from skytiles.operators.neighbours import nearest_within, pairs_within
+from skytiles.functions.frames import with_frame
+from skytiles.jobs.grids import COLS, ROWS
+from skytiles.operators.assign import assign_overlap
+from skytiles.operators.grid import DEFAULT_MARGIN, fit_grid
+from skytiles.operators.neighbours import nearest_within, pairs_within, pairs_within_blocks
 from skytiles.sources.tables import DETECTIONS, OBJECTS, read_table
 
 ARCSEC = 1.0 / 3600.0
@@ -42,6 +46,23 @@ def neighbour_pairs(spark: SparkSession, data_dir: str, radius_arcsec: float = 1
                         (F.col("sep_deg") * 3600.0).alias("sep_arcsec"))
 
 
+def block_neighbour_pairs(spark: SparkSession, data_dir: str, radius_arcsec: float = 1.0) -> DataFrame:
+    """Pairs within one arcsecond found inside the blocks of the equatorial layout with 5% margins.
+
+    Each distinct detection is copied into its blocks as the layout stores
+    it, and pairs are searched only inside a block (primary against every
+    copy).  Compared with :func:`neighbour_pairs`, the difference is what
+    the border copies cannot answer: pairs straddling ra 0/360.
+    """
+    det = read_table(spark, data_dir, DETECTIONS).select("sourceId", "ra", "decl").dropDuplicates(["sourceId"])
+    xy = with_frame(det, "equatorial")
+    grid = fit_grid(xy, "equatorial", COLS, ROWS, DEFAULT_MARGIN)
+    copies = assign_overlap(xy, grid)
+    pairs = pairs_within_blocks(copies, "sourceId", "ra", "decl", radius_arcsec * ARCSEC)
+    return pairs.select(F.col("a").alias("source_a"), F.col("b").alias("source_b"), "block_id",
+                        (F.col("sep_deg") * 3600.0).alias("sep_arcsec"))
+
+
 def crossmatch_detections(spark: SparkSession, data_dir: str, radius_arcsec: float = 1.0) -> DataFrame:
     """Each distinct detection's nearest object within one arcsecond (nulls when none)."""
     det = read_table(spark, data_dir, DETECTIONS).select("sourceId", "ra", "decl").dropDuplicates(["sourceId"])

@@ -81,3 +81,26 @@ def nearest_within(left: DataFrame, lkey: str, lra: str, ldec: str,
              .groupBy(lkey).agg(F.min("m").alias("m")))
     return (left.select(lkey).join(best, lkey, "left")
                 .select(lkey, F.col("m.k").alias("match_key"), F.col("m.sep").alias("sep_deg")))
+
+
+def pairs_within_blocks(copies: DataFrame, key: str, ra: str, dec: str, radius_deg: float,
+                        block: str = "block_id", primary: str = "is_primary") -> DataFrame:
+    """Pairs within the radius found inside each block, from its primaries and border copies.
+
+    ``copies`` are the rows of a layout with margins (one row per row and
+    block holding it).  A pair (a, b), a < b, is emitted in the block where a
+    is primary, when b has a copy in that block; the join key is (block,
+    cell), so a block is never enumerated pairwise.  Pairs whose second row
+    falls outside the widened block of the first (across the ra 0/360 seam,
+    where planar margins do not wrap) are not found: this is what the
+    layout's margins alone can answer.
+    """
+    c = cells(copies.select(key, ra, dec, block, F.col(primary).alias("_bp")), ra, dec, radius_deg,
+              with_copies=True)
+    a = c.where(F.col("_bp") & F.col("_primary")).select(
+        F.col(key).alias("a"), F.col(ra).alias("ra_a"), F.col(dec).alias("dec_a"), block, "_cx", "_cy", "_cz")
+    b = c.select(F.col(key).alias("b"), F.col(ra).alias("ra_b"), F.col(dec).alias("dec_b"), block,
+                 "_cx", "_cy", "_cz")
+    j = a.join(b, [block, "_cx", "_cy", "_cz"]).where(F.col("a") < F.col("b"))
+    sep = separation_deg(F.col("ra_a"), F.col("dec_a"), F.col("ra_b"), F.col("dec_b"))
+    return j.select("a", "b", block, sep.alias("sep_deg")).where(F.col("sep_deg") <= F.lit(radius_deg))

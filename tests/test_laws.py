@@ -151,3 +151,13 @@ def test_split_history_agrees_with_final_layout(spark, sf001):
     assert last.max_rows == max(r.n_rows for r in final)
     assert last.n_over_cap == sum(r.over_cap for r in final)
     assert all(h.n_cut > 0 for h in history[1:])
+
+
+def test_block_neighbour_pairs_miss_only_seam_pairs(spark, sf001):
+    from skytiles.jobs import search
+    local = {(r.source_a, r.source_b): r.block_id for r in search.block_neighbour_pairs(spark, sf001).collect()}
+    everything = {(r.source_a, r.source_b) for r in search.neighbour_pairs(spark, sf001).collect()}
+    assert set(local) <= everything and len(local) == len(set(local))
+    ra = {r.sourceId: r.ra for r in read_table(spark, sf001, DETECTIONS).select("sourceId", "ra").collect()}
+    for a, b in everything - set(local):
+        assert abs(ra[a] - ra[b]) > 180
