@@ -94,3 +94,20 @@ best AS (SELECT sourceId, arg_min(objectId, (s, objectId)) AS match_id, min(s) A
          GROUP BY sourceId)
 SELECT d.sourceId, best.match_id, best.s * 3600 AS sep_arcsec FROM (SELECT DISTINCT sourceId FROM d) d
 LEFT JOIN best USING (sourceId)"""
+
+
+def _block_pairs_sql() -> str:
+    from skytiles.jobs.grids import grid_ctes
+    hav = haversine_sql("a.ra", "a.decl", "b.ra", "b.decl")
+    ctes = grid_ctes("equatorial", cols="sourceId, ra, decl",
+                     source="SELECT DISTINCT sourceId, ra, decl FROM detections")
+    return f"""WITH {ctes},
+pa AS (SELECT p.sourceId, p.ra, p.decl, p.x, p.y, base.base_id FROM p JOIN base USING (rid))
+SELECT a.sourceId AS source_a, b.sourceId AS source_b, a.base_id AS block_id, {hav} * 3600 AS sep_arcsec
+FROM pa a JOIN pa b ON a.sourceId < b.sourceId AND abs(a.decl - b.decl) <= 1.0 / 3600
+JOIN g ON g.block_id = a.base_id
+WHERE b.x BETWEEN g.x_lo - g.mx AND g.x_hi + g.mx AND b.y BETWEEN g.y_lo - g.my AND g.y_hi + g.my
+  AND {hav} <= 1.0 / 3600"""
+
+
+BLOCK_NEIGHBOUR_PAIRS_SQL = _block_pairs_sql()
