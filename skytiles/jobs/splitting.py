@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from skytiles.jobs.grids import COLS, ROWS, detection_grid
 from skytiles.operators.assign import assign_layout, assign_overlap
-from skytiles.operators.counts import DEFAULT_CAP, balance_report, counts_per_block
+from skytiles.operators.counts import DEFAULT_CAP, balance_report, counts_per_block, local_counts
 from skytiles.operators.grid import DEFAULT_MARGIN
 from skytiles.operators.split import grid_layout, materialize, number_strips, split_layout
 from skytiles.plans.layouts import adaptive_layout, balanced_layout
@@ -22,7 +22,7 @@ RECT = ["x_lo", "x_hi", "y_lo", "y_hi"]
 def split_blocks(spark: SparkSession, data_dir: str, cap: int = DEFAULT_CAP) -> DataFrame:
     """Legacy layout after one floor split: empty blocks dropped, overloaded ones cut in strips."""
     xy, grid = detection_grid(spark, data_dir, "legacy", DEFAULT_MARGIN)
-    counts = counts_per_block(assign_overlap(xy.select("x", "y"), grid))
+    counts = local_counts(counts_per_block(assign_overlap(xy.select("x", "y"), grid)))
     split = split_layout(grid_layout(spark, grid), counts, cap, "floor")
     return split.select("parent_id", "piece", "pieces", *RECT)
 
@@ -30,7 +30,7 @@ def split_blocks(spark: SparkSession, data_dir: str, cap: int = DEFAULT_CAP) ->
 def renumber_blocks(spark: SparkSession, data_dir: str, cap: int = DEFAULT_CAP) -> DataFrame:
     """Ids of the split layout: untouched blocks keep theirs, strips reuse free ids first."""
     xy, grid = detection_grid(spark, data_dir, "legacy", DEFAULT_MARGIN)
-    counts = counts_per_block(assign_overlap(xy.select("x", "y"), grid))
+    counts = local_counts(counts_per_block(assign_overlap(xy.select("x", "y"), grid)))
     numbered = number_strips(split_layout(grid_layout(spark, grid), counts, cap, "floor"))
     return numbered.select("block_id", "parent_id", "piece")
 
@@ -100,7 +100,7 @@ def occupancy_report(spark: SparkSession, data_dir: str, cap: int = DEFAULT_CAP)
     n_grid = COLS * ROWS
     _, _, eq = _both_counts(spark, data_dir, "equatorial")
     xy, grid, leg = _both_counts(spark, data_dir, "legacy")
-    legacy_counts = _only(leg, "n_all")
+    legacy_counts = local_counts(_only(leg, "n_all"))
     layout = materialize(number_strips(split_layout(grid_layout(spark, grid), legacy_counts, cap, "floor")))
     n_adaptive = layout.count()
     adaptive = counts_per_block(assign_layout(xy.select("x", "y"), grid, layout))

@@ -21,6 +21,13 @@ def counts_per_block(assigned: DataFrame, key: str = "block_id") -> DataFrame:
                     .groupBy(key).agg(F.count(F.lit(1)).alias("n_rows")))
 
 
+def local_counts(counts: DataFrame) -> DataFrame:
+    """The count table (one row per block, bounded by the layout) computed once and held as a
+    small local table, so the split steps that read it several times do not recount the catalog."""
+    rows = counts.select(F.col("block_id").cast("int"), F.col("n_rows").cast("bigint")).collect()
+    return counts.sparkSession.createDataFrame(rows, "block_id int, n_rows bigint")
+
+
 def empty_blocks(all_blocks: DataFrame, counts: DataFrame, key: str = "block_id") -> DataFrame:
     """The blocks of the layout that received nothing (an anti-join on ids)."""
     return all_blocks.join(counts.select(key), key, "left_anti")

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from skytiles.functions.frames import with_frame
 from skytiles.operators.assign import assign, assign_layout, padded_cells
-from skytiles.operators.counts import DEFAULT_CAP, counts_per_block
+from skytiles.operators.counts import DEFAULT_CAP, counts_per_block, local_counts
 from skytiles.operators.grid import DEFAULT_MARGIN, Grid, fit_grid
 from skytiles.operators.split import (grid_layout, materialize, number_strips, split_layout)
 from skytiles.session import reliable_checkpoint
@@ -38,7 +38,7 @@ def copies(xy: DataFrame, grid: Grid) -> DataFrame:
 
 def adaptive_layout(xy: DataFrame, grid: Grid, cap: int = DEFAULT_CAP, rounding: str = "floor") -> DataFrame:
     """One round: count copies on the grid, drop empty blocks, split overloaded ones, number strips."""
-    counts = counts_per_block(assign(xy.select("x", "y"), grid))
+    counts = local_counts(counts_per_block(assign(xy.select("x", "y"), grid)))
     split = split_layout(grid_layout(xy.sparkSession, grid), counts, cap, rounding)
     return materialize(number_strips(split))
 
