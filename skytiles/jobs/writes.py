@@ -20,7 +20,7 @@ from skytiles.plans.manifest_text import manifest_text_frame
 from skytiles.plans.partition import (ADAPTIVE, BALANCED, OVERLAP, TRANSFORMED, UNIFORM, PartitionSpec,
                                       partition_catalog, read_blocks, restore)
 from skytiles.plans.versions import commit, new_run
-from skytiles.session import new_output_dir
+from skytiles.session import new_output_dir, reliable_checkpoint
 from skytiles.sources.landing import fields, is_finite, position_valid_lines, scan_catalog_lines, drop_blank_lines, with_position
 from skytiles.sources.schemas import SOURCE, SOURCE_SUMMARY
 from skytiles.sources.tables import DETECTION_LINES, DETECTIONS, OBJECTS, read_table
@@ -139,12 +139,17 @@ def box_search(spark: SparkSession, data_dir: str, ra_ranges=((359.5, 360.0, Fal
 
 # ------------------------------------------------------------------ raw landing lines
 
+def light_reason():
+    """Why a scanned, non-empty line cannot be placed: wrong field count or a non-finite position."""
+    return (F.when(F.size(fields(F.col("value"))) != SOURCE.n_fields, F.lit("field_count"))
+            .when(~(is_finite(F.col("ra")) & is_finite(F.col("decl"))), F.lit("position")))
+
+
 def light_quarantine(lines: DataFrame) -> DataFrame:
-    """Lines the partitioning jobs cannot place: wrong field count or a non-finite position."""
+    """Lines the partitioning jobs cannot place, with path, value and reason."""
     scanned = with_position(drop_blank_lines(scan_catalog_lines(lines)), SOURCE)
-    reason = (F.when(F.size(fields(F.col("value"))) != SOURCE.n_fields, F.lit("field_count"))
-              .when(~(is_finite(F.col("ra")) & is_finite(F.col("decl"))), F.lit("position")))
-    return scanned.withColumn("reason", reason).where(F.col("reason").isNotNull()).select("path", "value", "reason")
+    return scanned.withColumn("reason", light_reason()).where(F.col("reason").isNotNull()) \
+        .select("path", "value", "reason")
 
 
 ON_INVALID = ("quarantine", "error")
@@ -157,17 +162,27 @@ def partition_lines(lines: DataFrame, spec: PartitionSpec, out_dir: str,
     Lines that cannot be placed (wrong field count, non-finite position) are
     written to ``out_dir/quarantine`` with a reason; with
     ``on_invalid="error"`` the job stops instead, before writing any block.
+
+    The raw text is read twice: once to classify every line and keep its
+    parsed position (checkpointed, with path and text only for the few
+    invalid lines), and once to write the payload.  Bounds, counts and the
+    quarantine all come from the checkpoint.
     """
     if on_invalid not in ON_INVALID:
         raise ValueError(f"on_invalid must be one of {ON_INVALID}")
-    valid = position_valid_lines(lines, SOURCE).select("value", "ra", "decl")
-    bad = light_quarantine(lines)
+    scanned = with_position(drop_blank_lines(scan_catalog_lines(lines)), SOURCE)
+    bad = F.col("reason").isNotNull()
+    tagged = reliable_checkpoint(scanned.withColumn("reason", light_reason()).select(
+        "ra", "decl", "reason", F.when(bad, F.col("path")).alias("path"), F.when(bad, F.col("value")).alias("value")))
+    quarantine = tagged.where(bad).select("path", "value", "reason")
     if on_invalid == "error":
-        first = bad.first()
+        first = quarantine.first()
         if first is not None:
             raise ValueError(f"invalid catalog line in {first['path']}: {first['reason']}")
-    bad.write.mode("errorifexists").parquet(f"{out_dir}/quarantine")
-    data, manifest, _ = partition_catalog(valid, spec, out_dir, payload=["value"], narrow_checkpoint=True)
+    quarantine.write.mode("errorifexists").parquet(f"{out_dir}/quarantine")
+    valid = position_valid_lines(lines, SOURCE).select("value", "ra", "decl")
+    positions = tagged.where(~bad).select("ra", "decl")
+    data, manifest, _ = partition_catalog(valid, spec, out_dir, payload=["value"], positions=positions)
     return data, manifest
 
 

@@ -78,7 +78,8 @@ class Partitioned:
     grid: Grid
 
 
-def layout_copies(df: DataFrame, spec: PartitionSpec, narrow_checkpoint: bool = False) -> Partitioned:
+def layout_copies(df: DataFrame, spec: PartitionSpec, narrow_checkpoint: bool = False,
+                  positions: DataFrame | None = None) -> Partitioned:
     """Fit the layout to ``df`` and return its copies and manifest (nothing written yet).
 
     The layout (bounds, split rounds, counts) is derived from the narrow
@@ -86,16 +87,23 @@ def layout_copies(df: DataFrame, spec: PartitionSpec, narrow_checkpoint: bool =
     scan; for raw text, where each pass would re-read and re-parse whole
     lines, ``narrow_checkpoint`` materializes the parsed positions once in
     the checkpoint folder, so the lines are read once for the layout and
-    once for the payload write.
+    once for the payload write.  ``positions`` (the spec's ra and decl
+    columns only, already materialized by the caller) replaces that
+    projection when given.
     """
     from skytiles.session import reliable_checkpoint
     spark = df.sparkSession
     xy = with_frame(df, spec.frame, spec.ra, spec.decl)
     if spec.margin is None:
         xy = xy.where(F.col("x").isNotNull() & F.col("y").isNotNull())
-    narrow = xy.select("x", "y")
-    if narrow_checkpoint:
-        narrow = reliable_checkpoint(narrow)
+    if positions is not None:
+        narrow = with_frame(positions.select(spec.ra, spec.decl), spec.frame, spec.ra, spec.decl).select("x", "y")
+        if spec.margin is None:
+            narrow = narrow.where(F.col("x").isNotNull() & F.col("y").isNotNull())
+    else:
+        narrow = xy.select("x", "y")
+        if narrow_checkpoint:
+            narrow = reliable_checkpoint(narrow)
     grid = fit_grid(narrow, spec.frame, spec.cols, spec.rows, spec.margin)
     if spec.cap is None:
         layout = grid_layout(spark, grid)
@@ -169,8 +177,8 @@ def write_partitioned(rows: DataFrame, manifest_rows: list, out_dir: str, rows_p
 
 
 def partition_catalog(df: DataFrame, spec: PartitionSpec, out_dir: str, payload: list[str] | None = None,
-                      rows_per_file: int = DEFAULT_ROWS_PER_FILE,
-                      narrow_checkpoint: bool = False) -> tuple[str, str, Partitioned]:
+                      rows_per_file: int = DEFAULT_ROWS_PER_FILE, narrow_checkpoint: bool = False,
+                      positions: DataFrame | None = None) -> tuple[str, str, Partitioned]:
     """Lay out ``df`` by ``spec`` and write it with its manifest under ``out_dir`` (a new folder).
 
     Nothing is overwritten: jobs that rerun into the same result folder give
@@ -182,7 +190,7 @@ def partition_catalog(df: DataFrame, spec: PartitionSpec, out_dir: str, payload:
     path, the layout).
     """
     payload = payload or df.columns
-    part = layout_copies(df, spec, narrow_checkpoint)
+    part = layout_copies(df, spec, narrow_checkpoint, positions)
     manifest_path = f"{out_dir}/manifest"
     part.manifest.write.mode("errorifexists").parquet(manifest_path)
     manifest = df.sparkSession.read.parquet(manifest_path)
