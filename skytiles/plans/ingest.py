@@ -26,6 +26,7 @@ from pyspark.errors import AnalysisException
 
 from skytiles.operators.assign import MAX_BROADCAST_BLOCKS, checked_broadcast
 from skytiles.sources.landing import classify_lines, fields, strip_cr, typed_columns
+from skytiles.session import reliable_checkpoint
 from skytiles.sources.schemas import CatalogKind
 
 # Largest number of new keys whose set is broadcast for the existence check.
@@ -69,7 +70,8 @@ def ingest_lines(lines: DataFrame, kind: CatalogKind, catalog: DataFrame, out_di
     classified.where(F.col("reason").isNotNull()).select("path", "value", "reason") \
         .write.mode(mode).parquet(quarantine)
     valid = classified.where(F.col("reason").isNull())
-    winners = latest_per_key(valid, kind)
+    # one line per key, materialized once: the existence check and the write both read it
+    winners = reliable_checkpoint(latest_per_key(valid, kind))
     existing = catalog.select(F.col(kind.key).alias("_key"))
     appended_root = f"{out_dir}/appended"
     previous = _read_if_exists(spark, appended_root)
