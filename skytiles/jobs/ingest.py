@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from skytiles.functions.frames import with_frame
 from skytiles.jobs.manifests import SAVED_LAYOUT
 from skytiles.operators.assign import assign_rectangles
+from skytiles.operators.dedupe import drop_repeated
 from skytiles.plans.ingest import _read_if_exists, ingest_lines
 from skytiles.plans.ingest import resent_files as find_resent_files
 from skytiles.plans.versions import commit, new_run
@@ -22,12 +23,14 @@ from skytiles.sources.tables import DETECTION_LINES, DETECTIONS, MANIFEST_LINES,
 def dedupe_detections(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The detections with repeated rows removed, written with all 107 columns and read back.
 
-    Rows sharing a sourceId are exact copies, so one per sourceId is kept;
-    the de-duplication is an aggregation with a map-side partial step, which
-    collapses a heavily repeated id inside each task before the shuffle.
+    Rows sharing a sourceId are exact copies, so one per sourceId is kept.
+    Only the rows whose id repeats are shuffled (see
+    :func:`skytiles.operators.dedupe.drop_repeated`); a heavily repeated id
+    is collapsed inside each task by the partial step of that small
+    de-duplication.
     """
     run = new_run(out_dir or new_output_dir(spark, "dedupe_detections"))
-    read_table(spark, data_dir, DETECTIONS).dropDuplicates(["sourceId"]).write.mode("errorifexists") \
+    drop_repeated(read_table(spark, data_dir, DETECTIONS), "sourceId").write.mode("errorifexists") \
         .parquet(f"{run}/data")
     commit(spark, run)
     return spark.read.parquet(f"{run}/data").select(*SOURCE_SUMMARY)

@@ -1,0 +1,29 @@
+"""Removing repeated rows without shuffling the whole table.
+
+Catalog repeats are rare (a partial re-load repeats well under 1% of rows).
+The ids that occur more than once are found by an aggregation over the key
+column alone, with a map-side partial step.  Rows whose id occurs once pass
+through an anti-join against that (size-checked, broadcast) id set without
+any shuffle, and only the rows with repeated ids are de-duplicated.  The
+payload shuffled is the repeated rows, not the table.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from skytiles.operators.assign import checked_broadcast
+
+# Largest set of repeated ids that is broadcast; beyond it the split joins shuffle on the key.
+MAX_BROADCAST_IDS = 20_000_000
+
+
+def drop_repeated(df: DataFrame, key: str) -> DataFrame:
+    """One row per ``key`` value, for tables whose rows sharing a key are copies of each other."""
+    repeated = (df.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
+                  .where(F.col("_n") > 1).select(key))
+    ids = checked_broadcast(repeated, MAX_BROADCAST_IDS)
+    single = df.join(ids, key, "left_anti")
+    doubled = df.join(ids, key, "left_semi").dropDuplicates([key])
+    return single.unionByName(doubled)

@@ -96,31 +96,34 @@ def resent_files(lines: DataFrame) -> DataFrame:
     """Files whose multiset of lines equals an earlier file's: path, original.
 
     Each file gets a fingerprint that does not depend on line order (line
-    count plus two sums of independent 64-bit line hashes), computed by one
-    aggregation per file.  Files sharing a fingerprint are then compared
-    exactly against the earliest of them, by joining their per-line counts:
-    two files are equal when every distinct line has the same count in both.
+    count plus two sums of independent line hashes over every occurrence),
+    one aggregation per file with a map-side partial step, so no line is
+    shuffled for it.  Files sharing a fingerprint are then compared exactly
+    against the earliest of them, reading only those files: two files are
+    equal when they have the same distinct lines, each with the same count.
     """
     scanned = (lines.where(F.col("path").endswith(".csv"))
                     .withColumn("value", strip_cr(F.col("value"))))
-    per_line = scanned.groupBy("path", "value").agg(F.count(F.lit(1)).alias("n"))
-    h1 = F.xxhash64("value", "n").cast("decimal(38,0)")
-    h2 = F.hash("n", "value").cast("decimal(38,0)")
-    files = (per_line.groupBy("path")
-             .agg(F.sum("n").alias("n_lines"), F.count(F.lit(1)).alias("n_distinct"),
-                  F.sum(h1).alias("h1"), F.sum(h2).alias("h2"))
-             .join(scanned.groupBy("path").agg(F.min("modified").alias("modified")), "path"))
+    # a multiset fingerprint: sums of line hashes over every occurrence, one aggregate per file
+    h1 = F.xxhash64("value").cast("decimal(38,0)")
+    h2 = F.hash("value").cast("decimal(38,0)")
+    files = (scanned.groupBy("path")
+             .agg(F.count(F.lit(1)).alias("n_lines"), F.sum(h1).alias("h1"), F.sum(h2).alias("h2"),
+                  F.min("modified").alias("modified")))
     from pyspark.sql import Window
-    w = Window.partitionBy("n_lines", "n_distinct", "h1", "h2").orderBy("modified", "path")
+    w = Window.partitionBy("n_lines", "h1", "h2").orderBy("modified", "path")
     ranked = files.withColumn("_r", F.row_number().over(w)).withColumn("original", F.first("path").over(w))
-    candidates = ranked.where(F.col("_r") > 1).select("path", "original", "n_distinct")
-    # only candidate files' lines take part in the exact comparison; the
-    # candidate list (one row per suspected resend) is broadcast
-    cand = checked_broadcast(candidates)
-    a = per_line.join(checked_broadcast(candidates.select("path").distinct()), "path", "left_semi")
-    b = (per_line.join(checked_broadcast(candidates.select(F.col("original").alias("path")).distinct()),
-                       "path", "left_semi")
-         .withColumnRenamed("path", "original"))
+    candidates = ranked.where(F.col("_r") > 1).select("path", "original")
+    # the exact comparison reads only candidate files: per-line counts of each pair must agree
+    involved = candidates.select("path").union(candidates.select(F.col("original").alias("path"))).distinct()
+    per_line = (scanned.join(checked_broadcast(involved), "path", "left_semi")
+                .groupBy("path", "value").agg(F.count(F.lit(1)).alias("n")))
+    distinct_lines = per_line.groupBy("path").agg(F.count(F.lit(1)).alias("n_distinct"))
+    cand = checked_broadcast(candidates.join(distinct_lines, "path"))
+    a = per_line
+    b = per_line.withColumnRenamed("path", "original")
     matched = (a.join(cand, "path").join(b, ["original", "value", "n"])
                .groupBy("path", "original", "n_distinct").agg(F.count(F.lit(1)).alias("m")))
+    other = distinct_lines.withColumnRenamed("path", "original").withColumnRenamed("n_distinct", "n_original")
+    matched = matched.join(other, "original").where(F.col("n_original") == F.col("n_distinct"))
     return matched.where(F.col("m") == F.col("n_distinct")).select("path", "original")

@@ -61,3 +61,11 @@ def test_resent_files(spark):
             ("x/a.csv.bak", t3, "l1")]
     got = sorted((r.path, r.original) for r in resent_files(_lines(spark, rows)).collect())
     assert got == [("x/c.csv", "x/a.csv"), ("x/resent/a.csv", "x/a.csv")]
+
+
+def test_drop_repeated_keeps_one_row_per_key(spark):
+    from skytiles.operators.dedupe import drop_repeated
+    rows = [(1, "a"), (2, "b"), (2, "b"), (3, "c"), (3, "c"), (3, "c"), (4, None)]
+    df = spark.createDataFrame(rows, "k long, v string")
+    got = sorted(tuple(r) for r in drop_repeated(df, "k").collect())
+    assert got == [(1, "a"), (2, "b"), (3, "c"), (4, None)]
