@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skytiles.operators.assign import checked_broadcast
+from skytiles.session import reliable_checkpoint
 
 # Largest set of repeated ids that is broadcast; beyond it the split joins shuffle on the key.
 MAX_BROADCAST_IDS = 20_000_000
@@ -21,8 +22,8 @@ MAX_BROADCAST_IDS = 20_000_000
 
 def drop_repeated(df: DataFrame, key: str) -> DataFrame:
     """One row per ``key`` value, for tables whose rows sharing a key are copies of each other."""
-    repeated = (df.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
-                  .where(F.col("_n") > 1).select(key))
+    repeated = reliable_checkpoint(df.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
+                                     .where(F.col("_n") > 1).select(key))
     ids = checked_broadcast(repeated, MAX_BROADCAST_IDS)
     single = df.join(ids, key, "left_anti")
     doubled = df.join(ids, key, "left_semi").dropDuplicates([key])
