@@ -236,3 +236,51 @@ SELECT '{frame}' AS frame, {str(margin).lower()} AS margin, count(*) AS n_occupi
 
 
 FRAME_COMPARISON_SQL = _frame_comparison_sql()
+
+
+def split_until_balanced_sql(cap: int = DEFAULT_CAP, max_rounds: int = 10) -> str:
+    """Repeated ceil splitting stated block by block.
+
+    Each block's count depends only on its own widened rectangle, so every
+    block evolves independently: a recursive CTE replaces a block over the
+    cap by its strips (unless they would be narrower than the margin) and
+    keeps every other block holding a copy as final.
+    """
+    from skytiles.jobs.grids import grid_ctes
+    cnt = lambda t: (f"(SELECT count(*) FROM p WHERE p.x BETWEEN {t}.x_lo - {t}.mx AND {t}.x_hi + {t}.mx "
+                     f"AND p.y BETWEEN {t}.y_lo - {t}.my AND {t}.y_hi + {t}.my)")
+    cuts = (f"n > {cap} AND (x_hi - x_lo) / CAST(ceil(n / {cap}) AS BIGINT) >= mx AND rnd < {max_rounds}")
+    return f"""WITH RECURSIVE {grid_ctes("legacy")},
+s(rnd, x_lo, x_hi, y_lo, y_hi, mx, my, n) AS (
+  SELECT 0, g.x_lo, g.x_hi, g.y_lo, g.y_hi, g.mx, g.my, {cnt("g")} FROM g
+  UNION ALL
+  SELECT rnd + 1, c.x_lo, c.x_hi, c.y_lo, c.y_hi, c.mx, c.my, {cnt("c")}
+  FROM (SELECT rnd, x_lo + k * ((x_hi - x_lo) / pieces) AS x_lo,
+               CASE WHEN k = pieces - 1 THEN x_hi ELSE x_lo + (k + 1) * ((x_hi - x_lo) / pieces) END AS x_hi,
+               y_lo, y_hi, mx, my
+        FROM (SELECT *, unnest(range(pieces)) AS k
+              FROM (SELECT *, CAST(ceil(n / {cap}) AS BIGINT) AS pieces FROM s WHERE {cuts}) w) v) c)
+SELECT x_lo, x_hi, y_lo, y_hi, n AS n_rows, n > {cap} AS over_cap FROM s
+WHERE n > 0 AND NOT ({cuts})"""
+
+
+SPLIT_UNTIL_BALANCED_SQL = split_until_balanced_sql()
+
+
+def partition_balanced_sql(cap: int = DEFAULT_CAP, max_rounds: int = 10) -> str:
+    """Copies of every detection in the final blocks of repeated splitting, with the primary copy
+    in the block whose own rectangle holds the row (lowest x_lo, then y_lo)."""
+    final = split_until_balanced_sql(cap, max_rounds)
+    head, select = final.rsplit("\nSELECT x_lo, x_hi, y_lo, y_hi, n AS n_rows", 1)
+    where = select.split("FROM s", 1)[1]
+    return f"""{head},
+fin AS (SELECT x_lo, x_hi, y_lo, y_hi, mx, my FROM s{where}),
+c AS (SELECT p.rid, p.sourceId, p.x, p.y, fin.* FROM p JOIN fin
+      ON p.x BETWEEN fin.x_lo - fin.mx AND fin.x_hi + fin.mx AND p.y BETWEEN fin.y_lo - fin.my AND fin.y_hi + fin.my),
+own AS (SELECT rid, arg_min(x_lo, (x_lo, y_lo)) AS px, arg_min(y_lo, (x_lo, y_lo)) AS py FROM c
+        WHERE x BETWEEN x_lo AND x_hi AND y BETWEEN y_lo AND y_hi GROUP BY rid)
+SELECT c.sourceId, c.x_lo, c.x_hi, c.y_lo, c.y_hi, coalesce(c.x_lo = own.px AND c.y_lo = own.py, false) AS is_primary
+FROM c LEFT JOIN own USING (rid)"""
+
+
+PARTITION_BALANCED_SQL = partition_balanced_sql()
