@@ -16,12 +16,19 @@ OUTPUT_SUBDIR = "skytiles-output"
 
 
 def checkpoint_dir(spark: SparkSession) -> str | None:
-    """The session's checkpoint folder, if one is configured."""
-    sc = spark.sparkContext
+    """The session's checkpoint folder, if one is configured.
+
+    A remote (Spark Connect) session has no local context; its setting is
+    read from the configuration alone.
+    """
+    configured = spark.conf.get("spark.checkpoint.dir", None)
+    try:
+        sc = spark.sparkContext
+    except Exception:
+        return configured
     current = sc.getCheckpointDir()
     if current:
         return current
-    configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
         sc.setCheckpointDir(configured)
         return sc.getCheckpointDir()
