@@ -172,21 +172,25 @@ def write_partitioned(rows: DataFrame, manifest_rows: list, out_dir: str, rows_p
     data = place_rows(rows, manifest_rows, rows_per_file, salt_cols)
     path = f"{out_dir}/data"
     writer = data.write.mode("errorifexists").partitionBy("block_id").option("maxRecordsPerFile", rows_per_file)
+    if fmt == "csv":
+        writer = writer.option("header", "false").option("nullValue", "NULL")
     writer.format(fmt).save(path)
     return path
 
 
 def partition_catalog(df: DataFrame, spec: PartitionSpec, out_dir: str, payload: list[str] | None = None,
                       rows_per_file: int = DEFAULT_ROWS_PER_FILE, narrow_checkpoint: bool = False,
-                      positions: DataFrame | None = None) -> tuple[str, str, Partitioned]:
+                      positions: DataFrame | None = None, fmt: str = "parquet") -> tuple[str, str, Partitioned]:
     """Lay out ``df`` by ``spec`` and write it with its manifest under ``out_dir`` (a new folder).
 
     Nothing is overwritten: jobs that rerun into the same result folder give
     each run its own folder (:mod:`skytiles.plans.versions`).
 
     ``payload`` names the columns written with each row (default: the input
-    columns).  The manifest is written as a table (``manifest/``) and in the
-    sectioned text form (``properties/``).  Returns (data path, manifest
+    columns) and ``fmt`` their format, ``parquet`` or ``csv`` (headerless,
+    ``NULL`` for null, the block id in the directory name).  The manifest is
+    written as a table (``manifest/``) and in the sectioned text form
+    (``properties/``).  Returns (data path, manifest
     path, the layout).
     """
     payload = payload or df.columns
@@ -198,7 +202,9 @@ def partition_catalog(df: DataFrame, spec: PartitionSpec, out_dir: str, payload:
     write_manifest_text(df.sparkSession, manifest, f"{out_dir}/properties")
     plan_rows = file_plan(manifest, rows_per_file).collect()
     rows = part.copies.select(*payload, "block_id", "is_primary")
-    data_path = write_partitioned(rows, plan_rows, out_dir, rows_per_file, salt_cols=payload)
+    if fmt not in ("parquet", "csv"):
+        raise ValueError("fmt must be 'parquet' or 'csv'")
+    data_path = write_partitioned(rows, plan_rows, out_dir, rows_per_file, fmt=fmt, salt_cols=payload)
     return data_path, manifest_path, Partitioned(part.copies, manifest, part.grid)
 
 

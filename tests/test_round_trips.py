@@ -67,3 +67,13 @@ def test_rerun_replaces_result_without_removing_it(spark, sf0001, out_dir):
     # a run that stopped before committing is never the current one
     os.makedirs(f"{out_dir}/run-99991231T000000-unfinished/data")
     assert latest_run(spark, out_dir) == run2
+
+
+def test_csv_blocks_match_the_manifest(spark, sf001, out_dir):
+    det = read_table(spark, sf001, DETECTIONS)
+    data, manifest, _ = partition_catalog(det, OVERLAP, out_dir, fmt="csv")
+    back = spark.read.option("nullValue", "NULL").csv(data)
+    counts = {r.block_id: r["count"] for r in back.groupBy("block_id").count().collect()}
+    want = {r.block_id: r.n_rows for r in spark.read.parquet(manifest).where("n_rows > 0").collect()}
+    assert counts == want
+    assert len(back.columns) == len(det.columns) + 2
