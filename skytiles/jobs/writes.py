@@ -18,7 +18,7 @@ from skytiles.operators.grid import DEFAULT_MARGIN, block_count, fit_grid, grid_
 from skytiles.plans.layouts import positions
 from skytiles.plans.manifest_text import manifest_text_frame
 from skytiles.plans.partition import (ADAPTIVE, BALANCED, OVERLAP, TRANSFORMED, UNIFORM, PartitionSpec,
-                                      partition_catalog, read_blocks, restore)
+                                      partition_catalog, restore, search_box)
 from skytiles.plans.versions import commit, new_run
 from skytiles.session import new_output_dir, reliable_checkpoint
 from skytiles.sources.landing import fields, is_finite, position_valid_lines, scan_catalog_lines, drop_blank_lines, with_position
@@ -113,28 +113,17 @@ def colocate_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def box_search(spark: SparkSession, data_dir: str, ra_ranges=((359.5, 360.0, False), (0.0, 0.5, True)),
                decl_range=(-1.0, 1.0), out_dir: str | None = None) -> DataFrame:
-    """Rows in an ra/decl box, reading only the blocks whose rectangles meet it.
+    """Rows in an ra/decl box crossing ra 0, reading only the blocks whose rectangles meet it.
 
     Each ra range is (lo, hi, hi_included).  The catalog is written by block
-    first; the manifest picks the block ids, which reach the reader as a
-    partition filter, so other blocks' files are never listed or opened.
+    first; :func:`skytiles.plans.partition.search_box` then picks the block
+    ids from the manifest, which reach the reader as a partition filter, so
+    other blocks' files are never listed or opened.
     """
     out = _out(spark, out_dir, "box_search")
     data, manifest, _ = partition_catalog(read_table(spark, data_dir, DETECTIONS), UNIFORM, out)
     commit(spark, out)
-    d0, d1 = decl_range
-    meets = F.lit(False)
-    for lo, hi, _ in ra_ranges:
-        meets = meets | ((F.col("x_lo") <= hi) & (F.col("x_hi") >= lo))
-    ids = [r["block_id"] for r in spark.read.parquet(manifest)
-           .where(meets & (F.col("y_lo") <= d1) & (F.col("y_hi") >= d0) & (F.col("n_rows") > 0))
-           .select("block_id").collect()]
-    in_ra = F.lit(False)
-    for lo, hi, hi_inc in ra_ranges:
-        in_ra = in_ra | ((F.col("ra") >= lo) & ((F.col("ra") <= hi) if hi_inc else (F.col("ra") < hi)))
-    return (read_blocks(spark, data, ids)
-            .where(in_ra & F.col("decl").between(d0, d1))
-            .select("sourceId", "ra", "decl"))
+    return search_box(spark, data, manifest, ra_ranges, decl_range).select("sourceId", "ra", "decl")
 
 
 # ------------------------------------------------------------------ raw landing lines

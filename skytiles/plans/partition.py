@@ -216,6 +216,42 @@ def read_blocks(spark: SparkSession, data_path: str, block_ids: list[int] | None
     return df
 
 
+def open_layout(spark: SparkSession, result_dir: str) -> tuple[str, str]:
+    """(data path, manifest path) of the newest committed run of a result folder."""
+    from skytiles.plans.versions import latest_run
+    run = latest_run(spark, result_dir)
+    if run is None:
+        raise ValueError(f"no committed layout under {result_dir}")
+    return f"{run}/data", f"{run}/manifest"
+
+
+def search_box(spark: SparkSession, data_path: str, manifest_path: str, ra_ranges, decl_range,
+               ra: str = "ra", decl: str = "decl") -> DataFrame:
+    """Rows of a partitioned catalog inside an ra/decl box, one per catalog row.
+
+    ``ra_ranges`` are (lo, hi, hi_included) intervals, so a box crossing ra 0
+    is two of them.  In an equatorial layout the manifest picks the blocks
+    whose rectangles meet the box, and only those directories are read
+    (partition pruning); other frames' rectangles say nothing about ra and
+    decl, so every block is read.  Only primary copies are returned, so
+    border copies never duplicate a row.
+    """
+    d0, d1 = decl_range
+    manifest = spark.read.parquet(manifest_path)
+    ids = None
+    if manifest.where(F.col("frame") != "equatorial").limit(1).count() == 0:
+        meets = F.lit(False)
+        for lo, hi, _ in ra_ranges:
+            meets = meets | ((F.col("x_lo") <= hi) & (F.col("x_hi") >= lo))
+        ids = [r["block_id"] for r in manifest.where(meets & (F.col("y_lo") <= d1) & (F.col("y_hi") >= d0)
+                                                    & (F.col("n_rows") > 0)).select("block_id").collect()]
+    in_ra = F.lit(False)
+    for lo, hi, hi_inc in ra_ranges:
+        in_ra = in_ra | ((F.col(ra) >= lo) & ((F.col(ra) <= hi) if hi_inc else (F.col(ra) < hi)))
+    rows = read_blocks(spark, data_path, ids)
+    return rows.where(F.col("is_primary") & in_ra & F.col(decl).between(d0, d1))
+
+
 def restore(spark: SparkSession, data_path: str) -> DataFrame:
     """The original catalog from a partitioned one: primary copies only, block columns dropped."""
     return read_blocks(spark, data_path).where(F.col("is_primary")).drop("block_id", "is_primary")

@@ -161,3 +161,19 @@ def test_block_neighbour_pairs_miss_only_seam_pairs(spark, sf001):
     ra = {r.sourceId: r.ra for r in read_table(spark, sf001, DETECTIONS).select("sourceId", "ra").collect()}
     for a, b in everything - set(local):
         assert abs(ra[a] - ra[b]) > 180
+
+
+def test_search_box_on_a_layout_with_margins(spark, sf001, out_dir):
+    from skytiles.plans.partition import OVERLAP, open_layout, partition_catalog, search_box
+    from skytiles.plans.versions import commit, new_run
+    run = new_run(out_dir)
+    partition_catalog(read_table(spark, sf001, DETECTIONS), OVERLAP, run)
+    commit(spark, run)
+    data, manifest = open_layout(spark, out_dir)
+    box = (((358.5, 360.0, False), (0.0, 0.5, True)), (1.0, 3.0))
+    got = sorted((r.sourceId, r.ra, r.decl) for r in search_box(spark, data, manifest, *box).collect())
+    det = read_table(spark, sf001, DETECTIONS)
+    want = sorted(tuple(r) for r in det.where(
+        F.col("decl").between(1.0, 3.0) & (((F.col("ra") >= 358.5) & (F.col("ra") < 360)) | (F.col("ra") <= 0.5)))
+        .select("sourceId", "ra", "decl").collect())
+    assert got == want
