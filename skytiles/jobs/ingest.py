@@ -7,7 +7,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skytiles.functions.frames import with_frame
+from skytiles.functions.frames import frame_of_run, with_frame
 from skytiles.jobs.manifests import SAVED_LAYOUT
 from skytiles.operators.assign import assign_rectangles
 from skytiles.operators.dedupe import drop_repeated
@@ -82,7 +82,8 @@ def append_to_layout(spark: SparkSession, data_dir: str, out_dir: str | None = N
                                    read_table(spark, data_dir, DETECTIONS), landed, run_id)
     manifest_lines = read_table(spark, data_dir, MANIFEST_LINES)
     rects = rectangles_of(manifest_lines, layout_path)
-    placed = assign_rectangles(with_frame(spark.read.parquet(appended_now), "equatorial"), rects).drop("x", "y")
+    frame = frame_of_run(layout_path)
+    placed = assign_rectangles(with_frame(spark.read.parquet(appended_now), frame), rects).drop("x", "y")
     placed.where(F.col("block_id").isNull()).drop("block_id") \
         .write.mode("errorifexists").parquet(f"{out}/outside/run={run_id}")
     inside = placed.where(F.col("block_id").isNotNull()).withColumn("run", F.lit(run_id))
