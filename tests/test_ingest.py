@@ -69,3 +69,18 @@ def test_drop_repeated_keeps_one_row_per_key(spark):
     df = spark.createDataFrame(rows, "k long, v string")
     got = sorted(tuple(r) for r in drop_repeated(df, "k").collect())
     assert got == [(1, "a"), (2, "b"), (3, "c"), (4, None)]
+
+
+def test_append_updates_manifest_counts(spark, sf001, out_dir):
+    from skytiles.jobs import ingest
+    from skytiles.jobs.manifests import SAVED_LAYOUT, read_manifest
+    from skytiles.plans.versions import latest_run
+
+    appended = ingest.append_to_layout(spark, sf001, out_dir).count()
+    saved = sum(r.n_rows or 0 for r in read_manifest(spark, sf001).collect()
+                if r.path == SAVED_LAYOUT and r.x_lo is not None)
+    first = spark.read.parquet(f"{latest_run(spark, out_dir + '/manifests')}/manifest")
+    assert first.agg(F.sum("n_rows")).first()[0] == saved + appended and appended > 0
+    assert ingest.append_to_layout(spark, sf001, out_dir).count() == 0
+    second = spark.read.parquet(f"{latest_run(spark, out_dir + '/manifests')}/manifest")
+    assert second.agg(F.sum("n_rows")).first()[0] == saved + appended
