@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from skytiles.functions.sphere import ra_windows, separation_deg
 from skytiles.functions.frames import with_frame
 from skytiles.jobs.grids import COLS, ROWS
-from skytiles.operators.assign import assign_overlap
+from skytiles.operators.assign import assign_block, assign_overlap
 from skytiles.operators.grid import DEFAULT_MARGIN, fit_grid
-from skytiles.operators.neighbours import nearest_within, pairs_within, pairs_within_blocks
+from skytiles.operators.neighbours import nearest_within, nearest_within_blocks, pairs_within, pairs_within_blocks
 from skytiles.sources.tables import DETECTIONS, OBJECTS, read_table
 
 ARCSEC = 1.0 / 3600.0
@@ -73,6 +73,33 @@ def crossmatch_detections(spark: SparkSession, data_dir: str, radius_arcsec: flo
                        (F.col("sep_deg") * 3600.0).alias("sep_arcsec"))
 
 
+def crossmatch_layouts(spark: SparkSession, data_dir: str, radius_arcsec: float = 1.0) -> DataFrame:
+    """Each distinct detection's nearest object within one arcsecond, searched inside its block only.
+
+    Detections and objects are laid out on the same equatorial 4 x 10 grid
+    (fitted to the detections) with 5% margins: a detection is stored once,
+    in its own block, and an object is copied into every block whose widened
+    rectangle holds it.  Matching is then block-local, the way a cross-match
+    runs block by block over two stored layouts with no global pass over
+    either catalog.  Compared with :func:`crossmatch_detections`, matches are
+    lost only where the margins do not reach: across the ra 0/360 seam and
+    for objects beyond the widened grid.  Output: sourceId, block_id (null
+    for a detection without a position), match_id and sep_arcsec (null when
+    nothing matches).
+    """
+    det = read_table(spark, data_dir, DETECTIONS).select("sourceId", "ra", "decl").dropDuplicates(["sourceId"])
+    xy = with_frame(det, "equatorial")
+    grid = fit_grid(xy, "equatorial", COLS, ROWS, DEFAULT_MARGIN)
+    stored = assign_block(xy, grid).drop("x", "y")
+    objs = with_frame(read_table(spark, data_dir, OBJECTS).select("objectId", "ra_PS", "decl_PS"),
+                      "equatorial", ra="ra_PS", decl="decl_PS")
+    obj_copies = assign_overlap(objs, grid).drop("x", "y", "is_primary")
+    best = nearest_within_blocks(stored, "sourceId", "ra", "decl", obj_copies, "objectId", "ra_PS", "decl_PS",
+                                 radius_arcsec * ARCSEC)
+    return best.select("sourceId", "block_id", F.col("match_key").alias("match_id"),
+                       (F.col("sep_deg") * 3600.0).alias("sep_arcsec"))
+
+
 # ---------------------------------------------------------------- reference SQL (DuckDB)
 
 def haversine_sql(r1: str, d1: str, r2: str, d2: str) -> str:
@@ -111,3 +138,25 @@ WHERE b.x BETWEEN g.x_lo - g.mx AND g.x_hi + g.mx AND b.y BETWEEN g.y_lo - g.my
 
 
 BLOCK_NEIGHBOUR_PAIRS_SQL = _block_pairs_sql()
+
+
+def _crossmatch_layouts_sql() -> str:
+    from skytiles.jobs.grids import grid_ctes
+    hav = haversine_sql("det.ra", "det.decl", "oc.ra_PS", "oc.decl_PS")
+    ctes = grid_ctes("equatorial", cols="sourceId, ra, decl",
+                     source="SELECT DISTINCT sourceId, ra, decl FROM detections")
+    return f"""WITH {ctes},
+det AS (SELECT p.sourceId, p.ra, p.decl, base.base_id AS block_id FROM p JOIN base USING (rid)),
+o AS (SELECT objectId, ra_PS, decl_PS FROM sky_objects
+      WHERE ra_PS IS NOT NULL AND decl_PS IS NOT NULL AND NOT isnan(ra_PS) AND NOT isnan(decl_PS)),
+oc AS (SELECT o.*, g.block_id FROM o JOIN g
+       ON o.ra_PS BETWEEN g.x_lo - g.mx AND g.x_hi + g.mx AND o.decl_PS BETWEEN g.y_lo - g.my AND g.y_hi + g.my),
+m AS (SELECT det.sourceId, oc.objectId, {hav} AS s
+      FROM det JOIN oc ON det.block_id = oc.block_id AND abs(det.decl - oc.decl_PS) <= 1.0 / 3600),
+best AS (SELECT sourceId, arg_min(objectId, (s, objectId)) AS match_id, min(s) AS s FROM m WHERE s <= 1.0 / 3600
+         GROUP BY sourceId)
+SELECT d.sourceId, det.block_id, best.match_id, best.s * 3600 AS sep_arcsec
+FROM (SELECT DISTINCT sourceId FROM detections) d LEFT JOIN det USING (sourceId) LEFT JOIN best USING (sourceId)"""
+
+
+CROSSMATCH_LAYOUTS_SQL = _crossmatch_layouts_sql()

@@ -104,3 +104,28 @@ def pairs_within_blocks(copies: DataFrame, key: str, ra: str, dec: str, radius_d
     j = a.join(b, [block, "_cx", "_cy", "_cz"]).where(F.col("a") < F.col("b"))
     sep = separation_deg(F.col("ra_a"), F.col("dec_a"), F.col("ra_b"), F.col("dec_b"))
     return j.select("a", "b", block, sep.alias("sep_deg")).where(F.col("sep_deg") <= F.lit(radius_deg))
+
+
+def nearest_within_blocks(left: DataFrame, lkey: str, lra: str, ldec: str,
+                          right_copies: DataFrame, rkey: str, rra: str, rdec: str, radius_deg: float,
+                          block: str = "block_id") -> DataFrame:
+    """For each left row, the nearest right row within the radius among its block's copies.
+
+    ``left`` holds one row per key with the block it is stored in (null
+    when it has none, which matches nothing); ``right_copies`` holds one row per right row and
+    block holding it, border copies included.  The search never leaves the
+    left row's block: the join key is (block, cell), so a block is never
+    enumerated pairwise and a dense cell is a skewed key that adaptive
+    execution splits.  Ties go to the smaller right key; left keys with no
+    match, or no block, are kept with nulls.
+    """
+    lc = cells(left.select(lkey, lra, ldec, block), lra, ldec, radius_deg, with_copies=False).drop("_primary")
+    rc = cells(right_copies.select(F.col(rkey).alias("_rk"), F.col(rra).alias("_rra"), F.col(rdec).alias("_rdec"),
+                                   block), "_rra", "_rdec", radius_deg, with_copies=True).drop("_primary")
+    # a left outer join keeps unmatched rows, so the left side is read once
+    j = lc.join(rc, [block, "_cx", "_cy", "_cz"], "left")
+    sep = separation_deg(F.col(lra), F.col(ldec), F.col("_rra"), F.col("_rdec"))
+    # the separation of an unmatched row is not null (its clamp skips nulls), so test the key too
+    hit = F.when(F.col("_rk").isNotNull() & (sep <= F.lit(radius_deg)), F.struct(sep.alias("sep"), F.col("_rk").alias("k")))
+    return (j.groupBy(lkey, block).agg(F.min(hit).alias("m"))
+             .select(lkey, block, F.col("m.k").alias("match_key"), F.col("m.sep").alias("sep_deg")))

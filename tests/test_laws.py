@@ -163,6 +163,32 @@ def test_block_neighbour_pairs_miss_only_seam_pairs(spark, sf001):
         assert abs(ra[a] - ra[b]) > 180
 
 
+def test_crossmatch_layouts_differs_only_beyond_margins(spark, sf001):
+    """Block-local matches equal the global ones unless the global match lies outside the block's reach."""
+    from skytiles.jobs import search
+    from skytiles.sources.tables import OBJECTS
+    local = {r.sourceId: (r.match_id, r.sep_arcsec) for r in search.crossmatch_layouts(spark, sf001).collect()}
+    everywhere = {r.sourceId: (r.match_id, r.sep_arcsec) for r in search.crossmatch_detections(spark, sf001).collect()}
+    assert set(local) == set(everywhere)
+    assert sum(m is not None for m, _ in local.values()) > 0
+    det = {r.sourceId: (r.ra, r.decl) for r in read_table(spark, sf001, DETECTIONS).select("sourceId", "ra", "decl")
+           .collect()}
+    obj = {r.objectId: (r.ra_PS, r.decl_PS) for r in read_table(spark, sf001, OBJECTS)
+           .select("objectId", "ra_PS", "decl_PS").collect()}
+    ras = [p[0] for p in det.values() if p[0] is not None and not math.isnan(p[0])]
+    decls = [p[1] for p in det.values() if p[1] is not None and not math.isnan(p[1])]
+    mx, my = 0.05 * (max(ras) - min(ras)) / 4, 0.05 * (max(decls) - min(decls)) / 10
+    for sid, (m, sep) in local.items():
+        gm, gsep = everywhere[sid]
+        if m is not None:
+            assert gm is not None and gsep <= sep + 1e-9
+        if (m, sep) != (gm, gsep):
+            o_ra, o_dec = obj[gm]
+            beyond = (o_ra < min(ras) - mx or o_ra > max(ras) + mx or o_dec < min(decls) - my
+                      or o_dec > max(decls) + my)
+            assert abs(det[sid][0] - o_ra) > 180 or beyond
+
+
 def test_search_box_on_a_layout_with_margins(spark, sf001, out_dir):
     from skytiles.plans.partition import OVERLAP, open_layout, partition_catalog, search_box
     from skytiles.plans.versions import commit, new_run
