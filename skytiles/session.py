@@ -9,7 +9,6 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 OUTPUT_SUBDIR = "skytiles-output"
@@ -36,14 +35,13 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """Root for job output when the caller gives no folder.
+    """Root for job output when the caller gives no folder: the checkpoint folder.
 
-    The checkpoint folder when one is set, else the session's warehouse
-    folder; on a cluster both name shared storage.
+    Every executor and the Spark driver must see it, so there is no fallback.
     """
     root = spark.conf.get("spark.checkpoint.dir", None) or checkpoint_dir(spark)
     if not root:
-        root = spark.conf.get("spark.sql.warehouse.dir")
+        raise ValueError("this job needs a shared folder: set spark.checkpoint.dir, or pass a result folder")
     return root.rstrip("/")
 
 
@@ -52,15 +50,22 @@ def new_output_dir(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/{OUTPUT_SUBDIR}/{name}/{uuid.uuid4().hex}"
 
 
-def reliable_checkpoint(df: DataFrame) -> DataFrame:
-    """Cut lineage by a reliable checkpoint when a checkpoint folder exists.
+def written(df: DataFrame, name: str) -> DataFrame:
+    """Write df as Parquet under the shared folder and read it back.
 
-    Without one the frame is persisted instead; it is then rebuilt from its
-    (short) lineage if an executor is lost.
+    This cuts the lineage, survives lost executors, and lets Spark see the true
+    size, by which it chooses between broadcast and shuffle joins.
     """
-    if checkpoint_dir(df.sparkSession):
-        return df.checkpoint(eager=True)
-    return df.persist(StorageLevel.MEMORY_AND_DISK)
+    path = new_output_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def reliable_checkpoint(df: DataFrame) -> DataFrame:
+    """Cut lineage by a reliable checkpoint in the shared folder."""
+    if not checkpoint_dir(df.sparkSession):
+        raise ValueError("this job cuts its lineage by checkpoints: set spark.checkpoint.dir")
+    return df.checkpoint(eager=True)
 
 
 def build_session(app_name: str = "skytiles", master: str | None = None,
