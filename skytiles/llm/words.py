@@ -149,3 +149,11 @@ def code_points(texts: Texts) -> np.ndarray:
     begins = np.zeros(len(texts.data) + 1, np.int64)
     np.cumsum((texts.data & 0xC0) != 0x80, out=begins[1:])
     return begins
+
+
+def hash_runs(hashes: np.ndarray, first: np.ndarray, last: np.ndarray) -> np.ndarray:
+    """A hash of each run hashes[first:last] of word hashes, by its words in order."""
+    up, down = _power_table(len(hashes) + 1)
+    total = np.zeros(len(hashes) + 1, np.uint64)
+    np.cumsum(hashes * up[: len(hashes)], out=total[1:])
+    return mix((total[last] - total[first]) * down[first] + (last - first).astype(np.uint64))
