@@ -11,6 +11,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from skytiles.llm.tokens import tokenizer_file, word_tokenizer
 from skytiles.session import written
@@ -190,7 +191,7 @@ def pack(pieces: DataFrame, spec: PackingSpec = PackingSpec()) -> DataFrame:
                 place += size
         return table.set_column(table.schema.get_field_index("sequence_id"), "sequence_id", pa.array(sequence)).append_column("offset", pa.array(offset))
 
-    schema = number.schema.add("offset", "long")
+    schema = StructType([*number.schema.fields, StructField("offset", LongType())])
     rest = number.where(~full).withColumn("sequence_id", F.pmod(F.xxhash64(*pieces.columns), F.lit(groups)))
     packed = rest.groupBy("sequence_id").applyInArrow(run, schema)
     return number.where(full).withColumn("offset", F.lit(0).cast("long")).unionByName(packed)

@@ -92,13 +92,8 @@ class WordTokenizer:
             chunks = pc.ascii_split_whitespace(part.fill_null(""))
             coded = chunks.flatten().dictionary_encode()
             flat, sizes = self.distinct(coded.dictionary)
-            starts = np.cumsum(sizes) - sizes
-            at = coded.indices.to_numpy(zero_copy_only=False)
-            ends = np.concatenate([[0], np.cumsum(sizes[at])])
-            bounds = np.asarray(chunks.offsets) - chunks.offsets[0].as_py()
-            take = np.repeat((starts[at] - ends[:-1]).astype(np.int32), sizes[at])
-            take += np.arange(ends[-1], dtype=np.int32)
-            yield flat[take], ends[bounds]
+            ids, ends = W.gather_runs(flat, sizes, coded.indices.to_numpy(zero_copy_only=False))
+            yield ids, ends[np.asarray(chunks.offsets) - chunks.offsets[0].as_py()]
 
 
 _loaded: dict[str, WordTokenizer] = {}

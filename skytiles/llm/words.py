@@ -157,3 +157,12 @@ def hash_runs(hashes: np.ndarray, first: np.ndarray, last: np.ndarray) -> np.nda
     total = np.zeros(len(hashes) + 1, np.uint64)
     np.cumsum(hashes * up[: len(hashes)], out=total[1:])
     return mix((total[last] - total[first]) * down[first] + (last - first).astype(np.uint64))
+
+
+def gather_runs(flat: np.ndarray, sizes: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Runs of `flat`, which holds one of each size in order, put together by their numbers; also where each begins and the end."""
+    starts = np.cumsum(sizes) - sizes
+    ends = np.concatenate([[0], np.cumsum(sizes[at])])
+    take = np.repeat((starts[at] - ends[:-1]).astype(np.int32), sizes[at])
+    take += np.arange(ends[-1], dtype=np.int32)
+    return flat[take], ends
