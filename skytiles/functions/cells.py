@@ -13,6 +13,7 @@ cell.
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 from pyspark.sql import Column
@@ -66,14 +67,14 @@ class Axis:
     def padded_cells(self, v: Column, margin: float, k: Column | None = None) -> Column:
         """Array of all cells whose interval widened by ``margin`` holds v.
 
-        The margin is below a cell's width, so only the floor cell and its two
-        neighbours can qualify.
+        The cells as far from the floor cell as the margin reaches are tested.
         """
         if self.cells == 1:
             return F.when((v >= F.lit(self.lo - margin)) & (v <= F.lit(self.hi + margin)),
                           F.array(F.lit(0))).otherwise(F.array().cast("array<int>"))
         k = self.raw_index(v) if k is None else k
-        candidates = F.array(k - 1, k, k + 1)
+        reach = max(1, math.ceil(margin / self.width))
+        candidates = F.array(k - 1, k, k + 1) if reach == 1 else F.sequence(k - reach, k + reach)
         return F.filter(
             candidates,
             lambda c: (c >= 0) & (c < self.n)

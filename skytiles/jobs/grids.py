@@ -163,9 +163,10 @@ def approx_objects_per_block(spark: SparkSession, data_dir: str, rsd: float = 0.
 
     The sketch is a fixed-size aggregation buffer, so the estimate costs the
     same for any block size; at rsd 0.01 the error stays well inside 5%.
+    Rows without an object add nothing, so a block of such rows alone has 0.
     """
     xy, grid = detection_grid(spark, data_dir, "equatorial", DEFAULT_MARGIN)
-    c = assign_overlap(xy.select("x", "y", "objectId"), grid).where(F.col("objectId").isNotNull())
+    c = assign_overlap(xy.select("x", "y", "objectId"), grid)
     return c.groupBy("block_id").agg(F.approx_count_distinct("objectId", rsd).cast("double").alias("est_objects"))
 
 

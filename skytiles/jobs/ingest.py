@@ -10,11 +10,11 @@ from pyspark.sql import functions as F
 from skytiles.functions.frames import frame_of_run, with_frame
 from skytiles.jobs.manifests import SAVED_LAYOUT
 from skytiles.operators.assign import assign_rectangles
-from skytiles.operators.dedupe import drop_repeated
-from skytiles.plans.ingest import _read_if_exists, ingest_lines
+from skytiles.plans.ingest import _read_if_exists, drop_existing, ingest_lines, land_lines
 from skytiles.plans.ingest import resent_files as find_resent_files
-from skytiles.plans.versions import commit, new_run
-from skytiles.session import new_output_dir
+from skytiles.plans.versions import commit, latest_run, new_run
+from skytiles.session import new_output_dir, written
+from skytiles.sources.landing import typed_columns
 from skytiles.sources.manifests import read_manifests, rectangles_of
 from skytiles.sources.schemas import OBJECT, OBJECT_SUMMARY, SOURCE, SOURCE_SUMMARY
 from skytiles.sources.tables import DETECTION_LINES, DETECTIONS, MANIFEST_LINES, OBJECT_LINES, OBJECTS, read_table
@@ -23,15 +23,11 @@ from skytiles.sources.tables import DETECTION_LINES, DETECTIONS, MANIFEST_LINES,
 def dedupe_detections(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The detections with repeated rows removed, written with all 107 columns and read back.
 
-    Rows sharing a sourceId are exact copies, so one per sourceId is kept.
-    Only the rows whose id repeats are shuffled (see
-    :func:`skytiles.operators.dedupe.drop_repeated`); a heavily repeated id
-    is collapsed inside each task by the partial step of that small
-    de-duplication.
+    Rows sharing a sourceId are exact copies, so one per sourceId is kept: one
+    shuffle on the id, after each task has dropped the repeats it sees.
     """
     run = new_run(out_dir or new_output_dir(spark, "dedupe_detections"))
-    drop_repeated(read_table(spark, data_dir, DETECTIONS), "sourceId").write.mode("errorifexists") \
-        .parquet(f"{run}/data")
+    read_table(spark, data_dir, DETECTIONS).dropDuplicates(["sourceId"]).write.parquet(f"{run}/data")
     commit(spark, run)
     return spark.read.parquet(f"{run}/data").select(*SOURCE_SUMMARY)
 
@@ -66,39 +62,62 @@ def resent_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def append_to_layout(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                      layout_path: str = SAVED_LAYOUT) -> DataFrame:
-    """Append newly landed detections to a partitioned catalog using its saved layout.
-
-    New rows (as ingested, not already in the catalog) are placed in the
-    lowest saved rectangle holding them and appended under that block's
-    directory; rows outside every rectangle are quarantined, and a new
-    manifest with the counts updated by every append is committed under
-    ``manifests/`` (the newest committed one is current).  A rerun finds
-    the rows already appended and adds nothing.
+    """Append newly landed detections to the partitioned catalog in a result folder, using its saved layout.
+
+    The folder's current layout takes the rows; if it has none yet, one is
+    opened from the saved manifest.  A row is new if neither the catalog nor a
+    block directory holds its id, so a run that was stopped is finished by the
+    next, and a rerun after success appends nothing.  Rows go to the lowest
+    saved rectangle that holds them; those outside all are quarantined.  Last,
+    a manifest with the counts of all rows now there is committed;
+    :func:`skytiles.plans.partition.open_layout` returns it with the data.
     """
     out = out_dir or new_output_dir(spark, "append_to_layout")
-    run_id = uuid.uuid4().hex
-    landed = f"{out}/landed"
-    appended_now, _ = ingest_lines(read_table(spark, data_dir, DETECTION_LINES), SOURCE,
-                                   read_table(spark, data_dir, DETECTIONS), landed, run_id)
     manifest_lines = read_table(spark, data_dir, MANIFEST_LINES)
-    rects = rectangles_of(manifest_lines, layout_path)
     frame = frame_of_run(layout_path)
-    placed = assign_rectangles(with_frame(spark.read.parquet(appended_now), frame), rects).drop("x", "y")
-    placed.where(F.col("block_id").isNull()).drop("block_id") \
-        .write.mode("errorifexists").parquet(f"{out}/outside/run={run_id}")
-    inside = placed.where(F.col("block_id").isNotNull()).withColumn("run", F.lit(run_id))
-    inside.write.mode("append").partitionBy("block_id", "run").parquet(f"{out}/data")
-    written = spark.read.parquet(f"{out}/data").where(F.col("run") == run_id)
+    run = latest_run(spark, out)
+    if run is None:
+        run = new_run(out)
+        _saved_as_manifest(manifest_lines, layout_path, frame).write.parquet(f"{run}/manifest")
+        commit(spark, run)
+    attempt = uuid.uuid4().hex
+    landed = land_lines(read_table(spark, data_dir, DETECTION_LINES), SOURCE, f"{run}/incoming", attempt)
+    known = read_table(spark, data_dir, DETECTIONS).select(F.col("sourceId").alias("_key"))
+    stored = _read_if_exists(spark, f"{run}/data")
+    if stored is not None:
+        known = known.unionByName(stored.select(F.col("sourceId").alias("_key")))
+    fresh = drop_existing(landed, known).select(*typed_columns(SOURCE))
+    rects = rectangles_of(manifest_lines, layout_path)
+    placed = written(assign_rectangles(with_frame(fresh, frame), rects).drop("x", "y"), "placed")
+    placed.where(F.col("block_id").isNull()).drop("block_id").write.parquet(f"{run}/quarantine/outside={attempt}")
+    inside = placed.where(F.col("block_id").isNotNull())
+    inside.withColumn("is_primary", F.lit(True)).write.mode("append").partitionBy("block_id").parquet(f"{run}/data")
+    _commit_counts(spark, run)
+    return inside.select("sourceId", F.col("block_id").cast("int"))
+
+
+def _saved_as_manifest(manifest_lines: DataFrame, layout_path: str, frame: str) -> DataFrame:
+    """A saved text manifest as a layout's first manifest; its rows are counted as stored elsewhere."""
     saved = read_manifests(manifest_lines.where(F.col("path") == layout_path)).where(F.col("x_lo").isNotNull())
-    every_run = _read_if_exists(spark, f"{out}/data")
-    added = every_run.groupBy("block_id").agg(F.count(F.lit(1)).alias("added"))
-    manifests_run = new_run(f"{out}/manifests")
-    (saved.join(added, "block_id", "left")
-          .select("block_id", "x_lo", "x_hi", "y_lo", "y_hi",
-                  (F.coalesce("n_rows", F.lit(0)) + F.coalesce("added", F.lit(0))).cast("bigint").alias("n_rows"))
-          .write.mode("errorifexists").parquet(f"{manifests_run}/manifest"))
-    commit(spark, manifests_run)
-    return written.select("sourceId", F.col("block_id").cast("int"))
+    n = F.coalesce("n_rows", F.lit(0)).cast("bigint")
+    return saved.select("block_id", "x_lo", "x_hi", "y_lo", "y_hi", n.alias("n_rows"), n.alias("n_primary"),
+                        F.lit(frame).alias("frame"), n.alias("n_elsewhere"))
+
+
+def _commit_counts(spark: SparkSession, run: str) -> None:
+    """Commit a manifest that counts the rows in the block directories of a run."""
+    manifest = spark.read.parquet(f"{run}/manifest")
+    elsewhere = F.col("n_elsewhere") if "n_elsewhere" in manifest.columns else F.lit(0)
+    data = _read_if_exists(spark, f"{run}/data")
+    if data is not None:
+        counts = data.groupBy("block_id").agg(F.count(F.lit(1)).alias("_rows"),
+                                              F.count_if("is_primary").alias("_primary"))
+        manifest = manifest.join(counts, "block_id", "left").withColumns({
+            "n_rows": elsewhere + F.coalesce("_rows", F.lit(0)),
+            "n_primary": elsewhere + F.coalesce("_primary", F.lit(0))}).drop("_rows", "_primary")
+    version = new_run(f"{run}/manifests")
+    manifest.write.parquet(f"{version}/manifest")
+    commit(spark, version)
 
 
 # ---------------------------------------------------------------- reference SQL (DuckDB)

@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skytiles.jobs.manifests import SAVED_LAYOUT, saved_layout
+from skytiles.plans.ingest import landed_rows
+from skytiles.plans.versions import commit, new_run
 from skytiles.session import new_output_dir
 from skytiles.sources.schemas import SOURCE, SOURCE_SUMMARY
 from skytiles.sources.tables import DETECTION_LINES, DETECTIONS, read_table
@@ -19,7 +21,8 @@ from skytiles.streaming.streams import (assign_stream_to_layout, block_count_str
 
 def _stream_of(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     schema = read_table(spark, data_dir, name).schema
-    return table_stream(spark, data_dir, f"{name}.parquet", schema)
+    # a pattern, so that the stream takes a single file as well as a folder of part files
+    return table_stream(spark, f"{data_dir.rstrip('/')}/{name}.parque[t]", schema)
 
 
 def stream_assign_to_layout(spark: SparkSession, data_dir: str, out_dir: str | None = None,
@@ -44,5 +47,8 @@ def stream_ingest_detection_files(spark: SparkSession, data_dir: str, out_dir: s
     """Landing lines loaded as they arrive: validated, deduplicated, appended exactly once."""
     out = out_dir or new_output_dir(spark, "stream_ingest_detection_files")
     stream = _stream_of(spark, data_dir, DETECTION_LINES)
-    ingest_stream(stream, SOURCE, read_table(spark, data_dir, DETECTIONS), f"{out}/catalog", f"{out}/checkpoint")
-    return spark.read.parquet(f"{out}/catalog/appended").select(*SOURCE_SUMMARY)
+    ingest_stream(stream, SOURCE, f"{out}/catalog", f"{out}/checkpoint")
+    run = new_run(f"{out}/appended")
+    landed_rows(spark, f"{out}/catalog", SOURCE, read_table(spark, data_dir, DETECTIONS)).write.parquet(f"{run}/data")
+    commit(spark, run)
+    return spark.read.parquet(f"{run}/data").select(*SOURCE_SUMMARY)

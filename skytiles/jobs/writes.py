@@ -18,8 +18,8 @@ from skytiles.operators.grid import DEFAULT_MARGIN, block_count, fit_grid, grid_
 from skytiles.plans.layouts import positions
 from skytiles.plans.manifest_text import manifest_text_frame
 from skytiles.plans.partition import (ADAPTIVE, BALANCED, OVERLAP, TRANSFORMED, UNIFORM, PartitionSpec,
-                                      partition_catalog, restore, search_box)
-from skytiles.plans.versions import commit, new_run
+                                      open_layout, partition_catalog, restore, search_box)
+from skytiles.plans.versions import commit, latest_run, new_run
 from skytiles.session import new_output_dir, reliable_checkpoint
 from skytiles.sources.landing import fields, is_finite, position_valid_lines, scan_catalog_lines, drop_blank_lines, with_position
 from skytiles.sources.schemas import SOURCE, SOURCE_SUMMARY
@@ -115,14 +115,18 @@ def box_search(spark: SparkSession, data_dir: str, ra_ranges=((359.5, 360.0, Fal
                decl_range=(-1.0, 1.0), out_dir: str | None = None) -> DataFrame:
     """Rows in an ra/decl box crossing ra 0, reading only the blocks whose rectangles meet it.
 
-    Each ra range is (lo, hi, hi_included).  The catalog is written by block
-    first; :func:`skytiles.plans.partition.search_box` then picks the block
+    Each ra range is (lo, hi, hi_included).  If ``out_dir`` holds a committed
+    layout, that is searched; else the catalog is written there by block
+    first.  :func:`skytiles.plans.partition.search_box` then picks the block
     ids from the manifest, which reach the reader as a partition filter, so
     other blocks' files are never listed or opened.
     """
-    out = _out(spark, out_dir, "box_search")
-    data, manifest, _ = partition_catalog(read_table(spark, data_dir, DETECTIONS), UNIFORM, out)
-    commit(spark, out)
+    if out_dir and latest_run(spark, out_dir):
+        data, manifest = open_layout(spark, out_dir)
+    else:
+        out = _out(spark, out_dir, "box_search")
+        data, manifest, _ = partition_catalog(read_table(spark, data_dir, DETECTIONS), UNIFORM, out)
+        commit(spark, out)
     return search_box(spark, data, manifest, ra_ranges, decl_range).select("sourceId", "ra", "decl")
 
 

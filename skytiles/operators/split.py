@@ -15,12 +15,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from skytiles.operators.grid import Grid
+from skytiles.session import reliable_checkpoint
 
 LAYOUT_SCHEMA = ("block_id int, base_id int, parent_id int, piece int, pieces int, "
                  "x_lo double, x_hi double, y_lo double, y_hi double, cell_x_lo double")
 LAYOUT_COLUMNS = [c.split()[0] for c in LAYOUT_SCHEMA.split(", ")]
-# A block table is small: it is materialized on the Spark driver between rounds.
-MAX_LAYOUT_BLOCKS = 2_000_000
 
 
 def grid_layout(spark: SparkSession, grid: Grid) -> DataFrame:
@@ -30,11 +29,8 @@ def grid_layout(spark: SparkSession, grid: Grid) -> DataFrame:
 
 
 def materialize(layout: DataFrame) -> DataFrame:
-    """Re-create a (small, bounded) block table from its rows, cutting its lineage."""
-    rows = layout.select(*LAYOUT_COLUMNS).limit(MAX_LAYOUT_BLOCKS + 1).collect()
-    if len(rows) > MAX_LAYOUT_BLOCKS:
-        raise ValueError(f"layout has more than {MAX_LAYOUT_BLOCKS} blocks")
-    return layout.sparkSession.createDataFrame(rows, LAYOUT_SCHEMA)
+    """The block table read back from the checkpoint folder, cutting its lineage between rounds."""
+    return reliable_checkpoint(layout.select(*LAYOUT_COLUMNS))
 
 
 def pieces_expr(n_rows, cap: int, rounding: str):

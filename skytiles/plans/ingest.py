@@ -7,10 +7,8 @@
   partial aggregation combines before the shuffle, so a key repeated in a
   third of the lines costs no more than any other.  Only the winning line
   is parsed into typed columns.
-* Keys already in the catalog are dropped.  The catalog is large and the new
-  batch small: the catalog's key column is semi-joined against the (size
-  checked, broadcast) new keys, and only the few hits are anti-joined back,
-  so the catalog is never shuffled.
+* Keys already in the catalog are dropped.  The catalog's key column alone is
+  reduced to the new keys, and only those hits are anti-joined back.
 * Appends are written as a new folder per run through Spark's commit
   protocol; a run that stops before committing leaves nothing visible, and
   a rerun sees its own earlier appends as part of the catalog.
@@ -24,14 +22,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.errors import AnalysisException
 
-from skytiles.operators.assign import MAX_BROADCAST_BLOCKS, checked_broadcast
+from skytiles.operators.assign import checked_broadcast
+from skytiles.session import written
 from skytiles.sources.landing import classify_lines, fields, strip_cr, typed_columns
-from skytiles.session import reliable_checkpoint
 from skytiles.sources.schemas import CatalogKind
 
-# Largest number of new keys whose set is broadcast for the existence check.
-MAX_BROADCAST_KEYS = 20_000_000
-
 
 def latest_per_key(valid_lines: DataFrame, kind: CatalogKind) -> DataFrame:
     """One winning line per key: latest modified, then greatest path, then greatest text."""
@@ -43,45 +38,54 @@ def latest_per_key(valid_lines: DataFrame, kind: CatalogKind) -> DataFrame:
 
 
 def drop_existing(new: DataFrame, existing_keys: DataFrame, key: str = "_key") -> DataFrame:
-    """Rows of ``new`` whose key is absent from ``existing_keys`` (a one-column frame named ``key``)."""
-    new_keys = new.select(key).distinct()
-    n = new_keys.count()
-    if n <= MAX_BROADCAST_KEYS:
-        hits = existing_keys.join(F.broadcast(new_keys), key, "left_semi").distinct()
-        return new.join(F.broadcast(hits) if n <= MAX_BROADCAST_BLOCKS else hits, key, "left_anti")
-    return new.join(existing_keys, key, "left_anti")
+    """Rows of ``new`` whose key is absent from ``existing_keys`` (a one-column frame named ``key``).
+
+    ``new`` must be materialized, so that its true size decides how the
+    large key column is reduced: by a broadcast of the new keys if they are
+    few, else by a shuffle of keys alone.
+    """
+    hits = existing_keys.join(new.select(key), key, "left_semi").distinct()
+    return new.join(hits, key, "left_anti")
+
+
+def land_lines(lines: DataFrame, kind: CatalogKind, out_dir: str, run_id: str, mode: str = "errorifexists") -> DataFrame:
+    """Validate lines; write the invalid ones to ``out_dir/quarantine`` and the latest per key to ``out_dir/landed``.
+
+    Returns the latter, read back.  Both are written under the run's id.
+    """
+    classified = classify_lines(lines, kind)
+    classified.where(F.col("reason").isNotNull()).select("path", "value", "reason") \
+        .write.mode(mode).parquet(f"{out_dir}/quarantine/run={run_id}")
+    landed = f"{out_dir}/landed/run={run_id}"
+    latest_per_key(classified.where(F.col("reason").isNull()), kind).write.mode(mode).parquet(landed)
+    return lines.sparkSession.read.parquet(landed)
+
+
+def landed_rows(spark: SparkSession, out_dir: str, kind: CatalogKind, catalog: DataFrame) -> DataFrame:
+    """The typed rows of everything landed in ``out_dir``: the latest line per key, without keys of the catalog."""
+    landed = spark.read.parquet(f"{out_dir}/landed").drop("run")
+    latest = written(landed.groupBy("_key").agg(F.max(F.struct("modified", "path", "value")).alias("w")).select("_key", "w.*"), "latest-lines")
+    return drop_existing(latest, catalog.select(F.col(kind.key).alias("_key"))).select(*typed_columns(kind))
 
 
 def ingest_lines(lines: DataFrame, kind: CatalogKind, catalog: DataFrame, out_dir: str,
-                 run_id: str | None = None, replace_run: bool = False) -> tuple[str, str]:
+                 run_id: str | None = None) -> tuple[str, str]:
     """Validate, deduplicate and append new rows of ``kind``; returns (appended path, quarantine path).
 
     ``catalog`` is the current catalog (any frame with the key column);
-    ``out_dir/appended/`` holds one folder per run and counts as part of the
-    catalog on the next run.  A run's folders are new; only with
-    ``replace_run`` (a streaming batch re-executed after a restart of the
-    same query) may the run replace its own earlier attempt.
+    ``out_dir/appended/`` holds one new folder per run and counts as part of
+    the catalog on the next run.
     """
-    mode = "overwrite" if replace_run else "errorifexists"
     spark = lines.sparkSession
     run_id = run_id or uuid.uuid4().hex
-    classified = classify_lines(lines, kind)
-    quarantine = f"{out_dir}/quarantine/run={run_id}"
-    classified.where(F.col("reason").isNotNull()).select("path", "value", "reason") \
-        .write.mode(mode).parquet(quarantine)
-    valid = classified.where(F.col("reason").isNull())
-    # one line per key, materialized once: the existence check and the write both read it
-    winners = reliable_checkpoint(latest_per_key(valid, kind))
+    winners = land_lines(lines, kind, out_dir, run_id)
     existing = catalog.select(F.col(kind.key).alias("_key"))
-    appended_root = f"{out_dir}/appended"
-    previous = _read_if_exists(spark, appended_root)
+    previous = _read_if_exists(spark, f"{out_dir}/appended")
     if previous is not None:
-        earlier = previous.where(F.col("run") != run_id) if "run" in previous.columns else previous
-        existing = existing.unionByName(earlier.select(F.col(kind.key).alias("_key")))
-    fresh = drop_existing(winners, existing)
-    target = f"{appended_root}/run={run_id}"
-    fresh.select(*typed_columns(kind)).write.mode(mode).parquet(target)
-    return target, quarantine
+        existing = existing.unionByName(previous.select(F.col(kind.key).alias("_key")))
+    target = f"{out_dir}/appended/run={run_id}"
+    drop_existing(winners, existing).select(*typed_columns(kind)).write.mode("errorifexists").parquet(target)
+    return target, f"{out_dir}/quarantine/run={run_id}"
 
 
 def _read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:

@@ -33,6 +33,8 @@ from skytiles.plans.manifest_text import write_manifest_text
 
 # Rows per written file (the block row cap, about 128 MiB of catalog lines); a block is spread over ceil(n_rows / this) files.
 DEFAULT_ROWS_PER_FILE = 175_000
+# Consecutive files written by one task, most of them of one block.
+FILES_PER_TASK = 4
 MANIFEST_SCHEMA = ("block_id int, base_id int, x_lo double, x_hi double, y_lo double, y_hi double, "
                    "n_rows bigint, n_primary bigint, over_cap boolean, frame string, grid_cols int, "
                    "grid_rows int, min_x double, max_x double, min_y double, max_y double, "
@@ -148,13 +150,14 @@ def file_plan(manifest: DataFrame, rows_per_file: int) -> DataFrame:
 
 def place_rows(rows: DataFrame, manifest_rows: list, rows_per_file: int = DEFAULT_ROWS_PER_FILE,
                salt_cols: list[str] | None = None) -> DataFrame:
-    """``rows`` shuffled so that each partition is one file of one block.
+    """``rows`` shuffled so that each partition holds a few consecutive files of the blocks.
 
     ``manifest_rows`` are the collected rows of :func:`file_plan`: the block
     table, bounded by the number of blocks.  Each row goes to one file of its
     block by a hash of ``salt_cols`` (deterministic, so a retried task sends
-    every row to the same file); file ids are dense partition ids, so the
-    single shuffle has exactly one task per file.
+    every row to the same file).  File ids are dense, and FILES_PER_TASK of
+    them make a partition, so the single shuffle has far fewer tasks than
+    files, and a crowded block is still written by many.
     """
     spark = rows.sparkSession
     plan = spark.createDataFrame(manifest_rows, "block_id int, n_files int, first_file int")
@@ -163,7 +166,8 @@ def place_rows(rows: DataFrame, manifest_rows: list, rows_per_file: int = DEFAUL
     placed = (rows.join(F.broadcast(plan), "block_id")
                   .withColumn("_file", F.col("first_file") + F.pmod(F.xxhash64(*salt_src), F.col("n_files")).cast("int"))
                   .drop("n_files", "first_file"))
-    return placed.repartitionById(total, "_file").drop("_file")
+    tasks = -(-total // FILES_PER_TASK)
+    return placed.withColumn("_file", F.floor(F.col("_file") / FILES_PER_TASK).cast("int")).repartitionById(tasks, "_file").drop("_file")
 
 
 def write_partitioned(rows: DataFrame, manifest_rows: list, out_dir: str, rows_per_file: int = DEFAULT_ROWS_PER_FILE,
@@ -217,12 +221,16 @@ def read_blocks(spark: SparkSession, data_path: str, block_ids: list[int] | None
 
 
 def open_layout(spark: SparkSession, result_dir: str) -> tuple[str, str]:
-    """(data path, manifest path) of the newest committed run of a result folder."""
+    """(data path, manifest path) of the current run of a result folder.
+
+    Rows appended later come with a manifest of their own, committed under
+    ``manifests/`` of the run; the last one counts.
+    """
     from skytiles.plans.versions import latest_run
     run = latest_run(spark, result_dir)
     if run is None:
         raise ValueError(f"no committed layout under {result_dir}")
-    return f"{run}/data", f"{run}/manifest"
+    return f"{run}/data", f"{latest_run(spark, f'{run}/manifests') or run}/manifest"
 
 
 def search_box(spark: SparkSession, data_path: str, manifest_path: str, ra_ranges, decl_range,

@@ -2,7 +2,7 @@
 
 A job writing to a result folder puts each run in a new subfolder
 ``run-<UTC time>-<id>/`` and, once every part is written, adds a commit
-marker ``_COMMITTED`` to it.  Readers take the newest committed run, so a
+marker ``_COMMITTED`` to it.  Readers take the run committed last, so a
 rerun replaces the previous result for every reader the moment it commits,
 a run that stopped half way is never seen, and nothing written earlier is
 removed.  Old runs can be expired by the storage's own retention rules.
@@ -28,18 +28,18 @@ def new_run(result_dir: str) -> str:
 
 
 def commit(spark: SparkSession, run_dir: str) -> str:
-    """Mark a run folder complete (its marker holds the run's name); returns the folder."""
+    """Mark a run folder complete; returns the folder.  Its marker holds the time of the commit and the run's name."""
     name = run_dir.rstrip("/").rsplit("/", 1)[-1]
-    spark.createDataFrame([(name,)], "value string").coalesce(1).write.mode("errorifexists") \
+    spark.createDataFrame([(f"{time.time_ns():020d} {name}",)], "value string").coalesce(1).write.mode("errorifexists") \
         .text(f"{run_dir}/{COMMIT_MARKER}")
     return run_dir
 
 
 def latest_run(spark: SparkSession, result_dir: str) -> str | None:
-    """The newest committed run folder of ``result_dir``, or None if none is committed."""
+    """The last committed run folder of ``result_dir``, or None if none is committed."""
     try:
         marks = spark.read.text(f"{result_dir.rstrip('/')}/{RUN_PREFIX}*/{COMMIT_MARKER}")
     except AnalysisException:
         return None
-    name = marks.agg(F.max("value")).first()[0]
-    return f"{result_dir.rstrip('/')}/{name}" if name else None
+    newest = marks.agg(F.max("value")).first()[0]
+    return f"{result_dir.rstrip('/')}/{newest.split(' ')[-1]}" if newest else None

@@ -8,9 +8,9 @@ stop resumes from the last committed micro-batch:
   files through its metadata log, so readers never see a batch twice;
 * the counts of :func:`block_count_stream` live in the state store and are
   written per batch id, so re-running a batch overwrites, never adds;
-* :func:`ingest_stream` writes each batch to a folder named by its batch id
-  and excludes that folder when checking for earlier appends, which makes a
-  re-run batch idempotent.
+* :func:`ingest_stream` keeps each batch's lines in a folder named by its
+  batch id; :func:`skytiles.plans.ingest.landed_rows` then picks one per key
+  over all batches, so the result doesn't depend on how files fall into them.
 """
 
 from __future__ import annotations
@@ -21,14 +21,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from skytiles.functions.frames import with_frame
 from skytiles.operators.assign import assign_rectangles
-from skytiles.plans.ingest import ingest_lines
+from skytiles.plans.ingest import land_lines
 from skytiles.sources.schemas import CatalogKind
 
 
-def table_stream(spark: SparkSession, folder: str, file_glob: str, schema, max_files: int = 1) -> DataFrame:
-    """Parquet files of ``folder`` matching ``file_glob`` as a stream, oldest first."""
-    return (spark.readStream.schema(schema).option("pathGlobFilter", file_glob)
-            .option("maxFilesPerTrigger", max_files).parquet(folder))
+def table_stream(spark: SparkSession, pattern: str, schema, max_files: int = 1000) -> DataFrame:
+    """The Parquet files that a path pattern names, or that lie in the folders it names, as a stream."""
+    return spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files).parquet(pattern)
 
 
 def landing_stream(spark: SparkSession, folder: str, max_files: int = 100) -> DataFrame:
@@ -89,13 +88,17 @@ def latest_counts(spark: SparkSession, out_dir: str) -> DataFrame:
     return all_batches.where(F.col("batch_id") == last).drop("batch_id")
 
 
-def ingest_stream(stream: DataFrame, kind: CatalogKind, catalog: DataFrame, out_dir: str, checkpoint: str,
+def ingest_stream(stream: DataFrame, kind: CatalogKind, out_dir: str, checkpoint: str,
                   once: bool = True) -> StreamingQuery:
-    """Validate, deduplicate and append arriving landing lines, one folder per micro-batch."""
+    """Validate arriving landing lines and keep the latest per key, one folder per micro-batch.
+
+    No batch reads the catalog or earlier batches; ``landed_rows`` settles
+    which rows are new and which version of a row counts.
+    """
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         # a batch re-run after a restart of this query replaces its own earlier attempt
-        ingest_lines(batch, kind, catalog, out_dir, run_id=f"batch-{batch_id:012d}", replace_run=True)
+        land_lines(batch, kind, out_dir, f"batch-{batch_id:012d}", "overwrite")
 
     writer = stream.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if once else writer

@@ -68,13 +68,13 @@ def test_landing_stream_ingests_files_as_they_arrive(spark, out_dir):
     from pyspark.sql import functions as F
 
     from skytiles.sources.schemas import SOURCE
+    from skytiles.plans.ingest import landed_rows
     from skytiles.streaming.streams import ingest_stream, landing_stream
 
     good = _landing(f"{out_dir}/landing")
     catalog = spark.createDataFrame([(3,)], "sourceId bigint")
-    ingest_stream(landing_stream(spark, f"{out_dir}/landing", max_files=1), SOURCE, catalog,
-                  f"{out_dir}/catalog", f"{out_dir}/ck")
-    got = sorted(r.sourceId for r in spark.read.parquet(f"{out_dir}/catalog/appended").collect())
+    ingest_stream(landing_stream(spark, f"{out_dir}/landing", max_files=1), SOURCE, f"{out_dir}/catalog", f"{out_dir}/ck")
+    got = sorted(r.sourceId for r in landed_rows(spark, f"{out_dir}/catalog", SOURCE, catalog).collect())
     assert got == [i for i in range(20) if i != 3]
     quarantined = spark.read.parquet(f"{out_dir}/catalog/quarantine").where(F.col("reason").isNotNull())
     assert [r.reason for r in quarantined.collect()] == ["field_count"]

@@ -44,12 +44,13 @@ def test_ingest_skips_existing_and_rerun_appends_nothing(spark, out_dir):
 
 
 def test_rerun_of_the_same_batch_is_idempotent(spark, out_dir):
+    from skytiles.plans.ingest import land_lines, landed_rows
     t = dt.datetime(2026, 1, 1)
     rows = [("a.csv", t, source_line(sourceId=i)) for i in range(1, 4)]
-    catalog = spark.createDataFrame([], "sourceId bigint")
-    a, _ = ingest_lines(_lines(spark, rows), SOURCE, catalog, out_dir, run_id="batch-1", replace_run=True)
-    b, _ = ingest_lines(_lines(spark, rows), SOURCE, catalog, out_dir, run_id="batch-1", replace_run=True)
-    assert a == b and spark.read.parquet(b).count() == 3
+    catalog = spark.createDataFrame([(2,)], "sourceId bigint")
+    for _ in range(2):
+        land_lines(_lines(spark, rows), SOURCE, out_dir, "batch-1", "overwrite")
+        assert sorted(r.sourceId for r in landed_rows(spark, out_dir, SOURCE, catalog).collect()) == [1, 3]
 
 
 def test_resent_files(spark):
@@ -63,24 +64,45 @@ def test_resent_files(spark):
     assert got == [("x/c.csv", "x/a.csv"), ("x/resent/a.csv", "x/a.csv")]
 
 
-def test_drop_repeated_keeps_one_row_per_key(spark):
-    from skytiles.operators.dedupe import drop_repeated
-    rows = [(1, "a"), (2, "b"), (2, "b"), (3, "c"), (3, "c"), (3, "c"), (4, None)]
-    df = spark.createDataFrame(rows, "k long, v string")
-    got = sorted(tuple(r) for r in drop_repeated(df, "k").collect())
-    assert got == [(1, "a"), (2, "b"), (3, "c"), (4, None)]
-
-
 def test_append_updates_manifest_counts(spark, sf001, out_dir):
     from skytiles.jobs import ingest
     from skytiles.jobs.manifests import SAVED_LAYOUT, read_manifest
-    from skytiles.plans.versions import latest_run
+    from skytiles.plans.partition import open_layout
 
     appended = ingest.append_to_layout(spark, sf001, out_dir).count()
     saved = sum(r.n_rows or 0 for r in read_manifest(spark, sf001).collect()
                 if r.path == SAVED_LAYOUT and r.x_lo is not None)
-    first = spark.read.parquet(f"{latest_run(spark, out_dir + '/manifests')}/manifest")
-    assert first.agg(F.sum("n_rows")).first()[0] == saved + appended and appended > 0
-    assert ingest.append_to_layout(spark, sf001, out_dir).count() == 0
-    second = spark.read.parquet(f"{latest_run(spark, out_dir + '/manifests')}/manifest")
-    assert second.agg(F.sum("n_rows")).first()[0] == saved + appended
+    for _ in range(2):
+        data, manifest = open_layout(spark, out_dir)
+        assert spark.read.parquet(manifest).agg(F.sum("n_rows")).first()[0] == saved + appended and appended > 0
+        assert spark.read.parquet(data).count() == appended
+        assert ingest.append_to_layout(spark, sf001, out_dir).count() == 0
+
+
+def test_append_resumes_after_a_stop(spark, sf0001, out_dir, monkeypatch):
+    """A run stopped after its rows were written, but not counted, is finished by the next one."""
+    from skytiles.jobs import ingest
+    from skytiles.plans.partition import open_layout
+
+    def stop(*_):
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as m:
+        m.setattr(ingest, "drop_existing", stop)
+        try:
+            ingest.append_to_layout(spark, sf0001, out_dir)
+        except RuntimeError:
+            pass
+    with monkeypatch.context() as m:
+        m.setattr(ingest, "_commit_counts", stop)
+        try:
+            ingest.append_to_layout(spark, sf0001, out_dir)
+        except RuntimeError:
+            pass
+    assert ingest.append_to_layout(spark, sf0001, out_dir).count() == 0
+    data, manifest = open_layout(spark, out_dir)
+    want = {(r.sourceId, r.block_id) for r in ingest.append_to_layout(spark, sf0001).collect()}
+    got = [(r.sourceId, r.block_id) for r in spark.read.parquet(data).collect()]
+    assert set(got) == want and len(got) == len(want) > 0
+    counts = spark.read.parquet(manifest).select(F.sum(F.col("n_rows") - F.col("n_elsewhere"))).first()[0]
+    assert counts == len(want)

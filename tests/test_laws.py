@@ -17,7 +17,7 @@ from skytiles.sources.tables import DETECTIONS, read_table
 def test_approx_objects_within_five_percent(spark, sf001):
     exact = {r.block_id: r.n_objects for r in grids.objects_per_block(spark, sf001).collect()}
     approx = {r.block_id: r.est_objects for r in grids.approx_objects_per_block(spark, sf001).collect()}
-    assert set(approx) == {b for b, n in exact.items() if n > 0}
+    assert set(approx) == set(exact)
     for b, n in approx.items():
         assert abs(n - exact[b]) <= 0.05 * exact[b]
 

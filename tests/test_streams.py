@@ -36,9 +36,9 @@ def test_restart_resumes_without_repeats(spark, sf0001, out_dir):
     for k in (0, 1):
         part = [f for f in os.listdir(os.path.join(out_dir, f"h{k}")) if f.endswith(".parquet")][0]
         shutil.copy(os.path.join(out_dir, f"h{k}", part), os.path.join(src, f"part{k}.parquet"))
-        stream = table_stream(spark, src, "*.parquet", det.schema)
+        stream = table_stream(spark, f"{src}/*.parquet", det.schema)
         assign_stream_to_layout(stream, rects, f"{out_dir}/data", f"{out_dir}/ck1")
-        block_count_stream(table_stream(spark, src, "*.parquet", det.schema), rects, f"{out_dir}/counts",
+        block_count_stream(table_stream(spark, f"{src}/*.parquet", det.schema), rects, f"{out_dir}/counts",
                            f"{out_dir}/ck2")
     written = spark.read.parquet(f"{out_dir}/data")
     assert written.count() == det.count()
@@ -48,6 +48,7 @@ def test_restart_resumes_without_repeats(spark, sf0001, out_dir):
 def test_ingest_stream_restart_appends_each_row_once(spark, sf0001, out_dir):
     from skytiles.sources.schemas import SOURCE, SOURCE_SUMMARY
     from skytiles.sources.tables import DETECTION_LINES
+    from skytiles.plans.ingest import landed_rows
     from skytiles.streaming.streams import ingest_stream
 
     lines = read_table(spark, sf0001, DETECTION_LINES)
@@ -61,9 +62,28 @@ def test_ingest_stream_restart_appends_each_row_once(spark, sf0001, out_dir):
         lines.where(F.col("path").isin(group)).coalesce(1).write.parquet(stage)
         part = [f for f in os.listdir(stage) if f.endswith(".parquet")][0]
         shutil.copy(os.path.join(stage, part), os.path.join(src, f"lines{k}.parquet"))
-        ingest_stream(table_stream(spark, src, "*.parquet", lines.schema), SOURCE, catalog,
-                      f"{out_dir}/catalog", f"{out_dir}/ck")
-    appended = spark.read.parquet(f"{out_dir}/catalog/appended").select(*SOURCE_SUMMARY)
+        ingest_stream(table_stream(spark, f"{src}/*.parquet", lines.schema), SOURCE, f"{out_dir}/catalog",
+                      f"{out_dir}/ck")
+    appended = landed_rows(spark, f"{out_dir}/catalog", SOURCE, catalog).select(*SOURCE_SUMMARY)
     got = sorted(tuple(r) for r in appended.collect())
     want = sorted(tuple(r) for r in ingest.ingest_detection_files(spark, sf0001).collect())
     assert got == want and len({g[0] for g in got}) == len(got)
+
+
+def test_streams_read_folders_and_keep_the_latest_version(spark, sf0001, out_dir):
+    """Tables of several part files, with two versions of a row in files that arrive apart."""
+    for name in (DETECTIONS, "manifest_lines"):
+        read_table(spark, sf0001, name).repartition(3).write.parquet(f"{out_dir}/{name}.parquet")
+    lines = read_table(spark, sf0001, "detection_lines")
+    new = ingest.ingest_detection_files(spark, sf0001).select("sourceId").first()[0]
+    later = (lines.where(F.col("value").startswith(f"{new},")).limit(1)
+             .withColumn("modified", F.expr("modified + interval 400 days"))
+             .withColumn("value", F.regexp_replace("value", r"^(\d+),[^,]*,", "$1,77,")))
+    lines.unionByName(later).repartitionByRange(4, "modified").write.parquet(f"{out_dir}/detection_lines.parquet")
+    for stream, batch in ((streams.stream_ingest_detection_files, ingest.ingest_detection_files),
+                          (streams.stream_assign_to_layout, manifests.assign_saved_layout)):
+        got = sorted(map(str, stream(spark, out_dir).collect()))
+        assert got == sorted(map(str, batch(spark, out_dir).collect())) and got
+    changed = streams.stream_ingest_detection_files(spark, out_dir).where(F.col("sourceId") == new).collect()
+    assert [r.scienceCcdExposureId for r in changed] == [77]
+    assert streams.stream_block_counts(spark, out_dir).agg(F.sum("n_rows")).first()[0] == read_table(spark, sf0001, DETECTIONS).count()
