@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import base64
+import hashlib
 import heapq
 from collections.abc import Iterator
 
@@ -28,8 +29,8 @@ _ODD_SPACE = "[\x1c-\x1f\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u300
 _PLAIN = "^[\\x01-\\x1b\\x20-\\x7f\xa1-\u024f]*$"
 
 
-#: Merged words that a worker remembers.
-REMEMBERED = 300_000
+#: Merged words that a worker remembers; the frequent ones come early, and the others are merged again.
+REMEMBERED = 600_000
 
 
 class PerfectHash:
@@ -51,7 +52,7 @@ class PerfectHash:
         counts = np.bincount(bucket, minlength=int(self.buckets))
         starts = np.cumsum(counts) - counts
         free = np.ones(n, bool)
-        tries = np.arange(1, 257, dtype=np.int64)
+        tries = np.arange(1, 33, dtype=np.int64)
         for b in np.argsort(-counts, kind="stable"):
             members = order[starts[b] : starts[b] + counts[b]]
             if len(members) < 2:
@@ -91,7 +92,7 @@ class PerfectHash:
         return np.where(self.keys[slots] == keys, self.number[slots], -1)
 
 
-def merge(word: bytes, ranks: dict[bytes, int]) -> list[int]:
+def merge(word: bytes, ranks: dict[bytes, int]) -> tuple[int, ...]:
     """The tokens of a word: the pair of lowest rank is merged first, the leftmost of equals.
 
     Parts are linked by the positions where they end and where the one before
@@ -100,7 +101,8 @@ def merge(word: bytes, ranks: dict[bytes, int]) -> list[int]:
     n = len(word)
     end = list(range(1, n + 1))
     before = list(range(-1, n - 1))
-    heap = [(ranks[word[i : i + 2]], i, i + 2) for i in range(n - 1) if word[i : i + 2] in ranks]
+    find = ranks.get
+    heap = [(rank, i, i + 2) for i in range(n - 1) if (rank := find(word[i : i + 2])) is not None]
     heapq.heapify(heap)
     while heap:
         _, i, stop = heapq.heappop(heap)
@@ -110,19 +112,19 @@ def merge(word: bytes, ranks: dict[bytes, int]) -> list[int]:
         end[i], end[middle] = stop, 0
         if stop < n:
             before[stop] = i
-            rank = ranks.get(word[i : end[stop]])
+            rank = find(word[i : end[stop]])
             if rank is not None:
                 heapq.heappush(heap, (rank, i, end[stop]))
         left = before[i]
         if left >= 0:
-            rank = ranks.get(word[left:stop])
+            rank = find(word[left:stop])
             if rank is not None:
                 heapq.heappush(heap, (rank, left, stop))
     out, i = [], 0
     while i < n:
         out.append(ranks[word[i : end[i]]])
         i = end[i]
-    return out
+    return tuple(out)
 
 
 class ByteBpe:
@@ -137,15 +139,16 @@ class ByteBpe:
         ends = np.cumsum(sizes)
         self.whole = PerfectHash(W.hash_spans(np.frombuffer(b"".join(names), np.uint8), ends - sizes, ends))
         self.token = {rank: token for token, rank in self.ranks.items()}
+        self.decimal = {rank: str(rank) for rank in self.token}
         self.cut = regex.compile(PATTERN)
-        self.merged: dict[bytes, list[int]] = {}
+        self.merged: dict[bytes, tuple[int, ...]] = {}
 
-    def _merged(self, word: bytes) -> list[int]:
+    def _merged(self, word: bytes) -> tuple[int, ...]:
         ids = self.merged.get(word)
         if ids is None:
-            if len(self.merged) >= REMEMBERED:
-                self.merged.clear()
-            ids = self.merged[word] = merge(word, self.ranks)
+            ids = merge(word, self.ranks)
+            if len(self.merged) < REMEMBERED:
+                self.merged[word] = ids
         return ids
 
     def _words(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -192,7 +195,7 @@ class ByteBpe:
 
     def encode(self, column: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """(ids, offsets) for runs of rows: text i of a run has ids[offsets[i]:offsets[i + 1]]; null is empty."""
-        for part in W.slices(column, 8 * W.BLOCK):
+        for part in W.slices(column, 6 * W.BLOCK):
             part = part.fill_null("")
             texts = W.as_texts(part)
             regular = pc.invert(pc.match_substring_regex(part, _ODD_SPACE)).to_numpy(zero_copy_only=False)
@@ -203,8 +206,8 @@ class ByteBpe:
             ids, ends = W.gather_runs(ids, sizes, places[coded.indices.to_numpy(zero_copy_only=False)])
             yield ids, ends[np.searchsorted(bounds, texts.offsets)]
 
-    def decode(self, ids: np.ndarray) -> bytes:
-        return b"".join(map(self.token.__getitem__, ids.tolist()))
+    def decode(self, ids: list[int]) -> bytes:
+        return b"".join(map(self.token.__getitem__, ids))
 
 
 _loaded: dict[str, ByteBpe] = {}
@@ -238,16 +241,34 @@ def decode_tokens(tokens: DataFrame, ranks: str, id_col: str = "doc_id", tokens_
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         decode = byte_bpe(ranks).decode
         for batch in batches:
-            texts = [decode(row.values.to_numpy()) if row.is_valid else None for row in batch.column(1)]
+            texts = [decode(row.values.to_pylist()) if row.is_valid else None for row in batch.column(1)]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.binary())], names=["id", "tokens", "text"])
 
     rows = tokens.select(F.col(id_col).alias("id"), F.col(tokens_col).alias("tokens"))
     return rows.mapInArrow(run, StructType([*rows.schema.fields, StructField("text", BinaryType())])).withColumnRenamed("id", id_col)
 
 
+def coding_digests(docs: DataFrame, ranks: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """Encode each text and decode it again in one pass: n_tokens, and digests of the ids, as decimals with commas, and of the decoded bytes."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            done, coder = 0, byte_bpe(ranks)
+            for ids, ends in coder.encode(batch.column(1)):
+                rows = []
+                for a, b in zip(ends[:-1], ends[1:]):
+                    own = ids[a:b].tolist()
+                    text = ",".join(map(coder.decimal.__getitem__, own))
+                    rows.append((len(own), hashlib.sha256(text.encode()).hexdigest(), hashlib.sha256(coder.decode(own)).hexdigest()))
+                columns = [pa.array(c, t) for c, t in zip(zip(*rows), (pa.int64(), pa.string(), pa.string()))]
+                yield pa.RecordBatch.from_arrays([batch.column(0).slice(done, len(rows)), *columns], names=["id", "n_tokens", "ids_sha256", "decoded_sha256"])
+                done += len(rows)
+
+    rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    kind = rows.schema["id"].dataType.simpleString()
+    return rows.mapInArrow(run, f"id {kind}, n_tokens long, ids_sha256 string, decoded_sha256 string").withColumnRenamed("id", id_col)
+
+
 def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Encode every document and decode it again: token count, and digests of the ids and of the decoded bytes."""
-    ranks = tokenizer_file("byte_bpe_multi_50k.tiktoken")
-    decoded = decode_tokens(encode_texts(read_table(spark, data_dir, "documents"), ranks), ranks)
-    ids = F.array_join(F.col("tokens").cast("array<string>"), ",")
-    return decoded.select("doc_id", F.size("tokens").cast("long").alias("n_tokens"), F.sha2(ids, 256).alias("ids_sha256"), F.sha2("text", 256).alias("decoded_sha256"))
+    """Encode every document and decode it again, with digests of both."""
+    return coding_digests(read_table(spark, data_dir, "documents"), tokenizer_file("byte_bpe_multi_50k.tiktoken"))
