@@ -8,19 +8,26 @@ one chord of that cell's face, so most points travel once.  A pair (a, b)
 with a < b is emitted only where a is primary: b is within the radius of a,
 hence in a's cell or copied into it, and a is primary in exactly one cell,
 so every pair is found exactly once, with no pair enumeration beyond the
-cell and no cross join.  A dense cell is a skewed join key that adaptive
-execution splits.
+cell and no cross join.  Cells are counted first: the points of a crowded
+one are dealt over several join keys, each of which meets all its neighbours.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skytiles.functions.sphere import chord, separation_deg, unit_vector
+from skytiles.operators.graph import components
+from skytiles.session import written
 
 # Cell side in multiples of the match chord.
 CELL_FACTOR = 8.0
+CELL = ["_cx", "_cy", "_cz"]
+# Points of one cell that share a join key.
+POINTS_PER_KEY = 4096
 
 
 def _axis_cells(v, side: float, margin: float):
@@ -52,13 +59,35 @@ def cells(df: DataFrame, ra: str, dec: str, radius_deg: float, with_copies: bool
     return out.withColumn("_primary", primary).drop("_vx", "_vy", "_vz", "_hx", "_hy", "_hz")
 
 
+def join_cells(left: DataFrame, right: DataFrame, keys: list[str], how: str = "inner",
+               points_per_key: int = POINTS_PER_KEY) -> DataFrame:
+    """Join two sets of points by cell, with the work of a crowded cell spread over many tasks.
+
+    Where a cell holds more than ``points_per_key`` left points, these are
+    dealt over several parts, and its right points are copied to each, so
+    every pair still meets exactly once.  The table of crowded cells is written
+    first; Spark broadcasts it only if it is small.
+    """
+    parts = F.ceil(F.count(F.lit(1)) / points_per_key).cast("int").alias("_parts")
+    crowded = written(left.groupBy(*keys).agg(parts).where("_parts > 1"), "crowded-cells")
+    if crowded.isEmpty():
+        return left.join(right, keys, how)
+    n = F.coalesce("_parts", F.lit(1))
+    dealt = F.pmod(F.xxhash64(*[c for c in left.columns if c not in keys]), n).cast("int")
+    left = left.join(crowded, keys, "left").withColumn("_part", dealt).drop("_parts")
+    right = (right.join(crowded, keys, "left")
+             .withColumn("_part", F.explode(F.sequence(F.lit(0), n - 1))).drop("_parts"))
+    return left.join(right, [*keys, "_part"], how).drop("_part")
+
+
 def pairs_within(points: DataFrame, key: str, ra: str, dec: str, radius_deg: float) -> DataFrame:
     """Unordered pairs of distinct ``key`` values within ``radius_deg``: key_a < key_b, sep_deg."""
-    c = cells(points.select(key, ra, dec), ra, dec, radius_deg, with_copies=True)
-    a = c.where(F.col("_primary")).select(F.col(key).alias("a"), F.col(ra).alias("ra_a"),
-                                          F.col(dec).alias("dec_a"), "_cx", "_cy", "_cz")
-    b = c.select(F.col(key).alias("b"), F.col(ra).alias("ra_b"), F.col(dec).alias("dec_b"), "_cx", "_cy", "_cz")
-    j = a.join(b, ["_cx", "_cy", "_cz"]).where(F.col("a") < F.col("b"))
+    points = points.select(key, ra, dec)
+    a = cells(points, ra, dec, radius_deg, with_copies=False).select(
+        F.col(key).alias("a"), F.col(ra).alias("ra_a"), F.col(dec).alias("dec_a"), *CELL)
+    b = cells(points, ra, dec, radius_deg, with_copies=True).select(
+        F.col(key).alias("b"), F.col(ra).alias("ra_b"), F.col(dec).alias("dec_b"), *CELL)
+    j = join_cells(a, b, CELL).where(F.col("a") < F.col("b"))
     sep = separation_deg(F.col("ra_a"), F.col("dec_a"), F.col("ra_b"), F.col("dec_b"))
     return j.select("a", "b", sep.alias("sep_deg")).where(F.col("sep_deg") <= F.lit(radius_deg))
 
@@ -74,7 +103,7 @@ def nearest_within(left: DataFrame, lkey: str, lra: str, ldec: str,
     lc = cells(left.select(lkey, lra, ldec), lra, ldec, radius_deg, with_copies=False)
     rc = cells(right.select(F.col(rkey).alias("_rk"), F.col(rra).alias("_rra"), F.col(rdec).alias("_rdec")),
                "_rra", "_rdec", radius_deg, with_copies=True).drop("_primary")
-    j = lc.drop("_primary").join(rc, ["_cx", "_cy", "_cz"])
+    j = join_cells(lc.drop("_primary"), rc, CELL)
     sep = separation_deg(F.col(lra), F.col(ldec), F.col("_rra"), F.col("_rdec"))
     best = (j.select(lkey, F.struct(sep.alias("sep"), F.col("_rk").alias("k")).alias("m"))
              .where(F.col("m.sep") <= F.lit(radius_deg))
@@ -95,13 +124,11 @@ def pairs_within_blocks(copies: DataFrame, key: str, ra: str, dec: str, radius_d
     where planar margins do not wrap) are not found: this is what the
     layout's margins alone can answer.
     """
-    c = cells(copies.select(key, ra, dec, block, F.col(primary).alias("_bp")), ra, dec, radius_deg,
-              with_copies=True)
-    a = c.where(F.col("_bp") & F.col("_primary")).select(
-        F.col(key).alias("a"), F.col(ra).alias("ra_a"), F.col(dec).alias("dec_a"), block, "_cx", "_cy", "_cz")
-    b = c.select(F.col(key).alias("b"), F.col(ra).alias("ra_b"), F.col(dec).alias("dec_b"), block,
-                 "_cx", "_cy", "_cz")
-    j = a.join(b, [block, "_cx", "_cy", "_cz"]).where(F.col("a") < F.col("b"))
+    a = cells(copies.where(F.col(primary)).select(key, ra, dec, block), ra, dec, radius_deg, with_copies=False).select(
+        F.col(key).alias("a"), F.col(ra).alias("ra_a"), F.col(dec).alias("dec_a"), block, *CELL)
+    b = cells(copies.select(key, ra, dec, block), ra, dec, radius_deg, with_copies=True).select(
+        F.col(key).alias("b"), F.col(ra).alias("ra_b"), F.col(dec).alias("dec_b"), block, *CELL)
+    j = join_cells(a, b, [block, *CELL]).where(F.col("a") < F.col("b"))
     sep = separation_deg(F.col("ra_a"), F.col("dec_a"), F.col("ra_b"), F.col("dec_b"))
     return j.select("a", "b", block, sep.alias("sep_deg")).where(F.col("sep_deg") <= F.lit(radius_deg))
 
@@ -115,17 +142,35 @@ def nearest_within_blocks(left: DataFrame, lkey: str, lra: str, ldec: str,
     when it has none, which matches nothing); ``right_copies`` holds one row per right row and
     block holding it, border copies included.  The search never leaves the
     left row's block: the join key is (block, cell), so a block is never
-    enumerated pairwise and a dense cell is a skewed key that adaptive
-    execution splits.  Ties go to the smaller right key; left keys with no
+    enumerated pairwise.  Ties go to the smaller right key; left keys with no
     match, or no block, are kept with nulls.
     """
     lc = cells(left.select(lkey, lra, ldec, block), lra, ldec, radius_deg, with_copies=False).drop("_primary")
     rc = cells(right_copies.select(F.col(rkey).alias("_rk"), F.col(rra).alias("_rra"), F.col(rdec).alias("_rdec"),
                                    block), "_rra", "_rdec", radius_deg, with_copies=True).drop("_primary")
     # a left outer join keeps unmatched rows, so the left side is read once
-    j = lc.join(rc, [block, "_cx", "_cy", "_cz"], "left")
+    j = join_cells(lc, rc, [block, *CELL], "left")
     sep = separation_deg(F.col(lra), F.col(ldec), F.col("_rra"), F.col("_rdec"))
     # the separation of an unmatched row is not null (its clamp skips nulls), so test the key too
     hit = F.when(F.col("_rk").isNotNull() & (sep <= F.lit(radius_deg)), F.struct(sep.alias("sep"), F.col("_rk").alias("k")))
     return (j.groupBy(lkey, block).agg(F.min(hit).alias("m"))
              .select(lkey, block, F.col("m.k").alias("match_key"), F.col("m.sep").alias("sep_deg")))
+
+
+def linked_groups(points: DataFrame, key: str, ra: str, dec: str, radius_deg: float) -> DataFrame:
+    """``points`` plus ``first_key``: the smallest key reachable by links of at most ``radius_deg``.
+
+    Points that share a cube as wide as the radius across its diagonal are
+    linked in any case.  Such a cube is one node of the graph, so repeated
+    observations of one spot are never paired with each other; only points of
+    different cubes are.
+    """
+    side = chord(radius_deg) * (1 - 1e-9) / math.sqrt(3.0)
+    cube = {f"_cube{i}": F.floor(v / side) for i, v in enumerate(unit_vector(F.col(ra), F.col(dec)))}
+    points = written(points.withColumns(cube), "points")
+    nodes = points.groupBy(*cube).agg(F.min(key).alias("_node"))
+    points = written(points.join(nodes, list(cube)).drop(*cube), "points-in-cubes")
+    links = pairs_within(points.select("_node", ra, dec).distinct(), "_node", ra, dec, radius_deg).select("a", "b")
+    groups = components(links).withColumnRenamed("node", "_node")
+    return (points.join(groups, "_node", "left")
+            .withColumn("first_key", F.coalesce("component", "_node")).drop("_node", "component"))
