@@ -1,4 +1,4 @@
-"""Work on whole groups of sorted rows, and connected components of a graph."""
+"""Work on whole groups of sorted rows."""
 
 from __future__ import annotations
 
@@ -6,10 +6,6 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-from skytiles.session import written
 
 
 def whole_groups(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[tuple[pa.Table, np.ndarray]]:
@@ -38,33 +34,3 @@ def whole_groups(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[tuple[
 def _bounds(table: pa.Table, key: str) -> np.ndarray:
     keys = table.column(key).to_numpy()
     return np.concatenate([[0], np.flatnonzero(keys[1:] != keys[:-1]) + 1, [len(keys)]])
-
-
-def components(edges: DataFrame) -> DataFrame:
-    """(node, component) for every node of the edges (a, b); the component is its smallest node.
-
-    Each round points every node at its smallest neighbour and redraws the
-    edges between those, so only narrow id pairs are shuffled, and the graph
-    shrinks until no edge is left.
-    """
-    edges = written(edges.where("a <> b").distinct(), "edges")
-    labels: DataFrame | None = None
-    while not edges.isEmpty():
-        both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        nearest = written(both.groupBy(F.col("a").alias("node")).agg(F.least(F.first("a"), F.min("b")).alias("to")), "nearest")
-        edges = written(
-            edges.join(nearest.select(F.col("node").alias("a"), F.col("to").alias("to_a")), "a")
-            .join(nearest.select(F.col("node").alias("b"), F.col("to").alias("to_b")), "b")
-            .where("to_a <> to_b")
-            .select(F.greatest("to_a", "to_b").alias("a"), F.least("to_a", "to_b").alias("b"))
-            .distinct(),
-            "edges",
-        )
-        if labels is None:
-            labels = nearest.withColumnRenamed("to", "component")
-        else:
-            step = nearest.withColumnRenamed("node", "component")
-            labels = written(labels.join(step, "component", "left").select("node", F.coalesce("to", "component").alias("component")), "labels")
-    if labels is None:
-        labels = edges.select(F.col("a").alias("node"), F.col("b").alias("component"))
-    return labels

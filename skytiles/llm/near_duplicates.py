@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skytiles.llm import words as W
-from skytiles.llm.groups import components, whole_groups
+from skytiles.llm.groups import whole_groups
+from skytiles.operators.graph import components
 from skytiles.session import written
 from skytiles.sources.tables import read_table
 
