@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skytiles.llm import words as W
+from skytiles.llm.memory import releasing
 from skytiles.sources.tables import read_table
 
 UNDETERMINED = "und"
@@ -139,7 +140,7 @@ def fit(docs: DataFrame, allowed: Column, spec: LanguageSpec = LanguageSpec(), i
                     out.append((at.astype(np.uint16).tobytes(), (counts[at] / max(1, counts.sum())).astype(np.float32).tobytes()))
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(2), pa.array([x[0] for x in out], pa.binary()), pa.array([x[1] for x in out], pa.binary())], names=["lang", "place", "at", "share"])
 
-    rows = sorted(sample.mapInArrow(count, "lang string, place long, at binary, share binary").collect(), key=lambda r: (r.place, r.lang, r.at))[: spec.max_documents]
+    rows = sorted(sample.mapInArrow(releasing(count), "lang string, place long, at binary, share binary").collect(), key=lambda r: (r.place, r.lang, r.at))[: spec.max_documents]
     features = np.zeros((len(rows), spec.buckets), np.float16)
     for i, row in enumerate(rows):
         features[i, np.frombuffer(row["at"], np.uint16)] = np.frombuffer(row["share"], np.float32)
@@ -182,7 +183,7 @@ def languages(docs: DataFrame, model: LanguageModel | None, text_col: str = "tex
             yield pa.RecordBatch.from_arrays([*batch.columns[1:], pa.array(names, pa.string()), pa.array(scores, pa.float64()), pa.array(accepted, pa.bool_())], names=[*batch.schema.names[1:], "lang_pred", "score", "accepted"])
 
     schema = rows.drop("_text").schema.add("lang_pred", "string").add("score", "double").add("accepted", "boolean")
-    return rows.mapInArrow(run, schema)
+    return rows.mapInArrow(releasing(run), schema)
 
 
 def keep_known_languages(docs: DataFrame, model: LanguageModel | None, text_col: str = "text") -> DataFrame:
@@ -195,7 +196,7 @@ def keep_known_languages(docs: DataFrame, model: LanguageModel | None, text_col:
             names, scores = predict(batch.column(at), model)
             yield batch.filter(pa.array([n != UNDETERMINED and s >= least for n, s in zip(names, scores)], pa.bool_()))
 
-    return docs.mapInArrow(run, docs.schema)
+    return docs.mapInArrow(releasing(run), docs.schema)
 
 
 def held_out(id_col: str = "doc_id") -> Column:

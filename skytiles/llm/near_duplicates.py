@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from skytiles.llm import words as W
 from skytiles.llm.groups import whole_groups
+from skytiles.llm.memory import releasing
 from skytiles.operators.graph import components
 from skytiles.session import written
 from skytiles.sources.tables import read_table
@@ -194,7 +195,7 @@ def near_duplicates(docs: DataFrame, spec: NearDuplicateSpec = NearDuplicateSpec
     """
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     signed = written(
-        texts.mapInArrow(_signatures(spec), "id long, n_shingles long, print1 long, print2 long, bands array<long>, signature binary"), "signatures"
+        texts.mapInArrow(releasing(_signatures(spec)), "id long, n_shingles long, print1 long, print2 long, bands array<long>, signature binary"), "signatures"
     )
     same_set = ["n_shingles", "print1", "print2"]
     names = written(signed.where("n_shingles > 0 and id is not null").groupBy(*same_set).agg(F.min("id").alias("class")), "classes")
@@ -223,12 +224,12 @@ def near_duplicates(docs: DataFrame, spec: NearDuplicateSpec = NearDuplicateSpec
     wanted = written(members.select("id").distinct(), "compared")
     sets = written(
         texts.join(wanted, "id", "left_semi")
-        .mapInArrow(_sets(spec.shingle), "id long, shingles binary")
+        .mapInArrow(releasing(_sets(spec.shingle)), "id long, shingles binary")
         .dropDuplicates(["id"])
         .join(classes.select("id", "signature"), "id"),
         "shingle-sets",
     )
-    links = members.join(sets, "id").repartition("work").sortWithinPartitions("work", "id").mapInArrow(_links(spec), "a long, b long")
+    links = members.join(sets, "id").repartition("work").sortWithinPartitions("work", "id").mapInArrow(releasing(_links(spec)), "a long, b long")
     found = components(links)
     named = names.join(found.withColumnRenamed("node", "class"), "class", "left").select(*same_set, F.coalesce("component", "class").alias("component_id"))
     return signed.join(written(named, "named"), same_set, "left").select("id", "n_shingles", F.coalesce("component_id", "id").alias("component_id")).withColumnRenamed("id", id_col)

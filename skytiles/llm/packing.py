@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
+from skytiles.llm.memory import releasing
 from skytiles.llm.tokens import tokenizer_file, word_tokenizer
 from skytiles.session import written
 from skytiles.sources.tables import read_table
@@ -162,7 +163,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, spec: PackingSpec = PackingSpe
 
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     kind = rows.schema["id"].dataType.simpleString()
-    return rows.mapInArrow(run, f"id {kind}, piece int, start long, length long, ids_crc32 long").withColumnRenamed("id", id_col)
+    return rows.mapInArrow(releasing(run), f"id {kind}, piece int, start long, length long, ids_crc32 long").withColumnRenamed("id", id_col)
 
 
 def pack(pieces: DataFrame, spec: PackingSpec = PackingSpec()) -> DataFrame:

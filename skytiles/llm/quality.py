@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skytiles.llm import words as W
+from skytiles.llm.memory import releasing
 from skytiles.session import written
 from skytiles.sources.tables import read_table
 
@@ -70,7 +71,7 @@ def _host_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def boilerplate(docs: DataFrame, spec: QualitySpec, text_col: str = "text", host_col: str = "source") -> DataFrame:
     """(host, boilerplate): the hashes of the lines over the limits, for each host that has any."""
     rows = docs.select(F.coalesce(F.col(host_col).cast("string"), F.lit("")).alias("host"), F.col(text_col).alias("text"))
-    found = written(rows.mapInArrow(_host_lines, "host string, text_hash long, lines array<long>"), "host-lines")
+    found = written(rows.mapInArrow(releasing(_host_lines), "host string, text_hash long, lines array<long>"), "host-lines")
     distinct = found.groupBy("host", "text_hash").agg(F.first("lines").alias("lines"))
     sizes = distinct.groupBy("host").agg(F.count("*").alias("documents"))
     counts = distinct.select("host", F.explode("lines").alias("line")).groupBy("host", "line").count().where(F.col("count") >= spec.line_documents)
@@ -153,7 +154,7 @@ def quality_figures(docs: DataFrame, spec: QualitySpec = QualitySpec(), id_col:
 
     kinds = ", ".join(f"{n} {'boolean' if n in ('base_failed', 'kept') else 'long'}" for n in names)
     id_type = rows.schema["id"].dataType.simpleString()
-    return _with_boilerplate(rows, spec, "text", "source").drop("source").mapInArrow(run, f"id {id_type}, {kinds}").withColumnRenamed("id", id_col)
+    return _with_boilerplate(rows, spec, "text", "source").drop("source").mapInArrow(releasing(run), f"id {id_type}, {kinds}").withColumnRenamed("id", id_col)
 
 
 def quality_filter(docs: DataFrame, spec: QualitySpec = QualitySpec(), text_col: str = "text", host_col: str = "source") -> DataFrame:
@@ -173,7 +174,7 @@ def quality_filter(docs: DataFrame, spec: QualitySpec = QualitySpec(), text_col:
                 columns[at] = pa.array([t if c is None else c for c, t in zip(cleaned, columns[at].to_pylist())], kind) if changed.null_count < len(changed) else columns[at]
                 yield pa.RecordBatch.from_arrays(columns, names=rows.schema.names[:-1]).filter(pa.array(figures["kept"]))
 
-    return _with_boilerplate(docs, spec, text_col, host_col).mapInArrow(run, docs.schema)
+    return _with_boilerplate(docs, spec, text_col, host_col).mapInArrow(releasing(run), docs.schema)
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
