@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from skytiles.llm import words as W
 from skytiles.llm.memory import releasing
+from skytiles.llm.near_duplicates import NearDuplicateSpec, near_duplicates
 from skytiles.session import written
 from skytiles.sources.tables import read_table
 
@@ -26,7 +27,7 @@ class QualitySpec:
     """Limits of the rules.
 
     A line is boilerplate if over `line_share` of its host's documents hold it,
-    and at least `line_documents` do; documents of equal text count once, so
+    and at least `line_documents` do; a group of near copies counts once, so
     copies don't turn an article into boilerplate.  At most 1 / line_share
     times the mean number of lines of a document can be over the limit, which
     bounds what is joined back.  A document needs `min_words` words, also after
@@ -60,21 +61,21 @@ def _host_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             texts = W.as_texts(part)
             words, lines = W.words(texts), W.lines(texts)
             hashes, counts = _line_hashes(texts, words, lines)
-            whole = W.hash_spans(texts.data, texts.offsets[:-1], texts.offsets[1:])
             distinct = [np.unique(hashes[a:b][counts[a:b] > 0]).view(np.int64) for a, b in zip(lines.first[:-1], lines.first[1:])]
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0).slice(done, len(part)), pa.array(whole.view(np.int64)), pa.array(distinct, pa.list_(pa.int64()))], names=["host", "text_hash", "lines"]
+                [batch.column(0).slice(done, len(part)), batch.column(2).slice(done, len(part)), pa.array(distinct, pa.list_(pa.int64()))], names=["host", "text_hash", "lines"]
             )
             done += len(part)
 
 
 def boilerplate(docs: DataFrame, spec: QualitySpec, text_col: str = "text", host_col: str = "source") -> DataFrame:
     """(host, boilerplate): the hashes of the lines over the limits, for each host that has any."""
-    rows = docs.select(F.coalesce(F.col(host_col).cast("string"), F.lit("")).alias("host"), F.col(text_col).alias("text"))
+    rows = docs.select(F.coalesce(F.col(host_col).cast("string"), F.lit("")).alias("host"), F.col(text_col).alias("text"), F.xxhash64(text_col).alias("text_hash"))
     found = written(rows.mapInArrow(releasing(_host_lines), "host string, text_hash long, lines array<long>"), "host-lines")
-    distinct = found.groupBy("host", "text_hash").agg(F.first("lines").alias("lines"))
-    sizes = distinct.groupBy("host").agg(F.count("*").alias("documents"))
-    counts = distinct.select("host", F.explode("lines").alias("line")).groupBy("host", "line").count().where(F.col("count") >= spec.line_documents)
+    copies = near_duplicates(rows, NearDuplicateSpec(shingle=2), "text_hash").select("text_hash", F.col("component_id").alias("copies")).distinct()
+    distinct = found.groupBy("host", "text_hash").agg(F.first("lines").alias("lines")).join(written(copies, "near-copies"), "text_hash")
+    sizes = distinct.select("host", "copies").distinct().groupBy("host").agg(F.count("*").alias("documents"))
+    counts = distinct.select("host", "copies", F.explode("lines").alias("line")).distinct().groupBy("host", "line").count().where(F.col("count") >= spec.line_documents)
     over = counts.join(sizes, "host").where(F.col("count") > spec.line_share * F.col("documents"))
     return written(over.groupBy("host").agg(F.collect_list("line").alias("boilerplate")), "boilerplate")
 

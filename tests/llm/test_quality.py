@@ -49,6 +49,18 @@ def test_boilerplate_is_removed_and_depleted_documents_go(spark):
     assert all(i in kept for i in copies), "exact copies of an article are no boilerplate"
 
 
+def test_near_copies_of_an_article_are_no_boilerplate(spark):
+    article = [[f"line{k}word{i}" for i in range(40)] for k in range(4)]
+    rows = ["\n".join(" ".join(line) for line in article)]
+    for i in range(30):  # each copy has one word changed
+        copy = [list(line) for line in article]
+        copy[i % 4][i] = f"edit{i}"
+        rows.append("\n".join(" ".join(line) for line in copy))
+    rows += [" ".join(f"other{i}x{k}" for k in range(20)) for i in range(60)]
+    docs = spark.createDataFrame([(i, t, "h") for i, t in enumerate(rows)], "doc_id long, text string, source string")
+    assert {r.doc_id: r.text for r in quality_filter(docs).collect()} == dict(enumerate(rows))
+
+
 def test_empty_table(spark):
     empty = spark.createDataFrame([], "doc_id long, text string, source string")
     assert quality_figures(empty, QualitySpec()).count() == 0 and quality_filter(empty).count() == 0
