@@ -7,7 +7,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skytiles.llm import words as W
@@ -26,18 +26,15 @@ _IS_SYMBOL[list(SYMBOLS)] = 1
 class QualitySpec:
     """Limits of the rules.
 
-    A line is boilerplate if over `line_share` of its host's documents hold it,
-    and at least `line_documents` do; a group of near copies counts once, so
-    copies don't turn an article into boilerplate.  At most 1 / line_share
-    times the mean number of lines of a document can be over the limit, which
-    bounds what is joined back.  A document needs `min_words` words, also after
-    such lines are taken out, and at most `repeat_percent` percent of its words
-    may lie in repeated runs of five words.
+    A line is boilerplate if at least `line_documents` documents of its host
+    hold it, however many the host has; a group of near copies counts once, so
+    copies don't turn an article into boilerplate.  A document needs `min_words`
+    words, also after such lines are taken out, and at most `repeat_percent`
+    percent of its words may lie in repeated runs of five words.
     """
 
     min_words: int = 10
     repeat_percent: int = 20
-    line_share: float = 0.1
     line_documents: int = 10
 
 
@@ -57,27 +54,40 @@ def _line_hashes(texts: W.Texts, words: W.Spans, lines: W.Spans) -> tuple[np.nda
 def _host_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         done = 0
-        for part in W.slices(batch.column(1)):
+        for part in W.slices(batch.column(2)):
             texts = W.as_texts(part)
             words, lines = W.words(texts), W.lines(texts)
             hashes, counts = _line_hashes(texts, words, lines)
-            distinct = [np.unique(hashes[a:b][counts[a:b] > 0]).view(np.int64) for a, b in zip(lines.first[:-1], lines.first[1:])]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0).slice(done, len(part)), batch.column(2).slice(done, len(part)), pa.array(distinct, pa.list_(pa.int64()))], names=["host", "text_hash", "lines"]
-            )
+            distinct, n_words = [], []
+            for a, b in zip(lines.first[:-1], lines.first[1:]):
+                full = counts[a:b] > 0
+                found, at = np.unique(hashes[a:b][full], return_inverse=True)
+                distinct.append(found.view(np.int64))
+                n_words.append(np.bincount(at, counts[a:b][full], len(found)).astype(np.int64))
+            keys = [batch.column(k).slice(done, len(part)) for k in (0, 1)]
+            yield pa.RecordBatch.from_arrays([*keys, *(pa.array(x, pa.list_(pa.int64())) for x in (distinct, n_words))], names=["host", "text_hash", "lines", "n_words"])
             done += len(part)
 
 
+def _keys(text_col: str, host_col: str) -> list[Column]:
+    """Host and text hash of a document, by which its boilerplate is found."""
+    return [F.coalesce(F.col(host_col).cast("string"), F.lit("")), F.xxhash64(text_col)]
+
+
 def boilerplate(docs: DataFrame, spec: QualitySpec, text_col: str = "text", host_col: str = "source") -> DataFrame:
-    """(host, boilerplate): the hashes of the lines over the limits, for each host that has any."""
-    rows = docs.select(F.coalesce(F.col(host_col).cast("string"), F.lit("")).alias("host"), F.col(text_col).alias("text"), F.xxhash64(text_col).alias("text_hash"))
-    found = written(rows.mapInArrow(releasing(_host_lines), "host string, text_hash long, lines array<long>"), "host-lines")
+    """(host, text_hash, boilerplate, n_gone) for each text with lines over the limit: their hashes, and the words in them."""
+    host, text_hash = _keys(text_col, host_col)
+    rows = docs.select(host.alias("host"), text_hash.alias("text_hash"), F.col(text_col).alias("text"))
+    found = written(rows.mapInArrow(releasing(_host_lines), "host string, text_hash long, lines array<long>, n_words array<long>"), "host-lines")
+    lines = found.select("host", "text_hash", F.inline(F.arrays_zip("lines", "n_words")).alias("line", "n_words"))
+    # a line has at least as many documents as groups of near copies, so only lines of many documents are looked at further
+    frequent = written(lines.groupBy("host", "line").count().where(F.col("count") >= spec.line_documents).select("host", "line"), "frequent-lines")
+    held = written(lines.join(frequent, ["host", "line"]).dropDuplicates(["host", "text_hash", "line"]), "frequent-lines-held")
     copies = near_duplicates(rows, NearDuplicateSpec(shingle=2), "text_hash").select("text_hash", F.col("component_id").alias("copies")).distinct()
-    distinct = found.groupBy("host", "text_hash").agg(F.first("lines").alias("lines")).join(written(copies, "near-copies"), "text_hash")
-    sizes = distinct.select("host", "copies").distinct().groupBy("host").agg(F.count("*").alias("documents"))
-    counts = distinct.select("host", "copies", F.explode("lines").alias("line")).distinct().groupBy("host", "line").count().where(F.col("count") >= spec.line_documents)
-    over = counts.join(sizes, "host").where(F.col("count") > spec.line_share * F.col("documents"))
-    return written(over.groupBy("host").agg(F.collect_list("line").alias("boilerplate")), "boilerplate")
+    groups = held.join(written(copies, "near-copies"), "text_hash").select("host", "line", "copies").distinct()
+    over = written(groups.groupBy("host", "line").count().where(F.col("count") >= spec.line_documents).select("host", "line"), "lines-over")
+    gone = written(held.join(over, ["host", "line"]), "boilerplate-held")
+    return written(gone.groupBy("host", "text_hash").agg(F.collect_list("line").alias("boilerplate"), F.sum("n_words").alias("n_gone")), "boilerplate")
 
 
 def judge(column: pa.Array, known: pa.Array, spec: QualitySpec) -> tuple[dict[str, np.ndarray], list[str | None]]:
@@ -126,36 +136,31 @@ def judge(column: pa.Array, known: pa.Array, spec: QualitySpec) -> tuple[dict[st
     return figures, cleaned
 
 
-def _with_boilerplate(docs: DataFrame, spec: QualitySpec, text_col: str, host_col: str) -> DataFrame:
-    """The documents with their host's boilerplate as a last column, whatever the others are called."""
-    known = boilerplate(docs, spec, text_col, host_col)
-    name, host = "_boilerplate", "_host"
-    while {name, host} & set(docs.columns):
-        name, host = f"_{name}", f"_{host}"
-    known = known.select(F.col("host").alias(host), F.col("boilerplate").alias(name))
-    return docs.join(known, F.coalesce(docs[host_col].cast("string"), F.lit("")) == known[host], "left").drop(host)
-
-
 def quality_figures(docs: DataFrame, spec: QualitySpec = QualitySpec(), id_col: str = "doc_id", text_col: str = "text", host_col: str = "source") -> DataFrame:
     """One row per document with the figures and verdicts of `judge`.
 
     A null or empty text has no words and fails the base rules.  Documents
-    without a host form one host of their own.
+    without a host form one host of their own.  Only figures are joined with
+    the boilerplate, so no text is moved for it.
     """
-    rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.col(host_col).alias("source"))
+    rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), *(k.alias(n) for k, n in zip(_keys(text_col, host_col), ("host", "text_hash"))))
     names = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             done = 0
             for part in W.slices(batch.column(1)):
-                figures, _ = judge(part, batch.column(2).slice(done, len(part)), spec)
-                yield pa.RecordBatch.from_arrays([batch.column(0).slice(done, len(part)), *(pa.array(figures[n]) for n in names)], names=["id", *names])
+                figures, _ = judge(part, pa.nulls(len(part)), spec)
+                keys = [batch.column(k).slice(done, len(part)) for k in (0, 2, 3)]
+                yield pa.RecordBatch.from_arrays([*keys, *(pa.array(figures[n]) for n in names)], names=["id", "host", "text_hash", *names])
                 done += len(part)
 
     kinds = ", ".join(f"{n} {'boolean' if n in ('base_failed', 'kept') else 'long'}" for n in names)
     id_type = rows.schema["id"].dataType.simpleString()
-    return _with_boilerplate(rows, spec, "text", "source").drop("source").mapInArrow(releasing(run), f"id {id_type}, {kinds}").withColumnRenamed("id", id_col)
+    figures = rows.mapInArrow(releasing(run), f"id {id_type}, host string, text_hash long, {kinds}")
+    known = boilerplate(docs, spec, text_col, host_col).drop("boilerplate")
+    enough = F.col("n_words") - F.coalesce("n_gone", F.lit(0)) >= spec.min_words
+    return figures.join(known, ["host", "text_hash"], "left").withColumn("kept", F.col("kept") & enough).select(F.col("id").alias(id_col), *names)
 
 
 def quality_filter(docs: DataFrame, spec: QualitySpec = QualitySpec(), text_col: str = "text", host_col: str = "source") -> DataFrame:
@@ -175,7 +180,14 @@ def quality_filter(docs: DataFrame, spec: QualitySpec = QualitySpec(), text_col:
                 columns[at] = pa.array([t if c is None else c for c, t in zip(cleaned, columns[at].to_pylist())], kind) if changed.null_count < len(changed) else columns[at]
                 yield pa.RecordBatch.from_arrays(columns, names=rows.schema.names[:-1]).filter(pa.array(figures["kept"]))
 
-    return _with_boilerplate(docs, spec, text_col, host_col).mapInArrow(releasing(run), docs.schema)
+    name, host, text_hash = "_boilerplate", "_host", "_text_hash"
+    while {name, host, text_hash} & set(docs.columns):
+        name, host, text_hash = f"_{name}", f"_{host}", f"_{text_hash}"
+    known = boilerplate(docs, spec, text_col, host_col)
+    known = known.select(F.col("host").alias(host), F.col("text_hash").alias(text_hash), F.col("boilerplate").alias(name))
+    own_host, own_hash = _keys(text_col, host_col)
+    found = docs.join(known, (own_host == F.col(host)) & (own_hash == F.col(text_hash)), "left").drop(host, text_hash)
+    return found.mapInArrow(releasing(run), docs.schema)
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -61,6 +61,15 @@ def test_near_copies_of_an_article_are_no_boilerplate(spark):
     assert {r.doc_id: r.text for r in quality_filter(docs).collect()} == dict(enumerate(rows))
 
 
+def test_lines_of_few_among_many_documents_are_removed(spark):
+    own = [" ".join(f"own{i}x{k}" for k in range(12)) for i in range(400)]
+    rows = [f"Read more on our front page\n{t}" if i < 12 else t for i, t in enumerate(own)]
+    rows.append("Read more on our front page\n" * 2 + "one two three four five six")
+    docs = spark.createDataFrame([(i, t, "h") for i, t in enumerate(rows)], "doc_id long, text string, source string")
+    assert {r.doc_id: r.text for r in quality_filter(docs).collect()} == dict(enumerate(own))
+    assert {r.doc_id for r in quality_figures(docs).where("kept").collect()} == set(range(400))
+
+
 def test_empty_table(spark):
     empty = spark.createDataFrame([], "doc_id long, text string, source string")
     assert quality_figures(empty, QualitySpec()).count() == 0 and quality_filter(empty).count() == 0
