@@ -55,14 +55,14 @@ def shingle_sets(column: pa.Array, size: int) -> Iterator[np.ndarray]:
             yield np.unique(W.windows(hashes[a:b], max(1, min(size, b - a))))
 
 
-def _minima(shingles: np.ndarray, factors: np.ndarray) -> np.ndarray:
+def least_hashes(shingles: np.ndarray, factors: np.ndarray) -> np.ndarray:
     out = np.full(len(factors), 2**64 - 1, np.uint64)
     for i in range(0, len(shingles), 4096):
         np.minimum(out, np.multiply.outer(factors, shingles[i : i + 4096]).min(axis=1), out=out)
     return out
 
 
-def _factors(count: int) -> np.ndarray:
+def hash_factors(count: int) -> np.ndarray:
     return np.random.default_rng(11).integers(1, 2**63, count, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
@@ -84,22 +84,49 @@ def estimate(packed: np.ndarray, one: np.ndarray, hashes: int) -> np.ndarray:
     return ((1 - unequal / hashes) - chance) / (1 - chance)
 
 
+def band_keys(minima: np.ndarray, spec: NearDuplicateSpec) -> np.ndarray:
+    """A key for each text and band; texts that agree in all minima of a band share its key."""
+    keys = np.zeros((len(minima), spec.bands), np.uint64) + np.arange(spec.bands, dtype=np.uint64)
+    for k in range(spec.rows):
+        keys = W.mix(keys * np.uint64(31) + minima[:, k :: spec.rows])
+    return keys
+
+
+def likely_copies(signed: DataFrame, spec: NearDuplicateSpec) -> DataFrame:
+    """(node, component) for the rows of (id, bands, signature) that seem to be near copies of others, by their signatures alone.
+
+    Each row of a bucket is compared with the one of the smallest id there, so
+    the work grows with the rows, however large a group is.  Signatures are
+    arrays of 64-bit words.
+    """
+    bands = signed.select("id", F.explode("bands").alias("bucket"))
+    buckets = written(bands.groupBy("bucket").agg(F.min("id").alias("low"), F.count("*").alias("size")).where("size > 1").select("bucket", "low"), "copy-buckets")
+    pairs = written(bands.join(buckets, "bucket").where("id <> low").select("id", "low").distinct(), "copy-pairs")
+    own, other = signed.select("id", "signature"), signed.select(F.col("id").alias("low"), F.col("signature").alias("other"))
+    word_unequal = F.lit(0)
+    for k in range(-(-spec.hashes * BITS // 64)):
+        differ = F.col("signature")[k].bitwiseXOR(F.col("other")[k])
+        for step in (1, 2):
+            differ = differ.bitwiseOR(F.shiftrightunsigned(differ, step))
+        word_unequal = word_unequal + F.bit_count(differ.bitwiseAND(F.lit(0x1111111111111111)))
+    chance = 0.5**BITS
+    most = spec.hashes * (1 - chance - spec.least_estimate * (1 - chance))
+    return components(pairs.join(own, "id").join(other, "low").where(word_unequal <= most).select(F.col("id").alias("a"), F.col("low").alias("b")))
+
+
 def _signatures(spec: NearDuplicateSpec):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        factors = _factors(spec.hashes)
-        numbers = np.arange(spec.bands, dtype=np.uint64)
+        factors = hash_factors(spec.hashes)
         for batch in batches:
             sizes, prints, minima = [], [], []
             for s in shingle_sets(batch.column(1), spec.shingle):
                 sizes.append(len(s))
                 prints.append((s.sum(dtype=np.uint64), W.mix(s).sum(dtype=np.uint64)))
-                minima.append(_minima(s, factors))
+                minima.append(least_hashes(s, factors))
             if not sizes:
                 continue
             table = np.array(minima)
-            keys = np.zeros((len(table), spec.bands), np.uint64) + numbers
-            for k in range(spec.rows):
-                keys = W.mix(keys * np.uint64(31) + table[:, k :: spec.rows])
+            keys = band_keys(table, spec)
             marks = np.array(prints, np.uint64).view(np.int64)
             packed = pack_bits(table)
             yield pa.RecordBatch.from_arrays(

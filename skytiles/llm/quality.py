@@ -2,22 +2,27 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from skytiles.llm import words as W
 from skytiles.llm.memory import releasing
-from skytiles.llm.near_duplicates import NearDuplicateSpec, near_duplicates
+from skytiles.llm.near_duplicates import NearDuplicateSpec, band_keys, hash_factors, least_hashes, likely_copies, pack_bits, shingle_sets
 from skytiles.session import written
 from skytiles.sources.tables import read_table
 
 SYMBOLS = b"#*$%&|<>"
 WINDOW = 5
+#: How near copies are told when the documents of a line are counted: by signatures alone.
+COPIES = NearDuplicateSpec(shingle=2, bands=12, rows=4)
+#: Most boilerplate lines sent to every task, 8 bytes each.
+MOST_SENT = 1 << 20
 _IS_SYMBOL = np.zeros(256, np.int64)
 _IS_SYMBOL[list(SYMBOLS)] = 1
 
@@ -51,51 +56,98 @@ def _line_hashes(texts: W.Texts, words: W.Spans, lines: W.Spans) -> tuple[np.nda
     return W.hash_runs(hashes, first, last), last - first
 
 
-def _host_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _line_keys(texts: W.Texts, words: W.Spans, lines: W.Spans, hosts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each line a hash of its host and words, and its number of words."""
+    hashes, counts = _line_hashes(texts, words, lines)
+    return W.mix(hashes ^ np.repeat(hosts, np.diff(lines.first))), counts
+
+
+def _numbers(column: pa.Array) -> np.ndarray:
+    return column.to_numpy(zero_copy_only=False).view(np.uint64)
+
+
+def _described(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The lines of each text, and a signature by which near copies are told."""
+    factors = hash_factors(COPIES.hashes)
     for batch in batches:
         done = 0
         for part in W.slices(batch.column(2)):
             texts = W.as_texts(part)
             words, lines = W.words(texts), W.lines(texts)
-            hashes, counts = _line_hashes(texts, words, lines)
-            distinct, n_words = [], []
-            for a, b in zip(lines.first[:-1], lines.first[1:]):
-                full = counts[a:b] > 0
-                found, at = np.unique(hashes[a:b][full], return_inverse=True)
-                distinct.append(found.view(np.int64))
-                n_words.append(np.bincount(at, counts[a:b][full], len(found)).astype(np.int64))
-            keys = [batch.column(k).slice(done, len(part)) for k in (0, 1)]
-            yield pa.RecordBatch.from_arrays([*keys, *(pa.array(x, pa.list_(pa.int64())) for x in (distinct, n_words))], names=["host", "text_hash", "lines", "n_words"])
+            hosts = batch.column(1).slice(done, len(part))
+            keys, counts = _line_keys(texts, words, lines, _numbers(hosts))
+            distinct = [np.unique(keys[a:b][counts[a:b] > 0]).view(np.int64) for a, b in zip(lines.first[:-1], lines.first[1:])]
+            minima = np.array([least_hashes(s, factors) for s in shingle_sets(part, COPIES.shingle)])
+            lists = (distinct, list(band_keys(minima, COPIES).view(np.int64)), list(pack_bits(minima).view(np.int64)))
+            yield pa.RecordBatch.from_arrays([batch.column(0).slice(done, len(part)), *(pa.array(x, pa.list_(pa.int64())) for x in lists)], names=["id", "lines", "bands", "signature"])
             done += len(part)
 
 
 def _keys(text_col: str, host_col: str) -> list[Column]:
-    """Host and text hash of a document, by which its boilerplate is found."""
-    return [F.coalesce(F.col(host_col).cast("string"), F.lit("")), F.xxhash64(text_col)]
-
-
-def boilerplate(docs: DataFrame, spec: QualitySpec, text_col: str = "text", host_col: str = "source") -> DataFrame:
-    """(host, text_hash, boilerplate, n_gone) for each text with lines over the limit: their hashes, and the words in them."""
-    host, text_hash = _keys(text_col, host_col)
-    rows = docs.select(host.alias("host"), text_hash.alias("text_hash"), F.col(text_col).alias("text"))
-    found = written(rows.mapInArrow(releasing(_host_lines), "host string, text_hash long, lines array<long>, n_words array<long>"), "host-lines")
-    lines = found.select("host", "text_hash", F.inline(F.arrays_zip("lines", "n_words")).alias("line", "n_words"))
-    # a line has at least as many documents as groups of near copies, so only lines of many documents are looked at further
-    frequent = written(lines.groupBy("host", "line").count().where(F.col("count") >= spec.line_documents).select("host", "line"), "frequent-lines")
-    held = written(lines.join(frequent, ["host", "line"]).dropDuplicates(["host", "text_hash", "line"]), "frequent-lines-held")
-    copies = near_duplicates(rows, NearDuplicateSpec(shingle=2), "text_hash").select("text_hash", F.col("component_id").alias("copies")).distinct()
-    groups = held.join(written(copies, "near-copies"), "text_hash").select("host", "line", "copies").distinct()
-    over = written(groups.groupBy("host", "line").count().where(F.col("count") >= spec.line_documents).select("host", "line"), "lines-over")
-    gone = written(held.join(over, ["host", "line"]), "boilerplate-held")
-    return written(gone.groupBy("host", "text_hash").agg(F.collect_list("line").alias("boilerplate"), F.sum("n_words").alias("n_gone")), "boilerplate")
-
-
-def judge(column: pa.Array, known: pa.Array, spec: QualitySpec) -> tuple[dict[str, np.ndarray], list[str | None]]:
-    """The figures of each text, and the texts without their boilerplate lines (None: nothing to take out)."""
+    """Hashes of a document's host and text, and of its host."""
+    host = F.coalesce(F.col(host_col).cast("string"), F.lit(""))
+    return [F.xxhash64(host, F.col(text_col)), F.xxhash64(host)]
+
+
+def boilerplate(docs: DataFrame, spec: QualitySpec, text_col: str = "text", host_col: str = "source") -> tuple[DataFrame, DataFrame]:
+    """The keys of all lines over the limit, and (id, line) for the texts that hold lines which may be over it.
+
+    Texts are read once. After that only hashes are moved, and only texts that
+    hold a line of many documents are searched for near copies.
+    """
+    text_key, host_key = _keys(text_col, host_col)
+    rows = docs.select(text_key.alias("id"), host_key.alias("host"), F.col(text_col).alias("text"))
+    found = written(rows.mapInArrow(releasing(_described), "id long, lines array<long>, bands array<long>, signature array<long>"), "described-texts")
+    lines = found.select("id", F.explode("lines").alias("line"))
+    frequent = written(lines.groupBy("line").count().where(F.col("count") >= spec.line_documents).select("line"), "frequent-lines")
+    held = written(lines.join(frequent, "line").distinct(), "frequent-lines-held")
+    signed = found.join(held.select("id").distinct(), "id", "left_semi").select("id", "bands", "signature").dropDuplicates(["id"])
+    copies = written(likely_copies(written(signed, "copy-signatures"), COPIES), "near-copies")
+    groups = held.join(copies.withColumnRenamed("node", "id"), "id", "left").select("line", F.coalesce("component", "id").alias("copies")).distinct()
+    over = groups.groupBy("line").count().where(F.col("count") >= spec.line_documents).select("line")
+    return written(over, "boilerplate-lines"), held
+
+
+def judge_texts(docs: DataFrame, spec: QualitySpec, text_col: str, host_col: str, judged: Callable[[pa.RecordBatch, dict[str, np.ndarray], list[str | None]], pa.RecordBatch], schema: str | StructType) -> DataFrame:
+    """Apply `judge` to all documents and make the result from each run of rows, their figures and their cleaned texts.
+
+    Up to MOST_SENT boilerplate lines go to every task; if there are more, each
+    text is joined with its own.
+    """
+    over, held = boilerplate(docs, spec, text_col, host_col)
+    text_key, host_key = _keys(text_col, host_col)
+    names = ["_lines", "_host"]
+    while set(names) & set(docs.columns):
+        names = [f"_{n}" for n in names]
+    rows, sent = docs.withColumn(names[1], host_key), None
+    if over.count() <= MOST_SENT:
+        sent = np.sort(_numbers(over.toArrow().column(0).combine_chunks()))
+        rows = rows.withColumn(names[0], F.lit(None).cast("array<long>"))
+    else:
+        known = held.join(over, "line").groupBy("id").agg(F.collect_list("line").alias(names[0])).withColumnRenamed("id", "_id")
+        rows = rows.join(written(known, "boilerplate-held"), text_key == F.col("_id"), "left")
+    at = docs.columns.index(text_col)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            done = 0
+            for part in W.slices(batch.column(at)):
+                rows = batch.slice(done, len(part))
+                done += len(part)
+                own = np.unique(_numbers(rows.column(rows.num_columns - 1).flatten())) if sent is None else sent
+                figures, cleaned = judge(part, _numbers(rows.column(rows.num_columns - 2)), own, spec)
+                yield judged(rows.select(range(rows.num_columns - 2)), figures, cleaned)
+
+    return rows.select(*docs.columns, names[1], names[0]).mapInArrow(releasing(run), schema)
+
+
+def judge(column: pa.Array, hosts: np.ndarray, over: np.ndarray, spec: QualitySpec) -> tuple[dict[str, np.ndarray], list[str | None]]:
+    """The figures of each text, and the texts without the lines whose keys are in `over` (None: nothing to take out)."""
     texts = W.as_texts(column)
     words, lines = W.words(texts), W.lines(texts)
     hashes = W.hash_spans(texts.data, words.starts, words.ends)
-    line_hashes, line_words = _line_hashes(texts, words, lines)
+    line_keys, line_words = _line_keys(texts, words, lines, hosts)
+    boilerplate = np.isin(line_keys, over) & (line_words > 0)
     exact = W.hash_spans(texts.data, lines.starts, lines.ends)
     points = W.code_points(texts)
     n_words = np.diff(words.first)
@@ -103,7 +155,6 @@ def judge(column: pa.Array, known: pa.Array, spec: QualitySpec) -> tuple[dict[st
     again = np.zeros(len(texts), np.int64)
     left = n_words.copy()
     cleaned: list[str | None] = [None] * len(texts)
-    known = known.to_pylist()
     for i in range(len(texts)):
         runs = W.windows(hashes[words.first[i] : words.first[i + 1]], WINDOW)
         ordered = np.sort(runs)
@@ -117,12 +168,11 @@ def judge(column: pa.Array, known: pa.Array, spec: QualitySpec) -> tuple[dict[st
         a, b = lines.first[i], lines.first[i + 1]
         full = line_words[a:b] > 0
         again[i] = full.sum() - len(np.unique(exact[a:b][full]))
-        if known[i]:
-            gone = full & np.isin(line_hashes[a:b], np.array(known[i], np.int64).view(np.uint64))
-            if gone.any():
-                left[i] -= line_words[a:b][gone].sum()
-                kept = [texts.data[s:e].tobytes() for s, e in zip(lines.starts[a:b][~gone], lines.ends[a:b][~gone])]
-                cleaned[i] = b"\n".join(kept).decode()
+        gone = boilerplate[a:b]
+        if gone.any():
+            left[i] -= line_words[a:b][gone].sum()
+            kept = [texts.data[s:e].tobytes() for s, e in zip(lines.starts[a:b][~gone], lines.ends[a:b][~gone])]
+            cleaned[i] = b"\n".join(kept).decode()
     failed = (n_words < spec.min_words) | (100 * repeated > spec.repeat_percent * n_words)
     figures = {
         "n_words": n_words,
@@ -140,54 +190,30 @@ def quality_figures(docs: DataFrame, spec: QualitySpec = QualitySpec(), id_col:
     """One row per document with the figures and verdicts of `judge`.
 
     A null or empty text has no words and fails the base rules.  Documents
-    without a host form one host of their own.  Only figures are joined with
-    the boilerplate, so no text is moved for it.
+    without a host form one host of their own.
     """
-    rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), *(k.alias(n) for k, n in zip(_keys(text_col, host_col), ("host", "text_hash"))))
+    rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.col(host_col).alias("host"))
     names = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept"]
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            done = 0
-            for part in W.slices(batch.column(1)):
-                figures, _ = judge(part, pa.nulls(len(part)), spec)
-                keys = [batch.column(k).slice(done, len(part)) for k in (0, 2, 3)]
-                yield pa.RecordBatch.from_arrays([*keys, *(pa.array(figures[n]) for n in names)], names=["id", "host", "text_hash", *names])
-                done += len(part)
+    def judged(rows: pa.RecordBatch, figures: dict[str, np.ndarray], cleaned: list[str | None]) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([rows.column(0), *(pa.array(figures[n]) for n in names)], names=["id", *names])
 
     kinds = ", ".join(f"{n} {'boolean' if n in ('base_failed', 'kept') else 'long'}" for n in names)
-    id_type = rows.schema["id"].dataType.simpleString()
-    figures = rows.mapInArrow(releasing(run), f"id {id_type}, host string, text_hash long, {kinds}")
-    known = boilerplate(docs, spec, text_col, host_col).drop("boilerplate")
-    enough = F.col("n_words") - F.coalesce("n_gone", F.lit(0)) >= spec.min_words
-    return figures.join(known, ["host", "text_hash"], "left").withColumn("kept", F.col("kept") & enough).select(F.col("id").alias(id_col), *names)
+    found = judge_texts(rows, spec, "text", "host", judged, f"id {rows.schema['id'].dataType.simpleString()}, {kinds}")
+    return found.withColumnRenamed("id", id_col)
 
 
 def quality_filter(docs: DataFrame, spec: QualitySpec = QualitySpec(), text_col: str = "text", host_col: str = "source") -> DataFrame:
     """The documents that pass, all columns, with boilerplate lines taken out of their texts."""
     at = docs.columns.index(text_col)
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            done = 0
-            for part in W.slices(batch.column(at)):
-                rows = batch.slice(done, len(part))
-                done += len(part)
-                figures, cleaned = judge(part, rows.column(rows.num_columns - 1), spec)
-                columns = rows.columns[:-1]
-                kind = columns[at].type
-                changed = pa.array(cleaned, kind)
-                columns[at] = pa.array([t if c is None else c for c, t in zip(cleaned, columns[at].to_pylist())], kind) if changed.null_count < len(changed) else columns[at]
-                yield pa.RecordBatch.from_arrays(columns, names=rows.schema.names[:-1]).filter(pa.array(figures["kept"]))
-
-    name, host, text_hash = "_boilerplate", "_host", "_text_hash"
-    while {name, host, text_hash} & set(docs.columns):
-        name, host, text_hash = f"_{name}", f"_{host}", f"_{text_hash}"
-    known = boilerplate(docs, spec, text_col, host_col)
-    known = known.select(F.col("host").alias(host), F.col("text_hash").alias(text_hash), F.col("boilerplate").alias(name))
-    own_host, own_hash = _keys(text_col, host_col)
-    found = docs.join(known, (own_host == F.col(host)) & (own_hash == F.col(text_hash)), "left").drop(host, text_hash)
-    return found.mapInArrow(releasing(run), docs.schema)
+    def judged(rows: pa.RecordBatch, figures: dict[str, np.ndarray], cleaned: list[str | None]) -> pa.RecordBatch:
+        columns = rows.columns
+        if any(c is not None for c in cleaned):
+            columns[at] = pa.array([t if c is None else c for c, t in zip(cleaned, columns[at].to_pylist())], columns[at].type)
+        return pa.RecordBatch.from_arrays(columns, names=rows.schema.names).filter(pa.array(figures["kept"]))
+
+    return judge_texts(docs, spec, text_col, host_col, judged, docs.schema)
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:

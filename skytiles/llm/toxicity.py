@@ -41,7 +41,7 @@ class ToxicitySpec:
     """
 
     max_documents: int = 8000
-    least_deviation: float = 7.0
+    least_deviation: float = 5.0
     swap_penalty: float = 10.0
     shrinkage: float = 1e-6
     seed: int = 11
@@ -78,16 +78,19 @@ def word_hashes(texts: W.Texts) -> tuple[np.ndarray, np.ndarray]:
     return W.hash_spans(data, found.starts, found.ends, lower=True), np.repeat(np.arange(len(texts)), np.diff(found.first))
 
 
-def _first_of_copies(texts: list[np.ndarray]) -> list[int]:
-    """The places of the texts without near copies of earlier ones, which share the smallest hash among their rarer words."""
-    every, number, count = np.unique(np.concatenate(texts), return_inverse=True, return_counts=True)
-    number = np.where(count[number] > len(texts) * 0.05, len(every), number)
+def _first_of_copies(texts: list[np.ndarray], most_common: float = 0.01, hashes: int = 3) -> list[int]:
+    """The places of the texts that look like no earlier one: their rarer words share none of the least values of some hashes."""
+    _, number, count = np.unique(np.concatenate(texts), return_inverse=True, return_counts=True)
+    rare = (count <= max(2, most_common * len(texts)))[number]
     ends = np.cumsum([len(t) for t in texts])
-    smallest = [number[end - len(t) : end].min(initial=len(every)) for t, end in zip(texts, ends)]
-    first: dict[object, int] = {}
-    for i, (key, text) in enumerate(zip(smallest, texts)):
-        first.setdefault(text.tobytes() if key == len(every) else key, i)
-    return list(first.values())
+    first: dict[tuple[int, int | bytes], int] = {}
+    chosen = []
+    for i, (text, end) in enumerate(zip(texts, ends)):
+        rarer = text[rare[end - len(text) : end]]
+        least = [int(W.mix(rarer ^ np.uint64(k)).min()) if len(rarer) else text.tobytes() for k in range(hashes)]
+        if {first.setdefault((k, value), i) for k, value in enumerate(least)} == {i}:
+            chosen.append(i)
+    return chosen
 
 
 def _counting_words(texts: list[np.ndarray], toxic: np.ndarray, least_deviation: float) -> np.ndarray:

@@ -67,5 +67,5 @@ def test_bit_estimate_is_close_to_the_similarity():
     rng = np.random.default_rng(1)
     spec = N.NearDuplicateSpec()
     common, a, b = (rng.integers(0, 2**63, n, dtype=np.uint64) for n in (800, 100, 100))
-    packed = N.pack_bits(np.array([N._minima(np.concatenate([common, x]), N._factors(spec.hashes)) for x in (a, b)]))
+    packed = N.pack_bits(np.array([N.least_hashes(np.concatenate([common, x]), N.hash_factors(spec.hashes)) for x in (a, b)]))
     assert abs(N.estimate(packed, packed[0], spec.hashes)[1] - 0.8) < 0.15

@@ -48,13 +48,14 @@ def test_group_names_dont_count():
 
 
 def test_odd_rows(spark):
-    rows = [(i, t) for i, t in enumerate(["you fool", None, "", "fine", "“fool”", "x " * 300_000 + "fool", None])] + [(0, "you fool")]
+    odd = ["you FOOL", None, "", "fine", "“fool”", "x " * 300_000 + "fool", None]
+    rows = [(i, t) for i, t in enumerate(odd)] + [(0, "you FOOL"), (None, "fine")]
+    rows += [(100 + i, f"own{i} {'fool' if i % 4 == 0 else 'friend'} other{i}") for i in range(200)]
     docs = spark.createDataFrame(rows, "doc_id long, text string").withColumn("score", F.lit("clash"))
-    labels = spark.createDataFrame([(i % 7, int(i % 7 in (0, 4, 5))) for i in range(7)] * 20 + [(None, 1), (1, None)], "doc_id long, toxic int")
-    model = fit(docs, labels, F.lit(True), ToxicitySpec(least_deviation=1.0))
-    scored = score_toxicity(docs, model).collect()
+    labels = spark.createDataFrame([(100 + i, int(i % 4 == 0)) for i in range(200)] + [(None, 1), (100, None), (3, 0), (3, 0)], "doc_id long, toxic int")
+    scored = score_toxicity(docs, fit(docs, labels, F.lit(True))).collect()
     assert len(scored) == len(rows) and all(0 <= r.score <= 1 for r in scored)
-    assert all((r.score > 0.5) == (r.doc_id in (0, 4, 5)) for r in scored)
+    assert {r.doc_id for r in scored if r.score > 0.7} == {0, 4, 5, *range(100, 300, 4)}
 
 
 def test_nothing_to_learn_from(spark):
