@@ -53,6 +53,8 @@ def main(argv: list[str] | None = None) -> int:
     part.add_argument("--rounding", default="floor", choices=["floor", "ceil"])
     part.add_argument("--rounds", type=int, default=1)
     part.add_argument("--on-invalid", default="quarantine", choices=["quarantine", "error"])
+    part.add_argument("--format", default="parquet", choices=["parquet", "text"], help="text: block id, tab and line")
+    part.add_argument("--target-bytes", type=int, help="size of a block; the grid's shape then follows from the measured files")
     args = parser.parse_args(argv)
 
     jobs = _jobs()
@@ -68,7 +70,7 @@ def main(argv: list[str] | None = None) -> int:
         from skytiles.plans.partition import PartitionSpec
         spec = PartitionSpec(frame=args.frame, margin=args.margin, cap=args.cap, rounding=args.rounding,
                              max_rounds=args.rounds)
-        data, manifest = writes.partition_files(spark, args.source, args.result, spec, args.on_invalid)
+        data, manifest = writes.partition_files(spark, args.source, args.result, spec, args.on_invalid, args.format, args.target_bytes)
         print(f"data: {data}\nmanifest: {manifest}")
         return 0
     fn = jobs.get(args.job)

@@ -12,10 +12,11 @@ from skytiles.jobs.manifests import SAVED_LAYOUT
 from skytiles.operators.assign import assign_rectangles
 from skytiles.plans.ingest import _read_if_exists, drop_existing, ingest_lines, land_lines
 from skytiles.plans.ingest import resent_files as find_resent_files
+from skytiles.plans.partition import layout_rows, open_layout, revision_path
 from skytiles.plans.versions import commit, latest_run, new_run
 from skytiles.session import new_output_dir, written
 from skytiles.sources.landing import typed_columns
-from skytiles.sources.manifests import read_manifests, rectangles_of
+from skytiles.sources.manifests import read_manifests
 from skytiles.sources.schemas import OBJECT, OBJECT_SUMMARY, SOURCE, SOURCE_SUMMARY
 from skytiles.sources.tables import DETECTION_LINES, DETECTIONS, MANIFEST_LINES, OBJECT_LINES, OBJECTS, read_table
 
@@ -68,8 +69,10 @@ def append_to_layout(spark: SparkSession, data_dir: str, out_dir: str | None = N
     opened from the saved manifest.  A row is new if neither the catalog nor a
     block directory holds its id, so a run that was stopped is finished by the
     next, and a rerun after success appends nothing.  Rows go to the lowest
-    saved rectangle that holds them; those outside all are quarantined.  Last,
-    a manifest with the counts of all rows now there is committed;
+    rectangle of the folder's layout that holds them; those outside all are
+    quarantined.  A layout with border copies takes no rows this way, since
+    theirs would be missing: the job stops.  Last, a manifest with the counts of
+    all rows now there is committed;
     :func:`skytiles.plans.partition.open_layout` returns it with the data.
     """
     out = out_dir or new_output_dir(spark, "append_to_layout")
@@ -80,19 +83,27 @@ def append_to_layout(spark: SparkSession, data_dir: str, out_dir: str | None = N
         run = new_run(out)
         _saved_as_manifest(manifest_lines, layout_path, frame).write.parquet(f"{run}/manifest")
         commit(spark, run)
+    manifest_path = open_layout(spark, out)[1]
+    manifest = spark.read.parquet(manifest_path)
+    if "margin_x" in manifest.columns and manifest.where("margin_x > 0 or margin_y > 0").limit(1).count():
+        raise ValueError(f"the layout in {out} has border copies; rows can't be appended to it")
+    frame = manifest.select("frame").first()["frame"]
     attempt = uuid.uuid4().hex
     landed = land_lines(read_table(spark, data_dir, DETECTION_LINES), SOURCE, f"{run}/incoming", attempt)
     known = read_table(spark, data_dir, DETECTIONS).select(F.col("sourceId").alias("_key"))
-    stored = _read_if_exists(spark, f"{run}/data")
+    stored = _stored(spark, run, manifest_path)
     if stored is not None:
         known = known.unionByName(stored.select(F.col("sourceId").alias("_key")))
     fresh = drop_existing(landed, known).select(*typed_columns(SOURCE))
-    rects = rectangles_of(manifest_lines, layout_path)
-    placed = written(assign_rectangles(with_frame(fresh, frame), rects).drop("x", "y"), "placed")
+    placed = written(assign_rectangles(with_frame(fresh, frame), manifest).drop("x", "y"), "placed")
     placed.where(F.col("block_id").isNull()).drop("block_id").write.parquet(f"{run}/quarantine/outside={attempt}")
     inside = placed.where(F.col("block_id").isNotNull())
-    inside.withColumn("is_primary", F.lit(True)).write.mode("append").partitionBy("block_id").parquet(f"{run}/data")
-    _commit_counts(spark, run)
+    revised = "revision" in manifest.columns
+    places = [r[0] for r in manifest.select("revision").distinct().collect()] if revised else [None]
+    for place in places:  # rows join those of their block, wherever it lies since its last revision
+        here = inside.join(manifest.where(F.col("revision").eqNullSafe(place)).select("block_id"), "block_id", "left_semi") if revised else inside
+        here.withColumn("is_primary", F.lit(True)).write.mode("append").partitionBy("block_id").parquet(revision_path(f"{run}/data", place))
+    _commit_counts(spark, run, manifest_path)
     return inside.select("sourceId", F.col("block_id").cast("int"))
 
 
@@ -104,11 +115,16 @@ def _saved_as_manifest(manifest_lines: DataFrame, layout_path: str, frame: str)
                         F.lit(frame).alias("frame"), n.alias("n_elsewhere"))
 
 
-def _commit_counts(spark: SparkSession, run: str) -> None:
+def _stored(spark: SparkSession, run: str, manifest_path: str) -> DataFrame | None:
+    """The rows in the block directories of a run, if it has any yet."""
+    return None if _read_if_exists(spark, f"{run}/data") is None else layout_rows(spark, f"{run}/data", manifest_path)
+
+
+def _commit_counts(spark: SparkSession, run: str, manifest_path: str) -> None:
     """Commit a manifest that counts the rows in the block directories of a run."""
-    manifest = spark.read.parquet(f"{run}/manifest")
+    manifest = spark.read.parquet(manifest_path)
     elsewhere = F.col("n_elsewhere") if "n_elsewhere" in manifest.columns else F.lit(0)
-    data = _read_if_exists(spark, f"{run}/data")
+    data = _stored(spark, run, manifest_path)
     if data is not None:
         counts = data.groupBy("block_id").agg(F.count(F.lit(1)).alias("_rows"),
                                               F.count_if("is_primary").alias("_primary"))

@@ -139,13 +139,16 @@ def frame_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- reference SQL (DuckDB)
 
-def split_ctes(cap: int = DEFAULT_CAP, cols: str = "sourceId", source: str | None = None) -> str:
+def split_ctes(cap: int = DEFAULT_CAP, cols: str = "sourceId", source: str | None = None, max_pieces: int | None = None,
+               **shape: str) -> str:
     """CTEs of the one-round floor split of the legacy layout: s (kept parents), strips, fin (final blocks)."""
     from skytiles.jobs.grids import grid_ctes
-    return f"""{grid_ctes("legacy", cols=cols, source=source)},
+    pieces = f"CAST(floor(n.n_rows / {cap}) AS INTEGER)"
+    pieces = f"least({pieces}, {max_pieces})" if max_pieces else pieces
+    return f"""{grid_ctes("legacy", cols=cols, source=source, **shape)},
 n AS (SELECT block_id, count(*) AS n_rows FROM copies GROUP BY block_id),
 s AS (SELECT g.block_id AS parent_id, g.x_lo, g.x_hi, g.y_lo, g.y_hi, g.mx, g.my, n.n_rows,
-             CASE WHEN n.n_rows > {cap} THEN CAST(floor(n.n_rows / {cap}) AS INTEGER) ELSE 1 END AS pieces
+             CASE WHEN n.n_rows > {cap} THEN {pieces} ELSE 1 END AS pieces
       FROM g JOIN n USING (block_id)),
 k AS (SELECT *, unnest(range(pieces)) AS piece FROM s),
 strips AS (SELECT parent_id, CAST(piece AS INTEGER) AS piece, pieces, n_rows,
@@ -176,15 +179,21 @@ SELECT fin.sourceId, fin.sx_lo AS x_lo, fin.sx_hi AS x_hi, fin.y_lo, fin.y_hi,
 FROM fin LEFT JOIN prim USING (rid)"""
 
 
-def renumber_blocks_sql(cap: int = DEFAULT_CAP) -> str:
-    return f"""WITH {split_ctes(cap)},
-kept AS (SELECT parent_id AS block_id FROM s WHERE n_rows <= {cap}),
+def number_ctes(cap: int = DEFAULT_CAP) -> str:
+    """CTE ids, after those of the split: the block id of each (parent_id, piece)."""
+    return f"""kept AS (SELECT parent_id AS block_id FROM s WHERE n_rows <= {cap}),
 cut AS (SELECT parent_id, piece, row_number() OVER (ORDER BY parent_id, sx_lo, piece) AS r
         FROM strips WHERE n_rows > {cap}),
 free AS (SELECT CAST(i AS INTEGER) AS block_id, row_number() OVER (ORDER BY i) AS r
-         FROM range(0, (SELECT count(*) FROM strips) + 1) t(i) WHERE i NOT IN (SELECT block_id FROM kept))
-SELECT block_id, block_id AS parent_id, 0 AS piece FROM kept
-UNION ALL SELECT free.block_id, cut.parent_id, cut.piece FROM cut JOIN free USING (r)"""
+         FROM range(0, (SELECT count(*) FROM strips) + 1) t(i) WHERE i NOT IN (SELECT block_id FROM kept)),
+ids AS (SELECT block_id, block_id AS parent_id, 0 AS piece FROM kept
+        UNION ALL SELECT free.block_id, cut.parent_id, cut.piece FROM cut JOIN free USING (r))"""
+
+
+def renumber_blocks_sql(cap: int = DEFAULT_CAP) -> str:
+    return f"""WITH {split_ctes(cap)},
+{number_ctes(cap)}
+SELECT block_id, parent_id, piece FROM ids"""
 
 
 SPLIT_BLOCKS_SQL = split_blocks_sql()

@@ -9,6 +9,8 @@ removing the earlier run.
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,7 +20,8 @@ from skytiles.operators.grid import DEFAULT_MARGIN, block_count, fit_grid, grid_
 from skytiles.plans.layouts import positions
 from skytiles.plans.manifest_text import manifest_text_frame
 from skytiles.plans.partition import (ADAPTIVE, BALANCED, OVERLAP, TRANSFORMED, UNIFORM, PartitionSpec,
-                                      open_layout, partition_catalog, restore, search_box)
+                                      layout_rows, open_layout, partition_catalog, restore, search_box)
+from skytiles.plans.revisions import revise_blocks
 from skytiles.plans.versions import commit, latest_run, new_run
 from skytiles.session import new_output_dir, reliable_checkpoint
 from skytiles.sources.landing import fields, is_finite, position_valid_lines, scan_catalog_lines, drop_blank_lines, with_position
@@ -26,6 +29,8 @@ from skytiles.sources.schemas import SOURCE, SOURCE_SUMMARY
 from skytiles.sources.tables import DETECTION_LINES, DETECTIONS, OBJECTS, read_table
 
 RECT = ["x_lo", "x_hi", "y_lo", "y_hi"]
+# The deep exposure of the crowded field, rejected after processing.
+DEEP_EXPOSURE = 998877665042
 
 
 def _out(spark: SparkSession, out_dir: str | None, name: str) -> str:
@@ -94,6 +99,24 @@ def partition_balanced(spark: SparkSession, data_dir: str, out_dir: str | None =
             .join(checked_broadcast(blocks), "block_id").select("sourceId", *RECT, "is_primary"))
 
 
+def withdraw_exposure(spark: SparkSession, data_dir: str, out_dir: str | None = None, exposure: int = DEEP_EXPOSURE) -> DataFrame:
+    """Take a rejected exposure's detections out of the stored catalog, border copies included.
+
+    The layout in the result folder is changed; if it holds none, the detections
+    are first written there on the equatorial grid with 5% margins.  Only blocks
+    with rows of the exposure are written again.  Rows without an exposure stay,
+    and so does the grid.
+    """
+    out = out_dir or new_output_dir(spark, "withdraw_exposure")
+    if latest_run(spark, out) is None:
+        run = new_run(out)
+        partition_catalog(read_table(spark, data_dir, DETECTIONS), OVERLAP, run)
+        commit(spark, run)
+    withdrawn = F.col("scienceCcdExposureId") == exposure
+    revise_blocks(spark, out, withdrawn, lambda rows: rows.where(~F.coalesce(withdrawn, F.lit(False))))
+    return layout_rows(spark, *open_layout(spark, out)).select("sourceId", "block_id", "is_primary")
+
+
 def restore_catalog(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The catalog read back from its ecliptic block directories, primary copies only."""
     out = _out(spark, out_dir, "restore_catalog")
@@ -149,7 +172,7 @@ ON_INVALID = ("quarantine", "error")
 
 
 def partition_lines(lines: DataFrame, spec: PartitionSpec, out_dir: str,
-                    on_invalid: str = "quarantine") -> tuple[str, str]:
+                    on_invalid: str = "quarantine", fmt: str = "parquet") -> tuple[str, str]:
     """Raw catalog lines to a block layout: valid lines written as is.
 
     Lines that cannot be placed (wrong field count, non-finite position) are
@@ -175,20 +198,32 @@ def partition_lines(lines: DataFrame, spec: PartitionSpec, out_dir: str,
     quarantine.write.mode("errorifexists").parquet(f"{out_dir}/quarantine")
     valid = position_valid_lines(lines, SOURCE).select("value", "ra", "decl")
     positions = tagged.where(~bad).select("ra", "decl")
-    data, manifest, _ = partition_catalog(valid, spec, out_dir, payload=["value"], positions=positions)
+    data, manifest, _ = partition_catalog(valid, spec, out_dir, payload=["value"], positions=positions, fmt=fmt)
     return data, manifest
 
 
+def catalog_bytes(lines: DataFrame) -> int:
+    """Bytes of the ``.csv`` landing files, one for each line's end included."""
+    scanned = lines.where(F.col("path").endswith(".csv"))
+    return int(scanned.agg(F.coalesce(F.sum(F.octet_length("value") + 1), F.lit(0)).alias("b")).first()["b"])
+
+
 def partition_files(spark: SparkSession, source_dir: str, result_dir: str, spec: PartitionSpec = UNIFORM,
-                    on_invalid: str = "quarantine"):
+                    on_invalid: str = "quarantine", fmt: str = "parquet", target_bytes: int | None = None):
     """The whole job on a folder of landing files: only ``*.csv`` files are read.
 
-    The result is a new committed run folder inside ``result_dir``; returns
-    its (data path, manifest path).
+    With ``target_bytes``, the files are measured first, and the shape of the
+    grid follows from their size and that of a block.  ``fmt="text"`` writes each
+    row as its block id, a tab and the line.  The result is a new committed run
+    folder inside ``result_dir``; returns its (data path, manifest path).
     """
     from skytiles.sources.landing import read_landing
+    lines = read_landing(spark, source_dir)
+    if target_bytes is not None:
+        cols, rows = grid_shape(block_count(catalog_bytes(lines), target_bytes))
+        spec = replace(spec, cols=cols, rows=rows)
     run = new_run(result_dir)
-    data, manifest = partition_lines(read_landing(spark, source_dir), spec, run, on_invalid)
+    data, manifest = partition_lines(lines, spec, run, on_invalid, fmt)
     commit(spark, run)
     return data, manifest
 
@@ -227,15 +262,33 @@ def partition_adaptive(spark: SparkSession, data_dir: str, out_dir: str | None =
 def partition_by_size(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                       target_bytes: int = 134217728) -> DataFrame:
     """Landing lines on a grid sized from their measured bytes and a block target."""
-    lines = read_table(spark, data_dir, DETECTION_LINES)
-    size = (lines.where(F.col("path").endswith(".csv"))
-                 .agg(F.coalesce(F.sum(F.octet_length("value") + 1), F.lit(0)).alias("b")).first()["b"])
-    cols, rows = grid_shape(block_count(int(size), target_bytes))
-    spec = PartitionSpec(cols=cols, rows=rows, margin=DEFAULT_MARGIN)
-    out = _out(spark, out_dir, "partition_by_size")
-    data, _ = partition_lines(lines, spec, out)
+    cols, rows = grid_shape(block_count(catalog_bytes(read_table(spark, data_dir, DETECTION_LINES)), target_bytes))
+    return _lines_job(spark, data_dir, PartitionSpec(cols=cols, rows=rows, margin=DEFAULT_MARGIN), "partition_by_size", out_dir)
+
+
+def partition_adaptive_by_size(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                               target_bytes: int = 134217728, cap: int = ADAPTIVE.cap) -> DataFrame:
+    """Landing lines to the adaptive layout on a grid sized from their measured bytes.
+
+    A strip is never thinner than the margin, so that a crowded block isn't cut
+    into strips that all hold the same rows.
+    """
+    cols, rows = grid_shape(block_count(catalog_bytes(read_table(spark, data_dir, DETECTION_LINES)), target_bytes))
+    spec = replace(ADAPTIVE, cols=cols, rows=rows, cap=cap, max_pieces=round(1 / DEFAULT_MARGIN))
+    return _lines_job(spark, data_dir, spec, "partition_adaptive_by_size", out_dir, with_rect=True)
+
+
+def partition_adaptive_text(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                            cap: int = ADAPTIVE.cap) -> DataFrame:
+    """Landing lines to the adaptive layout as text: block id, tab and line, border copies included.
+
+    Each file holds lines of one block.  Older readers of layouts take this form
+    together with the sectioned text manifest, which is written beside it.
+    """
+    out = _out(spark, out_dir, "partition_adaptive_text")
+    data, _ = partition_lines(read_table(spark, data_dir, DETECTION_LINES), replace(ADAPTIVE, cap=cap), out, fmt="text")
     commit(spark, out)
-    return spark.read.parquet(data).select("value", "block_id", "is_primary")
+    return spark.read.option("lineSep", "\n").text(data).select(F.col("value").alias("text"))
 
 
 def write_blocks_text(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -283,6 +336,8 @@ SELECT CAST(base.base_id AS VARCHAR) || chr(9) || p.value AS text FROM p JOIN ba
 SELECT sourceId, block_id, is_primary FROM copies""",
         "partition_objects": f"""WITH {grid_ctes("equatorial", table="sky_objects", cols="objectId", ra="ra_PS", decl="decl_PS")}
 SELECT objectId, block_id, is_primary FROM copies""",
+        "withdraw_exposure": f"""WITH {grid_ctes("equatorial", cols="sourceId, scienceCcdExposureId")}
+SELECT sourceId, block_id, is_primary FROM copies WHERE scienceCcdExposureId IS DISTINCT FROM {DEEP_EXPOSURE}""",
         "restore_catalog": f"SELECT {summary} FROM detections",
     }
 
@@ -297,6 +352,7 @@ WRITE_BLOCKS_TEXT_SQL = REFERENCE_SQL["write_blocks_text"]
 PARTITION_ECLIPTIC_SQL = REFERENCE_SQL["partition_ecliptic"]
 PARTITION_OBJECTS_SQL = REFERENCE_SQL["partition_objects"]
 RESTORE_CATALOG_SQL = REFERENCE_SQL["restore_catalog"]
+WITHDRAW_EXPOSURE_SQL = REFERENCE_SQL["withdraw_exposure"]
 BOX_SEARCH_SQL = """SELECT sourceId, ra, decl FROM detections
 WHERE decl BETWEEN -1 AND 1 AND ((ra >= 359.5 AND ra < 360) OR (ra >= 0 AND ra <= 0.5))"""
 
@@ -314,6 +370,31 @@ FROM fin LEFT JOIN prim USING (rid)"""
 PARTITION_ADAPTIVE_SQL = _partition_adaptive_sql()
 
 
+def partition_adaptive_text_sql(cap: int = ADAPTIVE.cap) -> str:
+    from skytiles.jobs.lines import lines_ctes
+    from skytiles.jobs.splitting import number_ctes, split_ctes
+    src = f"WITH {lines_ctes()} SELECT value, ra, decl FROM valid"
+    return f"""WITH {split_ctes(cap, cols="value", source=src)},
+{number_ctes(cap)}
+SELECT CAST(ids.block_id AS VARCHAR) || chr(9) || fin.value AS text FROM fin JOIN ids USING (parent_id, piece)"""
+
+
+def partition_adaptive_by_size_sql(cap: int = ADAPTIVE.cap) -> str:
+    from skytiles.jobs.lines import SIZE_GRID_SQL, lines_ctes
+    from skytiles.jobs.splitting import split_ctes
+    src = f"WITH {lines_ctes()} SELECT value, ra, decl FROM valid"
+    shape = {"n_cols": "(SELECT grid_cols FROM shape)", "n_rows": "(SELECT grid_rows FROM shape)"}
+    return f"""WITH shape AS ({SIZE_GRID_SQL}),
+{split_ctes(cap, cols="value", source=src, max_pieces=20, **shape)}
+SELECT fin.value, fin.sx_lo AS x_lo, fin.sx_hi AS x_hi, fin.y_lo, fin.y_hi,
+       coalesce(fin.parent_id = prim.parent_id AND fin.piece = prim.piece, false) AS is_primary
+FROM fin LEFT JOIN prim USING (rid)"""
+
+
+PARTITION_ADAPTIVE_TEXT_SQL = partition_adaptive_text_sql()
+PARTITION_ADAPTIVE_BY_SIZE_SQL = partition_adaptive_by_size_sql()
+
+
 def _partition_by_size_sql() -> str:
     from skytiles.jobs.grids import grid_ctes
     from skytiles.jobs.lines import SIZE_GRID_SQL, lines_ctes

@@ -42,19 +42,21 @@ def pieces_expr(n_rows, cap: int, rounding: str):
 
 
 def split_layout(layout: DataFrame, counts: DataFrame, cap: int, rounding: str = "floor",
-                 min_width: float | None = None) -> DataFrame:
+                 min_width: float | None = None, max_pieces: int | None = None) -> DataFrame:
     """Drop empty blocks and cut each block with more than ``cap`` rows into strips along x.
 
     Strip k of a block cut in p pieces spans ``x_lo + k*w`` to
     ``x_lo + (k+1)*w`` with ``w = (x_hi - x_lo) / p``, the last ending exactly
     at ``x_hi``; y ranges are kept.  With ``min_width``, a block whose strips
-    would be narrower stays whole.  Returns the layout with ``parent_id``
+    would be narrower stays whole; with ``max_pieces``, none is cut in more.  Returns the layout with ``parent_id``
     (the block cut), ``piece``, ``pieces`` and ``split`` (whether it was cut);
     ``block_id`` is left null on new strips until they are numbered.
     """
     joined = layout.drop("parent_id", "piece", "pieces").join(counts.select("block_id", "n_rows"), "block_id")
     p = F.when(F.col("n_rows") > cap, F.greatest(pieces_expr(F.col("n_rows"), cap, rounding), F.lit(1))) \
         .otherwise(F.lit(1))
+    if max_pieces is not None:
+        p = F.least(p, F.lit(max_pieces))
     if min_width is not None:
         p = F.when((F.col("x_hi") - F.col("x_lo")) / p < F.lit(min_width), F.lit(1)).otherwise(p)
     cut = (joined.withColumn("pieces", p)

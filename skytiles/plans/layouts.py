@@ -36,10 +36,11 @@ def copies(xy: DataFrame, grid: Grid) -> DataFrame:
     return assign(xy, grid)
 
 
-def adaptive_layout(xy: DataFrame, grid: Grid, cap: int = DEFAULT_CAP, rounding: str = "floor") -> DataFrame:
+def adaptive_layout(xy: DataFrame, grid: Grid, cap: int = DEFAULT_CAP, rounding: str = "floor",
+                    max_pieces: int | None = None) -> DataFrame:
     """One round: count copies on the grid, drop empty blocks, split overloaded ones, number strips."""
     counts = local_counts(counts_per_block(assign(xy.select("x", "y"), grid)))
-    split = split_layout(grid_layout(xy.sparkSession, grid), counts, cap, rounding)
+    split = split_layout(grid_layout(xy.sparkSession, grid), counts, cap, rounding, max_pieces=max_pieces)
     return materialize(number_strips(split))
 
 

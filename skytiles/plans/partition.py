@@ -19,12 +19,13 @@ only rows.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skytiles.functions.frames import with_frame
-from skytiles.operators.assign import assign, assign_layout
+from skytiles.operators.assign import assign, assign_layout, checked_broadcast
 from skytiles.operators.counts import DEFAULT_CAP
 from skytiles.operators.grid import DEFAULT_MARGIN, Grid, fit_grid
 from skytiles.operators.split import grid_layout
@@ -35,6 +36,7 @@ from skytiles.plans.manifest_text import write_manifest_text
 DEFAULT_ROWS_PER_FILE = 175_000
 # Consecutive files written by one task, most of them of one block.
 FILES_PER_TASK = 4
+FORMATS = ("parquet", "csv", "text")
 MANIFEST_SCHEMA = ("block_id int, base_id int, x_lo double, x_hi double, y_lo double, y_hi double, "
                    "n_rows bigint, n_primary bigint, over_cap boolean, frame string, grid_cols int, "
                    "grid_rows int, min_x double, max_x double, min_y double, max_y double, "
@@ -46,6 +48,7 @@ class PartitionSpec:
     """How to lay out a catalog.  The four historical versions are:
     uniform (equatorial, no margin), overlap (equatorial, 5%), transformed
     (legacy, 5%) and adaptive (legacy, 5%, cap 175000, one floor split).
+    ``max_pieces`` bounds the strips that one round makes of a block.
     """
 
     frame: str = "equatorial"
@@ -55,6 +58,7 @@ class PartitionSpec:
     cap: int | None = None
     rounding: str = "floor"
     max_rounds: int = 1
+    max_pieces: int | None = None
     ra: str = "ra"
     decl: str = "decl"
 
@@ -112,7 +116,7 @@ def layout_copies(df: DataFrame, spec: PartitionSpec, narrow_checkpoint: bool =
         copies, narrow_copies = assign(xy, grid), assign(narrow, grid)
     else:
         if spec.max_rounds == 1 and spec.rounding == "floor":
-            layout = adaptive_layout(narrow, grid, spec.cap, "floor")
+            layout = adaptive_layout(narrow, grid, spec.cap, "floor", spec.max_pieces)
         else:
             layout = balanced_layout(narrow, grid, spec.cap, spec.max_rounds).layout.drop("n_rows", "over_cap")
         copies, narrow_copies = assign_layout(xy, grid, layout), assign_layout(narrow, grid, layout)
@@ -174,6 +178,8 @@ def write_partitioned(rows: DataFrame, manifest_rows: list, out_dir: str, rows_p
                       fmt: str = "parquet", salt_cols: list[str] | None = None) -> str:
     """Write ``rows`` (with block_id) under ``out_dir/data/block_id=N/``; the folder must be new."""
     data = place_rows(rows, manifest_rows, rows_per_file, salt_cols)
+    if fmt == "text":
+        data = data.select("block_id", F.concat(F.col("block_id").cast("string"), F.lit("\t"), F.col("value")).alias("value"))
     path = f"{out_dir}/data"
     writer = data.write.mode("errorifexists").partitionBy("block_id").option("maxRecordsPerFile", rows_per_file)
     if fmt == "csv":
@@ -191,8 +197,9 @@ def partition_catalog(df: DataFrame, spec: PartitionSpec, out_dir: str, payload:
     each run its own folder (:mod:`skytiles.plans.versions`).
 
     ``payload`` names the columns written with each row (default: the input
-    columns) and ``fmt`` their format, ``parquet`` or ``csv`` (headerless,
-    ``NULL`` for null, the block id in the directory name).  The manifest is
+    columns) and ``fmt`` their format: ``parquet``, ``csv`` (headerless,
+    ``NULL`` for null, the block id in the directory name) or ``text`` (the
+    block id, a tab and the column ``value`` as it is).  The manifest is
     written as a table (``manifest/``) and in the sectioned text form
     (``properties/``).  Returns (data path, manifest
     path, the layout).
@@ -206,8 +213,8 @@ def partition_catalog(df: DataFrame, spec: PartitionSpec, out_dir: str, payload:
     write_manifest_text(df.sparkSession, manifest, f"{out_dir}/properties")
     plan_rows = file_plan(manifest, rows_per_file).collect()
     rows = part.copies.select(*payload, "block_id", "is_primary")
-    if fmt not in ("parquet", "csv"):
-        raise ValueError("fmt must be 'parquet' or 'csv'")
+    if fmt not in FORMATS:
+        raise ValueError(f"fmt must be one of {FORMATS}")
     data_path = write_partitioned(rows, plan_rows, out_dir, rows_per_file, fmt=fmt, salt_cols=payload)
     return data_path, manifest_path, Partitioned(part.copies, manifest, part.grid)
 
@@ -220,6 +227,32 @@ def read_blocks(spark: SparkSession, data_path: str, block_ids: list[int] | None
     return df
 
 
+def layout_rows(spark: SparkSession, data_path: str, manifest_path: str) -> DataFrame:
+    """The rows that a layout's manifest stands for, with block_id and is_primary.
+
+    Blocks that were changed later lie in a folder of their own, which the
+    manifest's ``revision`` names; the others lie under ``data_path``.  There is
+    one read per revision, and its block directories are picked by a join with
+    the manifest.
+    """
+    rows = spark.read.parquet(data_path)
+    manifest = spark.read.parquet(manifest_path)
+    places = [r[0] for r in manifest.select("revision").distinct().collect()] if "revision" in manifest.columns else []
+    if not any(places):
+        return rows
+    parts = []
+    for place in places:
+        blocks = manifest.where(F.col("revision").eqNullSafe(place)).select("block_id")
+        stored = spark.read.schema(rows.schema).parquet(revision_path(data_path, place)) if place else rows
+        parts.append(stored.join(checked_broadcast(blocks), "block_id", "left_semi").select(*rows.columns))
+    return reduce(DataFrame.unionByName, parts)
+
+
+def revision_path(data_path: str, revision: str | None) -> str:
+    """The folder with the block directories of a revision."""
+    return f"{data_path.rsplit('/', 1)[0]}/revisions/{revision}" if revision else data_path
+
+
 def open_layout(spark: SparkSession, result_dir: str) -> tuple[str, str]:
     """(data path, manifest path) of the current run of a result folder.
 
@@ -256,7 +289,9 @@ def search_box(spark: SparkSession, data_path: str, manifest_path: str, ra_range
     in_ra = F.lit(False)
     for lo, hi, hi_inc in ra_ranges:
         in_ra = in_ra | ((F.col(ra) >= lo) & ((F.col(ra) <= hi) if hi_inc else (F.col(ra) < hi)))
-    rows = read_blocks(spark, data_path, ids)
+    rows = layout_rows(spark, data_path, manifest_path)
+    if ids is not None:
+        rows = rows.where(F.col("block_id").isin(ids))
     return rows.where(F.col("is_primary") & in_ra & F.col(decl).between(d0, d1))
 
 

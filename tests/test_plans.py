@@ -42,7 +42,7 @@ def test_assignment_has_no_shuffle(spark, sf0001):
 
 
 def test_payload_write_has_one_shuffle(spark, sf0001, out_dir):
-    from skytiles.plans.partition import file_plan, place_rows
+    from skytiles.plans.partition import FILES_PER_TASK, file_plan, place_rows
     det = read_table(spark, sf0001, DETECTIONS)
     part = layout_copies(det, OVERLAP)
     part.manifest.write.parquet(f"{out_dir}/m")
@@ -50,4 +50,4 @@ def test_payload_write_has_one_shuffle(spark, sf0001, out_dir):
     placed = place_rows(part.copies.select(*det.columns, "block_id", "is_primary"), plan_rows, 50, ["sourceId"])
     plan = plan_of(placed)
     assert plan.count("Exchange ") - plan.count("BroadcastExchange") == 1
-    assert placed.rdd.getNumPartitions() == sum(r.n_files for r in plan_rows)
+    assert placed.rdd.getNumPartitions() == -(-sum(r.n_files for r in plan_rows) // FILES_PER_TASK)
