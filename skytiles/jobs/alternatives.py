@@ -1,5 +1,5 @@
-"""Alternative layouts: equal-count cells from approximate quantiles, and
-k-means cluster centres of the detection positions.
+"""Alternative layouts: equal-count cells from approximate quantiles, a tree of
+median cuts, and k-means cluster centres of the detection positions.
 """
 
 from __future__ import annotations
@@ -9,12 +9,19 @@ from pyspark.sql import functions as F
 
 from skytiles.functions.sphere import unit_vector
 from skytiles.jobs.grids import COLS, ROWS
+from skytiles.operators.assign import checked_broadcast
+from skytiles.operators.counts import DEFAULT_CAP
 from skytiles.operators.grid import compute_bounds
-from skytiles.session import reliable_checkpoint
+from skytiles.plans.median_tree import partition_by_medians
+from skytiles.plans.versions import commit, new_run
+from skytiles.session import new_output_dir, reliable_checkpoint
+from skytiles.sources.landing import is_finite
 from skytiles.sources.tables import DETECTIONS, read_table
 
 # Relative rank error of the quantile sketches is 1 / QUANTILE_ACCURACY.
 QUANTILE_ACCURACY = 10000
+# Width in degrees of the border around a block of the median tree whose rows it also holds.
+TREE_MARGIN = 0.01
 
 
 def _cell_of(v, edges) -> F.Column:
@@ -57,6 +64,23 @@ def quantile_grid(spark: SparkSession, data_dir: str, cols: int = COLS, rows: in
                           F.coalesce("n_rows", F.lit(0)).cast("bigint").alias("n_rows")))
 
 
+def median_tree_layout(spark: SparkSession, data_dir: str, out_dir: str | None = None, cap: int = DEFAULT_CAP,
+                       margin: float = TREE_MARGIN) -> DataFrame:
+    """Detections in blocks of limited size, however crowded the sky, by repeated cuts at the median.
+
+    Strips along x can't get thinner than a margin; blocks cut along both axes
+    stay compact, so crowds are divided too.  Rows and their copies are written
+    under one directory per block, with a manifest.
+    """
+    run = new_run(out_dir or new_output_dir(spark, "median_tree_layout"))
+    det = read_table(spark, data_dir, DETECTIONS).where(is_finite(F.col("ra")) & is_finite(F.col("decl")))
+    data, manifest = partition_by_medians(det.withColumns({"x": F.col("ra"), "y": F.col("decl")}), run, cap, margin)
+    commit(spark, run)
+    blocks = spark.read.parquet(manifest).select("block_id", "x_lo", "x_hi", "y_lo", "y_hi")
+    return (spark.read.parquet(data).join(checked_broadcast(blocks), "block_id")
+            .select("sourceId", "x_lo", "x_hi", "y_lo", "y_hi", "is_primary"))
+
+
 def kmeans_blocks(spark: SparkSession, data_dir: str, k: int = 40, seed: int = 7, max_iter: int = 20) -> DataFrame:
     """Cluster detection positions into ``k`` centres with MLlib k-means and assign each row.
 
