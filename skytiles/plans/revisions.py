@@ -52,6 +52,8 @@ def commit_revision(spark: SparkSession, data: str, manifest_path: str, blocks:
         manifest = manifest.withColumn("revision", F.lit(None).cast("string"))
     new = blocks.join(counts.withColumnsRenamed({c: f"_{c}" for c in _COUNTS}), "block_id", "left").withColumn("_new", F.lit(True))
     updated = {c: F.when(F.col("_new"), F.coalesce(f"_{c}", F.lit(0))).otherwise(F.col(c)) for c in _COUNTS}
+    # fingerprints of the old rows don't hold any more
+    updated |= {c: F.when(F.col("_new").isNull(), F.col(c)) for c in manifest.columns if c.startswith("print")}
     place = F.when(F.col("_new"), F.lit(revision)).otherwise(F.col("revision"))
     version = new_run(f"{data.rsplit('/', 1)[0]}/manifests")
     manifest.join(new, "block_id", "left").withColumns({**updated, "revision": place}).select(*manifest.columns).write.parquet(f"{version}/manifest")
