@@ -26,7 +26,8 @@ _IN_UNIT = PATTERN.replace(r"\s+(?!\S)|", "")
 #: White space that isn't a word boundary here; a text that holds any is one unit.
 _ODD_SPACE = "[\x1c-\x1f\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]"
 #: Units that Arrow's pattern matcher cuts as `regex` does; the mark that it puts behind each word isn't among them.
-_PLAIN = "^[\\x01-\\x1b\\x20-\\x7f\xa1-\u024f]*$"
+#: Nor is the vertical tab, which Arrow doesn't take for white space.
+_PLAIN = "^[\\x01-\\x0a\\x0c-\\x1b\\x20-\\x7f\xa1-\u024f]*$"
 
 
 #: Merged words that a worker remembers; the frequent ones come early, and the others are merged again.

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import html
 import re
 from collections import defaultdict
@@ -41,12 +42,18 @@ ARTICLE_WORDS = frozenset("article body content entry main post story text".spli
 
 @dataclass
 class Node:
-    """An open or closed element that matters for finding the article."""
+    """An open or closed element that matters for finding the article.
+
+    Its path is a digest of its parent's path and its own label, so deeply
+    nested elements take no more room than others.
+    """
 
     tag: str
     path: str
     parent: "Node | None"
     left_out: bool
+    in_article: bool = False
+    holds_article: bool = False
     score: float = 0.0
 
 
@@ -65,20 +72,40 @@ def _left_out(tag: str, words: set[str], in_article: bool) -> bool:
     return bool(found) and (bool(found & {"comment", "comments"}) or not words & ARTICLE_WORDS)
 
 
+class _Open:
+    """The open elements, with the places of each tag, so that closing one needs no search."""
+
+    def __init__(self, root: Node) -> None:
+        self.stack = [("", root, False, 0)]  # tag, container, in a link, place of the innermost container element
+        self.places: dict[str, list[int]] = defaultdict(list)
+
+    def push(self, tag: str, node: Node, link: bool) -> None:
+        at = len(self.stack)
+        self.stack.append((tag, node, link, at if tag in CONTAINERS else self.stack[-1][3]))
+        self.places[tag].append(at)
+
+    def close(self, tag: str) -> None:
+        """Close the innermost element of that tag and all in it; only a container's end reaches out of a container."""
+        if self.places[tag] and (tag in CONTAINERS or self.places[tag][-1] > self.stack[-1][3]):
+            for _ in range(len(self.stack) - self.places[tag][-1]):
+                self.places[self.stack.pop()[0]].pop()
+
+
 def parse(source: str) -> Page:
     """Read a page into containers and pieces of text; unclosed and stray tags are put up with."""
     root = Node("", "", None, False)
     nodes, pieces = [root], []
-    stack: list[tuple[str, Node, bool]] = [("", root, False)]  # tag, container, in a link
+    opened = _Open(root)
     at, size = 0, len(source)
+    last_tag = source.rfind(">") + 1
 
     def text(a: int, b: int) -> None:
         if a < b:
-            _, node, link = stack[-1]
+            _, node, link, _ = opened.stack[-1]
             pieces.append((node, link, html.unescape(source[a:b])))
 
     while at < size:
-        found = _TOKEN.search(source, at)
+        found = _TOKEN.search(source, at, last_tag)
         if found is None:
             text(at, size)
             break
@@ -86,16 +113,13 @@ def parse(source: str) -> Page:
         at = found.end()
         tag = (found[2] or "").lower()
         if not tag:
+            if found[0].startswith("<!--") and not found[0].endswith("-->"):
+                break
             continue
         if tag not in INLINE:
             pieces.append((None, False, " "))
         if found[1]:
-            for k in range(len(stack) - 1, 0, -1):
-                if stack[k][0] == tag:
-                    del stack[k:]
-                    break
-                if stack[k][0] in CONTAINERS and tag not in CONTAINERS:
-                    break
+            opened.close(tag)
             continue
         if tag in RAW:
             end = re.compile(rf"</{re.escape(tag)}\s*>", re.IGNORECASE).search(source, at)
@@ -104,28 +128,31 @@ def parse(source: str) -> Page:
         if tag in VOID or found[3].endswith("/") and tag not in CONTAINERS:
             continue
         if tag not in INLINE:
-            for k in range(len(stack) - 1, 0, -1):
-                if stack[k][0] in CONTAINERS:
-                    break
-                if stack[k][0] == "p":  # a block ends an open paragraph
-                    del stack[k:]
-                    break
-        _, parent, link = stack[-1]
+            opened.close("p")  # a block ends an open paragraph
+        _, parent, link, _ = opened.stack[-1]
         node = parent
         if tag not in INLINE and tag != "p":
             names = " ".join(a or b or c for a, b, c in _CLASS.findall(found[3])).lower()
             words = set(re.findall(r"[a-z]+", names))
-            out = parent.left_out or tag != "body" and _left_out(tag, words, "/article" in parent.path)
+            out = parent.left_out or tag != "body" and _left_out(tag, words, parent.in_article)
             if tag in CONTAINERS or out:
                 label = ".".join([tag, *sorted(set(re.sub(r"\d+", "", names).split()))])
-                node = Node(tag, f"{parent.path}/{label}", parent, out)
+                path = hashlib.blake2b(f"{parent.path}/{label}".encode(errors="replace"), digest_size=12).hexdigest()
+                holds = tag in ("article", "main") or tag != "body" and bool(words & ARTICLE_WORDS)
+                node = Node(tag, path, parent, out, parent.in_article or tag == "article", holds)
                 nodes.append(node)
-        stack.append((tag, node, link or tag == "a"))
+        opened.push(tag, node, link or tag == "a")
     return Page(nodes, pieces)
 
 
 def best_path(page: Page) -> str | None:
-    """The path of the container with most text of its own; links count against it, and half of a score goes to the parent."""
+    """The path of the article: the element around the container with most text of its own.
+
+    Links count against a container, and half of a score goes to its parent.
+    The container may be one part of the article, beside a title or an
+    introduction.  So the innermost article element around it is taken or, if
+    there is none, the outermost element whose name says that it holds one.
+    """
     for node, link, piece in page.pieces:
         if node is not None and not node.left_out:
             node.score += len(piece.strip()) * (-1 if link else 1)
@@ -133,7 +160,15 @@ def best_path(page: Page) -> str | None:
         if node.parent is not None and node.score > 0:
             node.parent.score += node.score / 2
     best = max(page.nodes, key=lambda n: n.score)
-    return best.path if best.score > 0 else None
+    if best.score <= 0:
+        return None
+    around, node = best, best
+    while node is not None:
+        if node.tag == "article":
+            return node.path
+        around = node if node.holds_article else around
+        node = node.parent
+    return around.path
 
 
 def text_below(page: Page, path: str) -> str:

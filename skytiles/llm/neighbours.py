@@ -19,25 +19,32 @@ class ForestSpec:
 
     Each of the `trees` sorts the vectors by `bits` signs of random
     projections.  A search goes up from the longest matching prefixes in all
-    trees at once, until the trees' matches together are `breadth` times the
-    vectors of the shard.  Rows are indexed in shards of about `shard` rows, and
+    trees at once, until the trees' matches with other vectors together are
+    `breadth` times the vectors of the shard, and on until `choice` different
+    candidates for each wanted neighbour are found.  Rows are indexed in shards of about `shard` rows, and
     every query visits every shard, in blocks of about `block` queries.
     """
 
     trees: int = 32
     bits: int = 24
     breadth: float = 1.0
+    choice: int = 10
     shard: int = 8192
     block: int = 65536
     seed: int = 9
 
 
+def scaled(vectors: np.ndarray) -> np.ndarray:
+    """The vectors in single precision, with 1 as the greatest component."""
+    return (vectors / np.abs(vectors).max(initial=np.finfo(float).tiny)).astype(np.float32)
+
+
 class HashForest:
     """Sorted arrays of hash strings, one per tree, over some vectors."""
 
     def __init__(self, vectors: np.ndarray, spec: ForestSpec):
         self.spec = spec
-        self.vectors = vectors.astype(np.float32)
+        self.vectors = scaled(vectors)
         planes = np.random.default_rng(spec.seed).standard_normal((spec.trees, vectors.shape[1], spec.bits))
         self.planes = planes.astype(np.float32)
         codes = self.hashes(self.vectors)
@@ -49,12 +56,14 @@ class HashForest:
         weights = 1 << np.arange(self.spec.bits - 1, -1, -1, dtype=np.int64)
         return np.array([(vectors @ p > 0) @ weights for p in self.planes])
 
-    def ranges(self, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """For each tree and query the range of the sorted array that matches, after going up together."""
+    def ranges(self, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """For each tree and query the range of the sorted array that matches, after going up together, and by how many bits."""
         low, high = np.zeros(codes.shape, np.int64), np.zeros(codes.shape, np.int64)
         active = np.arange(codes.shape[1])
-        wanted = self.spec.breadth * len(self.vectors)
+        wanted = self.spec.breadth * len(self.vectors) + self.spec.trees  # each tree may match the query's own vector
+        freed = np.zeros(codes.shape[1], np.int64)
         for free in range(self.spec.bits + 1):
+            freed[active] = free
             first = codes[:, active] >> free << free
             for t, own in enumerate(self.codes):
                 low[t, active] = np.searchsorted(own, first[t])
@@ -62,24 +71,35 @@ class HashForest:
             active = active[(high - low)[:, active].sum(axis=0) < wanted]
             if not len(active):
                 break
-        return low, high
-
-    def candidates(self, queries: np.ndarray):
-        """For each query the numbers of the vectors in its ranges."""
-        low, high = self.ranges(self.hashes(queries.astype(np.float32)))
-        for i in range(len(queries)):
-            found = np.zeros(len(self.vectors), bool)
-            for order, a, b in zip(self.order, low[:, i], high[:, i]):
-                found[order[a:b]] = True
-            yield np.flatnonzero(found)
+        return low, high, freed
+
+    def candidates(self, queries: np.ndarray, ids: np.ndarray, query_ids: np.ndarray, least: int):
+        """For each query the numbers of the vectors in its ranges: at least so many of other ids, or all there are."""
+        codes = self.hashes(queries)
+        low, high, freed = self.ranges(codes)
+        for i, own in enumerate(query_ids):
+            lows, highs = low[:, i], high[:, i]
+            for free in range(freed[i], self.spec.bits + 1):
+                if free > freed[i]:
+                    first = codes[:, i] >> free << free
+                    lows = [np.searchsorted(c, f) for c, f in zip(self.codes, first)]
+                    highs = [np.searchsorted(c, f + (1 << free)) for c, f in zip(self.codes, first)]
+                found = np.zeros(len(self.vectors), bool)
+                for order, a, b in zip(self.order, lows, highs):
+                    found[order[a:b]] = True
+                numbers = np.flatnonzero(found)
+                numbers = numbers[ids[numbers] != own]
+                if len(numbers) >= least:
+                    break
+            yield numbers
 
 
 def nearest(forest: HashForest, exact: np.ndarray, ids: np.ndarray, queries: np.ndarray, query_ids: np.ndarray, k: int) -> list[tuple[np.ndarray, np.ndarray]]:
     """(ids, scores) of each query's k nearest candidates by inner product, ties to the smaller id."""
     out = []
-    for query, own, found in zip(queries, query_ids, forest.candidates(queries)):
-        found = found[ids[found] != own]
-        rough = forest.vectors[found] @ query.astype(np.float32)
+    near = np.array([scaled(q) for q in queries])
+    for query, rough_query, found in zip(queries, near, forest.candidates(near, ids, query_ids, k * forest.spec.choice)):
+        rough = forest.vectors[found] @ rough_query
         if len(found) > k:
             limit = np.partition(rough, -k)[-k]
             found = found[rough >= limit - 1e-5 * max(1.0, np.abs(rough).max())]

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import random
 
 import numpy as np
 import pyarrow as pa
@@ -37,6 +38,20 @@ def test_same_ids_as_the_library(path, library, sf001):
         assert ids == library.encode_ordinary(text or ""), repr(text)[:80]
 
 
+def test_same_ids_with_all_kinds_of_white_space(path, library):
+    rng = random.Random(2)
+    parts = [chr(c) for c in range(0x250) if chr(c).isspace()] + list(" \u2003\u3000\x0b\x0b's.,9aé") + ["'s", "'ll", "ab"]
+    texts = ["".join(rng.choices(parts, k=rng.randrange(1, 12))) for _ in range(30_000)]
+    found = [ids[a:b].tolist() for ids, ends in ByteBpe(path).encode(pa.array(texts)) for a, b in zip(ends[:-1], ends[1:])]
+    assert found == [library.encode_ordinary(t) for t in texts]
+
+
+def test_empty_table_and_repeated_rows(spark, path):
+    docs = spark.createDataFrame([(1, "a b")] * 3, "doc_id long, text string")
+    assert [bytes(r.text) for r in decode_tokens(encode_texts(docs, path), path).collect()] == [b"a b"] * 3
+    assert encode_texts(docs.limit(0), path).count() == 0
+
+
 @pytest.mark.parametrize("size", [0, 1, 2, 7, 20000])
 def test_perfect_hash_is_minimal(size):
     keys = np.random.default_rng(4).integers(0, 2**63, size, dtype=np.uint64)

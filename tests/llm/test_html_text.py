@@ -5,8 +5,11 @@ from __future__ import annotations
 import html
 import os
 import re
+import time
 
-from skytiles.llm.html_text import main_text, page_texts
+import pytest
+
+from skytiles.llm.html_text import extract, main_text, page_texts
 
 PAGE = """<!DOCTYPE html><html><head><title>No</title><style>p{}</style><script>x("</p>")</script></head><body>
 <header class="site"><a href="/">Home</a></header><nav><ul><li><a>Menu</a></li></ul></nav><!-- <p>hidden</p> -->
@@ -30,6 +33,34 @@ def test_consensus_finds_the_article_of_a_short_page(spark):
     assert found[25].text == "deep er"
 
 
+@pytest.mark.parametrize(
+    "page, text",
+    [
+        ("<article><h1>Title</h1><div class='entry'>{}</div></article>", "Title {}"),
+        ("<main><article><p>Intro</p><div><p>{}</div><p>End</article><div>Teaser</div></main>", "Intro {} End"),
+        ("<div class='post'><h2>Title</h2><div>{}</div><div class='comments'>No</div></div><div>Imprint</div>", "Title {}"),
+        ("<div class='imprint'>Imprint</div><div><p>{}</p></div>", "{}"),
+    ],
+)
+def test_parts_of_an_article_stay_together(page, text):
+    body = "Some long text of an article. " * 5
+    source = f"<body><nav>Menu</nav>{page.format(body)}<footer>Foot</footer></body>"
+    assert extract(source, None) == text.format(body.strip())
+
+
+@pytest.mark.parametrize("part", ["<a ", "<div>", "<div class='a'><p>", "<b>x</i>", "</div><b>", "<p><div></p><i>", "<!-- ", "<a '", "<h1><b>"])
+def test_long_broken_pages_take_linear_time(part):
+    source = part * (1_000_000 // len(part))
+    start = time.monotonic()
+    extract(source + " end", None)
+    extract(source + ">", None)
+    assert time.monotonic() - start < 30
+
+
+def test_empty_table(spark):
+    assert main_text(spark.createDataFrame([], "page_id long, url string, html string")).count() == 0
+
+
 def test_articles_of_the_pages(spark, sf001):
     pages = {r.page_id: r.html for r in spark.read.parquet(os.path.join(sf001, "pages.parquet")).collect()}
     for row in page_texts(spark, sf001).collect():

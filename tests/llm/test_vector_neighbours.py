@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 import numpy as np
+import pytest
 
 from skytiles.llm.neighbours import ForestSpec, nearest_embeddings, search
 from pyspark.sql import functions as F
@@ -36,6 +37,20 @@ def test_recall_on_the_embeddings(spark, data_root):
     assert hits / (20 * len(want)) >= 0.9
 
 
+@pytest.mark.parametrize("count", [1, 5, 25, 41])
+def test_small_tables_have_all_neighbours(spark, count):
+    rng = np.random.default_rng(count)
+    ids, vectors = np.arange(count), rng.standard_normal((count, 16)) * rng.choice([1e25, 1e24], (count, 1))
+    rare = [(100, [3.0, 1.0]), (101, [1.0, 2.0]), (101, [1.0, 2.0]), (102, [-1.0, 0.5])]  # few vectors of this length, one of them twice
+    df = spark.createDataFrame([(int(i), v.tolist()) for i, v in zip(ids, vectors)] + rare, "vec_id long, embedding array<double>")
+    found: dict = {}
+    for r in search(df, F.col("vec_id") % 20 == 0, 20).orderBy("query_id", "rank").collect():
+        found.setdefault(r.query_id, []).append(r.vec_id)
+    want = brute_force(ids, vectors, ids[ids % 20 == 0], 20)
+    assert {q: f for q, f in found.items() if q < 100} == {q: [i for i, _ in rows] for q, rows in want.items() if rows}
+    assert found[100] == [101, 101, 102]
+
+
 def test_ties_shards_and_odd_vectors(spark):
     rng = np.random.default_rng(3)
     rows = [(i, rng.standard_normal(8).tolist()) for i in range(60)] + [(i, [1.0] * 8) for i in range(60, 90)]
