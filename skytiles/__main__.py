@@ -15,9 +15,9 @@ import argparse
 import inspect
 import sys
 
-from skytiles.jobs import alternatives, grids, ingest, lines, manifests, objects, search, splitting, streams, writes
+from skytiles.jobs import alternatives, grids, ingest, lines, manifests, measures, objects, search, splitting, streams, writes
 
-MODULES = (grids, splitting, lines, writes, manifests, ingest, objects, search, alternatives, streams)
+MODULES = (grids, splitting, lines, writes, manifests, ingest, objects, measures, search, alternatives, streams)
 
 
 def _jobs() -> dict:
