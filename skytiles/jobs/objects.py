@@ -5,14 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from skytiles.functions.mesh import mesh_id
 from skytiles.functions.sphere import unit_vector
 from skytiles.operators.medians import group_medians
-from skytiles.operators.neighbours import linked_groups
-from skytiles.plans.versions import commit, new_run
+from skytiles.operators.neighbours import linked_groups, nearest_within
+from skytiles.plans.ingest import drop_existing, land_lines
+from skytiles.plans.versions import commit, committed_runs, new_run
 from skytiles.session import new_output_dir, written
-from skytiles.sources.landing import is_finite
-from skytiles.sources.schemas import BANDS, OBJECT_COLUMNS
-from skytiles.sources.tables import DETECTIONS, OBJECTS, read_table
+from skytiles.sources.landing import is_finite, typed_columns
+from skytiles.sources.schemas import BANDS, OBJECT_COLUMNS, SOURCE
+from skytiles.sources.tables import DETECTION_LINES, DETECTIONS, OBJECTS, read_table
 
 # A chi-square below this is rounding error.
 CHI2_FLOOR = 1e-9
@@ -119,18 +121,64 @@ def build_objects(spark: SparkSession, data_dir: str, out_dir: str | None = None
     run = new_run(out_dir or new_output_dir(spark, "build_objects"))
     members = linked_groups(det, "sourceId", "ra", "decl", radius_arcsec / 3600).withColumnRenamed("first_key", "first_source")
     members.write.parquet(f"{run}/members")
+    _mean_positions(spark.read.parquet(f"{run}/members")).write.parquet(f"{run}/objects")
+    commit(spark, run)
+    return spark.read.parquet(f"{run}/objects")
+
+
+def _mean_positions(members: DataFrame) -> DataFrame:
+    """One row per first_source of some detections: their number, mean position, and first and last times."""
     x, y, z = (F.sum(v) for v in unit_vector(F.col("ra"), F.col("decl")))
     time = F.when(~F.isnan("taiMidPoint"), F.col("taiMidPoint"))
     east = F.degrees(F.atan2("y", "x"))
-    objects = (spark.read.parquet(f"{run}/members").groupBy("first_source")
-               .agg(F.count(F.lit(1)).alias("n_detections"), x.alias("x"), y.alias("y"), z.alias("z"),
-                    F.min(time).alias("earliestObsTime"), F.max(time).alias("latestObsTime"))
-               .withColumn("ra", F.when(east < 0, east + 360).otherwise(east))
-               .select("first_source", "n_detections", F.when(F.col("ra") >= 360, 0.0).otherwise(F.col("ra")).alias("ra"),
-                       F.degrees(F.atan2(F.col("z"), F.hypot("x", "y"))).alias("decl"), "earliestObsTime", "latestObsTime"))
-    objects.write.parquet(f"{run}/objects")
+    return (members.groupBy("first_source")
+            .agg(F.count(F.lit(1)).alias("n_detections"), x.alias("x"), y.alias("y"), z.alias("z"),
+                 F.min(time).alias("earliestObsTime"), F.max(time).alias("latestObsTime"))
+            .withColumn("ra", F.when(east < 0, east + 360).otherwise(east))
+            .select("first_source", "n_detections", F.when(F.col("ra") >= 360, 0.0).otherwise(F.col("ra")).alias("ra"),
+                    F.degrees(F.atan2(F.col("z"), F.hypot("x", "y"))).alias("decl"), "earliestObsTime", "latestObsTime"))
+
+
+def associate_new_detections(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                             radius_arcsec: float = 1.0) -> DataFrame:
+    """The nightly job: load newly landed detections, and give each an object, known or new.
+
+    A detection belongs to the nearest catalog object within the radius.  Those
+    left over that are linked by steps of at most the radius make a new object.
+    A new committed run of the result folder holds the ``detections`` with their
+    objectId, the new ``objects``, both with all columns, and the ``quarantine``.
+    Earlier runs count as parts of the catalogs, so nothing is added twice.
+    """
+    out = out_dir or new_output_dir(spark, "associate_new_detections")
+    earlier = committed_runs(spark, out)
+    det_ids, catalog = (read_table(spark, data_dir, table).select(*cols) for table, cols in ((DETECTIONS, ["sourceId"]), (OBJECTS, ["objectId", "ra_PS", "decl_PS"])))
+    if earlier:
+        det_ids = det_ids.unionByName(spark.read.parquet(*(f"{r}/detections" for r in earlier)).select("sourceId"))
+        catalog = catalog.unionByName(spark.read.parquet(*(f"{r}/objects" for r in earlier)).select(*catalog.columns))
+    run = new_run(out)
+    landed = land_lines(read_table(spark, data_dir, DETECTION_LINES), SOURCE, run, "0")
+    fresh = written(drop_existing(landed, det_ids.select(F.col("sourceId").alias("_key"))).select(*typed_columns(SOURCE)), "new-detections")
+    spots, radius = fresh.select("sourceId", "ra", "decl", "taiMidPoint"), radius_arcsec / 3600
+    placed = catalog.where(is_finite(F.col("ra_PS")) & is_finite(F.col("decl_PS")))
+    matches = written(nearest_within(spots, "sourceId", "ra", "decl", placed, "objectId", "ra_PS", "decl_PS", radius)
+                      .select("sourceId", F.col("match_key").alias("match_id")), "matches")
+    alone = spots.join(matches.where(F.col("match_id").isNull()).select("sourceId"), "sourceId", "left_semi")
+    groups = written(linked_groups(alone, "sourceId", "ra", "decl", radius).withColumnRenamed("first_key", "first_source"), "new-groups")
+
+    # numbers given out within a task are unused by any other, and stay as they are once written
+    last = F.lit(catalog.agg(F.max("objectId")).first()[0] or 0)
+    new = written(_mean_positions(groups).withColumn("objectId", last + 1 + F.monotonically_increasing_id()), "new-objects")
+    filled = {"ra_PS": F.col("ra"), "decl_PS": F.col("decl"), "htmId20": mesh_id(F.col("ra"), F.col("decl"))}
+    columns = [filled.get(name, F.col(name) if name in new.columns else F.lit(None)).cast(kind).alias(name) for name, kind in OBJECT_COLUMNS]
+    new.select(*columns).write.parquet(f"{run}/objects")
+
+    of_group = groups.select("sourceId", "first_source").join(new.select("first_source", F.col("objectId").alias("_new"), F.col("ra").alias("_ra"), F.col("decl").alias("_decl")), "first_source")
+    known = matches.join(placed.select(F.col("objectId").alias("match_id"), "ra_PS", "decl_PS"), "match_id", "left").join(of_group, "sourceId", "left")
+    found = written(known.select("sourceId", "match_id", "first_source", F.coalesce("match_id", "_new").alias("objectId"),
+                                 F.coalesce("ra_PS", "_ra").alias("raObject"), F.coalesce("decl_PS", "_decl").alias("declObject")), "associations")
+    fresh.drop("objectId", "raObject", "declObject").join(found, "sourceId").select(*[name for name, _ in SOURCE.columns]).write.parquet(f"{run}/detections")
     commit(spark, run)
-    return spark.read.parquet(f"{run}/objects")
+    return found.select("sourceId", "match_id", "first_source")
 
 
 # ---------------------------------------------------------------- reference SQL (DuckDB)

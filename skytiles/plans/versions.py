@@ -35,6 +35,15 @@ def commit(spark: SparkSession, run_dir: str) -> str:
     return run_dir
 
 
+def committed_runs(spark: SparkSession, result_dir: str) -> list[str]:
+    """All committed run folders of ``result_dir``, in the order of their commits."""
+    try:
+        marks = spark.read.text(f"{result_dir.rstrip('/')}/{RUN_PREFIX}*/{COMMIT_MARKER}")
+    except AnalysisException:
+        return []
+    return [f"{result_dir.rstrip('/')}/{r['value'].split(' ')[-1]}" for r in marks.orderBy("value").collect()]
+
+
 def latest_run(spark: SparkSession, result_dir: str) -> str | None:
     """The last committed run folder of ``result_dir``, or None if none is committed."""
     try:
