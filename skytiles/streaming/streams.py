@@ -10,14 +10,19 @@ stop resumes from the last committed micro-batch:
   written per batch id, so re-running a batch overwrites, never adds;
 * :func:`ingest_stream` keeps each batch's lines in a folder named by its
   batch id; :func:`skytiles.plans.ingest.landed_rows` then picks one per key
-  over all batches, so the result doesn't depend on how files fall into them.
+  over all batches, so the result doesn't depend on how files fall into them;
+* :func:`outburst_stream` keeps the bright detections of each object in the state
+  store and reports an object's outbursts whenever they change.
 """
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupStateTimeout
 
 from skytiles.functions.frames import with_frame
 from skytiles.operators.assign import assign_rectangles
@@ -103,3 +108,50 @@ def ingest_stream(stream: DataFrame, kind: CatalogKind, out_dir: str, checkpoint
     writer = stream.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if once else writer
     return _run(writer.start(), once)
+
+
+def find_outbursts(times: np.ndarray, longest_gap: float) -> np.ndarray:
+    """The number of the outburst that each of some ascending times belongs to, from 0."""
+    return np.concatenate([[0], np.cumsum(np.diff(times) > longest_gap)]) if len(times) else np.zeros(0, int)
+
+
+def outburst_stream(bright: DataFrame, out_dir: str, checkpoint: str, longest_gap: float, once: bool = True) -> StreamingQuery:
+    """Report runs of bright detections (objectId, sourceId, time, ratio) of an object, and go on with them as more arrive.
+
+    Each object's bright detections are kept as state, so late ones count
+    however late, and repeated ones don't.  An object that changes is reported
+    anew, all its outbursts under one version; :func:`latest_outbursts` gives the
+    newest.
+    """
+
+    def update(key, frames, state):
+        known = [np.frombuffer(b, t) for b, t in zip(state.get, (np.int64, float, float))] if state.exists else [np.zeros(0, np.int64), np.zeros(0), np.zeros(0)]
+        arrived = [[f[c].to_numpy() for c in ("sourceId", "time", "ratio")] for f in frames]
+        ids, times, ratios = (np.concatenate([k, *(a[i] for a in arrived)]) for i, k in enumerate(known))
+        ids, first = np.unique(ids, return_index=True)
+        if len(ids) == len(known[0]):
+            return
+        order = first[np.argsort(times[first], kind="stable")]
+        state.update((ids.tobytes(), times[first].tobytes(), ratios[first].tobytes()))
+        rows = pd.DataFrame({"run": find_outbursts(times[order], longest_gap), "time": times[order], "ratio": ratios[order]})
+        found = rows.groupby("run").agg(start_time=("time", "min"), end_time=("time", "max"), n_detections=("time", "size"), peak_ratio=("ratio", "max"))
+        yield found.assign(objectId=key[0], version=len(ids))[["objectId", "version", "start_time", "end_time", "n_detections", "peak_ratio"]]
+
+    outbursts = bright.groupBy("objectId").applyInPandasWithState(
+        update, "objectId long, version long, start_time double, end_time double, n_detections long, peak_ratio double",
+        "ids binary, times binary, ratios binary", "update", GroupStateTimeout.NoTimeout)
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        # a batch re-run after a restart of this query replaces its own earlier attempt
+        batch.write.mode("overwrite").parquet(f"{out_dir}/batch_id={batch_id}")
+
+    writer = outbursts.writeStream.outputMode("update").foreachBatch(write_batch).option("checkpointLocation", checkpoint)
+    writer = writer.trigger(availableNow=True) if once else writer
+    return _run(writer.start(), once)
+
+
+def latest_outbursts(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The outbursts of each object as last reported by :func:`outburst_stream`."""
+    reports = spark.read.parquet(out_dir).drop("batch_id")
+    newest = reports.groupBy("objectId").agg(F.max("version").alias("version"))
+    return reports.join(newest, ["objectId", "version"], "left_semi").drop("version")

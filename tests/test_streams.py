@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from skytiles.jobs import ingest, manifests, streams
 from skytiles.sources.tables import DETECTIONS, read_table
-from skytiles.streaming.streams import assign_stream_to_layout, block_count_stream, latest_counts, table_stream
+from skytiles.streaming.streams import assign_stream_to_layout, block_count_stream, latest_counts, latest_outbursts, outburst_stream, table_stream
 
 
 def test_stream_assign_equals_batch(spark, sf0001, out_dir):
@@ -87,3 +87,18 @@ def test_streams_read_folders_and_keep_the_latest_version(spark, sf0001, out_dir
     changed = streams.stream_ingest_detection_files(spark, out_dir).where(F.col("sourceId") == new).collect()
     assert [r.scienceCcdExposureId for r in changed] == [77]
     assert streams.stream_block_counts(spark, out_dir).agg(F.sum("n_rows")).first()[0] == read_table(spark, sf0001, DETECTIONS).count()
+
+
+def test_outbursts_join_when_late_detections_arrive(spark, out_dir):
+    """The second file repeats a detection and brings one that links two outbursts."""
+    schema = "objectId long, sourceId long, time double, ratio double"
+    steps = [[(1, 1, 0.0, 6.0), (1, 2, 18.0, 9.0), (2, 3, 5.0, 5.0)], [(1, 4, 9.0, 7.0), (1, 1, 0.0, 6.0), (3, 5, 1.0, 8.0)]]
+    seen = []
+    for k, rows in enumerate(steps):
+        spark.createDataFrame(rows, schema).coalesce(1).write.parquet(f"{out_dir}/in/{k}")
+        outburst_stream(table_stream(spark, f"{out_dir}/in/*", schema), f"{out_dir}/found", f"{out_dir}/ck", 10.0)
+        seen.append(sorted(map(tuple, latest_outbursts(spark, f"{out_dir}/found").select("objectId", "start_time", "end_time", "n_detections", "peak_ratio").collect())))
+    assert seen == [
+        [(1, 0.0, 0.0, 1, 6.0), (1, 18.0, 18.0, 1, 9.0), (2, 5.0, 5.0, 1, 5.0)],
+        [(1, 0.0, 18.0, 3, 9.0), (2, 5.0, 5.0, 1, 5.0), (3, 1.0, 1.0, 1, 8.0)],
+    ]
