@@ -10,7 +10,8 @@ from skytiles.functions.frames import with_frame
 from skytiles.jobs.grids import COLS, ROWS
 from skytiles.operators.assign import assign_block, assign_overlap
 from skytiles.operators.grid import DEFAULT_MARGIN, fit_grid
-from skytiles.operators.neighbours import nearest_within, nearest_within_blocks, pairs_within, pairs_within_blocks
+from skytiles.operators.neighbours import nearest_k, nearest_within, nearest_within_blocks, pairs_within, pairs_within_blocks
+from skytiles.sources.landing import is_finite
 from skytiles.sources.tables import DETECTIONS, OBJECTS, read_table
 
 ARCSEC = 1.0 / 3600.0
@@ -100,6 +101,13 @@ def crossmatch_layouts(spark: SparkSession, data_dir: str, radius_arcsec: float
                        (F.col("sep_deg") * 3600.0).alias("sep_arcsec"))
 
 
+def nearest_objects(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
+    """Each object's nearest neighbours, however far away, to judge crowding and to pick isolated stars."""
+    objects = read_table(spark, data_dir, OBJECTS).where(is_finite(F.col("ra_PS")) & is_finite(F.col("decl_PS")))
+    found = nearest_k(objects, "objectId", "ra_PS", "decl_PS", k)
+    return found.select("objectId", "rank", F.col("neighbour").alias("neighbour_id"), (F.col("sep_deg") * 3600).alias("sep_arcsec"))
+
+
 # ---------------------------------------------------------------- reference SQL (DuckDB)
 
 def haversine_sql(r1: str, d1: str, r2: str, d2: str) -> str:
@@ -114,6 +122,11 @@ SELECT a.sourceId AS source_a, b.sourceId AS source_b,
        {haversine_sql('a.ra', 'a.decl', 'b.ra', 'b.decl')} * 3600 AS sep_arcsec
 FROM d a JOIN d b ON a.sourceId < b.sourceId AND abs(a.decl - b.decl) <= 1.0 / 3600
 WHERE {haversine_sql('a.ra', 'a.decl', 'b.ra', 'b.decl')} <= 1.0 / 3600"""
+NEAREST_OBJECTS_SQL = f"""WITH o AS (SELECT objectId, ra_PS, decl_PS FROM sky_objects WHERE isfinite(ra_PS) AND isfinite(decl_PS)),
+p AS (SELECT a.objectId, b.objectId AS neighbour_id, {haversine_sql('a.ra_PS', 'a.decl_PS', 'b.ra_PS', 'b.decl_PS')} * 3600 AS sep_arcsec
+      FROM o a JOIN o b ON a.objectId <> b.objectId)
+SELECT objectId, CAST(row_number() OVER (PARTITION BY objectId ORDER BY sep_arcsec, neighbour_id) AS INTEGER) AS rank,
+       neighbour_id, sep_arcsec FROM p QUALIFY rank <= 5"""
 CROSSMATCH_DETECTIONS_SQL = f"""WITH d AS (SELECT DISTINCT sourceId, ra, decl FROM detections),
 m AS (SELECT d.sourceId, o.objectId, {haversine_sql('d.ra', 'd.decl', 'o.ra_PS', 'o.decl_PS')} AS s
       FROM d JOIN sky_objects o ON abs(d.decl - o.decl_PS) <= 1.0 / 3600),

@@ -15,8 +15,9 @@ one are dealt over several join keys, each of which meets all its neighbours.
 from __future__ import annotations
 
 import math
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from skytiles.functions.sphere import chord, separation_deg, unit_vector
@@ -28,6 +29,8 @@ CELL_FACTOR = 8.0
 CELL = ["_cx", "_cy", "_cz"]
 # Points of one cell that share a join key.
 POINTS_PER_KEY = 4096
+# Points that one meets on average in the first, narrowest search for its nearest neighbours.
+MEETINGS = 64
 
 
 def _axis_cells(v, side: float, margin: float):
@@ -174,3 +177,42 @@ def linked_groups(points: DataFrame, key: str, ra: str, dec: str, radius_deg: fl
     groups = components(links).withColumnRenamed("node", "_node")
     return (points.join(groups, "_node", "left")
             .withColumn("first_key", F.coalesce("component", "_node")).drop("_node", "component"))
+
+
+def _first_radius(points: DataFrame, ra: str, dec: str) -> float:
+    """The widest of some radii at which a point meets few others on average, in degrees."""
+    sides = [2.0**-level for level in range(24)]
+    vector = unit_vector(F.col(ra), F.col(dec))
+    level = F.explode(F.array(*[F.struct(F.lit(i).alias("level"), *(F.floor(v / s).alias(c) for v, c in zip(vector, CELL))) for i, s in enumerate(sides)]))
+    counts = points.select(level.alias("c")).groupBy("c").agg(F.count(F.lit(1)).cast("double").alias("n"))
+    met = counts.groupBy("c.level").agg((F.sum(F.col("n") * F.col("n")) / F.sum("n")).alias("met")).where(F.col("met") <= MEETINGS)
+    widest = met.agg(F.min("level")).first()[0]
+    return math.degrees(sides[widest if widest is not None else -1] / CELL_FACTOR)
+
+
+def nearest_k(points: DataFrame, key: str, ra: str, dec: str, k: int) -> DataFrame:
+    """The k nearest other points of each point, however far: key, rank, neighbour and sep_deg.
+
+    Points are searched within a radius that suits the crowds first.  Those
+    with k neighbours there are settled, as nothing nearer can lie outside.  The
+    others, which are fewer and lie sparser each time, are searched again within
+    three times the radius.  Ties go to the smaller key.  With fewer than k other
+    points, all are returned.
+    """
+    points = written(points.select(F.col(key).alias("a"), F.col(ra).alias("ra"), F.col(dec).alias("dec")), "points")
+    wanted = min(k, points.count() - 1)
+    best = Window.partitionBy("a").orderBy("sep_deg", "b")
+    left, settled, radius = points, [], _first_radius(points, "ra", "dec")
+    while wanted > 0:
+        own = cells(left, "ra", "dec", radius, with_copies=False).drop("_primary")
+        others = cells(points.select(F.col("a").alias("b"), F.col("ra").alias("ra_b"), F.col("dec").alias("dec_b")), "ra_b", "dec_b", radius, with_copies=True).drop("_primary")
+        near = join_cells(own, others, CELL).where("a <> b").select("a", "b", separation_deg(F.col("ra"), F.col("dec"), F.col("ra_b"), F.col("dec_b")).alias("sep_deg"))
+        ranked = near.where(F.col("sep_deg") <= radius).withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= wanted)
+        found = written(ranked.withColumn("found", F.count(F.lit(1)).over(Window.partitionBy("a"))).where(F.col("found") == wanted).drop("found"), "nearest")
+        settled.append(found)
+        left = written(left.join(found.select("a").distinct(), "a", "left_anti"), "unsettled")
+        if radius >= 180 or left.isEmpty():
+            break
+        radius = min(180.0, 3 * radius)
+    found = reduce(DataFrame.unionByName, settled) if settled else points.select("a", F.col("a").alias("b"), F.lit(0.0).alias("sep_deg"), F.lit(0).alias("rank")).limit(0)
+    return found.select(F.col("a").alias(key), "rank", F.col("b").alias("neighbour"), "sep_deg")

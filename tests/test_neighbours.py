@@ -5,7 +5,9 @@ from __future__ import annotations
 import math
 import random
 
-from skytiles.operators.neighbours import nearest_within, pairs_within
+import pytest
+
+from skytiles.operators.neighbours import nearest_k, nearest_within, pairs_within
 
 
 def _sep(a, b):
@@ -48,3 +50,17 @@ def test_nearest_match_brute_force(spark):
     for i, p in enumerate(pts):
         cands = sorted((_sep(p, o), 100 + k) for k, o in enumerate(objs) if _sep(p, o) <= radius)
         assert got[i] == (cands[0][1] if cands else None)
+
+
+@pytest.mark.parametrize("n", [0, 1, 3, None])
+def test_nearest_k_match_brute_force(spark, n):
+    """Crowds, coincident points and lone ones on the far side of the sphere, each with its own reach."""
+    points = (_points() + [(10.0, 10.0)] * 80 + [(190.0, -80.0), (250.0, 5.0)])[:n]
+    df = spark.createDataFrame([(i, r, d) for i, (r, d) in enumerate(points)], "id long, ra double, decl double")
+    found = {(r.id, r["rank"]): (r.sep_deg, r.neighbour) for r in nearest_k(df, "id", "ra", "decl", 5).collect()}
+    for i, p in enumerate(points):
+        near = sorted((_sep(p, q), j) for j, q in enumerate(points) if j != i)[:5]
+        assert [k for k in range(1, 7) if (i, k) in found] == list(range(1, len(near) + 1))
+        for rank, (sep, j) in enumerate(near, start=1):
+            got_sep, got = found[i, rank]
+            assert abs(got_sep - sep) < 1e-11 and (got == j or abs(_sep(p, points[got]) - sep) < 1e-11)
