@@ -15,13 +15,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skytiles.functions.frames import with_frame
-from skytiles.operators.assign import assign, assign_layout, padded_cells
+from skytiles.operators.assign import assign, assign_layout, checked_broadcast, padded_cells
 from skytiles.operators.counts import DEFAULT_CAP, counts_per_block, local_counts
 from skytiles.operators.grid import DEFAULT_MARGIN, Grid, fit_grid
 from skytiles.operators.split import (grid_layout, materialize, number_strips, split_layout)
 from skytiles.session import reliable_checkpoint
 
 
+# Cells that hold a position or have it in their margin, where margins are narrower than cells.
+MOST_CELLS = 4
+
+
 def positions(df: DataFrame, frame: str, ra: str = "ra", decl: str = "decl") -> DataFrame:
     """``df`` plus its frame coordinates x and y."""
     return with_frame(df, frame, ra, decl)
@@ -52,10 +56,21 @@ class BalancedLayout:
     history: list[tuple[int, int, int, int, int, int]]
 
 
-def _round_figures(rnd: int, known: dict, n_cut: int, cap: int) -> tuple[int, int, int, int, int, int]:
-    counts = [n for n in known.values() if n > 0]
-    return (rnd, len(counts), n_cut, int(sum(counts)), int(max(counts, default=0)),
-            sum(1 for n in counts if n > cap))
+def _round_figures(rnd: int, known: DataFrame, n_cut: int, cap: int) -> tuple[int, int, int, int, int, int]:
+    n = F.col("n_rows")
+    figures = known.where(n > 0).agg(F.count(F.lit(1)), F.coalesce(F.sum(n), F.lit(0)), F.coalesce(F.max(n), F.lit(0)), F.count_if(n > cap)).first()
+    return (rnd, int(figures[0]), n_cut, *(int(f) for f in figures[1:]))
+
+
+def _near_cells(pos: DataFrame, grid: Grid, cells: DataFrame) -> DataFrame:
+    """The positions that one of some grid cells (base_id) holds or has in its margin."""
+    found = pos.withColumn("_cells", padded_cells(grid, F.col("x"), F.col("y")))
+    near = F.size("_cells") > MOST_CELLS  # margins wider than a cell: these are kept, which costs time only
+    cells = checked_broadcast(cells)
+    for i in range(MOST_CELLS):
+        found = found.join(cells.withColumnRenamed("base_id", f"_near{i}"), F.get("_cells", i) == F.col(f"_near{i}"), "left")
+        near = near | F.col(f"_near{i}").isNotNull()
+    return found.where(near).select("x", "y")
 
 
 def balanced_layout(xy: DataFrame, grid: Grid, cap: int = DEFAULT_CAP, max_rounds: int = 10) -> BalancedLayout:
@@ -71,33 +86,24 @@ def balanced_layout(xy: DataFrame, grid: Grid, cap: int = DEFAULT_CAP, max_round
     holds such a strip: the working set (checkpointed each round) shrinks to
     the crowded regions still being cut.
     """
-    spark = xy.sparkSession
     pos = reliable_checkpoint(xy.select("x", "y").where(F.col("x").isNotNull() & F.col("y").isNotNull()))
-    layout = grid_layout(spark, grid)
-    counts = counts_per_block(assign(pos, grid)).collect()
-    known = {r["block_id"]: r["n_rows"] for r in counts}
+    layout = grid_layout(xy.sparkSession, grid)
+    known = reliable_checkpoint(counts_per_block(assign(pos, grid)))
     history = [_round_figures(0, known, 0, cap)]
     rounds = 0
     while rounds < max_rounds:
-        count_df = spark.createDataFrame(list(known.items()), "block_id int, n_rows bigint")
-        split = split_layout(layout, count_df, cap, "ceil", min_width=grid.margin_x)
-        has_split = split.where(F.col("split")).limit(1).count() > 0
-        if not has_split:
+        split = reliable_checkpoint(split_layout(layout, known, cap, "ceil", min_width=grid.margin_x))
+        n_cut = split.where("split").select("parent_id").distinct().count()
+        if not n_cut:
             layout = materialize(split.drop("split").where(F.col("block_id").isNotNull()))
             break
         layout = materialize(number_strips(split))
         rounds += 1
-        untouched = {r["block_id"] for r in split.where(~F.col("split")).select("block_id").collect()}
-        fresh = layout.where(~F.col("block_id").isin(list(untouched))) if untouched else layout
-        active = sorted({r["base_id"] for r in fresh.select("base_id").distinct().collect()})
-        pos = reliable_checkpoint(pos.where(F.arrays_overlap(
-            padded_cells(grid, F.col("x"), F.col("y")), F.array(*[F.lit(c) for c in active]))))
-        recount = counts_per_block(assign_layout(pos, grid, fresh)).collect()
-        n_cut = split.where(F.col("split")).select("parent_id").distinct().count()
-        known = {b: n for b, n in known.items() if b in untouched}
-        known.update({r["block_id"]: r["n_rows"] for r in recount})
+        untouched = split.where(~F.col("split")).select("block_id")
+        fresh = layout.join(untouched, "block_id", "left_anti")
+        pos = reliable_checkpoint(_near_cells(pos, grid, fresh.select("base_id").distinct()))
+        recount = counts_per_block(assign_layout(pos, grid, fresh))
+        known = reliable_checkpoint(known.join(untouched, "block_id", "left_semi").unionByName(recount))
         history.append(_round_figures(rounds, known, n_cut, cap))
-    final = spark.createDataFrame(list(known.items()), "block_id int, n_rows bigint")
-    out = (layout.join(final, "block_id")
-                 .withColumn("over_cap", F.col("n_rows") > cap))
+    out = layout.join(known, "block_id").withColumn("over_cap", F.col("n_rows") > cap)
     return BalancedLayout(out, rounds, history)
