@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 
+from skytiles.jobs.manifests import layout_drift, refit_saved_layout
 from skytiles.operators.assign import assign_rectangles, match_rectangles
 from skytiles.plans.manifest_text import manifest_lines
 from skytiles.sources.manifests import check_manifests, read_manifests, saved_occupancy
@@ -81,3 +82,25 @@ def test_partition_writes_text_manifest_that_reads_back(spark, sf001, out_dir):
         assert (parsed[b].x_lo, parsed[b].x_hi, parsed[b].y_lo, parsed[b].y_hi) == (m.x_lo, m.x_hi, m.y_lo, m.y_hi)
         assert (parsed[b].n_rows or 0) == m.n_rows
     assert check_manifests(text).first().ok
+
+
+def _saved(spark, out_dir):
+    """Two saved blocks side by side with margins of 0.5, and detections near their common edge."""
+    lines = ["Size Of Map, 2", "Number of rows,1", "Number of Cols,2", "0,0.0,10.0,0.0,10.0", "1,10.0,20.0,0.0,10.0", "block number,nbLines", "0,30", "1,10"]
+    rows = [(f"runs/2020-{name}/properties/part-00000", v) for name in ("overlap", "uniform") for v in lines]
+    spark.createDataFrame(rows, "path string, value string").write.parquet(f"{out_dir}/manifest_lines.parquet")
+    spots = [1.0, 9.4, 9.6, 10.4, 10.6, 15.0]
+    spark.createDataFrame([(i, x, 5.0) for i, x in enumerate(spots)], "sourceId long, ra double, decl double").write.parquet(f"{out_dir}/detections.parquet")
+    return out_dir
+
+
+def test_drift_compares_shares_of_rows_as_stored(spark, out_dir):
+    found = {(r.path.split("/")[1][5:], r.block_id): (r.saved_rows, r.current_rows, r.ratio) for r in layout_drift(spark, _saved(spark, out_dir)).collect()}
+    assert found == {("overlap", 0): (30, 4, 0.5 / 0.75), ("overlap", 1): (10, 4, 2.0), ("uniform", 0): (30, 3, 0.5 / 0.75), ("uniform", 1): (10, 3, 2.0)}
+
+
+def test_refit_counts_rows_as_stored(spark, out_dir):
+    rows = refit_saved_layout(spark, _saved(spark, out_dir), cap=3).collect()
+    found = sorted((r.path.split("/")[1][5:], r.action, r.x_lo, r.x_hi, r.saved_rows, r.n_rows) for r in rows)
+    assert found == [("overlap", "cut", 0.0, 5.0, 4, 1), ("overlap", "cut", 5.0, 10.0, 4, 3), ("overlap", "cut", 10.0, 15.0, 4, 4), ("overlap", "cut", 15.0, 20.0, 4, 1),
+                     ("uniform", "keep", 0.0, 10.0, 3, 3), ("uniform", "keep", 10.0, 20.0, 3, 3)]
