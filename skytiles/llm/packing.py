@@ -32,7 +32,10 @@ class PackingSpec:
     end_id: int = 0
     group: int = 8192
     steps: int = 20_000
-    choices: int = 4
+
+
+#: Says that a bin has no more fillings; an empty filling is a tuple of its own.
+_END: tuple[int, ...] = (0,)
 
 
 def best_fit(sizes: list[int], capacity: int) -> list[list[int]]:
@@ -51,73 +54,90 @@ def best_fit(sizes: list[int], capacity: int) -> list[list[int]]:
     return bins
 
 
-def _dominated(one: tuple[int, ...], other: tuple[int, ...]) -> bool:
-    """Whether each size of one filling has a place of its own in the other."""
-    return len(one) <= len(other) and all(a <= b for a, b in zip(one, other))
-
-
-def fillings(counts: np.ndarray, room: int, most: int) -> list[tuple[int, ...]]:
-    """Undominated ways to fill the room from the sizes left, least waste first.
+def _dominated(filling: tuple[int, ...], waste: int, others: int) -> bool:
+    """Whether a size left over could take the place of some of the filling, or of nothing, and fill the bin as well or better.
 
-    Each starts with another size and goes on with the largest that fits.
+    Sets of sizes and of sums are the bits of an integer.
     """
-    if not room or not counts[: room + 1].any():
-        return [()]
-    sizes = np.arange(room + 1)
-    largest = np.maximum.accumulate(np.where(counts[: room + 1] > 0, sizes, 0))
-    first = np.flatnonzero(counts[: room + 1])
-    left = room - first
-    while (more := largest[left]).any():
-        left = left - more
-    found: list[tuple[int, ...]] = []
-    for a in first[np.lexsort((-first, left))][: 2 * most]:
-        filling, free, used = [int(a)], room - int(a), {int(a): 1}
-        size = int(largest[free])
-        while size:
-            if used.get(size, 0) < counts[size]:
-                used[size] = used.get(size, 0) + 1
-                filling.append(size)
-                free -= size
-                size = int(largest[min(free, size)])
-            else:
-                size = int(largest[size - 1])
-        found.append(tuple(sorted(filling, reverse=True)))
-    found.sort(key=lambda f: (-sum(f), len(f)))
-    kept: list[tuple[int, ...]] = []
-    for f in found:
-        if len(kept) < most and not any(_dominated(f, k) for k in kept):
-            kept.append(f)
-    return kept
-
-
-def complete_bins(sizes: list[int], capacity: int, steps: int, choices: int = 4) -> list[list[int]]:
+    sums, of_several = 1, 0
+    for size in filling:
+        of_several |= of_several << size | (sums ^ 1) << size
+        sums |= sums << size
+    larger, reach = 0, 0
+    while reach < waste:  # all sums raised by 1 to `waste`
+        step = min(max(reach, 1), waste - reach)
+        larger |= larger << step | sums << step
+        reach += step
+    return bool(others & (larger | of_several))
+
+
+def fillings(counts: np.ndarray, room: int) -> Iterator[tuple[int, ...] | None]:
+    """All undominated ways to fill the room from the sizes left, least waste first; None for each other way passed over."""
+    sizes = np.flatnonzero(counts[: room + 1])[::-1].tolist()
+    number = counts[sizes].tolist()
+    fits = (1 << room + 1) - 1
+    reachable = [1]  # sums that the sizes from each place on can make
+    for size, n in zip(sizes[::-1], number[::-1]):
+        sums, copies = reachable[-1], 1
+        n = min(n, room // size)
+        while n:
+            step = min(copies, n)
+            sums |= sums << size * step & fits
+            n, copies = n - step, 2 * copies
+        reachable.append(sums)
+    reachable.reverse()
+
+    def exactly(first: int, total: int) -> Iterator[tuple[int, ...]]:
+        if not total:
+            yield ()
+            return
+        for k in range(first, len(sizes)):
+            if not reachable[k] >> total & 1:
+                return
+            for n in range(min(number[k], total // sizes[k]), 0, -1):
+                if reachable[k + 1] >> total - n * sizes[k] & 1:
+                    for rest in exactly(k + 1, total - n * sizes[k]):
+                        yield (sizes[k],) * n + rest
+
+    left_over = sum(1 << size for size in sizes)
+    for waste in range(room + 1):
+        if reachable[0] >> room - waste & 1:
+            for filling in exactly(0, room - waste):
+                used_up = sum(1 << size for size in set(filling) if filling.count(size) == counts[size])
+                yield None if _dominated(filling, waste, left_over ^ used_up) else filling
+
+
+def complete_bins(sizes: list[int], capacity: int, steps: int) -> list[list[int]]:
     """Pack sizes into few bins by branch and bound.
 
     Each bin takes the largest size left and one of the undominated fillings of
-    its room.  A branch ends once its waste rules out fewer bins than the best
-    packing so far, which best fit gives at first.  The search stops at the
-    lower bound, or after that many steps.
+    its room, all of which are tried in turn.  A branch ends once its waste rules
+    out fewer bins than the best packing so far, which best fit gives at first.
+    The search stops at the lower bound, or after that many steps.
     """
     best = best_fit(sizes, capacity)
     total = sum(sizes)
     least = -(-total // capacity)
     counts = np.bincount(sizes, minlength=capacity + 1)
     path: list[tuple[int, ...]] = []
-    options: list[list[tuple[int, ...]]] = []
+    options: list[tuple[int, Iterator[tuple[int, ...] | None]]] = []  # a bin's largest size, and the ways to go on
     waste, left = [0], len(sizes)
     while steps and len(best) > least:
         steps -= 1
         if len(options) == len(path):
             top = int(np.flatnonzero(counts)[-1])
             counts[top] -= 1
-            options.append([(top, *f) for f in fillings(counts, capacity - top, choices)][::-1])
+            options.append((top, fillings(counts.copy(), capacity - top)))
             counts[top] += 1
-        if options[-1]:
-            filling = options[-1].pop()
-            lost = waste[-1] + capacity - sum(filling)
-            if lost + total > (len(best) - 1) * capacity and left > len(filling):
-                options[-1].clear()
-                continue
+        top, ways = options[-1]
+        rest = next(ways, _END)
+        if rest is None:
+            continue
+        filling = (top, *rest)
+        lost = waste[-1] + capacity - sum(filling)
+        if rest is _END or lost + total > (len(best) - 1) * capacity and left > len(filling):
+            options.pop()  # the fillings not tried yet waste more
+        else:
             path.append(filling)
             waste.append(lost)
             np.subtract.at(counts, list(filling), 1)
@@ -126,8 +146,6 @@ def complete_bins(sizes: list[int], capacity: int, steps: int, choices: int = 4)
                 continue
             if len(path) < len(best):
                 best = [list(f) for f in path]
-        else:
-            options.pop()
         if not path:
             break
         filling = path.pop()
@@ -183,7 +201,7 @@ def pack(pieces: DataFrame, spec: PackingSpec = PackingSpec()) -> DataFrame:
         after = np.searchsorted(sizes[rows], np.arange(spec.length + 2)).tolist()
         sequence, offset = np.empty(len(sizes), np.int64), np.empty(len(sizes), np.int64)
         group = table.column("sequence_id")[0].as_py()
-        for k, filling in enumerate(complete_bins(sizes.tolist(), spec.length, spec.steps, spec.choices)):
+        for k, filling in enumerate(complete_bins(sizes.tolist(), spec.length, spec.steps)):
             place = 0
             for size in filling:
                 row = rows[after[size]]

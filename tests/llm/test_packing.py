@@ -26,6 +26,29 @@ def test_search_beats_best_fit_and_keeps_every_size():
     assert better
 
 
+def _fewest_bins(sizes, capacity):
+    """The least number of bins, from the fewest bins and then the least fill of the last one for every subset."""
+    best = [(0, capacity)]
+    for subset in range(1, 1 << len(sizes)):
+        ways = []
+        for i, size in enumerate(sizes):
+            if subset >> i & 1:
+                bins, last = best[subset ^ 1 << i]
+                ways.append((bins, last + size) if last + size <= capacity else (bins + 1, size))
+        best.append(min(ways))
+    return best[-1][0]
+
+
+def test_small_cases_need_the_fewest_bins():
+    assert len(complete_bins([33, 26, 17, 31, 15, 18, 29, 39, 18, 56, 18], 100, 100_000)) == 3
+    rng = np.random.default_rng(5)
+    for case in range(150):
+        sizes = rng.integers(*[(15, 60), (1, 40), (20, 100), (30, 36)][case % 4], 11).tolist()
+        found = complete_bins(sizes, 100, 100_000)
+        assert sorted(x for b in found for x in b) == sorted(sizes) and max(map(sum, found)) <= 100
+        assert len(found) == _fewest_bins(sizes, 100), sizes
+
+
 def test_pieces_and_sequences(spark):
     rng = np.random.default_rng(1)
     rows = [(i, " ".join(f"Wörd{rng.integers(50)}." for _ in range(rng.integers(1, 60)))) for i in range(300)]
