@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,11 +12,12 @@ from skytiles.functions.frames import with_frame
 from skytiles.jobs.grids import COLS, ROWS
 from skytiles.operators.assign import assign_block, assign_overlap
 from skytiles.operators.grid import DEFAULT_MARGIN, fit_grid
-from skytiles.operators.neighbours import nearest_k, nearest_within, nearest_within_blocks, pairs_within, pairs_within_blocks
+from skytiles.operators.neighbours import MOST_PAIRS, nearest_k, nearest_within, nearest_within_blocks, pair_counts, pairs_within, pairs_within_blocks
 from skytiles.sources.landing import is_finite
 from skytiles.sources.tables import DETECTIONS, OBJECTS, read_table
 
 ARCSEC = 1.0 / 3600.0
+SEPARATION_BINS = 12
 
 
 def cone(df: DataFrame, ra0: float, dec0: float, radius: float, ra: str = "ra", dec: str = "decl") -> DataFrame:
@@ -108,6 +111,23 @@ def nearest_objects(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame
     return found.select("objectId", "rank", F.col("neighbour").alias("neighbour_id"), (F.col("sep_deg") * 3600).alias("sep_arcsec"))
 
 
+def angular_correlation(spark: SparkSession, data_dir: str, most_pairs: float = MOST_PAIRS) -> DataFrame:
+    """Pairs of objects by separation, against an even spread over the sky, to measure how strongly they cluster.
+
+    Bin k holds separations up to 3600 / 2^k arcseconds and above half of that.
+    """
+    objects = read_table(spark, data_dir, OBJECTS).where(is_finite(F.col("ra_PS")) & is_finite(F.col("decl_PS")))
+    total = objects.count()
+    edges = [3600 / 2**k for k in range(SEPARATION_BINS)]
+    counts = pair_counts(objects, "objectId", "ra_PS", "decl_PS", [(hi * ARCSEC / 2, hi * ARCSEC) for hi in edges], most_pairs)
+    rows = []
+    for k, (hi, n) in enumerate(zip(edges, counts)):
+        lo, wide = math.radians(hi * ARCSEC / 2), math.radians(hi * ARCSEC)
+        even = total * (total - 1) / 4 * 2 * math.sin((wide + lo) / 2) * math.sin((wide - lo) / 2)  # the difference of the cosines
+        rows.append((k, hi / 2, hi, n, n / even if total > 1 else None))
+    return spark.createDataFrame(rows, "bin int, s_lo double, s_hi double, n_pairs bigint, ratio double")
+
+
 # ---------------------------------------------------------------- reference SQL (DuckDB)
 
 def haversine_sql(r1: str, d1: str, r2: str, d2: str) -> str:
@@ -122,6 +142,15 @@ SELECT a.sourceId AS source_a, b.sourceId AS source_b,
        {haversine_sql('a.ra', 'a.decl', 'b.ra', 'b.decl')} * 3600 AS sep_arcsec
 FROM d a JOIN d b ON a.sourceId < b.sourceId AND abs(a.decl - b.decl) <= 1.0 / 3600
 WHERE {haversine_sql('a.ra', 'a.decl', 'b.ra', 'b.decl')} <= 1.0 / 3600"""
+ANGULAR_CORRELATION_SQL = f"""WITH o AS (SELECT objectId, ra_PS, decl_PS FROM sky_objects WHERE isfinite(ra_PS) AND isfinite(decl_PS)),
+p AS (SELECT {haversine_sql('a.ra_PS', 'a.decl_PS', 'b.ra_PS', 'b.decl_PS')} * 3600 AS s
+      FROM o a JOIN o b ON a.objectId < b.objectId AND abs(a.decl_PS - b.decl_PS) <= 1.001),
+k AS (SELECT CAST(i AS INTEGER) AS bin, 1800 / 2 ** i AS s_lo, 3600 / 2 ** i AS s_hi FROM range({SEPARATION_BINS}) t(i)),
+n AS (SELECT count(*) AS n FROM o)
+SELECT bin, s_lo, s_hi, count(s) AS n_pairs,
+       CASE WHEN any_value(n) > 1 THEN count(s) / (any_value(n) * (any_value(n) - 1) / 4
+            * 2 * sin(radians((s_hi + s_lo) / 7200)) * sin(radians((s_hi - s_lo) / 7200))) END AS ratio
+FROM k LEFT JOIN p ON s > s_lo AND s <= s_hi, n GROUP BY bin, s_lo, s_hi"""
 NEAREST_OBJECTS_SQL = f"""WITH o AS (SELECT objectId, ra_PS, decl_PS FROM sky_objects WHERE isfinite(ra_PS) AND isfinite(decl_PS)),
 p AS (SELECT a.objectId, b.objectId AS neighbour_id, {haversine_sql('a.ra_PS', 'a.decl_PS', 'b.ra_PS', 'b.decl_PS')} * 3600 AS sep_arcsec
       FROM o a JOIN o b ON a.objectId <> b.objectId)

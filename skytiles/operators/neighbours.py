@@ -31,6 +31,8 @@ CELL = ["_cx", "_cy", "_cz"]
 POINTS_PER_KEY = 4096
 # Points that one meets on average in the first, narrowest search for its nearest neighbours.
 MEETINGS = 64
+# Pairs that are counted one by one.
+MOST_PAIRS = 1e10
 
 
 def _axis_cells(v, side: float, margin: float):
@@ -216,3 +218,46 @@ def nearest_k(points: DataFrame, key: str, ra: str, dec: str, k: int) -> DataFra
         radius = min(180.0, 3 * radius)
     found = reduce(DataFrame.unionByName, settled) if settled else points.select("a", F.col("a").alias("b"), F.lit(0.0).alias("sep_deg"), F.lit(0).alias("rank")).limit(0)
     return found.select(F.col("a").alias(key), "rank", F.col("b").alias("neighbour"), "sep_deg")
+
+
+def _possible_pairs(points: DataFrame, ra: str, dec: str, radii: list[float]) -> list[float]:
+    """For each radius, in degrees, more pairs than there are within it."""
+    vector = unit_vector(F.col(ra), F.col(dec))
+    cubes = [F.struct(F.lit(i).alias("i"), *(F.floor(v / chord(r)).alias(c) for v, c in zip(vector, CELL))) for i, r in enumerate(radii)]
+    counts = points.select(F.explode(F.array(*cubes)).alias("c")).groupBy("c").agg(F.count(F.lit(1)).cast("double").alias("n"))
+    # each cube has 26 neighbours, and a pair's cubes hold at most half the sum of their squares
+    found = {r["i"]: r["pairs"] for r in counts.groupBy("c.i").agg((27 * F.sum(F.col("n") * F.col("n")) / 2).alias("pairs")).collect()}
+    return [found.get(i, 0.0) for i in range(len(radii))]
+
+
+def _pairs_in_rings(points: DataFrame, rings: list[tuple[float, float]]) -> list[int]:
+    """How many pairs of points (id, ra, dec, n), each standing for n, lie more than lo and at most hi degrees apart."""
+    radius = max(hi for _, hi in rings)
+    a = cells(points, "ra", "dec", radius, with_copies=False).select(F.col("id").alias("a"), F.col("ra").alias("ra_a"), F.col("dec").alias("dec_a"), F.col("n").alias("n_a"), *CELL)
+    b = cells(points, "ra", "dec", radius, with_copies=True).select(F.col("id").alias("b"), F.col("ra").alias("ra_b"), F.col("dec").alias("dec_b"), F.col("n").alias("n_b"), *CELL)
+    pairs = join_cells(a, b, CELL).where("a < b").select(separation_deg(F.col("ra_a"), F.col("dec_a"), F.col("ra_b"), F.col("dec_b")).alias("sep"), (F.col("n_a") * F.col("n_b")).alias("n"))
+    sums = [F.sum(F.when((F.col("sep") > lo) & (F.col("sep") <= hi), F.col("n"))) for lo, hi in rings]
+    return [int(n or 0) for n in pairs.agg(*(s.alias(f"ring{i}") for i, s in enumerate(sums))).first()]
+
+
+def pair_counts(points: DataFrame, key: str, ra: str, dec: str, rings: list[tuple[float, float]],
+                most_pairs: float = MOST_PAIRS) -> list[int]:
+    """How many pairs of points lie in each ring: more than lo and at most hi degrees apart, lo being half of hi.
+
+    Rings that can't hold over ``most_pairs`` are counted pair by pair, in one
+    pass.  In the others, points are first merged in cubes a fiftieth of the
+    ring's radius wide, and the cubes' mean positions are paired, so the work no
+    longer grows with the crowd.  With so many pairs, those that change sides at a
+    ring's edges are far below a hundredth of its count.
+    """
+    points = written(points.select(F.col(key).alias("id"), F.col(ra).alias("ra"), F.col(dec).alias("dec"), F.lit(1).cast("bigint").alias("n")), "points")
+    possible = _possible_pairs(points, "ra", "dec", [hi for _, hi in rings])
+    few = [i for i, n in enumerate(possible) if n <= most_pairs]
+    counts = dict(zip(few, _pairs_in_rings(points, [rings[i] for i in few]))) if few else {}
+    for i in set(range(len(rings))) - set(few):
+        vector = unit_vector(F.col("ra"), F.col("dec"))
+        cubes = [F.floor(v / (chord(rings[i][1]) / 50)).alias(c) for v, c in zip(vector, CELL)]
+        x, y, z = (F.sum(v) for v in vector)
+        merged = points.groupBy(*cubes).agg(F.min("id").alias("id"), F.degrees(F.atan2(y, x)).alias("ra"), F.degrees(F.atan2(z, F.hypot(x, y))).alias("dec"), F.count(F.lit(1)).alias("n"))
+        counts[i] = _pairs_in_rings(written(merged.select("id", "ra", "dec", "n"), "merged-points"), [rings[i]])[0]
+    return [counts[i] for i in range(len(rings))]

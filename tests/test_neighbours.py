@@ -7,7 +7,7 @@ import random
 
 import pytest
 
-from skytiles.operators.neighbours import nearest_k, nearest_within, pairs_within
+from skytiles.operators.neighbours import nearest_k, nearest_within, pair_counts, pairs_within
 
 
 def _sep(a, b):
@@ -64,3 +64,16 @@ def test_nearest_k_match_brute_force(spark, n):
         for rank, (sep, j) in enumerate(near, start=1):
             got_sep, got = found[i, rank]
             assert abs(got_sep - sep) < 1e-11 and (got == j or abs(_sep(p, points[got]) - sep) < 1e-11)
+
+
+def test_pairs_of_a_crowd_are_counted_through_merged_points(spark):
+    rnd = random.Random(8)
+    points = [((0.3 * rnd.gauss(0, 1)) % 360, 0.3 * rnd.gauss(0, 1)) for _ in range(1500)]
+    df = spark.createDataFrame([(i, r, d) for i, (r, d) in enumerate(points)], "id long, ra double, decl double")
+    rings = [(0.5, 1.0), (0.25, 0.5), (0.001, 0.002)]
+    seps = [_sep(p, q) for i, p in enumerate(points) for q in points[:i]]
+    want = [sum(lo < s <= hi for s in seps) for lo, hi in rings]
+    assert pair_counts(df, "id", "ra", "decl", rings) == want
+    merged = pair_counts(df, "id", "ra", "decl", rings, most_pairs=100_000)
+    assert merged[2] == want[2] and merged[:2] != want[:2]
+    assert all(abs(m - w) < 0.01 * w for m, w in zip(merged, want))
