@@ -6,6 +6,7 @@ import zlib
 from bisect import bisect_left, insort
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import chain, islice
 
 import numpy as np
 import pyarrow as pa
@@ -13,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
+from skytiles.llm import words as W
 from skytiles.llm.memory import releasing
 from skytiles.llm.tokens import tokenizer_file, word_tokenizer
 from skytiles.session import written
@@ -36,6 +38,10 @@ class PackingSpec:
 
 #: Says that a bin has no more fillings; an empty filling is a tuple of its own.
 _END: tuple[int, ...] = (0,)
+#: Bins whose fillings a search keeps at hand; those of earlier ones are found again if it comes back to them.
+KEPT_OPEN = 16
+#: Bytes of text encoded at once.
+RUN_BYTES = 6 * W.BLOCK
 
 
 def best_fit(sizes: list[int], capacity: int) -> list[list[int]]:
@@ -120,23 +126,28 @@ def complete_bins(sizes: list[int], capacity: int, steps: int) -> list[list[int]
     least = -(-total // capacity)
     counts = np.bincount(sizes, minlength=capacity + 1)
     path: list[tuple[int, ...]] = []
-    options: list[tuple[int, Iterator[tuple[int, ...] | None]]] = []  # a bin's largest size, and the ways to go on
+    options: list[tuple[int, int]] = []  # a bin's largest size, and the number of fillings tried
+    ways: dict[int, Iterator[tuple[int, ...] | None]] = {}  # those not tried yet, of the last bins only
     waste, left = [0], len(sizes)
     while steps and len(best) > least:
         steps -= 1
         if len(options) == len(path):
-            top = int(np.flatnonzero(counts)[-1])
+            options.append((int(np.flatnonzero(counts)[-1]), 0))
+            ways.pop(len(path) - KEPT_OPEN, None)
+        top, tried = options[-1]
+        if len(path) not in ways:
             counts[top] -= 1
-            options.append((top, fillings(counts.copy(), capacity - top)))
+            ways[len(path)] = islice(fillings(counts.copy(), capacity - top), tried, None)
             counts[top] += 1
-        top, ways = options[-1]
-        rest = next(ways, _END)
+        rest = next(ways[len(path)], _END)
+        options[-1] = (top, tried + 1)
         if rest is None:
             continue
         filling = (top, *rest)
         lost = waste[-1] + capacity - sum(filling)
         if rest is _END or lost + total > (len(best) - 1) * capacity and left > len(filling):
             options.pop()  # the fillings not tried yet waste more
+            del ways[len(path)]
         else:
             path.append(filling)
             waste.append(lost)
@@ -164,7 +175,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, spec: PackingSpec = PackingSpe
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             done = 0
-            for ids, ends in word_tokenizer(tokenizer).encode(batch.column(1)):
+            for ids, ends in chain.from_iterable(map(word_tokenizer(tokenizer).encode, W.slices(batch.column(1), RUN_BYTES))):
                 n = len(ends) - 1
                 ids = np.insert(ids, ends[1:], spec.end_id).astype("<u4")
                 sizes = np.diff(ends) + 1
