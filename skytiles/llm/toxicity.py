@@ -78,17 +78,25 @@ def word_hashes(texts: W.Texts) -> tuple[np.ndarray, np.ndarray]:
     return W.hash_spans(data, found.starts, found.ends, lower=True), np.repeat(np.arange(len(texts)), np.diff(found.first))
 
 
-def _first_of_copies(texts: list[np.ndarray], most_common: float = 0.01, hashes: int = 3) -> list[int]:
-    """The places of the texts that look like no earlier one: their rarer words share none of the least values of some hashes."""
-    _, number, count = np.unique(np.concatenate(texts), return_inverse=True, return_counts=True)
-    rare = (count <= max(2, most_common * len(texts)))[number]
-    ends = np.cumsum([len(t) for t in texts])
-    first: dict[tuple[int, int | bytes], int] = {}
-    chosen = []
-    for i, (text, end) in enumerate(zip(texts, ends)):
-        rarer = text[rare[end - len(text) : end]]
-        least = [int(W.mix(rarer ^ np.uint64(k)).min()) if len(rarer) else text.tobytes() for k in range(hashes)]
-        if {first.setdefault((k, value), i) for k, value in enumerate(least)} == {i}:
+def _first_of_copies(texts: list[np.ndarray], alike: float = 0.5, hashes: int = 64) -> list[int]:
+    """The places of the texts that are no copy of an earlier one in this list.
+
+    Copies share `alike` of their distinct words, as estimated by the share of
+    equal least hashes. Texts that only have some rare words in common, such as
+    the same insults, are no copies: they are what there is to learn from.
+    """
+    sizes = np.array([len(t) for t in texts])
+    filled = np.flatnonzero(sizes)
+    least = np.zeros((len(texts), hashes), np.uint16)
+    if len(filled):
+        words, starts = np.concatenate(texts), (np.cumsum(sizes) - sizes)[filled]
+        for k, factor in enumerate(np.random.default_rng(hashes).integers(1, 2**63, hashes, dtype=np.uint64) * np.uint64(2) + np.uint64(1)):
+            least[filled, k] = np.minimum.reduceat(words * factor, starts) >> np.uint64(16) & np.uint64(0xFFFF)
+    chosen: list[int] = []
+    seen = np.empty_like(least)
+    for i, row in enumerate(least):
+        if not (np.count_nonzero(seen[: len(chosen)] == row, axis=1) >= alike * hashes).any():
+            seen[len(chosen)] = row
             chosen.append(i)
     return chosen
 

@@ -47,6 +47,20 @@ def test_group_names_dont_count():
     assert after[0] < 0.2 and after[2] > 0.7
 
 
+def test_texts_with_the_same_rare_insults_are_no_copies():
+    # made up for the test: an insult with many endings, each of them rare
+    rng = random.Random(2)
+    filler, insults = [f"word{i}" for i in range(3000)], [f"blockhead{i}" for i in range(20)]
+    def text(toxic):
+        return " ".join(rng.sample(filler, 60) + rng.sample(insults, 4) * toxic)
+    labels = np.array([float(i % 20 == 0) for i in range(2000)])
+    texts = [text(int(label)) for label in labels]
+    copies = [f"{texts[0]} again{i}" for i in range(300)]
+    model = train([_words(t) for t in texts + copies], np.append(labels, np.zeros(300)))  # the copies' labels are wrong
+    assert (_scores(model, [text(1) for _ in range(100)]) >= 0.7).mean() >= 0.95
+    assert (_scores(model, [text(0) for _ in range(100)]) < 0.3).all()
+
+
 def test_odd_rows(spark):
     odd = ["you FOOL", None, "", "fine", "“fool”", "x " * 300_000 + "fool", None]
     rows = [(i, t) for i, t in enumerate(odd)] + [(0, "you FOOL"), (None, "fine")]
