stream_brightness_alerts finds outbursts without calling Python per object

Symptom: stream_brightness_alerts spent 659 CPU seconds per GB of input, nearly all of it in Python workers.
Evidence: over 0.08 GB, Python took 612 s/GB, JVM 42 and GC 4; one stage built several small pandas frames for each of the objects with bright detections.
Fix: the stream drops repeated detections and collects those of each object with Spark's own stateful operators; window functions then split them into outbursts.
Effect: at 1 GB of input CPU 669 -> 271 s, shuffle 0.01 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.09 -> 0.09 GB, longest task 6 -> 2 s, peak JVM execution memory of a task 101 -> 101 MB; at 6 GB of input CPU 3127 -> 332 s, shuffle 0.43 -> 0.48 GB, spill 0.00 -> 0.00 GB, read 0.54 -> 0.54 GB, longest task 18 -> 2 s, peak JVM execution memory of a task 70 -> 101 MB; with hot keys, at 1 GB of input CPU 623 -> 231 s, shuffle 0.00 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.09 -> 0.09 GB, longest task 6 -> 2 s, peak JVM execution memory of a task 101 -> 101 MB.

@@ -17,12 +17,9 @@ stop resumes from the last committed micro-batch:
 
 from __future__ import annotations
 
-import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from skytiles.functions.frames import with_frame
 from skytiles.operators.assign import assign_rectangles
@@ -110,9 +107,11 @@ def ingest_stream(stream: DataFrame, kind: CatalogKind, out_dir: str, checkpoint
     return _run(writer.start(), once)
 
 
-def find_outbursts(times: np.ndarray, longest_gap: float) -> np.ndarray:
-    """The number of the outburst that each of some ascending times belongs to, from 0."""
-    return np.concatenate([[0], np.cumsum(np.diff(times) > longest_gap)]) if len(times) else np.zeros(0, int)
+def find_outbursts(bright: DataFrame, longest_gap: float) -> DataFrame:
+    """Add ``run`` to bright detections (objectId, time): the number of the outburst of its object that each belongs to, from 0."""
+    by_time = Window.partitionBy("objectId").orderBy("time")
+    starts_next = F.coalesce(F.col("time") - F.lag("time").over(by_time) > longest_gap, F.lit(False))
+    return bright.withColumn("_starts_next", starts_next.cast("int")).withColumn("run", F.sum("_starts_next").over(by_time)).drop("_starts_next")
 
 
 def outburst_stream(bright: DataFrame, out_dir: str, checkpoint: str, longest_gap: float, once: bool = True) -> StreamingQuery:
@@ -123,29 +122,18 @@ def outburst_stream(bright: DataFrame, out_dir: str, checkpoint: str, longest_ga
     anew, all its outbursts under one version; :func:`latest_outbursts` gives the
     newest.
     """
-
-    def update(key, frames, state):
-        known = [np.frombuffer(b, t) for b, t in zip(state.get, (np.int64, float, float))] if state.exists else [np.zeros(0, np.int64), np.zeros(0), np.zeros(0)]
-        arrived = [[f[c].to_numpy() for c in ("sourceId", "time", "ratio")] for f in frames]
-        ids, times, ratios = (np.concatenate([k, *(a[i] for a in arrived)]) for i, k in enumerate(known))
-        ids, first = np.unique(ids, return_index=True)
-        if len(ids) == len(known[0]):
-            return
-        order = first[np.argsort(times[first], kind="stable")]
-        state.update((ids.tobytes(), times[first].tobytes(), ratios[first].tobytes()))
-        rows = pd.DataFrame({"run": find_outbursts(times[order], longest_gap), "time": times[order], "ratio": ratios[order]})
-        found = rows.groupby("run").agg(start_time=("time", "min"), end_time=("time", "max"), n_detections=("time", "size"), peak_ratio=("ratio", "max"))
-        yield found.assign(objectId=key[0], version=len(ids))[["objectId", "version", "start_time", "end_time", "n_detections", "peak_ratio"]]
-
-    outbursts = bright.groupBy("objectId").applyInPandasWithState(
-        update, "objectId long, version long, start_time double, end_time double, n_detections long, peak_ratio double",
-        "ids binary, times binary, ratios binary", "update", GroupStateTimeout.NoTimeout)
+    # only new detections pass the first step, so an object that got none isn't reported
+    known = (bright.dropDuplicates(["objectId", "sourceId"])
+             .groupBy("objectId").agg(F.collect_list(F.struct("time", "ratio")).alias("detections")))
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
+        detections = batch.select("objectId", F.size("detections").cast("long").alias("version"), F.inline("detections"))
+        found = find_outbursts(detections, longest_gap).groupBy("objectId", "version", "run").agg(
+            F.min("time").alias("start_time"), F.max("time").alias("end_time"), F.count("*").alias("n_detections"), F.max("ratio").alias("peak_ratio"))
         # a batch re-run after a restart of this query replaces its own earlier attempt
-        batch.write.mode("overwrite").parquet(f"{out_dir}/batch_id={batch_id}")
+        found.drop("run").write.mode("overwrite").parquet(f"{out_dir}/batch_id={batch_id}")
 
-    writer = outbursts.writeStream.outputMode("update").foreachBatch(write_batch).option("checkpointLocation", checkpoint)
+    writer = known.writeStream.outputMode("update").foreachBatch(write_batch).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if once else writer
     return _run(writer.start(), once)
 

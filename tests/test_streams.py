@@ -102,3 +102,19 @@ def test_outbursts_join_when_late_detections_arrive(spark, out_dir):
         [(1, 0.0, 0.0, 1, 6.0), (1, 18.0, 18.0, 1, 9.0), (2, 5.0, 5.0, 1, 5.0)],
         [(1, 0.0, 18.0, 3, 9.0), (2, 5.0, 5.0, 1, 5.0), (3, 1.0, 1.0, 1, 8.0)],
     ]
+
+
+def test_repeated_detections_report_nothing_and_the_first_version_counts(spark, out_dir, capsys):
+    """Made-up detections: the second file only repeats one, with other values; the third has none.  All steps stay in Spark's own operators."""
+    schema = "objectId long, sourceId long, time double, ratio double"
+    steps = [[(1, 1, 0.0, 6.0), (1, 1, 0.0, 6.0), (1, 2, 10.0, 7.0), (1, 3, 20.5, 9.0), (1, 4, 20.5, 8.0), (2, 1, 3.0, 5.0)], [(1, 3, 11.0, 50.0)], []]
+    for k, rows in enumerate(steps):
+        spark.createDataFrame(rows, schema).coalesce(1).write.parquet(f"{out_dir}/in/{k}")
+        query = outburst_stream(table_stream(spark, f"{out_dir}/in/*", schema), f"{out_dir}/found", f"{out_dir}/ck", 10.0)
+        found = latest_outbursts(spark, f"{out_dir}/found").select("objectId", "start_time", "end_time", "n_detections", "peak_ratio")
+        assert sorted(map(tuple, found.collect())) == [(1, 0.0, 10.0, 2, 7.0), (1, 20.5, 20.5, 2, 9.0), (2, 3.0, 3.0, 1, 5.0)]
+        capsys.readouterr()
+        query.explain()
+        plan = capsys.readouterr().out
+        assert "StateStoreSave" in plan and "Pandas" not in plan and "Python" not in plan
+    assert spark.read.parquet(f"{out_dir}/found").where("batch_id > 0").count() == 0
