partition_transformed parses each line's position a few times, not 68

Symptom: partition_transformed spent 5660 CPU seconds per GB of landing lines, nearly all of it in one JVM stage.
Evidence: over 0.01 GB that stage took 60 s for 42,773 lines. Filters on the position and on its cells were moved down to the raw lines, where the plan parsed the position anew at each use: 69 splits of a line and 68 pattern matches.
Fix: assign_overlap explodes the cells of a row as they are worked out, without these filters. No cell holds a row without a position, so such rows still get no copy.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 659 -> 189 s, shuffle 0.21 -> 0.21 GB, spill 0.00 -> 0.00 GB, read 0.46 -> 0.46 GB, longest task 48 -> 4 s, peak JVM execution memory of a task 176 -> 176 MB; at 6 GB of input CPU 2907 -> 523 s, shuffle 1.28 -> 1.28 GB, spill 0.00 -> 0.00 GB, read 2.73 -> 2.73 GB, longest task 144 -> 13 s, peak JVM execution memory of a task 604 -> 604 MB; with hot keys, at 1 GB of input CPU 703 -> 214 s, shuffle 0.21 -> 0.21 GB, spill 0.00 -> 0.00 GB, read 0.46 -> 0.46 GB, longest task 50 -> 5 s, peak JVM execution memory of a task 176 -> 176 MB.

@@ -69,21 +69,25 @@ def assign_overlap(df: DataFrame, grid: Grid, x: str = "x", y: str = "y") -> Dat
 
     ``is_primary`` is true for the copy in the row's base block, so every row
     inside the grid has exactly one primary copy.  Rows with a null position
-    produce no copy.
+    produce no copy, because no cell holds them.
+
+    The cells are exploded as they are worked out, with no filter on them or on
+    the position: Spark moves such filters down to the input, where each use of
+    x or y parses and transforms a raw line's position anew.
     """
     cx, cy = F.col(x), F.col(y)
     kx, ky = F.col("_kx"), F.col("_ky")
     base_i, base_j = grid.x.index(cx, kx), grid.y.index(cy, ky)
     ii = grid.x.padded_cells(cx, grid.margin_x, kx)
     jj = grid.y.padded_cells(cy, grid.margin_y, ky)
-    return (with_raw_cells(df.where(cx.isNotNull() & cy.isNotNull()), grid, x, y)
-              .withColumns({"_bi": base_i, "_bj": base_j, "_ii": ii, "_jj": jj})
-              .withColumn("_i", F.explode("_ii"))
-              .withColumn("_j", F.explode("_jj"))
+    return (with_raw_cells(df, grid, x, y)
+              .withColumns({"_bi": base_i, "_bj": base_j})
+              .withColumn("_i", F.explode(ii))
+              .withColumn("_j", F.explode(jj))
               .withColumn("block_id", (F.col("_i") * F.lit(grid.rows) + F.col("_j")).cast("int"))
               .withColumn("is_primary", F.coalesce((F.col("_i") == F.col("_bi")) & (F.col("_j") == F.col("_bj")),
                                                    F.lit(False)))
-              .drop("_kx", "_ky", "_bi", "_bj", "_ii", "_jj", "_i", "_j"))
+              .drop("_kx", "_ky", "_bi", "_bj", "_i", "_j"))
 
 
 def assign(df: DataFrame, grid: Grid, x: str = "x", y: str = "y") -> DataFrame:

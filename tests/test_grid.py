@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import pytest
 
+from skytiles.functions.frames import with_frame
 from skytiles.operators.assign import assign_block, assign_overlap
 from skytiles.operators.grid import Bounds, Grid, block_count, blocks_frame, fit_grid, grid_shape
+from skytiles.sources.landing import position_valid_lines
 
 
 @pytest.mark.parametrize("size,block,expected", [(5000, 128, 40), (7, 1, 8), (1, 1, 2), (2, 1, 3), (0, 1, 1),
@@ -112,3 +114,20 @@ def test_rectangle_goldens(spark, bounds, expected):
     assert len(blocks) == 40
     for bid, rect in expected.items():
         assert blocks[bid] == pytest.approx(rect, abs=1e-12)
+
+
+@pytest.mark.parametrize("grid", [UNIT, UNIT.with_margin(1.5), Grid("equatorial", Bounds(1.0, 1.0, 0.0, 10.0), 4, 10, 0.05)])
+def test_rows_without_a_position_get_no_copy(spark, grid):
+    rows = [(1, 1.0, 0.5), (2, None, 0.5), (3, 1.0, None), (4, None, None), (5, float("nan"), 0.5), (6, 1.0, float("nan")), (7, 1.0, 99.0)]
+    df = spark.createDataFrame(rows, "id int, x double, y double")
+    copies = assign_overlap(df, grid)
+    assert copies.columns == ["id", "x", "y", "block_id", "is_primary"]
+    assert {r.id for r in copies.collect()} == {1}
+
+
+def test_copies_of_raw_lines_parse_each_position_a_few_times(spark):
+    """Filters that Spark moves to the input must not hold the transformed position, which would be parsed at each use."""
+    lines = spark.createDataFrame([("a.csv", "1,2")], "path string, value string")
+    copies = assign_overlap(with_frame(position_valid_lines(lines), "legacy"), UNIT).select("value", "block_id", "is_primary")
+    plan = copies._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("regexp_extract") == 4 and "explode" in plan
