compare_runs reads only the directories of blocks that differ

Symptom: compare_runs read 1,426,798 rows for a catalog of 150,750 detections.
Evidence: the joins with a few blocks scanned every stored row and dropped most afterwards: 150,750 rows to revise 53,427, and 354,927 to compare 109,369. Spark skips directories only if the joined block table is filtered by a comparison, and most of these tables weren't.
Fix: rows_of_blocks picks the stored rows of some blocks with such a filter; revising a layout, comparing versions and reading a revised layout use it.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 359 -> 394 s, shuffle 0.87 -> 0.87 GB, spill 0.00 -> 0.00 GB, read 3.65 -> 1.97 GB, longest task 8 -> 10 s, peak JVM execution memory of a task 419 -> 419 MB; at 6 GB of input CPU 1031 -> 934 s, shuffle 5.15 -> 5.15 GB, spill 0.00 -> 0.00 GB, read 21.93 -> 11.66 GB, longest task 15 -> 15 s, peak JVM execution memory of a task 638 -> 638 MB; with hot keys, at 1 GB of input CPU 431 -> 363 s, shuffle 0.88 -> 0.88 GB, spill 0.00 -> 0.00 GB, read 3.66 -> 1.98 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 419 -> 419 MB.

@@ -9,8 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skytiles.operators.assign import checked_broadcast
-from skytiles.plans.partition import layout_rows, open_layout
+from skytiles.plans.partition import layout_rows, open_layout, rows_of_blocks
 from skytiles.plans.versions import commit, new_run
 from skytiles.session import written
 
@@ -29,7 +28,7 @@ def _hashed(spark: SparkSession, version: Version, blocks: DataFrame) -> DataFra
     """block_id and the hashes of the rows in some blocks."""
     rows = layout_rows(spark, *version)
     payload = sorted(c for c in rows.columns if c != "block_id")
-    return rows.join(checked_broadcast(blocks), "block_id", "left_semi").select("block_id", *row_hashes(payload))
+    return rows_of_blocks(rows, blocks).select("block_id", *row_hashes(payload))
 
 
 def fingerprint_layout(spark: SparkSession, result_dir: str) -> Version:

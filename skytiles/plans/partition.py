@@ -227,6 +227,15 @@ def read_blocks(spark: SparkSession, data_path: str, block_ids: list[int] | None
     return df
 
 
+def rows_of_blocks(rows: DataFrame, blocks: DataFrame) -> DataFrame:
+    """The stored ``rows`` that lie in ``blocks`` (block_id); other blocks' directories aren't read.
+
+    Spark picks directories by a joined table only if that table is filtered by a
+    comparison, so there is one here that every block id meets.
+    """
+    return rows.join(checked_broadcast(blocks.where("block_id >= 0")), "block_id", "left_semi").select(*rows.columns)
+
+
 def layout_rows(spark: SparkSession, data_path: str, manifest_path: str) -> DataFrame:
     """The rows that a layout's manifest stands for, with block_id and is_primary.
 
@@ -244,7 +253,7 @@ def layout_rows(spark: SparkSession, data_path: str, manifest_path: str) -> Data
     for place in places:
         blocks = manifest.where(F.col("revision").eqNullSafe(place)).select("block_id")
         stored = spark.read.schema(rows.schema).parquet(revision_path(data_path, place)) if place else rows
-        parts.append(stored.join(checked_broadcast(blocks), "block_id", "left_semi").select(*rows.columns))
+        parts.append(rows_of_blocks(stored, blocks))
     return reduce(DataFrame.unionByName, parts)
 
 

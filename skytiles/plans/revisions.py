@@ -15,8 +15,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skytiles.operators.assign import checked_broadcast
-from skytiles.plans.partition import DEFAULT_ROWS_PER_FILE, file_plan, layout_rows, open_layout, place_rows, revision_path
+from skytiles.plans.partition import DEFAULT_ROWS_PER_FILE, file_plan, layout_rows, open_layout, place_rows, revision_path, rows_of_blocks
 from skytiles.plans.versions import commit, new_run
 from skytiles.session import written
 
@@ -36,7 +35,7 @@ def revise_blocks(spark: SparkSession, result_dir: str, touched: Column, change:
     n_blocks = blocks.count()
     if not n_blocks:
         return 0
-    changed = change(rows.join(checked_broadcast(blocks), "block_id", "left_semi").select(*rows.columns))
+    changed = change(rows_of_blocks(rows, blocks))
     counts = written(changed.groupBy("block_id").agg(F.count("*").alias("n_rows"), F.count_if("is_primary").alias("n_primary")), "revised-counts")
     revision = uuid.uuid4().hex
     placed = place_rows(changed, file_plan(counts, DEFAULT_ROWS_PER_FILE).collect())

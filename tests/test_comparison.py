@@ -61,3 +61,14 @@ def test_only_changed_blocks_are_read(spark, out_dir, monkeypatch):
     assert read == [1, 1, 1]
     assert sorted(r.n_removed for r in found)[-2:] == [0, 1] and not any(r.n_added for r in found)
     assert fingerprint_layout(spark, out_dir) == second, "nothing is left to do"
+
+
+def test_other_blocks_directories_are_not_scanned(spark, out_dir):
+    """Each scan of stored rows picks its directories by the blocks to be compared, also after a revision."""
+    rows = [(i, float(i % 40), float(i % 10), 1.0, 1.0) for i in range(400)]
+    first = _store(spark, rows, out_dir)
+    revise_blocks(spark, out_dir, F.col("id") == 7, lambda r: r.where("id <> 7"))
+    plan = compare_versions(spark, first, fingerprint_layout(spark, out_dir))._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    stored = [line for line in plan if "Relation [" in line and "is_primary#" in line]
+    pruned = [line for line in plan if "Filter" in line and "dynamicpruning#" in line]
+    assert len(stored) == len(pruned) == 3
